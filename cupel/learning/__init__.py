@@ -1 +1 @@
-"""Models learned from the warehouse."""
+"""Models learned from the warehouse. Training and scoring both run on Spark, over all rows."""

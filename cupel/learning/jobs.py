@@ -1,0 +1,70 @@
+"""The learned models, trained and tested on a folder of raw extracts."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cupel.conventions import AS_OF, PERIOD_END, PERIOD_START
+from cupel.gold import derived
+from cupel.learning.anomalies import score_lines
+from cupel.learning.forecast import forecast_revenue
+from cupel.learning.product_lines import predict_lines
+from cupel.learning.quality_rules import learn_and_test
+from cupel.learning.recommendations import recommend
+from cupel.learning.repurchase import repurchase_scores
+from cupel.learning.segments import learn_segments
+from cupel.operators.joins import lookup
+from cupel.reports.customers import rfm_measures
+from cupel.schemas import CHANGES_OF
+from cupel.silver import jobs as silver
+from cupel.sources.extracts import read_extract, read_raw_tables
+
+# By default the end of the warehouse's period is held back to test the models on.
+LAST_YEAR = date(PERIOD_END.year, 1, 1)
+LAST_HALF_YEAR = date(PERIOD_END.year, 7, 1)
+
+
+def learn_customer_segments(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """Five behavioural segments of buyers, learned from recency, frequency and spend."""
+    return learn_segments(rfm_measures(derived.facts(spark, source), as_of))
+
+
+def learn_repurchase_score(
+    spark: SparkSession, source: str, cutoff: date = LAST_HALF_YEAR
+) -> DataFrame:
+    """Each customer's chance of ordering within half a year of the cutoff, and whether they did."""
+    return repurchase_scores(derived.facts(spark, source), cutoff)
+
+
+def learn_sales_forecast(spark: SparkSession, source: str, year: int = LAST_YEAR.year) -> DataFrame:
+    """A year of monthly revenue per category forecast from the years before, beside the actual."""
+    facts = derived.facts(spark, source, product=["category"])
+    return forecast_revenue(facts, PERIOD_START.year, year)
+
+
+def learn_product_recommendations(
+    spark: SparkSession, source: str, cutoff: date = LAST_YEAR, count: int = 10
+) -> DataFrame:
+    """New products for each customer, learned from the purchases before the cutoff."""
+    lines = derived.facts(spark, source).where(F.col("order_date") < cutoff)
+    known = derived.products(spark, source).select("product_key")
+    purchases = lookup(lines.dropna(subset="customer_id"), known, ["product_key"], "left_semi")
+    return recommend(purchases, count)
+
+
+def learn_product_line(spark: SparkSession, source: str) -> DataFrame:
+    """The line that each product's name, category and cost suggest, to fill or question its own."""
+    return predict_lines(derived.products(spark, source))
+
+
+def learn_suspicious_sales(spark: SparkSession, source: str, threshold: float = 5.0) -> DataFrame:
+    """A score for each sound order line: how unusual its price, quantity or timing is."""
+    sales = silver.silver_crm_sales_details(spark, source)
+    return score_lines(sales, derived.product_versions(spark, source), threshold)
+
+
+def learn_quality_rules(spark: SparkSession, source: str, min_support: float = 0.95) -> DataFrame:
+    """Quality rules learned from the full extract, and how each later delivery fares on them."""
+    deliveries = {table: read_extract(spark, source, name) for table, name in CHANGES_OF.items()}
+    return learn_and_test(read_raw_tables(spark, source), deliveries, min_support)

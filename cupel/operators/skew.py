@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 # Session settings, with their defaults.
 HOT_KEY_ROWS = "spark.cupel.hotKeyRows"
-BROADCAST_SOURCE_BYTES = "spark.cupel.broadcastSourceBytes"
-_DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_SOURCE_BYTES: 16 * 2**20}
+BROADCAST_ROWS = "spark.cupel.broadcastRows"
+_DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_ROWS: 2_000_000}
 
 # The list of hot keys is broadcast, so its length is fixed. A key that misses the list holds under
 # 0.01% of the rows and takes the ordinary path, with the same result.
 MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_LEAST_BYTES_PER_ROW = 4
+
+# A stored row takes about this little to this much. Outside that range, file size answers a question
+# about the number of rows without a job.
+_LEAST_BYTES_PER_ROW, _MOST_BYTES_PER_ROW = 1, 64
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -34,11 +37,14 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table that does not outgrow its sources is small enough to broadcast."""
+    """Whether a table that does not outgrow its sources has few enough rows to be broadcast."""
     spark = rows.sparkSession
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return source_bytes(rows) <= _setting(spark, BROADCAST_SOURCE_BYTES)
+    limit, size = _setting(spark, BROADCAST_ROWS), source_bytes(rows)
+    if size <= limit * _LEAST_BYTES_PER_ROW:
+        return True
+    return size <= limit * _MOST_BYTES_PER_ROW and rows.count() <= limit
 
 
 def group_key(keys: Sequence[str]) -> Column:

@@ -86,6 +86,12 @@ def rehearse_load_log(spark: SparkSession, source: str) -> DataFrame:
     return load_silver(Warehouse.scratch(spark), FIRST_LOAD, raw=read_raw_tables(spark, source))
 
 
+def rehearse_failure_log(spark: SparkSession, source: str) -> DataFrame:
+    """Load silver once in strict mode: the log, with the class, state and message of any error."""
+    warehouse, raw = Warehouse.scratch(spark), read_raw_tables(spark, source)
+    return load_silver(warehouse, FIRST_LOAD, raw=raw, strict=True, on_error="report")
+
+
 def rehearse_silver_reload(spark: SparkSession, source: str) -> DataFrame:
     """Load silver twice: per table the rows read and stored by the second run, and its time."""
     warehouse, raw = Warehouse.scratch(spark), read_raw_tables(spark, source)
