@@ -5,27 +5,20 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.errors import unconvertible
+from cupel.functions.errors import fail_on
 
 
 def int_to_date(number: Column, strict: bool = False) -> Column:
     """The day that an integer written yyyyMMdd names; null unless it has eight digits.
 
     Eight digits that name no day, like 20230230, give null too, or an error in strict mode.
-    Arithmetic does the work, which is several times faster than formatting and parsing text.
+    Taking the number apart by arithmetic is about twice as fast as parsing it as text.
     """
-    year = (number / 10000).cast("int")
-    month = (number / 100).cast("int") % 100
-    day = number % 100
-    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    is_real = (
-        F.when(~month.between(1, 12) | (day == 0), False)
-        .when(day <= 28, True)
-        .otherwise(day <= month_length)
-    )
-    parsed = F.when(is_real, F.make_date(year, month, day)).otherwise(
-        unconvertible(number, "is not a real day", strict)
-    )
+    year, month, day = (F.call_function("div", number, F.lit(unit)) for unit in (10_000, 100, 1))
+    midnight = [F.lit(0)] * 3
+    parsed = F.try_make_timestamp_ntz(year, month % 100, day % 100, *midnight).cast("date")
+    if strict:
+        parsed = F.coalesce(parsed, fail_on(number, "is not a real day"))
     return F.when(number.between(10_000_000, 99_999_999), parsed)
 
 

@@ -1,11 +1,9 @@
-"""The choice between nulling an unconvertible value and failing the job on it."""
+"""Failing a job from within an expression."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def unconvertible(value: Column, problem: str, strict: bool) -> Column:
-    """Null, or in strict mode an error that names the value, whatever the session's ANSI mode."""
-    if strict:
-        return F.raise_error(F.concat(value.cast("string"), F.lit(f" {problem}")))
-    return F.lit(None)
+def fail_on(value: Column, problem: str) -> Column:
+    """An error that names the value and its problem, whatever the session's ANSI mode."""
+    return F.raise_error(F.concat(value.cast("string"), F.lit(f" {problem}")))

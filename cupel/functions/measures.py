@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.errors import unconvertible
+from cupel.functions.errors import fail_on
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -40,5 +40,5 @@ def _narrow(value: Column, strict: bool) -> Column:
     fitting = value.try_cast("int")
     if not strict:
         return fitting
-    overflow = unconvertible(value, "does not fit 32 bits", strict)
+    overflow = fail_on(value, "does not fit 32 bits")
     return F.when(~value.between(INT_MIN, INT_MAX), overflow).otherwise(fitting)

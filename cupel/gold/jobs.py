@@ -1,4 +1,7 @@
-"""The gold tables, built from a folder of raw extracts and stored in a scratch warehouse."""
+"""The gold tables, built from a folder of raw extracts.
+
+They are stored in the warehouse at `root`, or without one in scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,23 +13,23 @@ from cupel.sources.extracts import read_extract
 from cupel.sources.warehouse import Warehouse
 
 
-def gold_dim_customers(spark: SparkSession, source: str) -> DataFrame:
+def gold_dim_customers(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """The customer dimension: CRM customers unified with ERP birthdate, gender and country."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, root)
     load_dim_customers(warehouse, _customer_tables(spark, source))
     return warehouse.read(star.DIM_CUSTOMERS)
 
 
-def gold_dim_products(spark: SparkSession, source: str) -> DataFrame:
+def gold_dim_products(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """The product dimension: each product's newest version with its ERP category."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, root)
     load_dim_products(warehouse, _product_tables(spark, source))
     return warehouse.read(star.DIM_PRODUCTS)
 
 
-def gold_fact_sales(spark: SparkSession, source: str) -> DataFrame:
+def gold_fact_sales(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """The fact table: every clean order line linked to both stored dimensions."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, root)
     clean = {
         **_customer_tables(spark, source),
         **_product_tables(spark, source),
@@ -36,9 +39,9 @@ def gold_fact_sales(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.read(star.FACT_SALES)
 
 
-def gold_customer_history(spark: SparkSession, source: str) -> DataFrame:
+def gold_customer_history(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Repeated customer records kept as versions with validity ranges, instead of discarded."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, root)
     versions = history.customer_history(read_extract(spark, source, CUSTOMERS))
     warehouse.replace(history.CUSTOMER_HISTORY, versions)
     return warehouse.read(history.CUSTOMER_HISTORY)

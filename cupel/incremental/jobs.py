@@ -1,4 +1,8 @@
-"""The later deliveries in a folder of extracts, applied to its full extract in a scratch store."""
+"""The later deliveries in a folder of extracts, applied to its full extract.
+
+A job keeps its tables in a store of its own at `root`, or without one in scratch space. Run again
+with the same `root`, it applies only the deliveries that are new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,39 +14,39 @@ from cupel.sources.extracts import read_extract
 from cupel.sources.store import Store
 
 
-def merge_customers(spark: SparkSession, source: str) -> DataFrame:
+def merge_customers(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """The clean customers after upserting all deliveries, each with what happened to it."""
-    store = Store.scratch(spark)
+    store = Store.at(spark, root)
     customers.store_customers(store, silver.silver_crm_cust_info(spark, source))
     customers.merge_customers(store, read_extract(spark, source, CUSTOMER_CHANGES))
     return customers.customers_with_outcome(store)
 
 
-def resolve_late_customers(spark: SparkSession, source: str) -> DataFrame:
+def resolve_late_customers(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Order lines held for an unknown customer, and the delivery that released each, if any."""
-    store = Store.scratch(spark)
+    store = Store.at(spark, root)
     lines = silver.silver_crm_sales_details(spark, source)
     customers.hold_lines(store, lines, read_extract(spark, source, CUSTOMERS))
     customers.release_lines(store, read_extract(spark, source, CUSTOMER_CHANGES))
     return customers.lines_with_status(store)
 
 
-def merge_product_versions(spark: SparkSession, source: str) -> DataFrame:
+def merge_product_versions(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """The clean product history after merging new, backdated and corrected versions."""
-    store = Store.scratch(spark)
+    store = Store.at(spark, root)
     products.store_products(store, read_extract(spark, source, PRODUCTS))
     products.merge_products(store, read_extract(spark, source, PRODUCT_CHANGES))
     return store.read(products.CLEAN_HISTORY).drop("raw_key")
 
 
-def merge_sales_orders(spark: SparkSession, source: str) -> DataFrame:
+def merge_sales_orders(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """The clean order lines after merging new, late and corrected orders, each one whole."""
-    return _merged_sales(spark, source, with_totals=False).read(sales.STORED_SALES)
+    return _merged_sales(spark, source, root, with_totals=False).read(sales.STORED_SALES)
 
 
-def refresh_monthly_totals(spark: SparkSession, source: str) -> DataFrame:
+def refresh_monthly_totals(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Monthly product totals, brought up to date from delivered and replaced lines alone."""
-    return _merged_sales(spark, source, with_totals=True).read(sales.MONTHLY_TOTALS)
+    return _merged_sales(spark, source, root, with_totals=True).read(sales.MONTHLY_TOTALS)
 
 
 def sales_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
@@ -51,8 +55,8 @@ def sales_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
     return diff_bags(old, sales.state_after(old, read_extract(spark, source, SALES_CHANGES)))
 
 
-def _merged_sales(spark: SparkSession, source: str, with_totals: bool) -> Store:
-    store = Store.scratch(spark)
+def _merged_sales(spark: SparkSession, source: str, root: str | None, with_totals: bool) -> Store:
+    store = Store.at(spark, root)
     sales.store_sales(store, silver.silver_crm_sales_details(spark, source), with_totals)
     sales.merge_sales(store, read_extract(spark, source, SALES_CHANGES))
     return store

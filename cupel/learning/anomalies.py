@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.text import list_true
 from cupel.operators.joins import lookup
+from cupel.operators.projection import with_columns_once
 from cupel.quality.gate import line_faults
 from cupel.schemas import CLEAN, SALES
 from cupel.sources.scratch import materialize
@@ -47,7 +48,8 @@ def score_lines(sales: DataFrame, products: DataFrame, threshold: float = 5.0) -
     of its product or customer. The line itself is left out of these, so it cannot hide in the
     spread that it causes. A line with nothing to compare it with scores 0.
     """
-    sound = sales.select(*CLEAN[SALES]).where(list_true(line_faults()) == "")
+    checked = with_columns_once(sales, {"faults": list_true(line_faults())})
+    sound = checked.where(F.col("faults") == "").select(*CLEAN[SALES])
     known = products.select(F.col("prd_key").alias("sls_prd_key")).distinct()
     lines = materialize(lookup(sound, known, ["sls_prd_key"], "left_semi", sizes_from=sales))
 

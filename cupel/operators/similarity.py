@@ -66,19 +66,17 @@ def _gather_equal_texts(rows: DataFrame, block: Sequence[str], bucket_size: int)
 def _candidates(entries: DataFrame, max_edits: int, bucket_size: int) -> DataFrame:
     """Pairs `x`, `y` of different entries, among which is every close pair at least once."""
     segments = range(max_edits + 1)
-    own = _signed(entries, [_segment(number, max_edits) for number in segments])
+    own = _segments(entries, max_edits, [(number, 0, 0) for number in segments])
     # An entry seeks texts that are up to k shorter. Some intact segment has no more edits than
     # segments on either side of it, which limits how far it can have moved.
-    sought = _signed(
-        entries,
-        [
-            _segment(number, max_edits, shorter, shift)
-            for number in segments
-            for shorter in range(max_edits + 1)
-            for shift in range(-number, number + 1)
-            if abs(shorter - shift) <= max_edits - number
-        ],
-    )
+    places = [
+        (number, shorter, shift)
+        for number in segments
+        for shorter in range(max_edits + 1)
+        for shift in range(-number, number + 1)
+        if abs(shorter - shift) <= max_edits - number
+    ]
+    sought = _segments(entries, max_edits, places)
     sizes = own.groupBy("signature").count()
     crowded, crowded_count = materialize_counted(sizes.where(F.col("count") > bucket_size))
     if crowded_count == 0:
@@ -94,16 +92,17 @@ def _candidates(entries: DataFrame, max_edits: int, bucket_size: int) -> DataFra
     return by_segment.unionByName(_sharing_signature(variants, variants))
 
 
-def _segment(number: int, max_edits: int, shorter: int = 0, shift: int = 0) -> Column:
-    """The signature of one segment of a text `shorter` than the entry's, moved by `shift`."""
+def _segments(
+    entries: DataFrame, max_edits: int, places: Sequence[tuple[int, int, int]]
+) -> DataFrame:
+    """Each entry signed once per place: a segment's number in a shorter text, and its shift."""
+    placed = entries.withColumn("place", F.explode(F.lit([list(place) for place in places])))
+    number, shorter, shift = (F.col("place")[index] for index in range(3))
     length = F.length("entry.text") - shorter
     start, end = ((length * n / (max_edits + 1)).cast("int") for n in (number, number + 1))
-    piece = F.substring("entry.text", start + (shift + 1), end - start)
-    return F.xxhash64("entry.block", length, F.lit(number), piece)
-
-
-def _signed(entries: DataFrame, signatures: Sequence[Column]) -> DataFrame:
-    return entries.select(F.explode(F.array(*signatures)).alias("signature"), "entry")
+    piece = F.substring("entry.text", start + shift + 1, end - start)
+    signature = F.xxhash64("entry.block", length, number, piece)
+    return placed.select(signature.alias("signature"), "entry")
 
 
 def _deletion_variants(entries: DataFrame, max_edits: int) -> DataFrame:

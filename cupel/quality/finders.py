@@ -50,7 +50,7 @@ def out_of_range(
 
 def is_out_of_order(earlier: str, later: Sequence[str]) -> Column:
     """Whether the column `earlier` comes after any of the `later` ones."""
-    return reduce(operator.or_, (F.col(earlier) > F.col(name) for name in later))
+    return F.col(earlier) > reduce(F.least, map(F.col, later))
 
 
 def out_of_order(rows: DataFrame, earlier: str, later: Sequence[str]) -> DataFrame:

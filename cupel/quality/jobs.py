@@ -1,4 +1,7 @@
-"""Quality checks, audits and profiles of a folder of raw extracts."""
+"""Quality checks, audits and profiles of a folder of raw extracts.
+
+Jobs that store tables do so in the warehouse at `root`, or without one in scratch space.
+"""
 
 from datetime import date
 
@@ -18,10 +21,12 @@ from cupel.sources.extracts import read_extract, read_raw_tables
 from cupel.sources.warehouse import Warehouse
 
 
-def quality_report(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def quality_report(
+    spark: SparkSession, source: str, as_of: date = AS_OF, root: str | None = None
+) -> DataFrame:
     """A count and a verdict for each of the 17 standard checks; the findings are stored too."""
     clean = clean_all(read_raw_tables(spark, source), as_of)
-    return store_report(Warehouse.scratch(spark), clean, as_of)
+    return store_report(Warehouse.at(spark, root), clean, as_of)
 
 
 def dq_customer_key(spark: SparkSession, source: str) -> DataFrame:
@@ -191,9 +196,9 @@ def customer_dedup_discards(spark: SparkSession, source: str) -> DataFrame:
     return audits.dedup_discards(read_extract(spark, source, CUSTOMERS))
 
 
-def sales_quality_gate(spark: SparkSession, source: str) -> DataFrame:
+def sales_quality_gate(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Publish sound order lines once each, and quarantine the others with their reasons."""
-    return gate.publish_sales(Warehouse.scratch(spark), *_gate_inputs(spark, source))
+    return gate.publish_sales(Warehouse.at(spark, root), *_gate_inputs(spark, source))
 
 
 def sample_rejected_sales(
@@ -203,9 +208,9 @@ def sample_rejected_sales(
     return gate.sample_by_reasons(gate.rejected_lines(*_gate_inputs(spark, source)), size, seed)
 
 
-def bronze_rejected_lines(spark: SparkSession, source: str) -> DataFrame:
+def bronze_rejected_lines(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Quarantine every archived CSV line that does not fit its feed, with the column at fault."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, root)
     rejects = files.rejected_lines(read_extract(spark, source, FEED_LINES))
     warehouse.replace(files.ARCHIVE_REJECTS, rejects)
     return warehouse.read(files.ARCHIVE_REJECTS)

@@ -97,9 +97,11 @@ def rolling_active_customers(
     return customers.rolling_active(derived.facts(spark, source), first, last)
 
 
-def approx_distinct_customers(spark: SparkSession, source: str) -> DataFrame:
+def approx_distinct_customers(
+    spark: SparkSession, source: str, root: str | None = None
+) -> DataFrame:
     """Estimated buyers per country by month, year and overall, from stored monthly sketches."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at(spark, root)
     facts = derived.facts(spark, source, customer=["country"])
     warehouse.replace(sketches.BUYER_SKETCHES, sketches.buyer_sketches(facts))
     return sketches.estimate_buyers(warehouse.read(sketches.BUYER_SKETCHES))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.fields import FAULT_REASONS, convert_field
 from cupel.operators.bags import union_all
+from cupel.operators.projection import with_columns_once
 from cupel.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -86,21 +87,16 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Add the feed's typed columns, and for a line that does not fit, `reason` and `bad_column`."""
     columns = RAW[feed]
     fields = {name: F.get("_fields", index) for index, name in enumerate(columns)}
-    typed = lines.withColumn("_fields", F.split("line_text", ",")).withColumns(
-        {name: convert_field(fields[name], declared) for name, declared in columns.items()}
+    typed = with_columns_once(
+        lines.withColumn("_fields", F.split("line_text", ",")),
+        {name: convert_field(fields[name], declared) for name, declared in columns.items()},
     )
-    has_all_fields = F.size("_fields") == len(columns)
-    leftmost_fault = F.coalesce(
-        *(F.when(F.isnull(name) & (fields[name] != ""), name) for name in columns)
-    )
-    reason = F.when(~has_all_fields, "field_count")
-    for name, declared in columns.items():
-        reason = reason.when(F.col("bad_column") == name, FAULT_REASONS[declared])
-    return (
-        typed.withColumn("bad_column", F.when(has_all_fields, leftmost_fault))
-        .withColumn("reason", reason)
-        .drop("_fields")
+    faults = (
+        F.when(F.isnull(name) & (fields[name] != ""), _fault(FAULT_REASONS[declared], name))
+        for name, declared in columns.items()
     )
+    fault = F.coalesce(F.when(F.size("_fields") != len(columns), _fault("field_count")), *faults)
+    return typed.withColumn("_fault", fault).select(*lines.columns, *columns, "_fault.*")
 
 
 def screen_lines(lines: DataFrame, feed: str) -> DataFrame:
@@ -114,3 +110,7 @@ def parse_archive(archive: DataFrame) -> DataFrame:
     return union_all(
         parse_lines(archive.where(F.col("feed") == feed), feed).select(*kept) for feed in RAW
     )
+
+
+def _fault(reason: str, column: str | None = None) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("bad_column"))

@@ -147,6 +147,11 @@ class Store:
         """An empty store that lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path)
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Store":
+        """The store under `root`, or without one a scratch store."""
+        return cls(spark, root) if root else cls.scratch(spark)
+
     def state(self, number: int | None = None) -> State:
         """The state after the given batch, counted from 1, or after the last. 0 is empty."""
         if number is None:

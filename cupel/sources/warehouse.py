@@ -81,6 +81,11 @@ class Warehouse:
         """An empty warehouse that lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path, f"scratch_{uuid.uuid4().hex}_")
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
+        """The warehouse under `root`, or without one a scratch warehouse."""
+        return cls(spark, root) if root else cls.scratch(spark)
+
     def initialize(self, reset: bool = False) -> None:
         """Create the layers and the bronze and silver tables. Only a `reset` loses data."""
         self.create_layers(reset)
@@ -117,7 +122,7 @@ class Warehouse:
         if name not in self._declared:
             path = (self.root / layer).path
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_sql_text(path)}")
-            found = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
+            found = self.spark.catalog.getDatabase(name).locationUri
             if found != path:
                 raise ValueError(f"{name} belongs to the warehouse at {found}; use another prefix")
             self._declared.add(name)

@@ -1,6 +1,6 @@
 """Streams from a landing folder into a store, with every row counted exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cupel.schemas import EXTRACTS, frame_schema
+from cupel.session import overridden
 from cupel.sources.store import Batch, Store
 
 # State that never expires outgrows the heap, so it lives in RocksDB unless the session says otherwise.
@@ -76,7 +77,7 @@ def start_stream(
     trigger = {"processingTime": landing.every} if landing.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_once).outputMode(output_mode).trigger(**trigger)
     # A stream takes its own copy of the session's settings when it starts.
-    with _temporarily(spark, settings):
+    with overridden(spark, settings):
         return writer.option("checkpointLocation", (store.root / "checkpoint").path).start()
 
 
@@ -87,18 +88,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

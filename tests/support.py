@@ -1,8 +1,11 @@
 """Helpers shared by the tests."""
 
-from collections import Counter
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.schemas import EXTRACTS, Columns, frame_type
+from cupel.sources.files import Location
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -46,6 +50,27 @@ def write_extracts(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> st
     return str(folder)
 
 
+def write_feed_files(folder: Path, archive: Iterable[Sequence]) -> str:
+    """Write rows of the line archive as CSV files, a folder per feed. Missing lines stay blank."""
+    files = defaultdict(dict)
+    for _, feed, file_id, line_no, text in archive:
+        files[folder / feed / f"{file_id}.csv"][line_no] = text
+    for path, lines in files.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        texts = (lines.get(line_no) or "" for line_no in range(1, max(lines) + 1))
+        path.write_text("\n".join(texts), encoding="utf-8")
+    return str(folder)
+
+
+def unique_prefix() -> str:
+    return f"test_{uuid.uuid4().hex}_"
+
+
+def stopping_before_commit() -> AbstractContextManager:
+    """Make a batch fail after it has written its rows, when it is about to be recorded."""
+    return patch.object(Location, "add_json", side_effect=OSError("stopped for the test"))
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of extracts."""
     with duckdb.connect() as connection:
