@@ -45,6 +45,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--keep": {"choices": ("earliest", "latest"), "default": "earliest"},
     "--basis": {"choices": ("next_end", "next_start"), "default": "next_end"},
     "--resume": {"action": "store_true", "help": "continue a load that did not finish"},
+    "--workers": {"type": int, "default": 1, "help": "how many tables to load side by side"},
     "--trailing": {"action": "store_true", "help": "report trailing spaces too"},
     "--every": {"help": "keep running, with a batch every interval like '5 minutes'"},
 }
@@ -96,10 +97,10 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     cleaning = ("--loaded-at", "--strict", "--keep", "--basis")
-    add("run", _run, "root", "source", "--allowance", *cleaning)
+    add("run", _run, "root", "source", "--allowance", *cleaning, "--workers")
     add("init", _init, "root", "--reset")
-    add("bronze", _bronze, "root", "source", "--allowance", "--resume")
-    add("silver", _silver, "root", *cleaning, "--resume")
+    add("bronze", _bronze, "root", "source", "--allowance", "--resume", "--workers")
+    add("silver", _silver, "root", *cleaning, "--resume", "--workers")
     add("check", _check, "root", "--as-of", "--trailing")
     add("gold", _gold, "root", "--resume")
     add("report", _report, "root", "name", "--as-of")
@@ -112,7 +113,7 @@ def _parser() -> ArgumentParser:
 
 def _run(args: Namespace) -> DataFrame:
     """Set up, load bronze and silver, and check quality."""
-    report = run_warehouse(_warehouse(args), args.source, allowance=args.allowance, **_cleaning(args))
+    report = run_warehouse(_warehouse(args), args.source, **_load_options(args))
     return report.orderBy("check_no")
 
 
@@ -125,13 +126,13 @@ def _init(args: Namespace) -> DataFrame:
 
 def _bronze(args: Namespace) -> DataFrame:
     """Refresh the raw tables from CSV files."""
-    log = load_bronze(_warehouse(args), args.source, allowance=args.allowance, resume=args.resume)
+    log = load_bronze(_warehouse(args), args.source, **_load_options(args))
     return log.orderBy("attempt", "step")
 
 
 def _silver(args: Namespace) -> DataFrame:
     """Refresh the clean tables from the raw ones."""
-    log = load_silver(_warehouse(args), resume=args.resume, **_cleaning(args))
+    log = load_silver(_warehouse(args), **_load_options(args))
     return log.orderBy("attempt", "step")
 
 
@@ -145,7 +146,7 @@ def _check(args: Namespace) -> DataFrame:
 def _gold(args: Namespace) -> DataFrame:
     """Refresh the star model and its view of key metrics."""
     warehouse = _warehouse(args)
-    log = load_gold(warehouse, resume=args.resume)
+    log = load_gold(warehouse, **_load_options(args))
     publish_key_metrics(warehouse)
     return log.orderBy("attempt", "step")
 
@@ -207,8 +208,9 @@ def _choose(name: str, choices: Mapping[str, Any]) -> Any:
     return choices[name]
 
 
-def _cleaning(args: Namespace) -> dict[str, Any]:
-    return {name: getattr(args, name) for name in ("loaded_at", "strict", "keep", "basis")}
+def _load_options(args: Namespace) -> dict[str, Any]:
+    names = ("allowance", "loaded_at", "strict", "keep", "basis", "resume", "workers")
+    return {name: value for name, value in vars(args).items() if name in names}
 
 
 def _session(args: Namespace) -> SparkSession:

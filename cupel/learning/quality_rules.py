@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cupel.functions.text import shape
 from cupel.operators.bags import union_all
 from cupel.operators.ranking import top_per_group
+from cupel.session import map_concurrently
 from cupel.sources.literals import literal_frame
 
 # A learned range leaves out this share of the values at each end.
@@ -47,10 +48,13 @@ def learn_and_test(
     `support` is the share of the extract that obeys the rule. A delivery has `broken` a rule if it
     has clearly more violations than that share leads one to expect.
     """
-    tallies = union_all(
-        _tally(table, rows, deliveries.get(table), suggest_rules(rows, min_support))
-        for table, rows in extracts.items()
-    )
+
+    def tally(table: str) -> DataFrame:
+        rules = suggest_rules(extracts[table], min_support)
+        return _tally(table, extracts[table], deliveries.get(table), rules)
+
+    spark = next(iter(extracts.values())).sparkSession
+    tallies = union_all(map_concurrently(spark, tally, extracts, len(extracts)))
     rule = ["table_name", "kind", "column_name", "rule"]
     is_extract = F.isnull("delivery_date")
     outcome = F.struct("delivery_date", "tested_rows", "violations")

@@ -1,15 +1,18 @@
 """Joins of a large, skewed table to a dimension that also grows with the data."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import fits_broadcast, group_key, hot_key_rows, hot_keys
+from cupel.operators.skew import MAX_HOT_KEYS, fits_broadcast, group_key, hot_key_rows, hot_keys
 
 # The most copies that are made of a dimension row.
 MAX_SALTS = 8192
 
+_FEW_VERSIONS = 64
+
 
 def lookup(
     facts: DataFrame,
@@ -50,28 +53,36 @@ def lookup(
 
 
 def as_of_lookup(
-    facts: DataFrame, versions: DataFrame, key: str, day: str, start: str, years: range
+    facts: DataFrame, versions: DataFrame, key: str, day: str, start: str, period: tuple[date, date]
 ) -> DataFrame:
     """Give each fact the version of its key with the latest `start` on or before its `day`.
 
     `versions` holds one row per key and start date, so the calendar bounds a key's versions. The
-    join is on key and year: a fact meets only the versions in force during its year. `years` names
-    the years in which most facts fall. Earlier and later facts match just as exactly, but share
-    the first and the last year's candidates.
+    join is on key and time slot, and a fact meets only the versions in force during its slot. Slots
+    are years, or weeks for keys with many versions. They divide the `period` in which most facts
+    fall; earlier and later facts match just as exactly, in an open slot at either end.
     """
+    dated = versions.dropna(subset=[key, start])
+    busy = dated.groupBy(key).count().where(F.col("count") > _FEW_VERSIONS)
+    widths = busy.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key, F.lit(7).alias("_width"))
+    first, last = period
+
+    def with_width(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(widths), key, "left").fillna(366, "_width")
 
-    def year_of(date: Column) -> Column:
-        # `least` skips nulls, so an open end falls in the last year.
-        return F.greatest(F.least(F.year(date), F.lit(years[-1])), F.lit(years[0]))
+    def slot_of(moment: str) -> Column:
+        # `least` skips nulls, so an open end falls in the last slot.
+        days = F.greatest(F.datediff(F.least(moment, F.lit(last)), F.lit(first)), F.lit(-1))
+        return F.floor(days / F.col("_width"))
 
     until = F.date_sub(F.lead(start).over(Window.partitionBy(key).orderBy(start)), 1)
-    spans = versions.dropna(subset=[key, start]).withColumn("_until", until)
-    spans = spans.withColumn(
-        "_year", F.explode(F.sequence(year_of(F.col(start)), year_of(F.col("_until"))))
+    spans = with_width(dated.withColumn("_until", until)).withColumn(
+        "_slot", F.explode(F.sequence(slot_of(start), slot_of("_until")))
     )
+    slotted = with_width(facts).withColumn("_slot", slot_of(day))
     in_force = F.col(day).between(F.col(start), F.coalesce("_until", day))
-    dated = facts.withColumn("_year", year_of(F.col(day)))
-    return lookup(dated, spans, [key, "_year"], condition=in_force).drop("_year", "_until")
+    joined = lookup(slotted, spans.drop("_width"), [key, "_slot"], condition=in_force)
+    return joined.select(*facts.columns, *versions.drop(key).columns)
 
 
 def _salted(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.conventions import AS_OF
 from cupel.functions.measures import total
+from cupel.plans.bronze import import_bronze
 from cupel.plans.inventory import take_inventory, with_inventory
 from cupel.plans.runner import Step, Written, run_layer
 from cupel.plans.silver import load_silver, silver_steps
@@ -53,15 +54,14 @@ def rehearse_reset(spark: SparkSession, source: str) -> DataFrame:
 def rehearse_bronze_tables(spark: SparkSession, source: str) -> DataFrame:
     """Prove that the extracts fit the declared bronze tables: their columns once filled."""
     warehouse = Warehouse.scratch(spark)
-    for name, rows in read_raw_tables(spark, source).items():
-        warehouse.replace(BRONZE[name], rows)
+    import_bronze(warehouse, read_raw_tables(spark, source))
     return warehouse.list_columns(["bronze"])
 
 
 def rehearse_silver_tables(spark: SparkSession, source: str) -> DataFrame:
     """Prove that the cleaned extracts fit the declared silver tables: their columns once filled."""
-    warehouse = Warehouse.scratch(spark)
-    load_silver(warehouse, FIRST_LOAD, raw=read_raw_tables(spark, source))
+    warehouse, raw = Warehouse.scratch(spark), read_raw_tables(spark, source)
+    load_silver(warehouse, FIRST_LOAD, raw=raw, workers=len(raw))
     return warehouse.list_columns(["silver"])
 
 
@@ -95,8 +95,8 @@ def rehearse_failure_log(spark: SparkSession, source: str) -> DataFrame:
 def rehearse_silver_reload(spark: SparkSession, source: str) -> DataFrame:
     """Load silver twice: per table the rows read and stored by the second run, and its time."""
     warehouse, raw = Warehouse.scratch(spark), read_raw_tables(spark, source)
-    load_silver(warehouse, FIRST_LOAD, raw=raw)
-    log = load_silver(warehouse, SECOND_LOAD, raw=raw)
+    load_silver(warehouse, FIRST_LOAD, raw=raw, workers=len(raw))
+    log = load_silver(warehouse, SECOND_LOAD, raw=raw, workers=len(raw))
     rows_in = take_inventory(raw).select("table_name", F.col("row_count").alias("rows_in"))
     whole_seconds = F.floor("seconds").alias("seconds")
     counts = ("rows_in", "row_count", "null_values")
@@ -110,7 +110,7 @@ def rehearse_silver_reload(spark: SparkSession, source: str) -> DataFrame:
 def rehearse_strict_reload(spark: SparkSession, source: str) -> DataFrame:
     """Reload a filled silver layer in strict mode: where it stops, and what each table holds."""
     warehouse, raw = Warehouse.scratch(spark), read_raw_tables(spark, source)
-    load_silver(warehouse, FIRST_LOAD, raw=raw)
+    load_silver(warehouse, FIRST_LOAD, raw=raw, workers=len(raw))
     log = load_silver(warehouse, SECOND_LOAD, raw=raw, strict=True, on_error="report")
     return _with_stored_silver(log, warehouse).select(
         "step", "table_name", "status", "row_count", "loaded_at", "message"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.plans.load_log import FAILED, LOADED, SKIPPED, STARTED, Event, LoadLog
+from cupel.session import map_concurrently
 from cupel.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -57,11 +58,13 @@ def run_layer(
     loaded_at: datetime,
     on_error: OnError = "raise",
     resume: bool = False,
+    workers: int = 1,
 ) -> DataFrame:
     """Run the steps and return the run's log: a row per table, and step 0 for the whole layer.
 
-    The first failure ends the run. Its table is left empty and later tables are left untouched.
-    The failure is logged, and then raised as `LoadFailed` unless `on_error` is "report".
+    Steps start in order, `workers` at a time, and none starts after a failure. The failing table is
+    left empty and those that were not started are left untouched. The failure is logged, and then
+    raised as `LoadFailed` unless `on_error` is "report".
 
     With `resume`, a last run that did not finish is continued: tables that its log shows as loaded
     stay as they are, and all others are written afresh.
@@ -71,22 +74,26 @@ def run_layer(
     log = LoadLog(warehouse)
     start, finished = _begin(log, steps[0].table.layer, loaded_at, resume)
     clock = time.monotonic()
-    failure = None
-    for number, step in enumerate(steps, start=1):
-        if step.table.name in finished:
-            continue
+    failures: list[LoadFailed] = []
+
+    def take(step: Step) -> None:
+        number = steps.index(step) + 1
         event = replace(start, step=number, table_name=step.table.name, status=SKIPPED)
-        if failure is None:
+        if not failures:
             try:
                 event = _run_step(warehouse, step, event)
-            except LoadFailed as error:
-                event, failure = error.event, error
+            except LoadFailed as failure:
+                failures.append(failure)
+                event = failure.event
         log.record(event)
         logger.info("%s.%s: %s", event.layer, event.table_name, event.status)
-    status = FAILED if failure else LOADED
+
+    pending = [step for step in steps if step.table.name not in finished]
+    map_concurrently(warehouse.spark, take, pending, workers)
+    status = FAILED if failures else LOADED
     log.record(replace(start, status=status, seconds=time.monotonic() - clock))
-    if failure and on_error == "raise":
-        raise failure
+    if failures and on_error == "raise":
+        raise failures[0]
     return log.read_run(start.layer, start.run).where(F.col("status") != STARTED)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import total
-from cupel.operators.bags import count_copies, union_all
+from cupel.operators.bags import union_all
+from cupel.operators.distinct import distinct_per_key
 from cupel.operators.joins import lookup
-from cupel.operators.skew import aggregate_per_key
 from cupel.schemas import CATEGORIES, CLEAN, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from cupel.sources.literals import calendar
 
@@ -88,30 +88,19 @@ def version_overlaps(products: DataFrame, as_of: date) -> DataFrame:
 def order_conflicts(sales: DataFrame) -> DataFrame:
     """The orders with several customers, several order dates or repeated lines."""
     lines = sales.select(*CLEAN[SALES]).dropna(subset="sls_ord_num")
-    orders = aggregate_per_key(lines, ["sls_ord_num"], _order_summaries)
-    return orders.where("customers > 1 OR order_dates > 1 OR repeated_lines > 0")
-
-
-def _order_summaries(lines: DataFrame) -> DataFrame:
-    heads = (
-        count_copies(lines)
-        .groupBy("sls_ord_num", "sls_cust_id", "sls_order_dt")
-        .agg(F.sum("copies").alias("lines"), F.sum(F.col("copies") - 1).alias("repeats"))
-    )
-    # Unlike two distinct counts in one aggregation, an explode keeps the partitioning by order.
-    facets = F.posexplode(F.array("sls_cust_id", F.unix_date("sls_order_dt")))
-    values = (
-        heads.select("sls_ord_num", "lines", "repeats", facets.alias("facet", "value"))
-        .groupBy("sls_ord_num", "facet", "value")
-        .agg(F.sum("lines").alias("lines"), F.sum("repeats").alias("repeats"))
-    )
-    is_customer = F.col("facet") == 0
-    return values.groupBy("sls_ord_num").agg(
-        F.sum(F.when(is_customer, F.col("lines"))).alias("line_count"),
-        F.count(F.when(is_customer, F.col("value"))).alias("customers"),
-        F.count(F.when(~is_customer, F.col("value"))).alias("order_dates"),
-        F.sum(F.when(is_customer, F.col("repeats"))).alias("repeated_lines"),
+    counted = {
+        "customers": F.col("sls_cust_id"),
+        "order_dates": F.col("sls_order_dt"),
+        "different_lines": F.struct(*lines.columns[1:]),
+    }
+    orders = distinct_per_key(lines, "sls_ord_num", counted).select(
+        "sls_ord_num",
+        F.col("count").alias("line_count"),
+        "customers",
+        "order_dates",
+        (F.col("count") - F.col("different_lines")).alias("repeated_lines"),
     )
+    return orders.where("customers > 1 OR order_dates > 1 OR repeated_lines > 0")
 
 
 def gender_conflicts(customers: DataFrame, demographics: DataFrame) -> DataFrame:

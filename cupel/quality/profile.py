@@ -1,5 +1,6 @@
 """Profiles of raw tables, for writing and revising cleaning rules."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from cupel.functions.measures import total
 from cupel.functions.text import is_padded, shape
 from cupel.operators.bags import union_all
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from cupel.sources.literals import literal_frame
 
 TEXT_KEYS = {
     CUSTOMERS: ["cst_key"],
@@ -19,24 +21,23 @@ TEXT_KEYS = {
     CATEGORIES: ["id"],
 }
 
+_COLUMN = {"table_name": "string", "column_name": "string"}
+
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column its nulls, exact number of values and extremes, and for text padding and length."""
-    return union_all(_profile(name, rows) for name, rows in tables.items())
+    """Per column its nulls, its exact number of values, its extremes, and its padding and length."""
+    by_type = defaultdict(lambda: defaultdict(list))
+    for table, rows in tables.items():
+        for name, kind in rows.dtypes:
+            by_type[kind][table].append(name)
+    return union_all(_profile(tables, columns, kind) for kind, columns in by_type.items())
 
 
 def key_formats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per text key and shape, like AA-999, the rows and values that have it and an example."""
-    values = union_all(
-        tables[table]
-        .unpivot([], keys, "column_name", "value")
-        .withColumn("table_name", F.lit(table))
-        for table, keys in TEXT_KEYS.items()
-    )
     return (
-        values.groupBy("table_name", "column_name", "value")
-        .count()
-        .groupBy("table_name", "column_name", shape(F.col("value")).alias("shape"))
+        value_counts(tables, TEXT_KEYS)
+        .groupBy(*_COLUMN, shape(F.col("value")).alias("shape"))
         .agg(
             F.sum("count").alias("row_count"),
             F.count("value").alias("distinct_count"),
@@ -45,30 +46,39 @@ def key_formats(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _profile(table: str, rows: DataFrame) -> DataFrame:
-    """One scan counts every value of every column; all figures follow from those counts."""
-    columns = rows.columns
-    values = rows.groupingSets([[name] for name in columns], *columns).count()
-    row_count = F.call_function("div", total("count"), F.lit(len(columns)))
+def value_counts(tables: Mapping[str, DataFrame], columns: Mapping[str, list[str]]) -> DataFrame:
+    """The `count` of each `value` in the named columns of each table, which share one type."""
+    values = union_all(
+        tables[table].unpivot([], names, "column_name", "value").withColumn("table_name", F.lit(table))
+        for table, names in columns.items()
+    )
+    return values.groupBy(*_COLUMN, "value").count()
+
 
-    def figures(name: str, kind: str) -> Column:
-        value = F.col(name)
-        padded, longest = F.lit(None).cast("bigint"), F.lit(None).cast("int")
-        if kind == "string":
-            padded, longest = total(F.when(is_padded(value), F.col("count"))), F.max(F.length(value))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            row_count.alias("row_count"),
-            (row_count - total(F.when(value.isNotNull(), F.col("count")))).alias("null_count"),
+def _profile(
+    tables: Mapping[str, DataFrame], columns: Mapping[str, list[str]], kind: str
+) -> DataFrame:
+    counts = value_counts(tables, columns)
+    # A row without a count keeps the columns of empty tables in the result.
+    listed = [(table, name) for table, names in columns.items() for name in names]
+    blanks = literal_frame(counts.sparkSession, listed, _COLUMN)
+    value = F.col("value")
+    padded, longest = F.lit(None).cast("bigint"), F.lit(None).cast("int")
+    if kind == "string":
+        padded, longest = total(F.when(is_padded(value), F.col("count"))), F.max(F.length(value))
+    return (
+        counts.unionByName(blanks, allowMissingColumns=True)
+        .groupBy(*_COLUMN)
+        .agg(
+            total("count").alias("row_count"),
+            total(F.when(value.isNull(), F.col("count"))).alias("null_count"),
             F.count(value).alias("distinct_count"),
             _as_text(F.min(value), kind).alias("min_value"),
             _as_text(F.max(value), kind).alias("max_value"),
             padded.alias("padded_count"),
             longest.alias("max_length"),
         )
-
-    summary = values.agg(F.array(*(figures(*column) for column in rows.dtypes)).alias("columns"))
-    return summary.select(F.lit(table).alias("table_name"), F.inline("columns"))
+    )
 
 
 def _as_text(value: Column, kind: str) -> Column:

@@ -9,6 +9,7 @@ from cupel.gold import derived
 from cupel.reports import customers, products, sales, sketches
 from cupel.schemas import SALES
 from cupel.sources.extracts import read_extract
+from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Warehouse
 
 
@@ -20,7 +21,8 @@ def key_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_by_category_country_year(spark: SparkSession, source: str) -> DataFrame:
     """Sales by product category, country and year, with every subtotal."""
-    return sales.sales_cube(derived.facts(spark, source, ["country"], ["category"]))
+    facts = derived.facts(spark, source, ["country"], ["category"])
+    return sales.sales_cube(materialize(facts.drop("product_key", "ship_date", "due_date", "price")))
 
 
 def monthly_sales_trend(spark: SparkSession, source: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Spark sessions. The library runs in any session; these defaults only make it faster."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -37,3 +39,16 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable, workers: int) -> list:
+    """Apply a function that runs Spark jobs to each item, starting up to `workers` at a time.
+
+    Small jobs then fill the gaps that a large one leaves on the cluster.
+    """
+    if workers == 1:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(workers) as pool:
+        # Each call needs its own copy of the caller's job group and other local properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in futures]

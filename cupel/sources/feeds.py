@@ -42,10 +42,11 @@ REJECTED_LINES: Columns = {
 }
 
 
-def feed_path(spark: SparkSession, source: str, feed: str) -> str:
-    """Where a feed's files lie: its export file under `source`, or else a folder of its name."""
+def read_feed(spark: SparkSession, source: str, feed: str) -> DataFrame:
+    """The screened lines of a feed's export file under `source`, or else of a folder of its name."""
     export = Location(spark, source) / EXPORT_FILES[feed]
-    return export.path if export.exists() else f"{source}/{feed}"
+    path = export.path if export.exists() else f"{source}/{feed}"
+    return screen_lines(read_lines(spark, path), feed)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

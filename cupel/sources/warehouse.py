@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +123,7 @@ class Warehouse:
         if name not in self._declared:
             path = (self.root / layer).path
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_sql_text(path)}")
-            found = self.spark.catalog.getDatabase(name).locationUri
+            found = unquote(self.spark.catalog.getDatabase(name).locationUri)
             if found != path:
                 raise ValueError(f"{name} belongs to the warehouse at {found}; use another prefix")
             self._declared.add(name)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from cupel.operators.bags import diff_bags, repeat_rows
 from cupel.operators.baskets import frequent_pairs, frequent_sets
 from cupel.operators.components import connected_components
+from cupel.operators.distinct import distinct_in_cube, distinct_per_key
 from cupel.operators.joins import as_of_lookup, lookup
 from cupel.operators.ordered import Neighbour, RunningTotal, scan_all, scan_groups
 from cupel.operators.ranking import dedup
 from cupel.operators.similarity import similar_pairs
-from cupel.operators.subtotals import distinct_in_cube
 from cupel.operators.versions import close_versions
 from tests.support import bag, frame
 
@@ -84,17 +84,17 @@ def test_lookup_equals_a_plain_join(spark, either_scale, rng, how, match_nulls):
     assert bag(lookup(left, right, ["key"], how, match_nulls=match_nulls)) == bag(expected)
 
 
-def test_as_of_lookup_is_exact_inside_and_outside_the_named_years(spark, either_scale, rng):
-    days = [None, *(date(2016, 12, 31) + timedelta(days=n) for n in range(0, 4000, 61))]
-    facts = [(skewed_key(rng), rng.choice(days)) for _ in range(400)]
-    versions = {(skewed_key(rng), rng.choice(days)) for _ in range(120)}
+def test_as_of_lookup_is_exact_inside_and_outside_the_period(spark, either_scale, rng):
+    days = [None, *(date(2016, 12, 31) + timedelta(days=n) for n in range(0, 4000, 5))]
+    facts = [(skewed_key(rng), rng.choice(days)) for _ in range(2000)]
+    versions = {(skewed_key(rng), rng.choice(days)) for _ in range(600)}
 
     def in_force(key, day):
         starts = (s for k, s in versions if None not in (k, s, day) and k == key and s <= day)
         return max(starts, default=None)
 
     left, right = frame(spark, facts, "k int, day date"), frame(spark, versions, "k int, since date")
-    found = as_of_lookup(left, right, "k", "day", "since", range(2020, 2023))
+    found = as_of_lookup(left, right, "k", "day", "since", (date(2020, 1, 1), date(2022, 12, 31)))
     assert bag(found) == bag((key, day, in_force(key, day)) for key, day in facts)
 
 
@@ -142,6 +142,13 @@ def test_bags_differ_by_the_copies_of_each_row(spark):
     assert bag(diff_bags(old, new)) == bag(expected)
 
 
+def test_distinct_counts_per_key_equal_those_of_a_plain_grouping(spark, either_scale, rng):
+    pairs = [(skewed_key(rng), skewed_key(rng)) for _ in range(200)]
+    rows = frame(spark, pairs, "key int, value int")
+    plain = rows.groupBy("key").agg(F.count("*"), F.count_distinct("value"))
+    assert bag(distinct_per_key(rows, "key", {"values": F.col("value")})) == bag(plain)
+
+
 def test_distinct_counts_equal_those_of_a_plain_cube(spark, rng):
     cells = [(rng.choice([None, 1, 2]), rng.choice([None, "x"]), skewed_key(rng)) for _ in range(200)]
     rows = frame(spark, cells, "a int, b string, value int")
