@@ -1,197 +1,92 @@
-"""Candidate quality rules, learned from a full extract and tested on later deliveries.
+"""Quality rules learned from a full extract and tested on later deliveries.
 
-Summaries of fixed size suggest rules on single rows: presence, ranges, value sets, formats and
-relations between columns. Rules across rows say that a column is unique or determines another. A
-rule is kept if nearly all rows of the extract obey it; raw data is too dirty to ask for all.
+A candidate rule is kept if nearly all of the extract obeys it; raw data is too dirty to ask for all.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
-from itertools import combinations, permutations
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.text import shape
+from cupel.functions.measures import total
+from cupel.learning.rule_candidates import Rule, suggest_rules
 from cupel.operators.bags import union_all
-from cupel.operators.ranking import top_per_group
 from cupel.session import map_concurrently
 from cupel.sources.literals import literal_frame
 
-# A learned range leaves out this share of the values at each end.
-_TAIL = 0.001
-_MAX_VALUES = 20
-_MAX_FORMATS = 10
-_RULE_COLUMNS = {"rule_no": "int", "kind": "string", "column_name": "string", "rule": "string"}
+# A rule that applies to fewer rows of the extract may hold by chance.
+_MIN_EVIDENCE = 30
+# The share of violations that is expected even of a rule that the extract never breaks.
+_LEAST_VIOLATION_RATE = 0.001
 
-
-@dataclass(frozen=True)
-class Rule:
-    """A rule in words, with its test: true where obeyed, null where the rule does not apply.
-
-    The test of a rule with a `group_by` is an aggregate over the rows that share that column's value.
-    """
-
-    kind: str
-    column_name: str
-    text: str
-    test: Column
-    group_by: str | None = None
+_RULE = {"table_name": "string", "kind": "string", "column_name": "string", "rule": "string"}
 
 
 def learn_and_test(
-    extracts: Mapping[str, DataFrame], deliveries: Mapping[str, DataFrame], min_support: float = 0.95
+    extracts: Mapping[str, DataFrame],
+    deliveries: Mapping[str, DataFrame],
+    min_support: float = 0.95,
 ) -> DataFrame:
     """One row per learned rule and delivery, or per rule alone where no delivery tests it.
 
-    `support` is the share of the extract that obeys the rule. A delivery has `broken` a rule if it
-    has clearly more violations than that share leads one to expect.
+    `support` is the share of the extract that obeys the rule. The `verdict` is "broken" if a
+    delivery has clearly more violations than that share leads one to expect. That points at the
+    delivery, or at a rule that cannot last, such as an upper bound on dates.
     """
 
     def tally(table: str) -> DataFrame:
-        rules = suggest_rules(extracts[table], min_support)
-        return _tally(table, extracts[table], deliveries.get(table), rules)
+        rows = extracts[table].withColumn("delivery_date", F.lit(None).cast("date"))
+        if table in deliveries:
+            rows = rows.unionByName(deliveries[table].select(*rows.columns))
+        return _tally(table, rows, suggest_rules(extracts[table], min_support))
 
     spark = next(iter(extracts.values())).sparkSession
     tallies = union_all(map_concurrently(spark, tally, extracts, len(extracts)))
-    rule = ["table_name", "kind", "column_name", "rule"]
-    is_extract = F.isnull("delivery_date")
-    outcome = F.struct("delivery_date", "tested_rows", "violations")
+
+    no_delivery, tested = F.isnull("delivery_date"), F.col("tested_rows")
+    support = F.when(no_delivery & (tested >= _MIN_EVIDENCE), 1 - F.col("violations") / tested)
+    outcome = F.when(~no_delivery, F.struct("delivery_date", tested, "violations"))
     learned = (
-        tallies.where(F.col("tested_rows") > 0)
-        .groupBy(*rule)
-        .agg(
-            F.max(F.when(is_extract, 1 - F.col("violations") / F.col("tested_rows"))).alias("support"),
-            F.collect_list(F.when(~is_extract, outcome)).alias("outcomes"),
-        )
+        tallies.groupBy(*_RULE)
+        .agg(F.max(support).alias("support"), F.collect_list(outcome).alias("outcomes"))
         .where(F.col("support") >= min_support)
-        .select(*rule, "support", F.inline_outer("outcomes"))
+        .select(*_RULE, "support", F.inline_outer("outcomes"))
     )
     # Twice the expected violations, and three standard deviations on top for small deliveries.
-    expected = F.col("tested_rows") * F.greatest(1 - F.col("support"), F.lit(_TAIL))
+    expected = tested * F.greatest(1 - F.col("support"), F.lit(_LEAST_VIOLATION_RATE))
     is_broken = F.col("violations") > 2 * expected + 3 * F.sqrt(expected + 1)
-    verdict = F.when(is_extract, "untested").when(is_broken, "broken").otherwise("holds")
+    verdict = F.when(no_delivery, "untested").when(is_broken, "broken").otherwise("holds")
     return learned.withColumn("verdict", verdict)
 
 
-def suggest_rules(rows: DataFrame, min_support: float) -> list[Rule]:
-    """The rules that a table's summaries make worth testing."""
-    types = dict(rows.dtypes)
-    texts = [name for name, kind in types.items() if kind == "string"]
-    rules = [Rule("required", name, f"{name} is not null", F.isnotnull(name)) for name in types]
-    rules += _text_rules(rows, texts, min_support)
-    rules += _order_rules(rows, [name for name in types if name not in texts])
-    codes = {rule.column_name for rule in rules if rule.kind == "value_set"}
-    for key in (name for name in types if types[name] in ("string", "bigint") and name not in codes):
-        rules += _key_rules(key, [name for name in types if name != key])
-    return rules
-
-
-def _text_rules(rows: DataFrame, columns: Sequence[str], min_support: float) -> Iterator[Rule]:
-    """For each text column a short list of values that covers it, or else one of formats."""
-    if not columns:
-        return
-    value = F.col("value")
-    views = F.create_map(F.lit("value_set"), value, F.lit("format"), shape(value), F.lit("all"), F.lit(""))
-    counts = (
-        rows.unpivot([], list(columns), "name", "value")
-        .dropna()
-        .groupBy("name", "value")
-        .count()
-        .select("name", F.explode(views).alias("kind", "item"), "count")
-        .groupBy("name", "kind", "item")
-        .agg(F.sum("count").alias("rows"))
-    )
-    top = top_per_group(counts, ["name", "kind"], [F.desc("rows"), "item"], _MAX_VALUES, "place")
-    commonest = {}
-    for entry in sorted(top.collect(), key=lambda entry: entry.place):
-        commonest.setdefault((entry.name, entry.kind), []).append(entry)
-
-    for name in (name for name in columns if (name, "all") in commonest):
-        filled = commonest[name, "all"][0].rows
-        for kind, subject, test, limit in (
-            ("value_set", name, F.col(name), _MAX_VALUES),
-            ("format", f"the shape of {name}", shape(F.col(name)), _MAX_FORMATS),
-        ):
-            usual = [each for each in commonest[name, kind][:limit] if each.rows > max(1, filled * _TAIL)]
-            if sum(each.rows for each in usual) >= min_support * filled:
-                items = [each.item for each in usual]
-                yield Rule(kind, name, f"{subject} is one of {items}", test.isin(items))
-                break
-
-
-def _order_rules(rows: DataFrame, columns: Sequence[str]) -> Iterator[Rule]:
-    """For number and date columns their ranges, and the relations that their quartiles allow."""
-    if not columns:
-        return
-    dated = {name for name, kind in rows.dtypes if kind in ("date", "timestamp_ntz")}
-    values = {
-        name: F.unix_date(F.col(name).cast("date")) if name in dated else F.col(name)
-        for name in columns
-    }
-    shares = [_TAIL, 0.25, 0.75, 1 - _TAIL]
-    found = rows.agg(*(F.percentile_approx(value, shares) for value in values.values())).first()
-    middle = {}
-    for name, quantiles in zip(columns, found, strict=True):
-        if quantiles:
-            low, *middle[name], high = quantiles
-            for sign, bound, test in ((">=", low, values[name] >= low), ("<=", high, values[name] <= high)):
-                shown = date(1970, 1, 1) + timedelta(days=bound) if name in dated else bound
-                yield Rule("range", name, f"{name} {sign} {shown}", test)
-
-    def overlap(first: Sequence[int], second: Sequence[int]) -> bool:
-        return first[0] <= second[1] and second[0] <= first[1]
-
-    for a, b in permutations(middle, 2):
-        if (a in dated) == (b in dated) and overlap(middle[a], middle[b]):
-            yield Rule("order", a, f"{a} <= {b}", values[a] <= values[b])
-    numbers = [name for name in middle if name not in dated]
-    for a in numbers:
-        for b, c in combinations((name for name in numbers if name != a), 2):
-            if overlap(middle[a], [x * y for x, y in zip(middle[b], middle[c], strict=True)]):
-                yield Rule("product", a, f"{a} = {b} * {c}", values[a] == values[b] * values[c].cast("double"))
-
-
-def _key_rules(key: str, others: Sequence[str]) -> Iterator[Rule]:
-    yield Rule("unique", key, f"{key} is unique", F.count("*") == 1, key)
-    for other in others:
-        # Hashes keep the aggregation on fixed-width values. Only repeated keys are evidence.
-        value = F.when(F.isnotnull(other), F.xxhash64(other))
-        agree = F.when(F.count(other) > 1, F.min(value) == F.max(value))
-        yield Rule("dependency", other, f"{key} determines {other}", agree, key)
-
-
-def _tally(
-    table: str, extract: DataFrame, delivered: DataFrame | None, rules: Sequence[Rule]
-) -> DataFrame:
-    """Per rule its `tested_rows` and `violations` in each delivery, and in the extract as null."""
-    rows = extract.withColumn("delivery_date", F.lit(None).cast("date"))
-    if delivered is not None:
-        rows = rows.unionByName(delivered.select(*rows.columns))
-
-    def tally_of(key: str | None) -> DataFrame:
-        numbers = [number for number, rule in enumerate(rules) if rule.group_by == key]
-        tests = [rules[number].test.alias(f"obeys_{number}") for number in numbers]
-        if key is None:
-            tested = rows.select("delivery_date", F.lit(1).alias("rows"), *tests)
-        else:
-            groups = rows.dropna(subset=key).groupBy("delivery_date", key)
-            tested = groups.agg(F.count("*").alias("rows"), *tests).drop(key)
-        # Rows fall into few patterns of outcomes, so these are counted before they are taken apart.
-        patterns = tested.groupBy(*tested.drop("rows").columns).agg(F.sum("rows").alias("rows"))
-        outcomes = F.map_from_arrays(F.lit(numbers), F.array(*(f"obeys_{n}" for n in numbers)))
-        return patterns.select("delivery_date", "rows", F.explode(outcomes).alias("rule_no", "obeys"))
-
+def _tally(table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each rule's `tested_rows` and `violations` per delivery date, which is null for the extract."""
+    groupings = dict.fromkeys(rule.group_by for rule in rules)
     counts = (
-        union_all(map(tally_of, dict.fromkeys(rule.group_by for rule in rules)))
+        union_all(_outcomes(rows, rules, key) for key in groupings)
         .dropna(subset="obeys")
         .groupBy("rule_no", "delivery_date")
         .agg(
             F.sum("rows").alias("tested_rows"),
-            F.sum(F.when(F.col("obeys"), 0).otherwise(F.col("rows"))).alias("violations"),
+            total(F.when(~F.col("obeys"), F.col("rows"))).alias("violations"),
         )
     )
-    described = [(n, rule.kind, rule.column_name, rule.text) for n, rule in enumerate(rules)]
-    names = literal_frame(extract.sparkSession, described, _RULE_COLUMNS)
-    return counts.join(names, "rule_no").withColumn("table_name", F.lit(table))
+    listed = [(n, table, rule.kind, rule.column_name, rule.text) for n, rule in enumerate(rules)]
+    names = literal_frame(rows.sparkSession, listed, {"rule_no": "int", **_RULE})
+    return counts.join(names, "rule_no")
+
+
+def _outcomes(rows: DataFrame, rules: Sequence[Rule], key: str | None) -> DataFrame:
+    """How many `rows` had each outcome, for all rules that group by `key`, in one pass."""
+    numbers = [number for number, rule in enumerate(rules) if rule.group_by == key]
+    names = [f"obeys_{number}" for number in numbers]
+    tests = [rules[number].test.alias(name) for number, name in zip(numbers, names, strict=True)]
+    if key is None:
+        tested = rows.select("delivery_date", F.lit(1).alias("rows"), *tests)
+    else:
+        groups = rows.dropna(subset=key).groupBy("delivery_date", key)
+        tested = groups.agg(F.count("*").alias("rows"), *tests)
+    # Rows fall into few patterns of outcomes, so these are counted before they are taken apart.
+    patterns = tested.groupBy("delivery_date", *names).agg(F.sum("rows").alias("rows"))
+    by_rule = F.map_from_arrays(F.lit(numbers), F.array(*names))
+    return patterns.select("delivery_date", "rows", F.explode(by_rule).alias("rule_no", "obeys"))

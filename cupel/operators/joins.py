@@ -11,6 +11,8 @@ from cupel.operators.skew import MAX_HOT_KEYS, fits_broadcast, group_key, hot_ke
 # The most copies that are made of a dimension row.
 MAX_SALTS = 8192
 
+# The days in a time slot of an as-of join, and those for a key with more than a few versions.
+_WIDE_SLOT, _NARROW_SLOT = 366, 7
 _FEW_VERSIONS = 64
 
 
@@ -28,28 +30,23 @@ def lookup(
 
     A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, the
     facts of each hot key are salted over several tasks, and its dimension row is copied to each.
+    Where the facts are few, as in a micro-batch, only their part of the dimension is shuffled.
 
     `how` is left, inner, left_semi or left_anti. `sizes_from` is a table with the same spread of
     keys as `facts` that is cheaper to sample, such as the facts before an earlier join.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
-    keys = list(keys)
     if fits_broadcast(dimension):
-        dimension = F.broadcast(dimension)
-    elif (hot := hot_keys(facts if sizes_from is None else sizes_from, keys)) is not None:
-        facts, dimension = _salted(facts, dimension, keys, hot)
-        keys.append("_salt")
-
-    partners = {key: f"_partner_{key}" for key in keys}
-    on = [
-        F.col(key).eqNullSafe(F.col(partner)) if match_nulls else F.col(key) == F.col(partner)
-        for key, partner in partners.items()
-    ]
-    if condition is not None:
-        on.append(condition)
-    joined = facts.join(dimension.withColumnsRenamed(partners), on, how)
-    return joined.drop("_salt", *partners.values())
+        return _join(facts, F.broadcast(dimension), keys, how, match_nulls, condition)
+    wanted = facts.select(*keys)
+    if fits_broadcast(wanted):
+        dimension = _join(dimension, F.broadcast(wanted), keys, "left_semi", match_nulls)
+    hot = hot_keys(facts if sizes_from is None else sizes_from, keys)
+    if hot is None:
+        return _join(facts, dimension, keys, how, match_nulls, condition)
+    salted = _salted(facts, dimension, keys, hot)
+    return _join(*salted, [*keys, "_salt"], how, match_nulls, condition).drop("_salt")
 
 
 def as_of_lookup(
@@ -62,13 +59,19 @@ def as_of_lookup(
     are years, or weeks for keys with many versions. They divide the `period` in which most facts
     fall; earlier and later facts match just as exactly, in an open slot at either end.
     """
-    dated = versions.dropna(subset=[key, start])
-    busy = dated.groupBy(key).count().where(F.col("count") > _FEW_VERSIONS)
-    widths = busy.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key, F.lit(7).alias("_width"))
     first, last = period
+    dated = versions.dropna(subset=[key, start])
+    busiest = (
+        dated.groupBy(key)
+        .count()
+        .where(F.col("count") > _FEW_VERSIONS)
+        .orderBy(F.desc("count"), key)
+        .limit(MAX_HOT_KEYS)
+        .select(key, F.lit(_NARROW_SLOT).alias("_width"))
+    )
 
     def with_width(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(widths), key, "left").fillna(366, "_width")
+        return rows.join(F.broadcast(busiest), key, "left").fillna(_WIDE_SLOT, "_width")
 
     def slot_of(moment: str) -> Column:
         # `least` skips nulls, so an open end falls in the last slot.
@@ -85,6 +88,25 @@ def as_of_lookup(
     return joined.select(*facts.columns, *versions.drop(key).columns)
 
 
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    match_nulls: bool,
+    condition: Column | None = None,
+) -> DataFrame:
+    """Join on keys of the same name, keeping the left side's columns in their order."""
+    partners = {key: f"_partner_{key}" for key in keys}
+    on = [
+        F.col(key).eqNullSafe(F.col(partner)) if match_nulls else F.col(key) == F.col(partner)
+        for key, partner in partners.items()
+    ]
+    if condition is not None:
+        on.append(condition)
+    return left.join(right.withColumnsRenamed(partners), on, how).drop(*partners.values())
+
+
 def _salted(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

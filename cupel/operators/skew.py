@@ -47,6 +47,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= limit * _MOST_BYTES_PER_ROW and rows.count() <= limit
 
 
+def broadcast_if_short(summary: DataFrame) -> DataFrame:
+    """Compute a summary of a large input, and mark it for broadcast if it is within the row limit."""
+    spark = summary.sparkSession
+    limit = _setting(spark, BROADCAST_ROWS)
+    head = summary.limit(limit + 1).toArrow()
+    return F.broadcast(spark.createDataFrame(head)) if head.num_rows <= limit else summary
+
+
 def group_key(keys: Sequence[str]) -> Column:
     """The key columns as one value, in which nulls equal each other."""
     return F.struct(*keys)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cupel.functions.fields import FAULT_REASONS, convert_field
 from cupel.operators.bags import union_all
 from cupel.operators.projection import with_columns_once
+from cupel.operators.skew import broadcast_if_short
 from cupel.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -67,14 +68,14 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Number the lines of each file from 1 without shuffling them, so large files stay split.
 
     A task counts off the lines as it reads them. A first pass finds for each split what must be
-    added to that count, which makes a table no longer than the scan's own list of splits.
+    added to that count. Both passes, and any retried task, read the same splits in the same order.
     """
     split = ["file_path", "split_start"]
     counted = lines.withColumn("_count", F.monotonically_increasing_id())
     splits = counted.groupBy(*split).agg(F.max("_count").alias("last"), F.count("*").alias("lines"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     offsets = splits.select(*split, (last_line_no - F.col("last")).alias("_offset"))
-    return counted.join(F.broadcast(offsets), split).select(
+    return counted.join(broadcast_if_short(offsets), split).select(
         "file_path", (F.col("_count") + F.col("_offset")).alias("line_no"), "line_text"
     )
 

@@ -172,8 +172,12 @@ class Warehouse:
         Returns the number of rows in each.
         """
         written = Observation()
-        stored = {**screened.columns, **screened.quarantine_columns}
-        counted = rows.select(*stored, "accepted").observe(
+        extras = (
+            F.when(~F.col("accepted"), F.col(name)).alias(name)
+            for name in screened.quarantine_columns
+            if name not in screened.columns
+        )
+        counted = rows.select(*screened.columns, *extras, "accepted").observe(
             written, F.count("*").alias("rows"), F.count_if("accepted").alias("accepted")
         )
         writer = counted.write.partitionBy("accepted").option("partitionOverwriteMode", "static")
@@ -193,9 +197,10 @@ class Warehouse:
     def list_columns(self, layers: Iterable[str] = LAYERS) -> DataFrame:
         """One row per column that the catalog holds in the layers, with its table's row count."""
         return union_all(
-            self._describe(layer, name)
+            self._describe(layer, entry.tableName)
             for layer in layers
-            for name in self._list("TABLES", self.namespace(layer))
+            for entry in self.spark.sql(f"SHOW TABLES IN {self.namespace(layer)}").collect()
+            if not entry.isTemporary
         )
 
     def _describe(self, layer: str, name: str) -> DataFrame:
@@ -214,15 +219,12 @@ class Warehouse:
             )
         )
 
-    def _list(self, kind: str, namespace: str) -> list[str]:
-        entries = self.spark.sql(f"SHOW {kind} IN {namespace}").collect()
-        return [name for _, name, is_temporary in entries if not is_temporary]
-
     def _drop_contents(self, namespace: str) -> None:
-        for view in self._list("VIEWS", namespace):
-            self.spark.sql(f"DROP VIEW {namespace}.{view}")
-        for table in self._list("TABLES", namespace):
-            self.spark.sql(f"DROP TABLE {namespace}.{table}")
+        # Managed tables are not the warehouse's own, and dropping one would delete its files.
+        kinds = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}
+        for entry in self.spark.catalog.listTables(namespace):
+            if entry.tableType in kinds:
+                self.spark.sql(f"DROP {kinds[entry.tableType]} {namespace}.{entry.name}")
 
 
 def _sql_text(text: str) -> str:

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from cupel.operators.skew import BROADCAST_ROWS
 from cupel.schemas import DEMOGRAPHICS, LOCATIONS, PRODUCTS, RAW
 from cupel.session import overridden
 from cupel.sources.feeds import parse_lines, read_lines, screen_lines
@@ -63,7 +64,8 @@ def test_exactly_the_first_line_is_skipped_whatever_it_holds(spark, tmp_path, fi
     assert bag(loaded.select("line_no", "cid", "cntry")) == bag([(2, "1", "DE"), (5, "CID", "CNTRY")])
 
 
-def test_lines_keep_their_numbers_across_splits_folders_and_compression(spark, tmp_path):
+@pytest.mark.parametrize("limit", ["1000", "3"], ids=["broadcast", "shuffled"])
+def test_lines_keep_their_numbers_across_splits_folders_and_compression(spark, tmp_path, limit):
     def text(lines: int) -> bytes:
         return "".join(f"{n}\n" for n in range(1, lines + 1)).encode()
 
@@ -72,10 +74,14 @@ def test_lines_keep_their_numbers_across_splits_folders_and_compression(spark, t
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text(700)))
     for lines in range(4):
         (tmp_path / "later day" / f"{lines}.csv").write_bytes(text(lines))
-    small_splits = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        BROADCAST_ROWS: limit,
+    }
     with overridden(spark, small_splits):
-        lines = read_lines(spark, str(tmp_path))
-        assert lines.rdd.getNumPartitions() > 20
-        numbered = lines.collect()
+        assert spark.read.text(str(tmp_path / "large.csv")).rdd.getNumPartitions() > 20
+        numbered = read_lines(spark, str(tmp_path)).collect()
     assert len(numbered) == 5706
     assert all(line.line_no == int(line.line_text) for line in numbered)

@@ -11,7 +11,7 @@ from cupel.operators.ordered import RunningTotal, scan_groups
 from cupel.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS, fits_broadcast, hot_keys
 from cupel.session import overridden
 from cupel.sources.scratch import CHECKPOINT_DIR, materialize
-from tests.support import physical_plan
+from tests.support import bag, frame, physical_plan
 
 ROWS = 60_000
 
@@ -87,6 +87,15 @@ def test_a_table_is_broadcast_only_up_to_the_row_limit(spark):
             assert fits_broadcast(table) == fits
 
 
+def test_a_few_facts_shuffle_only_their_part_of_a_large_dimension(spark):
+    dimension = materialize(spark.range(50_000).withColumn("label", -F.col("id")))
+    facts = frame(spark, [(7,), (7,), (-1,), (None,)], "id bigint")
+    with overridden(spark, {BROADCAST_ROWS: "100"}):
+        joined = lookup(facts, dimension, ["id"])
+    assert "LeftSemi" in physical_plan(joined)
+    assert bag(joined) == bag([(7, -7), (7, -7), (-1, None), (None, None)])
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(10)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
