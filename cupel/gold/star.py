@@ -89,7 +89,8 @@ def customer_dimension(
         F.min(_known(F.upper("cntry"), UNKNOWN.upper())).alias("country")
     )
     identified = customers.dropna(subset="cst_id")
-    unified = lookup(lookup(identified, people, ["cst_key"]), places, ["cst_key"])
+    unified = lookup(identified, people, ["cst_key"])
+    unified = lookup(unified, places, ["cst_key"], sizes_from=identified)
     return unified.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),

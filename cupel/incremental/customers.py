@@ -12,7 +12,9 @@ from cupel.schemas import CLEAN, CUSTOMER_CHANGES, CUSTOMERS, SALES
 from cupel.silver.rules import customer_rules
 from cupel.sources.store import Batch, Store, StoredTable
 
-STORED_CUSTOMERS = StoredTable(CUSTOMERS, {**CLEAN[CUSTOMERS], "delivery_date": "date"}, ("cst_id",))
+STORED_CUSTOMERS = StoredTable(
+    CUSTOMERS, {**CLEAN[CUSTOMERS], "delivery_date": "date"}, ("cst_id",)
+)
 REJECTED_CHANGES = deliveries.quarantine_of(CUSTOMER_CHANGES)
 
 _LINE = {
@@ -27,8 +29,7 @@ RELEASED_LINES = StoredTable(
 
 def store_customers(store: Store, customers: DataFrame) -> None:
     """Store the clean customers that deliveries will be merged into."""
-    start = customers.withColumn("delivery_date", F.lit(None).cast("date"))
-    deliveries.store_start(store, {STORED_CUSTOMERS: start})
+    deliveries.store_start(store, {STORED_CUSTOMERS: deliveries.undelivered(customers)})
 
 
 def merge_customers(store: Store, changes: DataFrame) -> list[date]:
@@ -44,7 +45,10 @@ def merge_customers(store: Store, changes: DataFrame) -> list[date]:
 
 
 def customers_with_outcome(store: Store) -> DataFrame:
-    """The stored customers, each marked inserted, updated or unchanged against the start."""
+    """The stored customers, each marked inserted, updated or unchanged against the start.
+
+    This reads the state of `START_BATCH`, so a retention job must keep that.
+    """
     columns = list(CLEAN[CUSTOMERS])
     record = F.struct(*columns)
     now = store.read(STORED_CUSTOMERS)

@@ -23,6 +23,11 @@ def store_start(store: Store, tables: Mapping[StoredTable, DataFrame]) -> None:
                 batch.replace(table, rows)
 
 
+def undelivered(rows: DataFrame) -> DataFrame:
+    """Rows of the full extract, with the null `delivery_date` that marks them as such."""
+    return rows.withColumn("delivery_date", F.lit(None).cast("date"))
+
+
 def applied_deliveries(state: State) -> list[date]:
     """The deliveries that a state holds, oldest first."""
     return [date.fromisoformat(day) for day in state.progress.get("deliveries", [])]
@@ -53,7 +58,9 @@ def quarantine_of(changes: str) -> StoredTable:
     return StoredTable(f"{changes}_rejected", EXTRACTS[changes])
 
 
-def set_aside_keyless(batch: Batch, rows: DataFrame, key: str, quarantine: StoredTable) -> DataFrame:
+def set_aside_keyless(
+    batch: Batch, rows: DataFrame, key: str, quarantine: StoredTable
+) -> DataFrame:
     """Quarantine the changes whose key is null, and return the others."""
     batch.append(quarantine, rows.where(F.isnull(key)))
     return rows.dropna(subset=key)
@@ -65,7 +72,7 @@ def last_change(changes: DataFrame, key: str) -> DataFrame:
 
 
 def without_outdated(state: State, table: StoredTable, changes: DataFrame) -> DataFrame:
-    """Drop the changes to keys that a later delivery has set already, for deliveries out of order."""
+    """For a delivery out of order, drop the changes to keys that a later one has set already."""
     applied = applied_deliveries(state)
     if not applied or changes.where(F.col("delivery_date") < applied[-1]).isEmpty():
         return changes

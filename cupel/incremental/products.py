@@ -1,6 +1,6 @@
 """Product deliveries: new, backdated and corrected versions.
 
-A version's end date comes from its raw neighbour, so the raw history is stored beside the clean one.
+A version's end date comes from its raw neighbour, so the raw history is stored as well.
 """
 
 from datetime import date
@@ -23,8 +23,8 @@ REJECTED_CHANGES = deliveries.quarantine_of(PRODUCT_CHANGES)
 
 def store_products(store: Store, raw: DataFrame) -> None:
     """Store the raw product history that deliveries will be merged into, and its clean form."""
-    start = raw.withColumn("delivery_date", F.lit(None).cast("date"))
-    deliveries.store_start(store, {RAW_HISTORY: start, CLEAN_HISTORY: _cleaned(raw)})
+    tables = {RAW_HISTORY: deliveries.undelivered(raw), CLEAN_HISTORY: _cleaned(raw)}
+    deliveries.store_start(store, tables)
 
 
 def merge_products(store: Store, changes: DataFrame) -> list[date]:

@@ -32,8 +32,8 @@ MONTHLY_TOTALS = StoredTable(
 
 
 def store_sales(store: Store, sales: DataFrame, with_totals: bool = False) -> None:
-    """Store the clean order lines that deliveries will be merged into, and if wanted their totals."""
-    tables = {STORED_SALES: sales.withColumn("delivery_date", F.lit(None).cast("date"))}
+    """Store the clean order lines that deliveries will be merged into, and maybe their totals."""
+    tables = {STORED_SALES: deliveries.undelivered(sales)}
     if with_totals:
         tables[MONTHLY_TOTALS] = monthly_totals(sales)
     deliveries.store_start(store, tables)
@@ -74,8 +74,8 @@ def state_after(sales: DataFrame, changes: DataFrame) -> DataFrame:
 
 def monthly_totals(lines: DataFrame, sign: int = 1) -> DataFrame:
     """Lines, revenue and units per order month and product; with a `sign` of -1, negated."""
-    group = (month_start("sls_order_dt").alias("order_month"), F.col("sls_prd_key").alias("product_key"))
-    return lines.groupBy(*group).agg(
+    month = month_start("sls_order_dt").alias("order_month")
+    return lines.groupBy(month, F.col("sls_prd_key").alias("product_key")).agg(
         (F.count("*") * sign).alias("line_count"),
         (total("sls_sales") * sign).alias("revenue"),
         (total("sls_quantity") * sign).alias("units"),

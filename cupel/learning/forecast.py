@@ -63,7 +63,7 @@ def _monthly_revenue(facts: DataFrame, first_year: int, year: int) -> DataFrame:
 
 
 def _with_season_and_level(months: DataFrame) -> DataFrame:
-    """From the `past` revenue, add each calendar month's `season` and each year's monthly `level`."""
+    """From the `past` revenue, add each month's `season` and each year's monthly `level`."""
 
     def per(*keys: str) -> WindowSpec:
         return Window.partitionBy(*keys)

@@ -18,41 +18,46 @@ from cupel.sources.scratch import materialize, materialize_counted
 
 LINES = tuple(PRODUCT_LINES.values())
 
-# The made-up products of each line that every clue starts with, and the power of its weight.
+# The count that every clue starts with for each line.
 _SMOOTHING = 0.5
+# An opinion weighs its decidedness to this power, and never quite nothing.
 _SHARPNESS = 4
+_LEAST_WEIGHT = 1e-12
 
 
 def predict_lines(products: DataFrame) -> DataFrame:
     """Each product of the dimension with its `predicted_line` and the `confidence` in it."""
-    line = F.col("product_line")
+    label = F.col("product_line")
     clued, labelled = materialize_counted(
-        products.select("product_key", line, _clues().alias("clues")), line.isin(*LINES)
-    )
-    shown = clued.select("product_key", line, F.explode("clues").alias("clue"))
-    counts = materialize(
-        shown.groupBy("clue").agg(F.array(*(F.count_if(line == name) for name in LINES)).alias("seen"))
+        products.select("product_key", label, _clues().alias("clues")), label.isin(*LINES)
     )
+    opinions = _opinions(clued.select("product_key", label, F.explode("clues").alias("clue")))
+    entropy = -sum(F.col(line) * F.log(line) for line in LINES) / math.log(len(LINES))
+    weight = F.pow(1 - entropy, _SHARPNESS) + _LEAST_WEIGHT
 
-    others = [
-        F.col("seen")[index] - (line == name).cast("int") + _SMOOTHING
-        for index, name in enumerate(LINES)
-    ]
-    opinions = lookup(shown, counts, ["clue"], "inner").withColumns(
-        {name: count / sum(others) for name, count in zip(LINES, others, strict=True)}
-    )
-    entropy = -sum(F.col(name) * F.log(name) for name in LINES) / math.log(len(LINES))
-    weight = F.pow(1 - entropy, _SHARPNESS) + 1e-12
-    pooled = (
-        F.struct((F.sum(weight * F.col(name)) / F.sum(weight)).alias("share"), F.lit(name).alias("line"))
-        for name in LINES
-    )
-    best = F.when(F.lit(labelled > 0), F.greatest(*pooled))
-    return opinions.groupBy("product_key", line).agg(
+    def pooled(line: str) -> Column:
+        share = F.sum(weight * F.col(line)) / F.sum(weight)
+        return F.struct(share.alias("share"), F.lit(line).alias("line"))
+
+    best = F.when(F.lit(labelled > 0), F.greatest(*map(pooled, LINES)))
+    return opinions.groupBy("product_key", label).agg(
         best["line"].alias("predicted_line"), best["share"].alias("confidence")
     )
 
 
+def _opinions(shown: DataFrame) -> DataFrame:
+    """Add a column per line: its share among the other labelled products with the same clue."""
+    is_of = {line: F.col("product_line") == line for line in LINES}
+    seen = F.array(*map(F.count_if, is_of.values())).alias("seen")
+    counts = materialize(shown.groupBy("clue").agg(seen))
+    others = {
+        line: F.col("seen")[index] - is_of[line].cast("int") + _SMOOTHING
+        for index, line in enumerate(LINES)
+    }
+    shares = {line: count / sum(others.values()) for line, count in others.items()}
+    return lookup(shown, counts, ["clue"], "inner").withColumns(shares)
+
+
 def _clues() -> Column:
     name = F.lower(F.coalesce("product_name", F.lit("")))
     words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -1,6 +1,6 @@
 """Quality rules learned from a full extract and tested on later deliveries.
 
-A candidate rule is kept if nearly all of the extract obeys it; raw data is too dirty to ask for all.
+A candidate is kept if nearly all of the extract obeys it; raw data is too dirty to ask for all.
 """
 
 from collections.abc import Mapping, Sequence
@@ -60,7 +60,7 @@ def learn_and_test(
 
 
 def _tally(table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each rule's `tested_rows` and `violations` per delivery date, which is null for the extract."""
+    """Each rule's `tested_rows` and `violations` per delivery date, null for the extract."""
     groupings = dict.fromkeys(rule.group_by for rule in rules)
     counts = (
         union_all(_outcomes(rows, rules, key) for key in groupings)

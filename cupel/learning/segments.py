@@ -21,7 +21,7 @@ def learn_segments(measures: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         return buyers.withColumn("segment", F.lit(1))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
     moments = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    scaled = ((log - mean) / (spread or 1) for log, (mean, spread) in zip(logs, moments, strict=True))
+    scaled = ((log - mean) / (sd or 1) for log, (mean, sd) in zip(logs, moments, strict=True))
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)

@@ -1,4 +1,4 @@
-"""Connected components, by the alternating large-star and small-star steps of Kiveris et al. (2014).
+"""Connected components, by the large-star and small-star steps of Kiveris et al. (2014).
 
 The number of edges never grows, and long chains shrink by a constant factor with every pass.
 """

@@ -39,7 +39,7 @@ def lookup(
         raise ValueError(f"A lookup cannot be a {how!r} join")
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), keys, how, match_nulls, condition)
-    wanted = facts.select(*keys)
+    wanted = facts.select(*keys).distinct()
     if fits_broadcast(wanted):
         dimension = _join(dimension, F.broadcast(wanted), keys, "left_semi", match_nulls)
     hot = hot_keys(facts if sizes_from is None else sizes_from, keys)

@@ -119,7 +119,8 @@ def _deletion_variants(entries: DataFrame, max_edits: int) -> DataFrame:
 
 def _sharing_signature(left: DataFrame, right: DataFrame) -> DataFrame:
     # Spark underestimates exploded tables, and the hint keeps it from broadcasting one.
-    pairs = left.toDF("signature", "x").join(right.toDF("signature", "y").hint("merge"), "signature")
+    partners = right.toDF("signature", "y").hint("merge")
+    pairs = left.toDF("signature", "x").join(partners, "signature")
     return pairs.where(_are_different()).select("x", "y")
 
 

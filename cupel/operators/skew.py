@@ -16,8 +16,8 @@ MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
-# A stored row takes about this little to this much. Outside that range, file size answers a question
-# about the number of rows without a job.
+# A stored row takes about this little to this much, so the size of its files often settles whether
+# a table has too many rows, without a job that counts them.
 _LEAST_BYTES_PER_ROW, _MOST_BYTES_PER_ROW = 1, 64
 
 
@@ -37,7 +37,7 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table that does not outgrow its sources has few enough rows to be broadcast."""
+    """Whether a table of different keys, not many more than its sources hold, may be broadcast."""
     spark = rows.sparkSession
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
@@ -48,7 +48,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_short(summary: DataFrame) -> DataFrame:
-    """Compute a summary of a large input, and mark it for broadcast if it is within the row limit."""
+    """Compute a summary of a large input, and mark it for broadcast if it has few rows."""
     spark = summary.sparkSession
     limit = _setting(spark, BROADCAST_ROWS)
     head = summary.limit(limit + 1).toArrow()

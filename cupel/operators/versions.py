@@ -22,8 +22,8 @@ def close_versions(
     if basis not in bounds:
         raise ValueError(f"basis must be 'next_end' or 'next_start', not {basis!r}")
     order = [start, *(name for name in rows.columns if name not in (*keys, start))]
-    scanned = scan_groups(rows, keys, order, {into: Neighbour(F.col(bounds[basis]), following=True)})
-    return scanned.withColumn(into, F.date_sub(F.col(into).cast("date"), 1))
+    day_before = F.date_sub(F.col(bounds[basis]).cast("date"), 1)
+    return scan_groups(rows, keys, order, {into: Neighbour(day_before, following=True)})
 
 
 def collapse_history(states: DataFrame, key: str, day: str, tracked: Sequence[str]) -> DataFrame:

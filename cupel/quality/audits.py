@@ -55,7 +55,7 @@ def repair_audit(raw_sales: DataFrame) -> DataFrame:
 def cleansing_impact(raw: Mapping[str, DataFrame], as_of: date) -> DataFrame:
     """Per cleaned column, how many values changed, became null, were filled in or read 'n/a'.
 
-    The rules are evaluated beside the raw values, so rows without a key need no join to their origin.
+    The rules are evaluated beside the raw values, so no row has to be joined to its origin.
     """
     product_rules = rules.product_rules()
     compared = {

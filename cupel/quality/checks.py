@@ -6,8 +6,10 @@ Cleansing does not repair everything, so a correct load may well fail some of th
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cupel.conventions import EARLIEST_BIRTHDATE, UNKNOWN
 from cupel.quality import finders
@@ -46,40 +48,39 @@ class Check:
 def standard_checks(as_of: date, trailing: bool = False) -> dict[str, Check]:
     """The 17 checks by name. With `trailing`, the checks for spaces look at both ends of a text."""
 
-    def key(column: str) -> Callable:
-        return lambda rows: finders.key_violations(rows, column)
+    def key(number: int, name: str, table: str, column: str) -> Check:
+        return Check(number, name, table, partial(finders.key_violations, key=column))
 
-    def spaces(*columns: str) -> Callable:
-        return lambda rows: finders.untrimmed(rows, columns, trailing)
+    def spaces(number: int, name: str, table: str, *columns: str) -> Check:
+        find = partial(finders.untrimmed, columns=columns, trailing=trailing)
+        return Check(number, name, table, find)
 
-    def codes(column: str, labels: Mapping[str, str]) -> Callable:
-        return lambda rows: finders.code_values(rows, column, [*labels.values(), UNKNOWN])
+    def codes(number: int, name: str, table: str, column: str, labels: Mapping[str, str]) -> Check:
+        find = partial(finders.code_values, column=column, allowed=[*labels.values(), UNKNOWN])
+        return Check(number, name, table, find, VALUES)
 
-    def listing(column: str) -> Callable:
-        return lambda rows: finders.open_values(rows, column)
-
-    def birthdates(rows: DataFrame) -> DataFrame:
-        implausible = finders.out_of_range(rows, "bdate", EARLIEST_BIRTHDATE, as_of)
-        return implausible.groupBy("bdate").count().toDF("bdate", "row_count")
+    def listing(number: int, name: str, table: str, column: str) -> Check:
+        find = partial(finders.open_values, column=column)
+        return Check(number, name, table, find, VALUES, has_verdict=False)
 
     checks = [
-        Check(1, "customer_key", CUSTOMERS, key("cst_id")),
-        Check(2, "firstname_spaces", CUSTOMERS, spaces("cst_firstname")),
-        Check(3, "lastname_spaces", CUSTOMERS, spaces("cst_lastname")),
-        Check(4, "gender_values", CUSTOMERS, codes("cst_gndr", CRM_GENDERS), VALUES),
-        Check(5, "marital_values", CUSTOMERS, codes("cst_marital_status", MARITAL_STATUSES), VALUES),
-        Check(6, "product_key", PRODUCTS, key("prd_id")),
-        Check(7, "product_name_spaces", PRODUCTS, spaces("prd_nm")),
+        key(1, "customer_key", CUSTOMERS, "cst_id"),
+        spaces(2, "firstname_spaces", CUSTOMERS, "cst_firstname"),
+        spaces(3, "lastname_spaces", CUSTOMERS, "cst_lastname"),
+        codes(4, "gender_values", CUSTOMERS, "cst_gndr", CRM_GENDERS),
+        codes(5, "marital_values", CUSTOMERS, "cst_marital_status", MARITAL_STATUSES),
+        key(6, "product_key", PRODUCTS, "prd_id"),
+        spaces(7, "product_name_spaces", PRODUCTS, "prd_nm"),
         Check(8, "product_cost", PRODUCTS, _bad_costs),
-        Check(9, "product_line_values", PRODUCTS, codes("prd_line", PRODUCT_LINES), VALUES),
+        codes(9, "product_line_values", PRODUCTS, "prd_line", PRODUCT_LINES),
         Check(10, "product_date_order", PRODUCTS, _ends_before_start),
         Check(11, "sales_date_order", SALES, _ordered_too_late),
         Check(12, "sales_consistency", SALES, _wrong_measures),
-        Check(13, "birthdate_range", DEMOGRAPHICS, birthdates),
-        Check(14, "erp_gender_values", DEMOGRAPHICS, codes("gen", ERP_GENDERS), VALUES),
-        Check(15, "country_values", LOCATIONS, listing("cntry"), VALUES, has_verdict=False),
-        Check(16, "category_spaces", CATEGORIES, spaces("cat", "subcat", "maintenance")),
-        Check(17, "maintenance_values", CATEGORIES, listing("maintenance"), VALUES, has_verdict=False),
+        Check(13, "birthdate_range", DEMOGRAPHICS, partial(_odd_birthdates, as_of=as_of)),
+        codes(14, "erp_gender_values", DEMOGRAPHICS, "gen", ERP_GENDERS),
+        listing(15, "country_values", LOCATIONS, "cntry"),
+        spaces(16, "category_spaces", CATEGORIES, "cat", "subcat", "maintenance"),
+        listing(17, "maintenance_values", CATEGORIES, "maintenance"),
     ]
     return {check.name: check for check in checks}
 
@@ -99,3 +100,8 @@ def _ordered_too_late(sales: DataFrame) -> DataFrame:
 
 def _wrong_measures(sales: DataFrame) -> DataFrame:
     return finders.inconsistent_measures(sales, *SALES_MEASURES)
+
+
+def _odd_birthdates(demographics: DataFrame, as_of: date) -> DataFrame:
+    found = finders.out_of_range(demographics, "bdate", EARLIEST_BIRTHDATE, as_of)
+    return found.groupBy("bdate").agg(F.count("*").alias("row_count"))

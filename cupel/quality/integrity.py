@@ -26,7 +26,7 @@ LINKS = {
 def orphan_keys(clean: Mapping[str, DataFrame]) -> DataFrame:
     """Per link, each value that finds no partner, null included, with its number of rows.
 
-    Both sides are reduced to their different values first, so a frequent key costs the join nothing.
+    Both sides are reduced to their different values first, so the join has no hot keys.
     """
 
     def orphans(link: str) -> DataFrame:
@@ -126,7 +126,7 @@ def gender_conflicts(customers: DataFrame, demographics: DataFrame) -> DataFrame
 
 
 def daily_volume(sales: DataFrame, first: date, last: date, lookback: int = 28) -> DataFrame:
-    """Each day's lines against the median of the days before: under half is low, over twice high."""
+    """Each day's lines against the median of the days before: low under half, high over twice."""
     counts = sales.groupBy(F.col("sls_order_dt").alias("day")).count()
     days = calendar(sales.sparkSession, first, last, "day").join(counts, "day", "left").fillna(0)
     # A day's count serves that day, at distance 0, and the baselines of the days that follow.

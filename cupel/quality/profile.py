@@ -25,7 +25,7 @@ _COLUMN = {"table_name": "string", "column_name": "string"}
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column its nulls, its exact number of values, its extremes, and its padding and length."""
+    """Per column its nulls, exact number of values and extremes, and its padding and length."""
     by_type = defaultdict(lambda: defaultdict(list))
     for table, rows in tables.items():
         for name, kind in rows.dtypes:
@@ -49,7 +49,9 @@ def key_formats(tables: Mapping[str, DataFrame]) -> DataFrame:
 def value_counts(tables: Mapping[str, DataFrame], columns: Mapping[str, list[str]]) -> DataFrame:
     """The `count` of each `value` in the named columns of each table, which share one type."""
     values = union_all(
-        tables[table].unpivot([], names, "column_name", "value").withColumn("table_name", F.lit(table))
+        tables[table]
+        .unpivot([], names, "column_name", "value")
+        .withColumn("table_name", F.lit(table))
         for table, names in columns.items()
     )
     return values.groupBy(*_COLUMN, "value").count()

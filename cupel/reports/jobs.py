@@ -22,7 +22,8 @@ def key_metrics(spark: SparkSession, source: str) -> DataFrame:
 def sales_by_category_country_year(spark: SparkSession, source: str) -> DataFrame:
     """Sales by product category, country and year, with every subtotal."""
     facts = derived.facts(spark, source, ["country"], ["category"])
-    return sales.sales_cube(materialize(facts.drop("product_key", "ship_date", "due_date", "price")))
+    needed = facts.drop("product_key", "ship_date", "due_date", "price")
+    return sales.sales_cube(materialize(needed))
 
 
 def monthly_sales_trend(spark: SparkSession, source: str) -> DataFrame:

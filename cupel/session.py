@@ -12,7 +12,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Accepted and rejected rows go to their two tables side by side, without a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # One run generates more classes than the 100 that Spark keeps, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.fields import FAULT_REASONS, convert_field
-from cupel.operators.bags import union_all
 from cupel.operators.projection import with_columns_once
 from cupel.operators.skew import broadcast_if_short
 from cupel.schemas import (
@@ -44,7 +43,7 @@ REJECTED_LINES: Columns = {
 
 
 def read_feed(spark: SparkSession, source: str, feed: str) -> DataFrame:
-    """The screened lines of a feed's export file under `source`, or else of a folder of its name."""
+    """The screened lines of a feed's export file under `source`, or else of its folder there."""
     export = Location(spark, source) / EXPORT_FILES[feed]
     path = export.path if export.exists() else f"{source}/{feed}"
     return screen_lines(read_lines(spark, path), feed)
@@ -106,13 +105,5 @@ def screen_lines(lines: DataFrame, feed: str) -> DataFrame:
     return parse_lines(lines.where(is_data_line()), feed)
 
 
-def parse_archive(archive: DataFrame) -> DataFrame:
-    """The lines of the six feeds in a table of archived lines, with `reason` and `bad_column`."""
-    kept = [*archive.columns, "reason", "bad_column"]
-    return union_all(
-        parse_lines(archive.where(F.col("feed") == feed), feed).select(*kept) for feed in RAW
-    )
-
-
 def _fault(reason: str, column: str | None = None) -> Column:
     return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("bad_column"))

@@ -8,7 +8,7 @@ time may write to a store.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -26,6 +26,8 @@ from cupel.sources.scratch import scratch_folder
 # A keyed table is rewritten whole once it has more folders of changes than this.
 MAX_CHANGE_FOLDERS = 32
 
+# The names of folders and log files start with their batch number, in this many digits.
+_DIGITS = 8
 _CHANGE_MARKS = {"_change_no": "int", "_removed": "boolean"}
 
 
@@ -107,7 +109,7 @@ class Batch(State):
     def upsert(
         self, table: StoredTable, rows: DataFrame, removed: DataFrame | None = None
     ) -> DataFrame:
-        """Drop the rows of every key in `rows` or `removed`; add `rows` and return them as stored."""
+        """Drop all rows of the keys in `rows` or `removed`, add `rows`, and return those."""
         changes = rows.select(*table.columns, F.lit(False).alias("_removed"))
         if removed is not None:
             removals = removed.select(*table.keys, F.lit(True).alias("_removed"))
@@ -129,7 +131,7 @@ class Batch(State):
         self.replace(table, self.read(table))
 
     def _write(self, table: StoredTable, rows: DataFrame) -> str:
-        folder = f"tables/{table.name}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"tables/{table.name}/{self.number:0{_DIGITS}}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet((self.root / folder).path)
         return folder
 
@@ -155,7 +157,7 @@ class Store:
     def state(self, number: int | None = None) -> State:
         """The state after the given batch, counted from 1, or after the last. 0 is empty."""
         if number is None:
-            number = len(self._log.names())
+            number = max((int(name[:_DIGITS]) for name in self._log.names()), default=0)
         if number == 0:
             return State(self.root, 0, {}, {})
         return State(self.root, number, **self._log.read_json(_log_name(number)))
@@ -173,20 +175,27 @@ class Store:
         entry = {"progress": batch.progress, "folders": batch.folders}
         self._log.add_json(_log_name(batch.number), entry)
 
-    def unused_folders(self) -> list[str]:
-        """The folders that the current state does not need, for a retention job to delete."""
+    def unused_folders(self, keep: Iterable[int] = ()) -> list[str]:
+        """The folders that a retention job may delete, if the states in `keep` must stay readable.
+
+        Those of the current state, and of a batch that may still be running, are never listed.
+        """
+        current = self.state()
         used = {
             folder
-            for kinds in self.state().folders.values()
-            for folders in kinds.values()
-            for folder in folders
+            for state in (current, *map(self.state, keep))
+            for kinds in state.folders.values()
+            for folder in kinds["rows"] + kinds["changes"]
         }
         tables = self.root / "tables"
-        found = (
-            f"tables/{table}/{name}" for table in tables.names() for name in (tables / table).names()
+        settled = (
+            f"tables/{table}/{name}"
+            for table in tables.names()
+            for name in (tables / table).names()
+            if int(name[:_DIGITS]) <= current.number
         )
-        return [(self.root / folder).path for folder in found if folder not in used]
+        return [(self.root / folder).path for folder in settled if folder not in used]
 
 
 def _log_name(number: int) -> str:
-    return f"{number:08d}.json"
+    return f"{number:0{_DIGITS}}.json"

@@ -16,7 +16,7 @@ REJECTED_SALES = StoredTable("rejected_sales", REJECTED_LINES)
 
 
 def stream_sales_files(store: Store, landing: Landing) -> StreamingQuery:
-    """Append the good lines of each landing CSV file to bronze and silver; quarantine the others."""
+    """Append the good lines of each landing CSV file to bronze and silver; quarantine the rest."""
 
     def write(batch: Batch, text: DataFrame) -> None:
         with cached(screen_lines(number_lines(text), SALES)) as lines:

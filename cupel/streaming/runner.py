@@ -11,7 +11,7 @@ from cupel.schemas import EXTRACTS, frame_schema
 from cupel.session import overridden
 from cupel.sources.store import Batch, Store
 
-# State that never expires outgrows the heap, so it lives in RocksDB unless the session says otherwise.
+# State that never expires outgrows the heap, so it goes to RocksDB unless the session chooses.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,7 +62,10 @@ def start_stream(
     """
 
     def write_once(rows: DataFrame, number: int) -> None:
-        if number <= store.state().progress.get("micro_batch", -1):
+        last = store.state().progress.get("micro_batch", -1)
+        if number not in (last, last + 1):
+            raise RuntimeError(f"The checkpoint is at batch {number}, but the store at {last}")
+        if number == last:
             # A stateful operator saves its state only if its output is read.
             rows.write.format("noop").mode("overwrite").save()
             return

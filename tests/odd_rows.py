@@ -24,6 +24,10 @@ DELIVERY_DATES = [date(2025, 1, 8), date(2025, 1, 15), date(2025, 1, 22)]
 
 _IDS = [None, -1, 2**63 - 1, *range(24)]
 _NUMBERS = [None, "", " ", " k1", "K1 ", *(f"K{n}" for n in range(40))]
+_ERP_NUMBERS = [
+    *(None, "NAS", " NASK1", "NASNASK2", "nasK3", "NASK4     "),
+    *(f"NASK{n}" for n in range(20)),
+]
 _NAMES = [None, "", "  ", " Ana", "Ana ", "ana", "Anna", "\tAna", "Ana\u00a0", "Åsa", "Яна", "𝒜na"]
 _CODES = [None, "", "M", "m ", " F", "S", "s", "R", "T", "Male", " female", "M\u00a0", "x"]
 _DAYS = [None, date(2020, 1, 1), date(2020, 2, 29), date(2023, 6, 1), date(2025, 1, 2)]
@@ -57,7 +61,7 @@ _POOLS = {
         [None, INT_MIN, -10, 0, INT_MAX, *[10] * 12],
     ],
     DEMOGRAPHICS: [
-        [None, "NAS", " NASK1", "NASNASK2", "nasK3", "NASK4     ", *(f"NASK{n}" for n in range(20))],
+        _ERP_NUMBERS,
         _BIRTHDAYS,
         _CODES,
     ],
@@ -72,6 +76,7 @@ _POOLS = {
         [None, "Yes", "yes ", " No"],
     ],
 }
+_SIZES = {CUSTOMERS: 50, PRODUCTS: 90, SALES: 600, DEMOGRAPHICS: 40, LOCATIONS: 15, CATEGORIES: 9}
 _BAD_FIELDS = [
     *(" 1", "1.0", "+7", "007", "-", "٣", "2147483648", "9223372036854775808", "1\u2028", '"a,b"'),
     *("2023-02-30", "0000-01-01", "0001-01-01", "2023-1-01", "2023-01-01 24:00:00", "01.02.2023"),
@@ -87,8 +92,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         rows = [tuple(map(rng.choice, _POOLS[table])) for _ in range(count)]
         return rows + rng.choices(rows, k=count // 3)
 
-    sizes = {CUSTOMERS: 50, PRODUCTS: 90, SALES: 600, DEMOGRAPHICS: 40, LOCATIONS: 15, CATEGORIES: 9}
-    tables = {table: draw(table, count) for table, count in sizes.items()}
+    tables = {table: draw(table, count) for table, count in _SIZES.items()}
     for table, changes in CHANGES_OF.items():
         keyless = (None, *tables[table][0][1:])
         rows = [*draw(table, 25), *rng.sample(tables[table], 12), keyless]

@@ -34,8 +34,9 @@ def test_good_fields_are_converted_and_text_is_kept_exactly(spark):
 def test_a_bad_line_names_its_leftmost_fault(spark):
     bad_numbers = (" 1", "1 ", "1.0", "1e3", "-", "٣", "1\u2028", "2147483648")
     bad_times = (
-        *("2023-02-30", "2023-2-03", "0000-01-01", "20230203", "2023-02-03T10:00:00", " 2023-02-03"),
+        *("2023-02-30", "2023-2-03", "0000-01-01", "20230203", " 2023-02-03"),
         *("2023-02-03 24:00:00", "2023-02-03 10:00", "2023-02-03 10:00:00.5"),
+        "2023-02-03T10:00:00",
     )
     expected = {
         "1,k": ("field_count", None),
@@ -61,7 +62,8 @@ def test_a_date_column_takes_no_time(spark):
 def test_exactly_the_first_line_is_skipped_whatever_it_holds(spark, tmp_path, first_line):
     (tmp_path / "a.csv").write_bytes(f"{first_line}\r\n1,DE\r\n  \r\n\r\nCID,CNTRY".encode())
     loaded = screen_lines(read_lines(spark, str(tmp_path)), LOCATIONS)
-    assert bag(loaded.select("line_no", "cid", "cntry")) == bag([(2, "1", "DE"), (5, "CID", "CNTRY")])
+    expected = [(2, "1", "DE"), (5, "CID", "CNTRY")]
+    assert bag(loaded.select("line_no", "cid", "cntry")) == bag(expected)
 
 
 @pytest.mark.parametrize("limit", ["1000", "3"], ids=["broadcast", "shuffled"])

@@ -42,7 +42,12 @@ CLEANED_VALUES = {
         " M": "Married",
         **dict.fromkeys(["D", None], "n/a"),
     },
-    (PRODUCTS, "prd_key", "cat_id"): {"AB-CD-X": "AB_CD", " AB-CD": " AB_C", "A-B": "A_B", None: None},
+    (PRODUCTS, "prd_key", "cat_id"): {
+        "AB-CD-X": "AB_CD",
+        " AB-CD": " AB_C",
+        "A-B": "A_B",
+        None: None,
+    },
     (PRODUCTS, "prd_key", "prd_key"): {
         "AB-CD-X-1": "X-1",
         "AB-CD-X ": "X ",

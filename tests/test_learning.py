@@ -97,12 +97,12 @@ def test_the_forecast_beats_last_years_figures(spark, sample):
         for name in {name for name, year, _ in revenue if 2020 <= year < 2024}
         for month in range(1, 13)
     )
-    error, naive_error = (abs(months[guess] - months.actual).sum() for guess in ("forecast", "year_before"))
-    assert error < naive_error
+    errors = months[["forecast", "year_before"]].sub(months.actual, axis=0).abs().sum()
+    assert errors.forecast < errors.year_before
 
 
 def test_one_freak_month_does_not_move_the_forecast(spark):
-    steady = [("Gear", date(year, month, 5), 100) for year in range(2020, 2024) for month in range(1, 13)]
+    steady = [("Gear", date(2020 + n // 12, n % 12 + 1, 5), 100) for n in range(48)]
     lines = [*steady, ("Gear", date(2023, 5, 6), 10**6)]
     facts = frame(spark, lines, "category string, order_date date, sales_amount int")
     forecasts = [row.forecast for row in forecast_revenue(facts, 2020, 2024).collect()]
@@ -121,7 +121,7 @@ def test_one_freak_month_does_not_move_the_forecast(spark):
     ],
     ids=["repurchase", "forecast"],
 )
-def test_predictions_do_not_see_the_period_they_are_tested_on(spark, sample, learn, cutoff, columns):
+def test_predictions_do_not_see_the_test_period(spark, sample, learn, cutoff, columns):
     facts = derived.facts(spark, sample, product=["category"])
     with_future, without = (
         [row[columns[-1]] for row in learn(lines, cutoff).orderBy(*columns).collect()]
@@ -171,7 +171,8 @@ def test_a_product_is_predicted_without_its_own_label(spark):
         return predicted.where("product_key = 'own'").first()[2:]
 
     others = [(f"P{n}", "Swift Rim", "SP_RM", 10, "Road") for n in range(3)]
-    found = [prediction(*others, ("own", " SWIFT bell", None, None, line)) for line in ("Touring", "n/a")]
+    own = ("own", " SWIFT bell", None, None)
+    found = [prediction(*others, (*own, label)) for label in ("Touring", "n/a")]
     assert found[0] == found[1] and found[0][0] == "Road"
     assert prediction(("own", None, None, None, "n/a")) == (None, None)
 
@@ -210,7 +211,7 @@ def test_learned_rules_hold_for_a_sound_delivery_and_catch_a_changed_one(spark):
     )
     good, bad = date(2025, 1, 8), date(2025, 1, 15)
     extract = frame(spark, [*map(sound, range(2000)), *map(changed, range(2))], columns)
-    delivered = [(day, *make(n)) for day, make in ((good, sound), (bad, changed)) for n in range(100, 300)]
+    delivered = [row for n in range(100, 300) for row in ((good, *sound(n)), (bad, *changed(n)))]
     deliveries = frame(spark, delivered, f"delivery_date date, {columns}")
     tested = learn_and_test({"lines": extract, "other": extract}, {"lines": deliveries}).collect()
 

@@ -67,7 +67,9 @@ def test_a_full_run_can_be_repeated_and_accounts_for_every_line(
     )
 
 
-@pytest.mark.parametrize(("allowance", "passes"), [(0, False), (0.28, False), (0.29, True), (1, True)])
+@pytest.mark.parametrize(
+    ("allowance", "passes"), [(0, False), (0.28, False), (0.29, True), (1, True)]
+)
 def test_a_feed_fails_only_beyond_its_allowance(warehouse, tmp_path, allowance, passes):
     (tmp_path / "source_erp").mkdir()
     (tmp_path / "source_erp/LOC_A101.csv").write_text("CID,CNTRY\n" + "1,DE\n" * 71 + "bad\n" * 29)
@@ -80,7 +82,7 @@ def test_a_feed_fails_only_beyond_its_allowance(warehouse, tmp_path, allowance,
     assert warehouse.read(FEEDS[LOCATIONS].quarantine).count() == 29
 
 
-def test_a_missing_feed_stops_the_load_which_resumes_once_it_is_there(spark, warehouse, odd, tmp_path):
+def test_a_load_stops_at_a_missing_feed_and_resumes_there(spark, warehouse, odd, tmp_path):
     previous = read_raw_tables(spark, odd)
     for name in (PRODUCTS, SALES):
         warehouse.replace(BRONZE[name], previous[name])

@@ -93,7 +93,8 @@ def test_as_of_lookup_is_exact_inside_and_outside_the_period(spark, either_scale
         starts = (s for k, s in versions if None not in (k, s, day) and k == key and s <= day)
         return max(starts, default=None)
 
-    left, right = frame(spark, facts, "k int, day date"), frame(spark, versions, "k int, since date")
+    left = frame(spark, facts, "k int, day date")
+    right = frame(spark, versions, "k int, since date")
     found = as_of_lookup(left, right, "k", "day", "since", (date(2020, 1, 1), date(2022, 12, 31)))
     assert bag(found) == bag((key, day, in_force(key, day)) for key, day in facts)
 
@@ -150,7 +151,9 @@ def test_distinct_counts_per_key_equal_those_of_a_plain_grouping(spark, either_s
 
 
 def test_distinct_counts_equal_those_of_a_plain_cube(spark, rng):
-    cells = [(rng.choice([None, 1, 2]), rng.choice([None, "x"]), skewed_key(rng)) for _ in range(200)]
+    cells = [
+        (rng.choice([None, 1, 2]), rng.choice([None, "x"]), skewed_key(rng)) for _ in range(200)
+    ]
     rows = frame(spark, cells, "a int, b string, value int")
     plain = rows.cube("a", "b").agg(F.grouping_id().alias("level"), F.count_distinct("value"))
     expected = [(level, a, b, count) for a, b, level, count in plain.collect()]
@@ -165,7 +168,9 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, either_scale, rng):
     assert bag(connected_components(frame(spark, links, "a bigint, b bigint"))) == bag(expected)
 
 
-@pytest.mark.parametrize(("min_baskets", "chunk_items"), [(3, 1000), (3, 6), (2, 6), (1, 6), (5, 2)])
+@pytest.mark.parametrize(
+    ("min_baskets", "chunk_items"), [(3, 1000), (3, 6), (2, 6), (1, 6), (5, 2)]
+)
 def test_frequent_pairs_are_exact_whichever_baskets_count_as_large(
     spark, rng, min_baskets, chunk_items
 ):
@@ -220,7 +225,9 @@ def test_similar_pairs_are_exact_however_crowded_the_buckets(spark, rng, max_edi
     names = ["", "a", "an a", "aaaaaaa", "ana béla", "яна 𝒜ba", "anabel banana-abela"]
     people = [(n, mistype(rng.choice(names)), rng.randrange(2)) for n in range(250)]
     distances = [
-        (a[0], b[0], a[2], edit_distance(a[1], b[1])) for a, b in combinations(people, 2) if a[2] == b[2]
+        (a, b, town, edit_distance(name, other_name))
+        for (a, name, town), (b, other_name, other_town) in combinations(people, 2)
+        if town == other_town
     ]
     rows = frame(spark, people, "id bigint, text string, town int")
     found = similar_pairs(rows, ["town"], max_edits, bucket_size)

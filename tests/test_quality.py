@@ -16,7 +16,12 @@ from tests.support import bag, frame, run_sql, write_extracts
 
 
 def test_trailing_spaces_are_reported_only_on_request(spark, tmp_path):
-    rows = [("1", " a", "b", None), ("2", "a", "b ", None), ("3", "a", None, " "), (" 4", "a", "", "")]
+    rows = [
+        ("1", " a", "b", None),
+        ("2", "a", "b ", None),
+        ("3", "a", None, " "),
+        (" 4", "a", "", ""),
+    ]
     source = write_extracts(tmp_path, {CATEGORIES: rows})
     assert bag(jobs.dq_category_spaces(spark, source)) == bag(rows[:1])
     assert bag(jobs.dq_category_spaces(spark, source, trailing=True)) == bag(rows[:3])
@@ -51,9 +56,8 @@ def test_the_gate_replaces_both_its_tables(spark, warehouse, odd):
 
 def test_the_sample_has_twenty_different_lines_of_each_stratum_or_all(spark, odd):
     gated = run_sql(odd, load_specs()["sales_quality_gate"]).to_pylist()
-    rejected = {
-        (line["reasons"], *(line[name] for name in CLEAN[SALES])) for line in gated if line["reasons"]
-    }
+    columns = ("reasons", *CLEAN[SALES])
+    rejected = {tuple(line[name] for name in columns) for line in gated if line["reasons"]}
     sizes = Counter(line[0] for line in rejected)
     assert min(sizes.values()) < 20 < max(sizes.values())
     drawn = jobs.sample_rejected_sales(spark, odd).collect()

@@ -21,7 +21,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys(store, rows, either_scale):
     with store.batch() as batch:
         batch.replace(KEYED, rows((1, 1), (1, 2), (2, 1), (3, 1), (4, 1), (None, 1)))
     with store.batch() as batch:
-        batch.upsert(KEYED, rows((1, 7), (None, 7), (None, 7), (5, 7)), removed=rows((2, 0), (3, 0)))
+        gone = rows((2, 0), (3, 0))
+        batch.upsert(KEYED, rows((1, 7), (None, 7), (None, 7), (5, 7)), removed=gone)
     with store.batch() as batch:
         batch.upsert(KEYED, rows((2, 9), (5, 9)))
         batch.remove(KEYED, rows((5, 0)))
@@ -36,6 +37,9 @@ def test_an_unfinished_batch_changes_neither_tables_nor_progress(store, rows):
         raise KeyboardInterrupt
     assert store.read(PLAIN).isEmpty()
     assert store.state().progress == {}
+    assert store.unused_folders() == []
+    with store.batch() as batch:
+        batch.append(PLAIN, rows((2, 2)))
     assert len(store.unused_folders()) == 1
 
 
@@ -58,6 +62,7 @@ def test_changes_are_folded_in_once_they_pile_up(spark, rows, tmp_path, monkeypa
     (used,) = {Path(file).parent.name for file in table.inputFiles()}
     unused = [Path(folder).name for folder in store.unused_folders()]
     assert len(unused) == 3 and used not in unused
+    assert len(store.unused_folders(keep=[1])) == 2
 
 
 def test_a_keyed_table_refuses_appends(store, rows):

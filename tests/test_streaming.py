@@ -91,7 +91,8 @@ def test_the_earliest_customer_record_wins_whenever_it_arrives(spark, odd, rough
 def test_a_repeated_line_is_passed_on_once(spark, odd, rough_run):
     in_order = sorted(TABLES[SALES_CHANGES], key=lambda change: change[1])
     store = rough_run.of_rows(dedup.stream_sales_dedup, SALES_CHANGES, in_order)
-    firsts = read_extract(spark, odd, SALES_CHANGES).groupBy(*RAW[SALES]).agg(F.min("delivery_date"))
+    changes = read_extract(spark, odd, SALES_CHANGES)
+    firsts = changes.groupBy(*RAW[SALES]).agg(F.min("delivery_date"))
     assert firsts.count() < len(in_order)
     assert bag(store.read(dedup.UNIQUE_LINES)) == bag(clean_sales(firsts))
 
@@ -144,7 +145,16 @@ def test_checks_are_counted_per_delivery_across_batches(spark, odd, rough_run):
     assert {row[-1] for row in expected} == {False, True}
     assert bag(monitors.check_results(store, alert_percent=25)) == bag(expected)
     failing = [(day, ",".join(line)) for day, lines in faults.items() for line in lines if line]
-    assert bag(store.read(monitors.FAILING_LINES).select("delivery_date", "reasons")) == bag(failing)
+    set_aside = store.read(monitors.FAILING_LINES)
+    assert bag(set_aside.select("delivery_date", "reasons")) == bag(failing)
+
+
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(rough_run):
+    store = rough_run.of_rows(dedup.stream_customer_dedup, CUSTOMERS, TABLES[CUSTOMERS])
+    checkpoint = rough_run.commits.parent
+    checkpoint.rename(checkpoint.with_name("mislaid"))
+    with pytest.raises(StreamingQueryException, match="but the store at 2"):
+        dedup.stream_customer_dedup(store, Landing(str(rough_run.folder))).awaitTermination()
 
 
 def test_a_running_stream_takes_new_files_and_leaves_the_session_as_it_was(spark, store, tmp_path):

@@ -19,13 +19,11 @@ def places(spark, *rows):
 
 
 def test_setup_declares_twelve_tables_and_keeps_their_rows(spark, sample):
-    layers = {
-        "bronze": RAW,
-        "silver": {name: {**columns, LOAD_STAMP: "timestamp_ntz"} for name, columns in CLEAN.items()},
-    }
+    stamped = {name: {**columns, LOAD_STAMP: "timestamp_ntz"} for name, columns in CLEAN.items()}
+    filled = {("bronze", CATEGORIES): 40}
     expected = [
-        (layer, table, name, place, frame_type(kind), 40 * ((layer, table) == ("bronze", CATEGORIES)))
-        for layer, tables in layers.items()
+        (layer, table, name, place, frame_type(kind), filled.get((layer, table), 0))
+        for layer, tables in (("bronze", RAW), ("silver", stamped))
         for table, columns in tables.items()
         for place, (name, kind) in enumerate(columns.items(), start=1)
     ]
