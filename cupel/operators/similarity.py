@@ -8,7 +8,7 @@ equal when at most k characters are deleted from each.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.bags import spread
@@ -87,7 +87,7 @@ def _candidates(entries: DataFrame, max_edits: int, bucket_size: int) -> DataFra
 
     # An entry seeks its own segments too, so this finds both sides of every crowded bucket.
     in_crowds = lookup(sought, crowded, ["signature"], "left_semi").select("entry")
-    variants = _deletion_variants(spread(in_crowds, "entry").distinct(), max_edits)
+    variants = _shared_variants(spread(in_crowds, "entry").distinct(), max_edits)
     by_segment = _sharing_signature(outside_crowds(own), outside_crowds(sought))
     return by_segment.unionByName(_sharing_signature(variants, variants))
 
@@ -105,16 +105,24 @@ def _segments(
     return placed.select(signature.alias("signature"), "entry")
 
 
-def _deletion_variants(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Each entry signed with all that remains of its text after up to `max_edits` deletions."""
-    variants = entries.select("entry", F.col("entry.text").alias("rest"), F.lit(1).alias("place"))
+def _shared_variants(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Each entry signed with what `max_edits` deletions or fewer leave of both it and another."""
+    tagged = entries.withColumn("tag", F.col("entry.ids")[0])
+    variants = tagged.withColumns({"rest": F.col("entry.text"), "place": F.lit(1)})
     for _ in range(max_edits):
         # Deletions run left to right, and one behind the end deletes nothing.
         places = F.explode(F.sequence("place", F.length("rest") + 1))
         variants = variants.withColumn("place", places)
         variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "place", 1))
-    signed = variants.select(F.xxhash64("entry.block", "rest").alias("signature"), "entry")
-    return signed.repartition("signature").distinct()
+    # Variants are many and few are shared, so only two numbers of each go through the shuffle.
+    holders = Window.partitionBy("signature")
+    shared = materialize(
+        variants.select(F.xxhash64("entry.block", "rest").alias("signature"), "tag")
+        .withColumn("is_shared", F.min("tag").over(holders) != F.max("tag").over(holders))
+        .where("is_shared")
+        .distinct()
+    )
+    return shared.join(tagged, "tag").select("signature", "entry")
 
 
 def _sharing_signature(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def run_layer(
     pending = [step for step in steps if step.table.name not in finished]
     map_concurrently(warehouse.spark, take, pending, workers)
     status = FAILED if failures else LOADED
-    log.record(replace(start, status=status, seconds=time.monotonic() - clock))
+    log.record(replace(start, status=status, seconds=_seconds_since(clock)))
     if failures and on_error == "raise":
         raise failures[0]
     return log.read_run(start.layer, start.run).where(F.col("status") != STARTED)
@@ -117,9 +117,13 @@ def _run_step(warehouse: Warehouse, step: Step, event: Event) -> Event:
         written = step.write()
     except (DataError, PySparkException, Py4JJavaError) as error:
         warehouse.clear(step.table)
-        failed = replace(event, status=FAILED, row_count=0, seconds=time.monotonic() - clock)
+        failed = replace(event, status=FAILED, row_count=0, seconds=_seconds_since(clock))
         raise LoadFailed(_with_error(failed, error)) from error
-    return replace(event, status=LOADED, seconds=time.monotonic() - clock, **written._asdict())
+    return replace(event, status=LOADED, seconds=_seconds_since(clock), **written._asdict())
+
+
+def _seconds_since(clock: float) -> float:
+    return round(time.monotonic() - clock, 3)
 
 
 def _with_error(event: Event, error: Exception) -> Event:
