@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.gold.star import DIM_CUSTOMERS
 from cupel.jobs import JOBS
-from cupel.plans.bronze import load_bronze
+from cupel.plans.bronze import import_bronze, load_bronze
 from cupel.plans.full_run import run_warehouse
 from cupel.plans.gold import load_gold
 from cupel.plans.load_log import LoadLog
@@ -22,6 +22,7 @@ from cupel.quality.report import store_report
 from cupel.reports.stored import publish_key_metrics, stored_reports
 from cupel.schemas import CUSTOMERS, PRODUCTS
 from cupel.session import build_session
+from cupel.sources.extracts import read_raw_tables
 from cupel.sources.store import Store
 from cupel.sources.warehouse import SILVER, Warehouse
 from cupel.streaming import dedup, ingest, monitors
@@ -100,6 +101,7 @@ def _parser() -> ArgumentParser:
     add("run", _run, "root", "source", "--allowance", *cleaning, "--workers")
     add("init", _init, "root", "--reset")
     add("bronze", _bronze, "root", "source", "--allowance", "--resume", "--workers")
+    add("import", _import, "root", "extracts")
     add("silver", _silver, "root", *cleaning, "--resume", "--workers")
     add("check", _check, "root", "--as-of", "--trailing")
     add("gold", _gold, "root", "--resume")
@@ -130,6 +132,12 @@ def _bronze(args: Namespace) -> DataFrame:
     return log.orderBy("attempt", "step")
 
 
+def _import(args: Namespace) -> DataFrame:
+    """Refresh the raw tables from Parquet extracts."""
+    warehouse = _warehouse(args)
+    return import_bronze(warehouse, read_raw_tables(warehouse.spark, args.extracts)).orderBy("step")
+
+
 def _silver(args: Namespace) -> DataFrame:
     """Refresh the clean tables from the raw ones."""
     log = load_silver(_warehouse(args), **_load_options(args))

@@ -18,27 +18,31 @@ _PRIOR_LINES = 10
 
 @dataclass(frozen=True)
 class Signal:
-    """A measure of a line, as SQL, that is compared among the lines with the same `key`.
+    """A measure of a line, as SQL, that is compared among the lines of a product or customer.
 
     Differences below `least_spread` are never remarkable, however alike the other lines are.
     """
 
     name: str
-    key: str
     measure: str
     least_spread: float
 
 
 _QUANTITY = "ln(sls_quantity)"
 _WAIT = "sqrt(datediff(sls_ship_dt, sls_order_dt))"
-SIGNALS = (
-    Signal("price_for_product", "sls_prd_key", "ln(sls_price)", 0.1),
-    Signal("quantity_for_product", "sls_prd_key", _QUANTITY, 0.3),
-    Signal("wait_for_product", "sls_prd_key", _WAIT, 0.5),
-    Signal("order_date_for_product", "sls_prd_key", "unix_date(sls_order_dt) / 365", 0.25),
-    Signal("quantity_for_customer", "sls_cust_id", _QUANTITY, 0.3),
-    Signal("wait_for_customer", "sls_cust_id", _WAIT, 0.5),
-)
+_PRODUCT, _CUSTOMER = "sls_prd_key", "sls_cust_id"
+SIGNALS = {
+    _PRODUCT: (
+        Signal("price_for_product", "ln(sls_price)", 0.1),
+        Signal("quantity_for_product", _QUANTITY, 0.3),
+        Signal("wait_for_product", _WAIT, 0.5),
+        Signal("order_date_for_product", "unix_date(sls_order_dt) / 365", 0.25),
+    ),
+    _CUSTOMER: (
+        Signal("quantity_for_customer", _QUANTITY, 0.3),
+        Signal("wait_for_customer", _WAIT, 0.5),
+    ),
+}
 
 
 def score_lines(sales: DataFrame, products: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -49,16 +53,17 @@ def score_lines(sales: DataFrame, products: DataFrame, threshold: float = 5.0) -
     spread that it causes. A line with nothing to compare it with scores 0.
     """
     checked = with_columns_once(sales, {"faults": list_true(line_faults())})
-    sound = checked.where(F.col("faults") == "").select(*CLEAN[SALES])
-    known = products.select(F.col("prd_key").alias("sls_prd_key")).distinct()
-    lines = materialize(lookup(sound, known, ["sls_prd_key"], "left_semi", sizes_from=sales))
+    lines = checked.where(F.col("faults") == "").select(*CLEAN[SALES])
+    known = products.select(F.col("prd_key").alias(_PRODUCT)).distinct()
+    moments = {key: lines.groupBy(key).agg(*map(_moments, SIGNALS[key])) for key in SIGNALS}
+    # An unknown product gets no norm, so its lines drop out without a join of their own.
+    moments[_PRODUCT] = moments[_PRODUCT].join(known, _PRODUCT)
 
     compared, distances = lines, []
-    for key in dict.fromkeys(signal.key for signal in SIGNALS):
-        signals = [signal for signal in SIGNALS if signal.key == key]
-        norms = materialize(lines.groupBy(key).agg(*map(_moments, signals)))
+    for key, signals in SIGNALS.items():
+        norms = materialize(moments[key])
         usual_variances = norms.agg(*map(_usual_variance, signals)).first()
-        compared = lookup(compared, norms, [key], "inner", sizes_from=lines)
+        compared = lookup(compared, norms, [key], "inner", sizes_from=sales)
         distances += map(_distance, signals, usual_variances)
 
     score = F.coalesce("worst.distance", F.lit(0.0))

@@ -45,7 +45,7 @@ def rehearse_reset(spark: SparkSession, source: str) -> DataFrame:
     tables = warehouse.list_columns().where(F.col("ordinal") == 1)
     return (
         warehouse.list_layers()
-        .join(tables, "layer", "left")
+        .unionByName(tables, allowMissingColumns=True)
         .groupBy("layer")
         .agg(F.count("table_name").alias("table_count"), total("row_count").alias("row_count"))
     )

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import starmap
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -79,7 +80,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse that lasts as long as the application."""
+        """An empty warehouse whose files last as long as the application."""
         return cls(spark, scratch_folder(spark).path, f"scratch_{uuid.uuid4().hex}_")
 
     @classmethod
@@ -135,7 +136,7 @@ class Warehouse:
         if name not in self._declared:
             location = self.location(table)
             location.make_folder()
-            columns = ", ".join(f"{column} {kind}" for column, kind in table.columns.items())
+            columns = ", ".join(starmap(_column_definition, table.columns.items()))
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
                 f"USING parquet LOCATION {_sql_text(location.path)}"
@@ -144,6 +145,7 @@ class Warehouse:
         return name
 
     def read(self, table: Table) -> DataFrame:
+        """A table's rows; none if it has never been written."""
         return self.spark.table(self.declare(table))
 
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
@@ -227,5 +229,10 @@ class Warehouse:
                 self.spark.sql(f"DROP {kinds[entry.tableType]} {namespace}.{entry.name}")
 
 
+def _column_definition(name: str, kind: str) -> str:
+    # Rows that SQL users insert without a load time get the present one.
+    return f"{name} {kind} DEFAULT localtimestamp()" if name == LOAD_STAMP else f"{name} {kind}"
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

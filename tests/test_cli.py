@@ -45,6 +45,13 @@ def test_files_become_a_warehouse_that_sql_users_can_query(spark, tmp_path, caps
     assert not spark.catalog.tableExists(f"{prefix}gold.key_metrics")
 
 
+def test_extracts_are_imported_into_bronze(spark, odd, tmp_path):
+    prefix = unique_prefix()
+    assert main(["--prefix", prefix, "import", str(tmp_path), odd]) == 0
+    for name, rows in read_raw_tables(spark, odd).items():
+        assert bag(spark.table(f"{prefix}bronze.{name}")) == bag(rows)
+
+
 def test_a_job_takes_options_and_writes_its_result(spark, odd, tmp_path):
     output = str(tmp_path / "result")
     assert main(["--output", output, "job", "silver_erp_cust_az12", odd, "as_of=1950-01-01"]) == 0

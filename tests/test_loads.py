@@ -1,12 +1,14 @@
 """Loading whole layers: reruns, failures, restarts and the log."""
 
 from datetime import datetime
+from functools import partial
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from cupel.gold import star
-from cupel.plans import gold
+from cupel.plans import gold, jobs
 from cupel.plans.bronze import TooManyRejects, load_bronze, load_feed
 from cupel.plans.full_run import run_warehouse
 from cupel.plans.load_log import LoadLog
@@ -109,6 +111,12 @@ def test_a_failure_is_logged_with_class_and_state_before_it_is_raised(spark, war
     assert failure.load_time == LOAD_TIME
 
 
+def test_rehearsals_return_the_log_of_a_lenient_and_a_strict_load(spark, odd):
+    assert statuses(jobs.rehearse_load_log(spark, odd)) == ["loaded"] * 7
+    strict = statuses(jobs.rehearse_failure_log(spark, odd))
+    assert strict == ["failed", "loaded", "loaded", "failed", *["skipped"] * 3]
+
+
 def test_text_that_is_too_wide_fails_the_silver_load(spark, warehouse, odd):
     raw = read_raw_tables(spark, odd)
     raw[PRODUCTS] = raw[PRODUCTS].withColumn("prd_nm", F.rpad("prd_nm", 51, "x"))
@@ -140,6 +148,26 @@ def test_resuming_redoes_only_unfinished_steps_and_then_starts_afresh(warehouse)
     assert written == [CUSTOMERS, SALES, SALES, SALES, CUSTOMERS, SALES]
 
 
+def test_steps_side_by_side_finish_what_they_started_and_keep_the_job_group(spark, warehouse):
+    both_started, groups = Barrier(2, timeout=60), []
+
+    def write(fails: bool) -> Written:
+        both_started.wait()
+        groups.append(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+        if fails:
+            raise DataError("bad rows")
+        return Written(0)
+
+    steps = [Step(SILVER[name], partial(write, name == CUSTOMERS)) for name in (CUSTOMERS, SALES)]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        log = run_layer(warehouse, steps, LOAD_TIME, "report", workers=2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert statuses(log) == ["failed", "failed", "loaded"]
+    assert groups == ["nightly", "nightly"]
+
+
 def test_facts_carry_the_keys_of_the_stored_dimensions_after_a_rerun(spark, warehouse, odd):
     clean = clean_all(read_raw_tables(spark, odd))
     for _ in range(2):

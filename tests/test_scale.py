@@ -1,5 +1,7 @@
 """The shape of the plans, and how hot keys are spread over tasks."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from cupel.operators.joins import lookup
 from cupel.operators.ordered import RunningTotal, scan_groups
 from cupel.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS, fits_broadcast, hot_keys
 from cupel.session import overridden
-from cupel.sources.scratch import CHECKPOINT_DIR, materialize
+from cupel.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
 from tests.support import bag, frame, physical_plan
 
 ROWS = 60_000
@@ -100,3 +102,11 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(10)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        scratch_folder(cluster)

@@ -1,6 +1,6 @@
 """Setting up the warehouse and replacing the contents of its tables."""
 
-from datetime import datetime
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -53,9 +53,12 @@ def test_text_wider_than_declared_fails_even_after_a_refresh(spark, warehouse):
 
 
 def test_rows_are_stamped_with_the_present_by_default(spark, warehouse):
-    warehouse.replace(SILVER[LOCATIONS], with_load_stamp(places(spark, ("1", "Germany"))))
-    stamp = warehouse.read(SILVER[LOCATIONS]).first()[LOAD_STAMP]
-    assert abs(stamp - datetime.now()).days == 0
+    table = SILVER[LOCATIONS]
+    before = spark.sql("SELECT localtimestamp()").first()[0]
+    warehouse.replace(table, with_load_stamp(places(spark, ("1", "Germany"))))
+    spark.sql(f"INSERT INTO {warehouse.declare(table)} (cntry, cid) VALUES ('Norway', '2')")
+    loaded, inserted = (row[LOAD_STAMP] for row in warehouse.read(table).orderBy("cid").collect())
+    assert before < loaded < inserted < before + timedelta(minutes=5)
 
 
 def test_an_empty_catalog_finds_the_stored_data(spark, tmp_path):
