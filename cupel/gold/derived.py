@@ -25,6 +25,13 @@ def customers(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def countries(spark: SparkSession, source: str) -> DataFrame:
+    """The country of each customer of the dimension."""
+    return star.customer_countries(
+        silver.silver_crm_cust_info(spark, source), silver.silver_erp_loc_a101(spark, source)
+    )
+
+
 def products(spark: SparkSession, source: str) -> DataFrame:
     """The product dimension without its surrogate key."""
     return star.product_dimension(
@@ -33,11 +40,9 @@ def products(spark: SparkSession, source: str) -> DataFrame:
 
 
 def facts(
-    spark: SparkSession, source: str, customer: Sequence[str] = (), product: Sequence[str] = ()
+    spark: SparkSession, source: str, buyers: DataFrame | None = None, product: Sequence[str] = ()
 ) -> DataFrame:
-    """The order lines, with the named columns of their customer and their product."""
-    return star.with_dimensions(
-        star.order_lines(silver.silver_crm_sales_details(spark, source)),
-        customers(spark, source).select("customer_id", *customer) if customer else None,
-        products(spark, source).select("product_key", *product) if product else None,
-    )
+    """The order lines, with all columns of `buyers` and the named columns of their product."""
+    lines = star.order_lines(silver.silver_crm_sales_details(spark, source))
+    goods = products(spark, source).select("product_key", *product) if product else None
+    return star.with_dimensions(lines, buyers, goods)

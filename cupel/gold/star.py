@@ -81,16 +81,11 @@ def customer_dimension(
     Where ERP rows disagree, the earliest birthdate and the smallest known label win. They are
     reduced to one row per customer number first, so they never multiply a customer.
     """
-    number = F.col("cid").alias("cst_key")
-    people = demographics.groupBy(number).agg(
+    people = demographics.groupBy(F.col("cid").alias("cst_key")).agg(
         F.min("bdate").alias("birthdate"), F.min(_known(F.col("gen"), UNKNOWN)).alias("erp_gender")
     )
-    places = locations.groupBy(number).agg(
-        F.min(_known(F.upper("cntry"), UNKNOWN.upper())).alias("country")
-    )
-    identified = customers.dropna(subset="cst_id")
-    unified = lookup(identified, people, ["cst_key"])
-    unified = lookup(unified, places, ["cst_key"], sizes_from=identified)
+    erp = people.join(_places(locations), "cst_key", "full")
+    unified = lookup(customers.dropna(subset="cst_id"), erp, ["cst_key"])
     return unified.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -104,6 +99,12 @@ def customer_dimension(
     ).fillna(UNKNOWN, ["gender", "country"])
 
 
+def customer_countries(customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Just `customer_id` and `country` of the customer dimension, which take less work."""
+    located = lookup(customers.dropna(subset="cst_id"), _places(locations), ["cst_key"])
+    return located.select(F.col("cst_id").alias("customer_id"), "country").fillna(UNKNOWN)
+
+
 def product_dimension(products: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per product key, from the version that started last, with its ERP category.
 
@@ -161,5 +162,10 @@ def sales_facts(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
     ).select(*FACT_SALES.columns)
 
 
+def _places(locations: DataFrame) -> DataFrame:
+    country = F.min(_known(F.upper("cntry"), UNKNOWN.upper())).alias("country")
+    return locations.groupBy(F.col("cid").alias("cst_key")).agg(country)
+
+
 def _known(label: Column, unknown: str) -> Column:
     return F.nullif(label, F.lit(unknown))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.incremental import deliveries
-from cupel.operators.joins import lookup
+from cupel.operators.joins import flag_unknown, lookup
 from cupel.operators.ranking import first_per_group
 from cupel.schemas import CLEAN, CUSTOMER_CHANGES, CUSTOMERS, SALES
 from cupel.silver.rules import customer_rules
@@ -69,8 +69,8 @@ def customers_with_outcome(store: Store) -> DataFrame:
 
 def hold_lines(store: Store, sales: DataFrame, customers: DataFrame) -> None:
     """Store the clean order lines that name a customer who is not known yet."""
-    known = customers.select(F.col("cst_id").alias("sls_cust_id")).distinct()
-    held = lookup(sales.dropna(subset="sls_cust_id"), known, ["sls_cust_id"], "left_anti")
+    known = customers.select(F.col("cst_id").alias("sls_cust_id"))
+    held = flag_unknown(sales, {"is_unknown": known}).where("is_unknown")
     deliveries.store_start(store, {HELD_LINES: held})
 
 

@@ -2,7 +2,8 @@
 
 Customers share a taste if the same product is the most telling of their purchases. A product's
 score for a taste is the number of its customers who bought it, plus a prior from the product's
-overall popularity. The work grows with the purchases; no pairs of products or customers are formed.
+overall popularity. Products that none of them bought follow, by popularity alone. The work grows
+with the purchases; no pairs of products or customers are formed.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ from cupel.sources.scratch import materialize
 # Overall popularity counts as much as this many customers of a taste.
 _PRIOR_CUSTOMERS = 10
 
+# A demerit is a negated score, so that ascending order puts the best product first.
+_BEST_FIRST = ["demerit", "product_key"]
+
 
 def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """For each `customer_id` the best `count` products that only others have bought, or all such.
@@ -27,19 +31,17 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     popular = materialize(_popularity(owned))
     rated = lookup(owned, popular, ["product_key"], "inner")
     customers = materialize(_tastes(rated))
-    favourites = scan_groups(
-        materialize(_scores(rated, customers, owned)),
-        ["taste"],
-        ["demerit", "product_key"],
-        {"place": RunningTotal(F.lit(1))},
-    )
+    scores = materialize(_scores(rated, customers, owned))
+    favourites = scan_groups(scores, ["taste"], _BEST_FIRST, {"place": RunningTotal(F.lit(1))})
 
-    # Someone who owns n products finds their best picks within the first n + count places of their
-    # taste's list or, for products that nobody of that taste has bought, of the overall list.
-    places = repeat_rows(customers, F.col("owns") + count, "place")
+    # Someone who owns n products finds their picks within the first n + count places of their
+    # taste's list or, where that list is shorter, also of the overall list.
+    reach = F.col("owns") + count
+    lengths = scores.groupBy("taste").agg(F.count("*").alias("listed"))
+    short = lookup(customers, lengths, ["taste"], "inner").where(F.col("listed") < reach)
     offers = (
-        lookup(places, favourites, ["taste", "place"], "inner"),
-        lookup(places, popular, ["place"], "inner"),
+        lookup(repeat_rows(customers, reach, "place"), favourites, ["taste", "place"], "inner"),
+        lookup(repeat_rows(short, reach, "place"), popular, ["place"], "inner"),
     )
     pick = ["customer_id", "product_key"]
     eligible = (
@@ -49,7 +51,7 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
         .agg(F.min("demerit").alias("demerit"), F.count("count").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    best = top_per_group(eligible, ["customer_id"], ["demerit", "product_key"], count, "pick_no")
+    best = top_per_group(eligible, ["customer_id"], _BEST_FIRST, count, "pick_no")
     return best.select("customer_id", "pick_no", "product_key")
 
 
@@ -59,7 +61,7 @@ def _popularity(owned: DataFrame) -> DataFrame:
     products = owned.groupBy("product_key").agg(F.count("*").alias("buyers"))
     products = products.withColumn("share", F.col("buyers") / everyone)
     products = products.withColumn("demerit", -_PRIOR_CUSTOMERS * F.col("share"))
-    return scan_all(products, ["demerit", "product_key"], {"place": RunningTotal(F.lit(1))})
+    return scan_all(products, _BEST_FIRST, {"place": RunningTotal(F.lit(1))})
 
 
 def _tastes(rated: DataFrame) -> DataFrame:
@@ -74,9 +76,9 @@ def _tastes(rated: DataFrame) -> DataFrame:
 
 
 def _scores(rated: DataFrame, customers: DataFrame, owned: DataFrame) -> DataFrame:
-    """The negated score of each product for each taste whose customers have bought it."""
+    """Each product's demerit for each taste that has bought it, set below any mere prior."""
     return (
         lookup(rated, customers, ["customer_id"], "inner", sizes_from=owned)
         .groupBy("taste", "product_key")
-        .agg((F.min("demerit") - F.count("*")).alias("demerit"))
+        .agg((F.min("demerit") - F.count("*") - _PRIOR_CUSTOMERS).alias("demerit"))
     )

@@ -1,16 +1,27 @@
 """Joins of a large, skewed table to a dimension that also grows with the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import MAX_HOT_KEYS, fits_broadcast, group_key, hot_key_rows, hot_keys
+from cupel.operators.skew import (
+    MAX_HOT_KEYS,
+    broadcast_if_short,
+    fits_broadcast,
+    group_key,
+    hot_key_rows,
+    hot_keys,
+    source_bytes,
+)
 
 # The most copies that are made of a dimension row.
 MAX_SALTS = 8192
 
+# A dimension this many times the size of its facts is worth cutting down to their keys.
+_FAR_LARGER = 8
+
 # The days in a time slot of an as-of join, and those for a key with more than a few versions.
 _WIDE_SLOT, _NARROW_SLOT = 366, 7
 _FEW_VERSIONS = 64
@@ -39,9 +50,7 @@ def lookup(
         raise ValueError(f"A lookup cannot be a {how!r} join")
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), keys, how, match_nulls, condition)
-    wanted = facts.select(*keys).distinct()
-    if fits_broadcast(wanted):
-        dimension = _join(dimension, F.broadcast(wanted), keys, "left_semi", match_nulls)
+    dimension = _narrowed(dimension, facts.select(*keys).distinct(), match_nulls)
     hot = hot_keys(facts if sizes_from is None else sizes_from, keys)
     if hot is None:
         return _join(facts, dimension, keys, how, match_nulls, condition)
@@ -49,6 +58,38 @@ def lookup(
     return _join(*salted, [*keys, "_salt"], how, match_nulls, condition).drop("_salt")
 
 
+def flag_unknown(facts: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """Add each named flag: whether the fact has a key that the flag's one-column table lacks.
+
+    Unknown keys are far fewer than known ones. So where the known ones are too many to broadcast,
+    the unknown ones are found from the key column alone; if they fit, the facts need no shuffle.
+    """
+    flagged, found = facts, F.lit(True).alias("_found")
+    for flag, table in known.items():
+        (key,), listed, unknown = table.columns, table.distinct(), None
+        if not fits_broadcast(listed):
+            used = facts.select(key).dropna().distinct()
+            unknown = broadcast_if_short(without_partner(used, _narrowed(listed, used)))
+        if unknown is None:
+            joined = lookup(flagged, listed.select(key, found), [key], sizes_from=facts)
+            is_unknown = F.isnotnull(key) & F.isnull("_found")
+        else:
+            joined = _join(flagged, unknown.select(key, found), [key], "left")
+            is_unknown = F.isnotnull("_found")
+        flagged = joined.withColumn(flag, is_unknown).drop("_found")
+    return flagged
+
+
+def without_partner(aggregated: DataFrame, partners: DataFrame) -> DataFrame:
+    """The rows of an aggregate that match no row of `partners` on all of the latter's columns.
+
+    Spark may move an anti join ahead of the aggregation, where hot keys are still hot. It leaves an
+    outer join in place.
+    """
+    joined = _join(aggregated, partners.withColumn("_found", F.lit(True)), partners.columns, "left")
+    return joined.where(F.isnull("_found")).drop("_found")
+
+
 def as_of_lookup(
     facts: DataFrame, versions: DataFrame, key: str, day: str, start: str, period: tuple[date, date]
 ) -> DataFrame:
@@ -93,7 +134,7 @@ def _join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    match_nulls: bool,
+    match_nulls: bool = False,
     condition: Column | None = None,
 ) -> DataFrame:
     """Join on keys of the same name, keeping the left side's columns in their order."""
@@ -107,6 +148,13 @@ def _join(
     return left.join(right.withColumnsRenamed(partners), on, how).drop(*partners.values())
 
 
+def _narrowed(dimension: DataFrame, wanted: DataFrame, match_nulls: bool = False) -> DataFrame:
+    """The dimension, cut down to the wanted keys if they are so few that this saves work."""
+    if source_bytes(wanted) * _FAR_LARGER < source_bytes(dimension) and fits_broadcast(wanted):
+        return _join(dimension, F.broadcast(wanted), wanted.columns, "left_semi", match_nulls)
+    return dimension
+
+
 def _salted(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

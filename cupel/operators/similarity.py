@@ -8,7 +8,7 @@ equal when at most k characters are deleted from each.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.bags import spread
@@ -16,7 +16,7 @@ from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize, materialize_counted
 
 # The most texts that may share a segment, and about the most ids that travel with one text.
-BUCKET_SIZE = 64
+BUCKET_SIZE = 32
 
 
 def similar_pairs(
@@ -30,17 +30,13 @@ def similar_pairs(
     entries = materialize(_gather_equal_texts(rows, block, bucket_size))
     candidates = _candidates(entries, max_edits, bucket_size)
     distance = F.levenshtein("x.text", "y.text", max_edits)
-    close = (
-        candidates.where((F.col("x.block") == F.col("y.block")) & (distance >= 0))
-        .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
-        .distinct()
-    )
+    close = candidates.where((F.col("x.block") == F.col("y.block")) & (distance >= 0)).distinct()
     equal = entries.where(F.size("entry.ids") > 1).select("entry", "entry").toDF("x", "y")
     return (
         spread(close.unionByName(equal), "x", "y")
         .select("x", "y", distance.alias("distance"), F.explode("x.ids").alias("first"))
         .withColumn("second", F.explode("y.ids"))
-        .where((F.col("first") < F.col("second")) | _are_different())
+        .where((F.col("first") < F.col("second")) | (F.col("x.ids")[0] != F.col("y.ids")[0]))
         .select(
             F.least("first", "second").alias("a"),
             F.greatest("first", "second").alias("b"),
@@ -126,11 +122,8 @@ def _shared_variants(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _sharing_signature(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs that share a signature, with the shorter text or else the smaller id as `x`."""
+    x, y = (F.struct(F.length(f"{side}.text"), F.col(f"{side}.ids")[0]) for side in "xy")
     # Spark underestimates exploded tables, and the hint keeps it from broadcasting one.
     partners = right.toDF("signature", "y").hint("merge")
-    pairs = left.toDF("signature", "x").join(partners, "signature")
-    return pairs.where(_are_different()).select("x", "y")
-
-
-def _are_different() -> Column:
-    return F.col("x.ids")[0] != F.col("y.ids")[0]
+    return left.toDF("signature", "x").join(partners, "signature").where(x < y).select("x", "y")

@@ -47,12 +47,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= limit * _MOST_BYTES_PER_ROW and rows.count() <= limit
 
 
-def broadcast_if_short(summary: DataFrame) -> DataFrame:
-    """Compute a summary of a large input, and mark it for broadcast if it has few rows."""
+def broadcast_if_short(summary: DataFrame) -> DataFrame | None:
+    """A summary of a large input, computed and marked for broadcast; None if it is too long."""
     spark = summary.sparkSession
     limit = _setting(spark, BROADCAST_ROWS)
     head = summary.limit(limit + 1).toArrow()
-    return F.broadcast(spark.createDataFrame(head)) if head.num_rows <= limit else summary
+    return F.broadcast(spark.createDataFrame(head)) if head.num_rows <= limit else None
 
 
 def group_key(keys: Sequence[str]) -> Column:

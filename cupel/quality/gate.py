@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cupel.functions.measures import is_inconsistent
 from cupel.functions.text import list_true
 from cupel.operators.bags import count_copies
-from cupel.operators.joins import lookup
+from cupel.operators.joins import flag_unknown
 from cupel.operators.ranking import top_per_group
 from cupel.quality.finders import is_out_of_order
 from cupel.schemas import CLEAN, SALES, SALES_MEASURES
@@ -38,19 +38,12 @@ def line_faults() -> Rules:
 
 def with_reasons(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Add `reasons`: all that speaks against a clean order line, or the empty string."""
-
-    def known(table: DataFrame, key: str, line_key: str, flag: str) -> DataFrame:
-        return table.select(F.col(key).alias(line_key)).distinct().withColumn(flag, F.lit(True))
-
-    ids = known(customers, "cst_id", "sls_cust_id", "has_customer")
-    keys = known(products, "prd_key", "sls_prd_key", "has_product")
-    matched = lookup(lookup(lines, ids, ["sls_cust_id"]), keys, ["sls_prd_key"], sizes_from=lines)
-    faults = {
-        **line_faults(),
-        "unknown_customer": F.isnotnull("sls_cust_id") & F.isnull("has_customer"),
-        "unknown_product": F.isnotnull("sls_prd_key") & F.isnull("has_product"),
+    known = {
+        "unknown_customer": customers.select(F.col("cst_id").alias("sls_cust_id")),
+        "unknown_product": products.select(F.col("prd_key").alias("sls_prd_key")),
     }
-    return matched.select(*lines.columns, list_true(faults).alias("reasons"))
+    faults = {**line_faults(), **{reason: F.col(reason) for reason in known}}
+    return flag_unknown(lines, known).select(*lines.columns, list_true(faults).alias("reasons"))
 
 
 def publish_sales(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cupel.functions.measures import total
 from cupel.operators.bags import union_all
 from cupel.operators.distinct import distinct_per_key
-from cupel.operators.joins import lookup
+from cupel.operators.joins import lookup, without_partner
 from cupel.schemas import CATEGORIES, CLEAN, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from cupel.sources.literals import calendar
 
@@ -34,7 +34,7 @@ def orphan_keys(clean: Mapping[str, DataFrame]) -> DataFrame:
             clean[table].select(F.col(column).alias("key_value")) for table, column in LINKS[link]
         )
         counts = values.groupBy("key_value").agg(F.count("*").alias("row_count"))
-        return counts.join(partners.distinct(), "key_value", "left_anti").select(
+        return without_partner(counts, partners.distinct()).select(
             F.lit(link).alias("link_name"), F.col("key_value").cast("string"), "row_count"
         )
 

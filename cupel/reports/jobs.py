@@ -21,7 +21,7 @@ def key_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_by_category_country_year(spark: SparkSession, source: str) -> DataFrame:
     """Sales by product category, country and year, with every subtotal."""
-    facts = derived.facts(spark, source, ["country"], ["category"])
+    facts = derived.facts(spark, source, derived.countries(spark, source), ["category"])
     needed = facts.drop("product_key", "ship_date", "due_date", "price")
     return sales.sales_cube(materialize(needed))
 
@@ -33,7 +33,8 @@ def monthly_sales_trend(spark: SparkSession, source: str) -> DataFrame:
 
 def shipping_performance(spark: SparkSession, source: str) -> DataFrame:
     """Time to ship and missed due dates per country and month."""
-    return sales.shipping_performance(derived.facts(spark, source, customer=["country"]))
+    facts = derived.facts(spark, source, derived.countries(spark, source))
+    return sales.shipping_performance(facts)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -48,7 +49,7 @@ def yearly_product_performance(spark: SparkSession, source: str) -> DataFrame:
 
 def top_products_by_country(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
     """The best-selling products of each country and year."""
-    facts = derived.facts(spark, source, customer=["country"])
+    facts = derived.facts(spark, source, derived.countries(spark, source))
     return products.top_by_country(facts, derived.products(spark, source), count)
 
 
@@ -79,8 +80,8 @@ def customer_rfm_segments(spark: SparkSession, source: str, as_of: date = AS_OF)
 
 def sales_by_demographics(spark: SparkSession, source: str) -> DataFrame:
     """Who buys what: sales by age at purchase, gender, marital status and product category."""
-    facts = derived.facts(spark, source, ["gender", "marital_status", "birthdate"], ["category"])
-    return customers.sales_by_demographics(facts)
+    people = derived.customers(spark, source).select(*customers.DEMOGRAPHIC_COLUMNS)
+    return customers.sales_by_demographics(derived.facts(spark, source, people, ["category"]))
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
@@ -105,7 +106,7 @@ def approx_distinct_customers(
 ) -> DataFrame:
     """Estimated buyers per country by month, year and overall, from stored monthly sketches."""
     warehouse = Warehouse.at(spark, root)
-    facts = derived.facts(spark, source, customer=["country"])
+    facts = derived.facts(spark, source, derived.countries(spark, source))
     warehouse.replace(sketches.BUYER_SKETCHES, sketches.buyer_sketches(facts))
     return sketches.estimate_buyers(warehouse.read(sketches.BUYER_SKETCHES))
 

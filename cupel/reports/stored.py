@@ -22,7 +22,7 @@ def publish_key_metrics(warehouse: Warehouse) -> str:
 def stored_reports(warehouse: Warehouse, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     """Each report by name, ready to be called."""
     facts, buyers, goods = map(warehouse.read, (FACT_SALES, DIM_CUSTOMERS, DIM_PRODUCTS))
-    people = buyers.select("customer_id", "gender", "marital_status", "birthdate")
+    people = buyers.select(*customers.DEMOGRAPHIC_COLUMNS)
     subcategories = goods.select("product_key", "category_id")
     return {
         "key_metrics": lambda: sales.key_metrics(facts),

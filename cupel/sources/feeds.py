@@ -74,7 +74,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     splits = counted.groupBy(*split).agg(F.max("_count").alias("last"), F.count("*").alias("lines"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     offsets = splits.select(*split, (last_line_no - F.col("last")).alias("_offset"))
-    return counted.join(broadcast_if_short(offsets), split).select(
+    return counted.join(broadcast_if_short(offsets) or offsets, split).select(
         "file_path", (F.col("_count") + F.col("_offset")).alias("line_no"), "line_text"
     )
 

@@ -12,12 +12,14 @@ from cupel.operators.bags import diff_bags, repeat_rows
 from cupel.operators.baskets import frequent_pairs, frequent_sets
 from cupel.operators.components import connected_components
 from cupel.operators.distinct import distinct_in_cube, distinct_per_key
-from cupel.operators.joins import as_of_lookup, lookup
+from cupel.operators.joins import as_of_lookup, flag_unknown, lookup
 from cupel.operators.ordered import Neighbour, RunningTotal, scan_all, scan_groups
 from cupel.operators.ranking import dedup
 from cupel.operators.similarity import similar_pairs
+from cupel.operators.skew import BROADCAST_ROWS
 from cupel.operators.versions import close_versions
-from tests.support import bag, frame
+from cupel.session import overridden
+from tests.support import bag, frame, physical_plan
 
 
 @pytest.fixture
@@ -84,6 +86,22 @@ def test_lookup_equals_a_plain_join(spark, either_scale, rng, how, match_nulls):
     assert bag(lookup(left, right, ["key"], how, match_nulls=match_nulls)) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    ("limit", "join"),
+    [(10**6, "BroadcastHashJoin"), (15, "BroadcastHashJoin"), (2, "SortMergeJoin")],
+    ids=["few known", "few unknown", "many of both"],
+)
+def test_unknown_keys_are_flagged_by_the_shortest_list(spark, rng, limit, join):
+    keys = [skewed_key(rng) for _ in range(300)]
+    facts = frame(spark, zip(keys), "key int")
+    known = frame(spark, zip([None, *range(1, 30), 1]), "key int")
+    settings = {BROADCAST_ROWS: str(limit), "spark.sql.autoBroadcastJoinThreshold": "1"}
+    with overridden(spark, settings):
+        flagged = flag_unknown(facts, {"is_unknown": known})
+        assert join in physical_plan(flagged)
+        assert bag(flagged) == bag((key, key not in (None, *range(1, 30))) for key in keys)
+
+
 def test_as_of_lookup_is_exact_inside_and_outside_the_period(spark, either_scale, rng):
     days = [None, *(date(2016, 12, 31) + timedelta(days=n) for n in range(0, 4000, 5))]
     facts = [(skewed_key(rng), rng.choice(days)) for _ in range(2000)]
