@@ -6,8 +6,8 @@ The number of edges never grows, and long chains shrink by a constant factor wit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import lookup
-from cupel.sources.scratch import materialize_counted
+from cupel.operators.joins import salted_join
+from cupel.sources.scratch import materialize_counted, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest(first, second), F.least(first, second)).toDF("high", "low")
     edges, unsettled = materialize_counted(ordered.where("high > low").distinct())
     while unsettled:
-        edges, unsettled = materialize_counted(_small_star(_large_star(edges)), F.col("moved"))
+        before = edges
+        shortened = _small_star(_large_star(before), sizes_from=before)
+        edges, unsettled = materialize_counted(shortened, F.col("moved"))
+        release(before)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -30,15 +33,16 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, ["low"]).select(
+    return salted_join(edges, onward, ["low"]).select(
         "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, sizes_from: DataFrame) -> DataFrame:
     """Leave each node only its lowest neighbour, and tie its other lower neighbours to that."""
     is_spare = F.col("low") != F.col("lowest")
-    tied = lookup(edges, _lowest_neighbours(edges), ["high"], "inner").select(
+    lowest = _lowest_neighbours(edges)
+    tied = salted_join(edges, lowest, ["high"], "inner", sizes_from=sizes_from).select(
         F.when(is_spare, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("moved") | is_spare).alias("moved"),

@@ -51,6 +51,21 @@ def lookup(
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), keys, how, match_nulls, condition)
     dimension = _narrowed(dimension, facts.select(*keys).distinct(), match_nulls)
+    options = {"match_nulls": match_nulls, "condition": condition, "sizes_from": sizes_from}
+    return salted_join(facts, dimension, keys, how, **options)
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    condition: Column | None = None,
+    sizes_from: DataFrame | None = None,
+) -> DataFrame:
+    """The shuffled form of `lookup`, for a dimension that is about as long as its facts."""
     hot = hot_keys(facts if sizes_from is None else sizes_from, keys)
     if hot is None:
         return _join(facts, dimension, keys, how, match_nulls, condition)

@@ -16,9 +16,9 @@ MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
-# A stored row takes about this little to this much, so the size of its files often settles whether
-# a table has too many rows, without a job that counts them.
-_LEAST_BYTES_PER_ROW, _MOST_BYTES_PER_ROW = 1, 64
+# Sources with more bytes than this for each permitted row are not worth counting. Small files
+# prove nothing, since they can hold any number of rows.
+_MOST_BYTES_PER_ROW = 64
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -37,14 +37,12 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of different keys, not many more than its sources hold, may be broadcast."""
+    """Whether a table has few enough rows, by their count, to be broadcast."""
     spark = rows.sparkSession
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    limit, size = _setting(spark, BROADCAST_ROWS), source_bytes(rows)
-    if size <= limit * _LEAST_BYTES_PER_ROW:
-        return True
-    return size <= limit * _MOST_BYTES_PER_ROW and rows.count() <= limit
+    limit = _setting(spark, BROADCAST_ROWS)
+    return source_bytes(rows) <= limit * _MOST_BYTES_PER_ROW and rows.count() <= limit
 
 
 def broadcast_if_short(summary: DataFrame) -> DataFrame | None:
@@ -64,12 +62,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, as `_hot_key` and `_hot_rows`; None without any.
 
     The counts come from a sample of the key columns. They only decide how work is spread, never
-    what the result is. An input that fits one task as a whole is not looked at.
+    what the result is.
     """
     spark = rows.sparkSession
     limit = hot_key_rows(spark)
-    if source_bytes(rows) < limit * _LEAST_BYTES_PER_ROW:
-        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     hottest = (
         rows.select(*keys)

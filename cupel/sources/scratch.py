@@ -1,14 +1,24 @@
 """Scratch space for intermediate results, in the shared folder named by `spark.checkpoint.dir`."""
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.session import overridden
 from cupel.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder that `materialize` made for each of its tables. Nothing else is ever removed.
+_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_MADE_IN_JOB: ContextVar[list[DataFrame]] = ContextVar("made_in_job")
 
 
 def scratch_folder(spark: SparkSession) -> Location:
@@ -27,9 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     lets each reader skip columns and gives the optimizer a measured size.
     """
     spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet((folder / "rows").path)
+    stored = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    _FOLDERS[stored] = folder
+    _MADE_IN_JOB.get([]).append(stored)
+    return stored
 
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -40,6 +53,33 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     return stored, written.get["rows"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the space of materialized tables that nothing will read again. Others are ignored."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            file_system, path = folder.resolve()
+            file_system.delete(path, True)
+
+
+def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of many steps store its result and free all else that it stored or shuffled."""
+
+    @functools.wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        made: list[DataFrame] = []
+        with overridden(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+            outer = _MADE_IN_JOB.set(made)
+            try:
+                result = job(rows, *arguments, **options)
+            finally:
+                _MADE_IN_JOB.reset(outer)
+            stored = materialize(result)
+        release(*made)
+        return stored
+
+    return run
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
