@@ -163,7 +163,7 @@ def _count_across_tasks(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .agg(F.array_join(ordered["token"], " ").alias("line"), ordered["support"].alias("support"))
         .where(_weakest_constant(tree) >= tree.min_documents)
     )
-    return salted_join(lines, supported, ["line"], "inner")
+    return salted_join(lines, supported.drop("variant"), ["line"], "inner")
 
 
 def _weakest_constant(tree: TemplateTree) -> Column:
