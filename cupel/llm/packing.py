@@ -8,7 +8,7 @@ pool is packed on its own. Only the text is shuffled, once, before it is tokeniz
 import heapq
 import math
 from bisect import insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 
@@ -30,6 +30,7 @@ from cupel.llm.documents import text_bytes, texts_of
 from cupel.llm.tokens import BATCH_BYTES, DocumentTokenizer, flat_ids, packed
 
 _POOLS_PER_TASK = 8
+_NEARLY_FULL = 0.98
 
 # A window under construction: its load, and the numbers of its items.
 Bin = tuple[int, list[int]]
@@ -80,24 +81,31 @@ def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> Da
     return sequences.select("sequence_id", "n_tokens", ids.alias("ids"))
 
 
-def fit_windows(sizes: Sequence[int], capacity: int) -> list[Bin]:
-    """Near-equal windows for the items, starting with the fewest that could hold them all."""
-    count = math.ceil(sum(sizes) / capacity)
+def fit_windows(sizes: Mapping[int, int], capacity: int) -> list[Bin]:
+    """Near-equal windows for items of the given sizes, starting with the fewest that could do.
+
+    Whenever a window overflows, the count rises and the items are divided again, except those in
+    windows that came out nearly full.
+    """
+    count, settled = math.ceil(sum(sizes.values()) / capacity), []
     while True:
-        windows = largest_differencing(sizes, count)
+        windows = largest_differencing(sizes, count - len(settled))
         excess = sum(load - capacity for load, _ in windows if load > capacity)
         if not excess:
-            return windows
-        count += math.ceil(excess / capacity)
+            return settled + windows
+        count += max(1, excess // (2 * capacity))
+        settled += [each for each in windows if _NEARLY_FULL * capacity <= each[0] <= capacity]
+        placed = {item for _, items in settled for item in items}
+        sizes = {item: size for item, size in sizes.items() if item not in placed}
 
 
-def largest_differencing(sizes: Sequence[int], count: int) -> list[Bin]:
+def largest_differencing(sizes: Mapping[int, int], count: int) -> list[Bin]:
     """Divide items among `count` windows, lightest first. Empty windows are left out.
 
     Each item starts as a partition of its own. The two most uneven partitions are merged, the
     heaviest window of one with the lightest of the other, until one partition is left.
     """
-    uneven = [(-size, item, [(size, [item])]) for item, size in enumerate(sizes)]
+    uneven = [(-size, item, [(size, [item])]) for item, size in sizes.items()]
     heapq.heapify(uneven)
     while len(uneven) > 1:
         (_, tag, merged), (_, _, other) = heapq.heappop(uneven), heapq.heappop(uneven)
@@ -135,8 +143,8 @@ def _pack_pool(pool: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
     starts = numbers * capacity
     lengths = np.minimum(totals[rows] - starts, capacity)
 
-    rests = np.flatnonzero(lengths < capacity)
-    windows = [rests[items] for _, items in fit_windows(lengths[rests].tolist(), capacity)]
+    rests = {piece: size for piece, size in enumerate(lengths.tolist()) if size < capacity}
+    windows = [pieces for _, pieces in fit_windows(rests, capacity)]
     windows += list(np.flatnonzero(lengths == capacity)[:, None])
     sequences, offsets = np.empty_like(lengths), np.empty_like(lengths)
     for number, pieces in enumerate(windows, pool["pool"][0].as_py() << 32):
