@@ -1,5 +1,6 @@
 """Word shingles and their circulant MinHash signatures (Li and Li, 2021)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -31,6 +32,29 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(shingles[start:stop]) for start, stop in zip(starts, stops, strict=True)]
 
 
+def overlaps(these: pa.ListArray, those: pa.ListArray) -> np.ndarray:
+    """The exact number of shingles that each of these sets shares with each of those."""
+    common = np.intersect1d(these.flatten(), those.flatten())
+
+    def marks(sets: pa.ListArray) -> Iterator[np.ndarray]:
+        """Which sets have which of the common shingles, a stride of them at a time."""
+        shingles = np.asarray(sets.flatten())
+        held = np.flatnonzero(np.isin(shingles, common))
+        held = held[np.argsort(shingles[held])]
+        rows = np.asarray(sets.value_parent_indices())[held]
+        columns = np.searchsorted(common, shingles[held])
+        for start in range(0, len(common), _STRIDE):
+            part = slice(*np.searchsorted(columns, [start, start + _STRIDE]))
+            marked = np.zeros((len(sets), _STRIDE), np.float32)
+            marked[rows[part], columns[part] - start] = 1
+            yield marked
+
+    counts = np.zeros((len(these), len(those)), np.int64)
+    for here, there in zip(marks(these), marks(those), strict=True):
+        counts += (here @ there.T).astype(np.int64)
+    return counts
+
+
 @dataclass(frozen=True)
 class CirculantMinHash:
     """Signatures of `bands` times `rows` coordinates, from just two permutations of `universe` slots.

@@ -7,7 +7,9 @@ No bucket is capped, and none is expanded into all its pairs:
    copies, however large, with a few comparisons for each.
 3. Where a bucket still holds several groups, each member counts its shingles that occur outside its
    own group. That bounds its overlap with any outsider, so that texts which merely share a passage
-   drop out. The pairs that the bound leaves possible are all compared.
+   drop out.
+4. The few that are left are compared exactly, block against block, in tasks of bounded size that
+   return no more links than they were given members.
 """
 
 import hashlib
@@ -17,16 +19,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.llm.batches import MEGABYTE, Batches, bounds_of, resized
 from cupel.llm.documents import texts_of, unused_name, whole_text
-from cupel.llm.minhash import CirculantMinHash, shingle_sets
+from cupel.llm.minhash import CirculantMinHash, overlaps, shingle_sets
 from cupel.operators.components import connected_components
 from cupel.operators.joins import salted_join
 from cupel.sources.scratch import materialize, materialize_counted, self_cleaning
 
+# A block holds about this many shingles, with each member counting for some more than it has.
+_BLOCK_SHINGLES, _MEMBER_SHINGLES = 400_000, 256
+
 
 @self_cleaning
 def near_duplicate_groups(
@@ -108,13 +114,16 @@ def _link_originals(originals: DataFrame, texts: DataFrame, width: int, least: F
     unsettled, count = materialize_counted(_in_mixed_buckets(followers, roots))
     if not count:
         return roots
-    possible = materialize(_possible_links(unsettled, sets, least).distinct())
-    more, count = materialize_counted(_confirmed(possible, sets, least))
+    hopeful = materialize(_within_reach(unsettled, sets, least))
+    more, count = materialize_counted(_linked_in_blocks(hopeful, sets, least))
     return connected_components(roots.union(more)) if count else roots
 
 
 def _in_mixed_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets with several groups: `bucket`, `node`, its `root` and the `main` one."""
+    """Each `node` in a bucket of several groups, with its `root` and the bucket's `main` group.
+
+    The buckets of one main group have mostly the same members, so from here on they count as one.
+    """
     placed = followers.join(roots, "node", "left").select(
         "bucket", "node", F.coalesce("root", "node").alias("root")
     )
@@ -126,33 +135,76 @@ def _in_mixed_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
         .where("groups > 1")
         .drop("groups")
     )
-    return salted_join(placed, mixed, ["bucket"], "inner", sizes_from=followers)
+    members = salted_join(placed, mixed, ["bucket"], "inner", sizes_from=followers)
+    return members.drop("bucket").distinct()
 
 
-def _possible_links(unsettled: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Pairs from one bucket and two groups that both share enough shingles with other groups."""
-    held = materialize(sets.join(unsettled.select("node", "root").distinct(), "node")).select(
-        "node", "root", F.size("shingles").alias("size"), "shingles"
-    )
+def _within_reach(unsettled: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The members, with their `size`, that share enough shingles with other groups for a link."""
+    held = materialize(sets.join(unsettled.select("node", "root").distinct(), "node"))
+    held = held.withColumn("size", F.size("shingles"))
     held = held.select("node", "root", "size", F.explode("shingles").alias("shingle"))
     widespread = (
         held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("wide")).where("wide")
     )
-    reaches = (
+    reaching = (
         salted_join(held, widespread.select("shingle"), ["shingle"], "left_semi")
         .groupBy("node", "size")
-        .agg(F.count("*").alias("reach"))
-        .where(_is_similar(F.col("reach"), F.col("size") + F.col("reach"), least))
+        .count()
+        .where(_is_similar(F.col("count"), F.col("size") + F.col("count"), least))
     )
-    hopeful = materialize(unsettled.join(reaches, "node"))
-    # One end of each such pair lies outside the bucket's largest group.
-    outsiders = hopeful.where("root != main").select(
-        "bucket", F.struct("node", "root", "size", "reach").alias("other")
+    return unsettled.join(reaching.drop("count"), "node")
+
+
+def _linked_in_blocks(hopeful: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """Links between roots. The main group's own blocks come last, and never meet one another."""
+    is_outside, node = F.col("root") != F.col("main"), F.xxhash64("node")
+
+    def blocks_for(chosen: Column) -> Column:
+        weight = F.when(chosen, F.col("size") + _MEMBER_SHINGLES).otherwise(0)
+        return F.ceil(F.sum(weight) / _BLOCK_SHINGLES)
+
+    layouts = hopeful.groupBy("main").agg(
+        blocks_for(is_outside).alias("outer"), blocks_for(~is_outside).alias("inner")
+    )
+    inner_block = F.col("outer") + F.pmod(node, "inner")
+    partners = F.col("outer") + F.when(is_outside, F.col("inner")).otherwise(0)
+    seated = (
+        salted_join(hopeful, layouts.where(F.col("outer") > 0), ["main"], "inner")
+        .join(sets, "node")
+        .withColumn("block", F.when(is_outside, F.pmod(node, "outer")).otherwise(inner_block))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select(
+            "main",
+            "root",
+            "shingles",
+            "block",
+            F.least("block", "partner").alias("first"),
+            F.greatest("block", "partner").alias("second"),
+        )
     )
-    is_new = (F.col("root") == F.col("main")) | (F.col("root") < F.col("other.root"))
-    may_link = _is_similar(F.least("reach", "other.reach"), F.expr("size + other.size"), least)
-    pairs = salted_join(hopeful, outsiders, ["bucket"], "inner", condition=is_new & may_link)
-    return pairs.select("node", F.col("other.node").alias("other"))
+
+    def compare(meeting: pa.Table) -> pa.Table:
+        return _compare_blocks(meeting, least)
+
+    return seated.groupBy("main", "first", "second").applyInArrow(compare, "node long, root long")
+
+
+def _compare_blocks(meeting: pa.Table, least: Fraction) -> pa.Table:
+    """Each group in two blocks that their links tie to a smaller one, with the smallest such."""
+    sides = [meeting.filter(pc.field("block") == pc.field(name)) for name in ("first", "second")]
+    sets = [side["shingles"].combine_chunks() for side in sides]
+    both_sizes = np.add.outer(*(np.asarray(each.value_lengths(), np.int64) for each in sets))
+    links = np.nonzero(_is_similar(overlaps(*sets), both_sizes, least))
+    ends = [side["root"].to_numpy()[rows] for side, rows in zip(sides, links, strict=True)]
+    roots = np.unique(ends)
+    (here, there), lowest = np.searchsorted(roots, ends), np.arange(len(roots))
+    while (lowest[here] != lowest[there]).any():
+        np.minimum.at(lowest, here, lowest[there])
+        np.minimum.at(lowest, there, lowest[here])
+        lowest = lowest[lowest]
+    tied = pa.table({"node": roots, "root": roots[lowest]})
+    return tied.filter(pc.field("node") != pc.field("root"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
@@ -160,15 +212,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     pairs = pairs.toDF("node", "other")
     half = salted_join(pairs.distinct(), sets, ["node"], "inner", sizes_from=pairs)
     full = salted_join(half, sets.toDF("other", "others"), ["other"], "inner", sizes_from=pairs)
-    overlap = F.size(F.array_intersect("shingles", "others"))
-    is_link = _is_similar(overlap, F.size("shingles") + F.size("others"), least)
-    return full.where(is_link).select("node", "other")
+    overlap = F.size(F.array_intersect("shingles", "others")).cast("long")
+    both_sizes = F.size("shingles").cast("long") + F.size("others")
+    return full.where(_is_similar(overlap, both_sizes, least)).select("node", "other")
 
 
-def _is_similar(overlap: Column, both_sizes: Column, least: Fraction) -> Column:
+def _is_similar(overlap: Column | np.ndarray, both_sizes: Column | np.ndarray, least: Fraction):
     """Whether overlap / (both_sizes - overlap) reaches `least`, in whole numbers."""
-    scaled = overlap.cast("long") * (least.numerator + least.denominator)
-    return scaled >= both_sizes.cast("long") * least.numerator
+    return overlap * (least.numerator + least.denominator) >= both_sizes * least.numerator
 
 
 def _sketch(batches: Batches, width: int, minhash: CirculantMinHash) -> Iterator[pa.RecordBatch]:
