@@ -1,9 +1,11 @@
 """Strict conversion of CSV fields to their declared types."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.schemas import TEXT, TEXT_WIDTH
+from cupel.schemas import TEXT, TEXT_WIDTH, Columns
 
 # Spark's casts forgive padding, partial dates and trailing text, so the spelling is tested first.
 _INTEGER = "[+-]?[0-9]+"
@@ -31,3 +33,29 @@ def convert_field(field: Column, declared: str) -> Column:
     if declared == TEXT:
         return F.when((field != "") & (F.length(field) <= TEXT_WIDTH), field)
     return F.when(field.rlike(rf"\A{_SPELLINGS[declared]}\z"), field.try_cast(declared))
+
+
+def convert_fields(fields: Column, columns: Columns) -> dict[str, Column]:
+    """The value of each column, from an array of fields in the same order."""
+    return {
+        name: convert_field(F.get(fields, place), declared)
+        for place, (name, declared) in enumerate(columns.items())
+    }
+
+
+def first_fault(fields: Column, columns: Columns, values: Mapping[str, Column]) -> Column:
+    """The `reason` why fields with these values do not fit, and the leftmost `bad_column`."""
+
+    def fault(reason: str, column: str | None = None) -> Column:
+        bad_column = F.lit(column).cast("string")
+        return F.struct(F.lit(reason).alias("reason"), bad_column.alias("bad_column"))
+
+    faults = (
+        F.when(
+            values[name].isNull() & (F.get(fields, place) != ""),
+            fault(FAULT_REASONS[declared], name),
+        )
+        for place, (name, declared) in enumerate(columns.items())
+    )
+    miscounted = F.when(F.size(fields) != len(columns), fault("field_count"))
+    return miscounted.otherwise(F.coalesce(*faults))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.skew import (
     MAX_HOT_KEYS,
+    KeySample,
     broadcast_if_short,
     fits_broadcast,
     group_key,
@@ -35,7 +36,7 @@ def lookup(
     *,
     match_nulls: bool = False,
     condition: Column | None = None,
-    sizes_from: DataFrame | None = None,
+    sizes_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join facts to a dimension that has one row per key, or a few that `condition` tells apart.
 
@@ -63,7 +64,7 @@ def salted_join(
     *,
     match_nulls: bool = False,
     condition: Column | None = None,
-    sizes_from: DataFrame | None = None,
+    sizes_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """The shuffled form of `lookup`, for a dimension that is about as long as its facts."""
     hot = hot_keys(facts if sizes_from is None else sizes_from, keys)

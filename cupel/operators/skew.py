@@ -1,10 +1,13 @@
 """Size checks that decide when to broadcast a table and which keys to split over tasks."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.sources.scratch import materialize, materialize_counted
+
 # Session settings, with their defaults.
 HOT_KEY_ROWS = "spark.cupel.hotKeyRows"
 BROADCAST_ROWS = "spark.cupel.broadcastRows"
@@ -46,11 +49,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_short(summary: DataFrame) -> DataFrame | None:
-    """A summary of a large input, computed and marked for broadcast; None if it is too long."""
-    spark = summary.sparkSession
-    limit = _setting(spark, BROADCAST_ROWS)
-    head = summary.limit(limit + 1).toArrow()
-    return F.broadcast(spark.createDataFrame(head)) if head.num_rows <= limit else None
+    """A summary of a large input, stored and marked for broadcast; None if it is too long."""
+    stored, count = materialize_counted(summary)
+    return F.broadcast(stored) if count <= _setting(summary.sparkSession, BROADCAST_ROWS) else None
 
 
 def group_key(keys: Sequence[str]) -> Column:
@@ -58,21 +59,35 @@ def group_key(keys: Sequence[str]) -> Column:
     return F.struct(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+@dataclass(frozen=True)
+class KeySample:
+    """A sample of some key columns, large enough to show every hot key of each."""
+
+    rows: DataFrame
+    fraction: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "KeySample":
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
+        return cls(rows.select(*keys).sample(fraction=fraction, seed=0), fraction)
+
+    def stored(self) -> "KeySample":
+        """The sample drawn now, in one pass, so that several joins can share it."""
+        return KeySample(materialize(self.rows), self.fraction)
+
+
+def hot_keys(rows: DataFrame | KeySample, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, as `_hot_key` and `_hot_rows`; None without any.
 
     The counts come from a sample of the key columns. They only decide how work is spread, never
     what the result is.
     """
-    spark = rows.sparkSession
-    limit = hot_key_rows(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    sample = rows if isinstance(rows, KeySample) else KeySample.of(rows, keys)
+    spark = sample.rows.sparkSession
     hottest = (
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg((F.count("*") / fraction).alias("_hot_rows"))
-        .where(F.col("_hot_rows") > limit)
+        sample.rows.groupBy(*keys)
+        .agg((F.count("*") / sample.fraction).alias("_hot_rows"))
+        .where(F.col("_hot_rows") > hot_key_rows(spark))
         .select(group_key(keys).alias("_hot_key"), "_hot_rows")
         .orderBy(F.desc("_hot_rows"))
         .limit(MAX_HOT_KEYS)

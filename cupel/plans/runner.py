@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Literal, NamedTuple
@@ -13,22 +14,16 @@ from pyspark.errors.exceptions.captured import convert_exception
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.errors import DataError
 from cupel.plans.load_log import FAILED, LOADED, SKIPPED, STARTED, Event, LoadLog
 from cupel.session import map_concurrently
-from cupel.sources.warehouse import Table, Warehouse
+from cupel.sources.warehouse import BEFORE_REPLACING, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
 OnError = Literal["raise", "report"]
 
 
-class DataError(Exception):
-    """The data breaks a rule of the load."""
-
-    # The SQL standard's state for a data exception.
-    sql_state = "22000"
-
-
 class LoadFailed(Exception):
     """A layer load stopped. `event` is the failing table's log entry."""
 
@@ -62,9 +57,9 @@ def run_layer(
 ) -> DataFrame:
     """Run the steps and return the run's log: a row per table, and step 0 for the whole layer.
 
-    Steps start in order, `workers` at a time, and none starts after a failure. The failing table is
-    left empty and those that were not started are left untouched. The failure is logged, and then
-    raised as `LoadFailed` unless `on_error` is "report".
+    Up to `workers` steps write side by side, but each replaces its table only after all before it
+    have. So the outcome is that of one at a time: the first failing table is left empty, and later
+    ones untouched. The failure is logged, and raised as `LoadFailed` unless `on_error` is "report".
 
     With `resume`, a last run that did not finish is continued: tables that its log shows as loaded
     stay as they are, and all others are written afresh.
@@ -76,20 +71,25 @@ def run_layer(
     clock = time.monotonic()
     failures: list[LoadFailed] = []
 
-    def take(step: Step) -> None:
+    pending = [step for step in steps if step.table.name not in finished]
+    succeeded: list[Future[bool]] = [Future() for _ in pending]
+
+    def take(place: int) -> None:
+        step, earlier = pending[place], succeeded[:place]
         number = steps.index(step) + 1
         event = replace(start, step=number, table_name=step.table.name, status=SKIPPED)
-        if not failures:
-            try:
-                event = _run_step(warehouse, step, event)
-            except LoadFailed as failure:
-                failures.append(failure)
-                event = failure.event
+        try:
+            if all(each.result() for each in earlier if each.done()):
+                event = _run_step(warehouse, step, event, earlier)
+        except LoadFailed as failure:
+            failures.append(failure)
+            event = failure.event
+        finally:
+            succeeded[place].set_result(event.status == LOADED)
         log.record(event)
         logger.info("%s.%s: %s", event.layer, event.table_name, event.status)
 
-    pending = [step for step in steps if step.table.name not in finished]
-    map_concurrently(warehouse.spark, take, pending, workers)
+    map_concurrently(warehouse.spark, take, range(len(pending)), workers)
     status = FAILED if failures else LOADED
     log.record(replace(start, status=status, seconds=_seconds_since(clock)))
     if failures and on_error == "raise":
@@ -111,15 +111,29 @@ def _begin(log: LoadLog, layer: str, loaded_at: datetime, resume: bool) -> tuple
     return start, {event.table_name for event in loaded}
 
 
-def _run_step(warehouse: Warehouse, step: Step, event: Event) -> Event:
-    clock = time.monotonic()
+def _run_step(warehouse: Warehouse, step: Step, event: Event, earlier: list[Future[bool]]) -> Event:
+    """The step's event once loaded, or unchanged if one of the earlier steps does not succeed."""
+
+    def may_go_on() -> bool:
+        return all(each.result() for each in earlier)
+
+    def wait_for_turn() -> None:
+        if not may_go_on():
+            raise DataError("An earlier step failed")
+
+    clock, outer = time.monotonic(), BEFORE_REPLACING.set(wait_for_turn)
     try:
         written = step.write()
     except (DataError, PySparkException, Py4JJavaError) as error:
+        if not may_go_on():
+            return event
         warehouse.clear(step.table)
         failed = replace(event, status=FAILED, row_count=0, seconds=_seconds_since(clock))
         raise LoadFailed(_with_error(failed, error)) from error
-    return replace(event, status=LOADED, seconds=_seconds_since(clock), **written._asdict())
+    finally:
+        BEFORE_REPLACING.reset(outer)
+    loaded = replace(event, status=LOADED, seconds=_seconds_since(clock), **written._asdict())
+    return loaded if may_go_on() else event
 
 
 def _seconds_since(clock: float) -> float:

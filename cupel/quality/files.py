@@ -1,14 +1,12 @@
 """Audits of delivered CSV files, from a table with one row per line."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.fields import FAULT_REASONS, convert_field
+from cupel.functions.fields import convert_fields, first_fault
 from cupel.functions.text import normalized
 from cupel.operators.projection import with_columns_once
-from cupel.schemas import RAW, Columns
+from cupel.schemas import RAW
 from cupel.sources.feeds import is_data_line
 from cupel.sources.warehouse import AUDIT, Table
 
@@ -29,52 +27,41 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 def rejected_lines(archive: DataFrame) -> DataFrame:
     """The data lines that a load would reject, with the reason and the leftmost column at fault."""
-    place = F.col("fault_place")
-    reasons = _per_feed(lambda columns: ["field_count", *map(FAULT_REASONS.get, columns.values())])
-    faults = {"reason": reasons[place], "bad_column": F.get(_per_feed(list), place - 1)}
-    rejected = _with_fault_place(archive).dropna(subset="fault_place")
-    return rejected.withColumns(faults).select(*ARCHIVE_REJECTS.columns)
+    rejected = _with_fault(archive).where(F.isnotnull("fault"))
+    return rejected.select("*", "fault.*").select(*ARCHIVE_REJECTS.columns)
 
 
 def file_audit(archive: DataFrame) -> DataFrame:
     """Per file, whether its header names the declared columns and how many lines would load."""
     names = F.split(F.regexp_replace("line_text", rf"\A{_BYTE_ORDER_MARK}", ""), ",")
-    declared = _per_feed(lambda columns: [name.upper() for name in columns])
+    headers = F.lit([[name.upper() for name in columns] for columns in RAW.values()])
+    declared = F.map_from_arrays(F.lit(list(RAW)), headers)[F.col("feed")]
     is_good_header = (F.col("line_no") == 1) & (F.transform(names, normalized) == declared)
     return (
-        _with_fault_place(archive)
+        _with_fault(archive)
         .groupBy("feed", "file_id")
         .agg(
             (F.count_if(is_good_header) > 0).alias("header_ok"),
             F.count_if(is_data_line()).alias("data_lines"),
-            F.count("fault_place").alias("rejected_lines"),
-            F.min(F.when(F.isnotnull("fault_place"), F.col("line_no"))).alias("first_rejected"),
+            F.count("fault").alias("rejected_lines"),
+            F.min(F.when(F.isnotnull("fault"), F.col("line_no"))).alias("first_rejected"),
         )
     )
 
 
-def _with_fault_place(archive: DataFrame) -> DataFrame:
-    """The lines of the six feeds, all checked in one scan.
-
-    `fault_place` is the position of a data line's first bad field, 0 if it has the wrong number of
-    fields, and null for every other line.
-    """
+def _with_fault(archive: DataFrame) -> DataFrame:
+    """The lines of the six feeds, checked in one scan, with the `fault` of each bad data line."""
 
-    def is_bad(field: Column, declared: Column) -> Column:
-        tests = (
-            F.when(declared == kind, convert_field(field, kind).isNull()) for kind in FAULT_REASONS
+    def fault_in(fields: Column) -> Column:
+        return F.coalesce(
+            *(
+                F.when(F.col("feed") == feed, first_fault(fields, own, convert_fields(fields, own)))
+                for feed, own in RAW.items()
+            )
         )
-        return (field != "") & F.coalesce(*tests)
-
-    fields, types = F.col("fields"), _per_feed(lambda columns: list(columns.values()))
-    first_bad = F.array_position(F.zip_with(fields, types, is_bad), True).cast("int")
-    lines = archive.where(F.col("feed").isin(*RAW)).withColumn("fields", F.split("line_text", ","))
-    place = F.when(F.size(fields) != F.size(types), 0).otherwise(F.nullifzero("first_bad"))
-    checked = with_columns_once(lines, {"first_bad": first_bad})
-    return checked.withColumn("fault_place", F.when(is_data_line(), place))
-
 
-def _per_feed(describe: Callable[[Columns], list[str]]) -> Column:
-    """The list that `describe` makes of the declared columns of each line's feed."""
-    lists = F.lit([describe(columns) for columns in RAW.values()])
-    return F.map_from_arrays(F.lit(list(RAW)), lists)[F.col("feed")]
+    # Within `transform` the checks are interpreted. Generated, they are too long for the JVM to
+    # compile.
+    fault = F.transform(F.array(F.split("line_text", ",")), fault_in)[0]
+    lines = archive.where(F.col("feed").isin(*RAW))
+    return with_columns_once(lines, {"fault": F.when(is_data_line(), fault)})

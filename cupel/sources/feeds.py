@@ -3,14 +3,18 @@
 Files are read as text and split with Spark's functions. Spark's CSV reader does not fit the job: it
 skips blank lines before it takes the header, accepts loosely written numbers and dates, and cannot
 say which column of a bad line is at fault.
+
+Each byte is read once, and large files stay split over tasks. A task reads a single split and
+counts off its lines, which is enough to know a header. Lines of later splits get their numbers
+afterwards, and only where they are needed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.fields import FAULT_REASONS, convert_field
+from cupel.functions.fields import convert_fields, first_fault
+from cupel.operators.joins import lookup
 from cupel.operators.projection import with_columns_once
-from cupel.operators.skew import broadcast_if_short
 from cupel.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -33,77 +37,89 @@ EXPORT_FILES = {
     CATEGORIES: "source_erp/PX_CAT_G1V2.csv",
 }
 
+# The columns that name the split of a file in which a line begins.
+SPLIT = ["file_path", "split_start"]
+
 REJECTED_LINES: Columns = {
     "file_path": "string",
     "line_no": "bigint",
     "line_text": "string",
     "reason": "string",
     "bad_column": "string",
+    "split_start": "bigint",
+    "position": "bigint",
 }
 
 
 def read_feed(spark: SparkSession, source: str, feed: str) -> DataFrame:
-    """The screened lines of a feed's export file under `source`, or else of its folder there."""
+    """The marked lines of a feed's export file under `source`, or else of its folder there."""
     export = Location(spark, source) / EXPORT_FILES[feed]
     path = export.path if export.exists() else f"{source}/{feed}"
-    return screen_lines(read_lines(spark, path), feed)
+    return mark_lines(read_lines(spark, path), feed)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`file_path`, `line_no` and `line_text` of each line in a file, folder or glob."""
-    return number_lines(with_origin(spark.read.text(path, recursiveFileLookup=True)))
+    """Each line in a file, folder or glob, with its origin."""
+    return with_origin(split_reader(spark).read.text(path, recursiveFileLookup=True))
+
+
+def split_reader(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, except that no task reads more than one split."""
+    reader = spark.newSession()
+    inherited = reader.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value and spark.conf.isModifiable(name):
+            reader.conf.set(name, value)
+    # Spark packs splits into a task until their bytes and their cost of opening fill it.
+    task_bytes = reader.conf.get("spark.sql.files.maxPartitionBytes")
+    reader.conf.set("spark.sql.files.openCostInBytes", task_bytes)
+    reader.conf.unset("spark.sql.files.maxPartitionNum")
+    return reader
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Add to the lines of a text source, batch or stream, the file and the split they come from."""
+    """Each `line_text` that a `split_reader` read, with its split and its `position` there.
+
+    `line_no` is the position in a file's first split, and null in the others.
+    """
+    # The low 33 bits of this id count the rows of a task.
+    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        position.alias("position"),
         F.col("value").alias("line_text"),
-    )
+    ).withColumn("line_no", F.when(F.col("split_start") == 0, F.col("position")))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1 without shuffling them, so large files stay split.
+def number_lines(lines: DataFrame, after_headers: DataFrame) -> DataFrame:
+    """Fill in `line_no` for some lines, given the split of every line that follows a header."""
+    so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("split_start"))
+    sizes = after_headers.groupBy(*SPLIT).count()
+    offsets = sizes.select(*SPLIT, (1 + so_far - F.col("count")).alias("_before"))
+    line_no = F.coalesce("line_no", F.col("_before") + F.col("position"))
+    return lookup(lines, offsets, SPLIT).withColumn("line_no", line_no).drop("_before")
 
-    A task counts off the lines as it reads them. A first pass finds for each split what must be
-    added to that count. Both passes, and any retried task, read the same splits in the same order.
-    """
-    split = ["file_path", "split_start"]
-    counted = lines.withColumn("_count", F.monotonically_increasing_id())
-    splits = counted.groupBy(*split).agg(F.max("_count").alias("last"), F.count("*").alias("lines"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    offsets = splits.select(*split, (last_line_no - F.col("last")).alias("_offset"))
-    return counted.join(broadcast_if_short(offsets) or offsets, split).select(
-        "file_path", (F.col("_count") + F.col("_offset")).alias("line_no"), "line_text"
-    )
+
+def follows_header() -> Column:
+    return ~F.col("line_no").eqNullSafe(1)
 
 
 def is_data_line() -> Column:
     """Whether a line follows the header and holds something besides spaces."""
-    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
+    return follows_header() & (F.trim("line_text") != "")
 
 
 def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Add the feed's typed columns, and for a line that does not fit, `reason` and `bad_column`."""
-    columns = RAW[feed]
-    fields = {name: F.get("_fields", index) for index, name in enumerate(columns)}
-    typed = with_columns_once(
-        lines.withColumn("_fields", F.split("line_text", ",")),
-        {name: convert_field(fields[name], declared) for name, declared in columns.items()},
-    )
-    faults = (
-        F.when(F.isnull(name) & (fields[name] != ""), _fault(FAULT_REASONS[declared], name))
-        for name, declared in columns.items()
-    )
-    fault = F.coalesce(F.when(F.size("_fields") != len(columns), _fault("field_count")), *faults)
+    columns, fields = RAW[feed], F.col("_fields")
+    split = lines.withColumn("_fields", F.split("line_text", ","))
+    typed = with_columns_once(split, convert_fields(fields, columns))
+    fault = first_fault(fields, columns, {name: F.col(name) for name in columns})
     return typed.withColumn("_fault", fault).select(*lines.columns, *columns, "_fault.*")
 
 
-def screen_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """The parsed data lines. Exactly those with a null `reason` are fit to load."""
-    return parse_lines(lines.where(is_data_line()), feed)
-
-
-def _fault(reason: str, column: str | None = None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("bad_column"))
+def mark_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """The parsed lines after each header, `accepted` or not. A blank line is marked neither way."""
+    parsed = parse_lines(lines.where(follows_header()), feed)
+    return parsed.withColumn("accepted", F.when(is_data_line(), F.isnull("reason")))

@@ -17,6 +17,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def sql_text(self) -> str:
+        """The path as a quoted literal."""
+        return "'" + self.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def resolve(self) -> tuple[Any, Any]:
         """Hadoop's file system and path objects for this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -35,6 +40,12 @@ class Location:
         file_system, path = self.resolve()
         file_system.mkdirs(path)
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a new path, which must not exist yet."""
+        file_system, path = self.resolve()
+        if target.exists() or not file_system.rename(path, target.resolve()[1]):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def names(self) -> list[str]:
         """The sorted names in this folder, hidden ones left out; none if it does not exist."""
         file_system, path = self.resolve()

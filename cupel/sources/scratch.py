@@ -3,7 +3,8 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -16,7 +17,7 @@ from cupel.sources.files import Location
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The folder that `materialize` made for each of its tables. Nothing else is ever removed.
+# The folder that `materialize` made for each of its tables. `release` removes no other.
 _FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 _MADE_IN_JOB: ContextVar[list[DataFrame]] = ContextVar("made_in_job")
 
@@ -30,6 +31,16 @@ def scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
+@contextmanager
+def draft_folder(parent: Location) -> Iterator[Location]:
+    """A new folder under `parent`, which goes, with whatever is left in it, when the block ends."""
+    draft = parent / uuid.uuid4().hex
+    try:
+        yield draft
+    finally:
+        _remove(draft)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
@@ -57,8 +68,7 @@ def release(*tables: DataFrame) -> None:
     """Free the space of materialized tables that nothing will read again. Others are ignored."""
     for table in tables:
         if folder := _FOLDERS.pop(table, None):
-            file_system, path = folder.resolve()
-            file_system.delete(path, True)
+            _remove(folder)
 
 
 def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -80,6 +90,11 @@ def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def _remove(own_folder: Location) -> None:
+    file_system, path = own_folder.resolve()
+    file_system.delete(path, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:

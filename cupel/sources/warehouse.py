@@ -1,8 +1,14 @@
-"""The warehouse: Parquet tables under one root folder, declared in Spark's catalog by layer."""
+"""The warehouse: Parquet tables under one root folder, declared in Spark's catalog by layer.
+
+New contents are written to a draft folder, and take the place of the old ones only when complete.
+So a failed write leaves its table as it was, and the new rows may be computed from the old.
+"""
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from itertools import starmap
 from urllib.parse import unquote
@@ -10,18 +16,23 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.errors import TextTooWide
 from cupel.operators.bags import union_all
-from cupel.schemas import CLEAN, LOAD_STAMP, RAW, Columns
+from cupel.schemas import CLEAN, LOAD_STAMP, RAW, TEXT, TEXT_WIDTH, Columns, frame_type
 from cupel.sources.feeds import REJECTED_LINES
 from cupel.sources.files import Location
 from cupel.sources.literals import empty_frame
-from cupel.sources.scratch import scratch_folder
+from cupel.sources.scratch import draft_folder, scratch_folder
 
 LAYERS = ("bronze", "silver", "gold")
 
 # Logs, quarantined rows and check results lie beside the layers.
 AUDIT = "audit"
 
+# Called when a draft is complete and about to replace a table. It may wait, or raise to prevent
+# that.
+BEFORE_REPLACING: ContextVar[Callable[[], None]] = ContextVar("before_replacing")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -122,10 +133,10 @@ class Warehouse:
         """The catalog's name for a layer, which is created if it is missing."""
         name = self.prefix + layer
         if name not in self._declared:
-            path = (self.root / layer).path
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_sql_text(path)}")
+            home = self.root / layer
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {home.sql_text}")
             found = unquote(self.spark.catalog.getDatabase(name).locationUri)
-            if found != path:
+            if found != home.path:
                 raise ValueError(f"{name} belongs to the warehouse at {found}; use another prefix")
             self._declared.add(name)
         return name
@@ -139,7 +150,7 @@ class Warehouse:
             columns = ", ".join(starmap(_column_definition, table.columns.items()))
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
-                f"USING parquet LOCATION {_sql_text(location.path)}"
+                f"USING parquet LOCATION {location.sql_text}"
             )
             self._declared.add(name)
         return name
@@ -152,43 +163,70 @@ class Warehouse:
         """The given tables by their names without layer."""
         return {table.name: self.read(table) for table in tables}
 
+    def is_unwritten(self, table: Table) -> bool:
+        """Whether a table has no files at all."""
+        return not self.location(table).names()
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace a table's contents and return the number of rows written.
 
         Columns are filled by name. The declared schema stays, and a value that does not fit it,
-        such as text that is too wide, fails the write.
+        such as text that is too wide even by spaces alone, fails the write.
         """
-        written = Observation()
-        counted = rows.select(*table.columns).observe(written, F.count("*").alias("rows"))
-        counted.write.insertInto(self.declare(table), overwrite=True)
-        return written.get["rows"]
+        columns, written = table.columns.items(), Observation()
+        typed = rows.selectExpr(*(f"CAST({name} AS {frame_type(kind)})" for name, kind in columns))
+        widths = {name: F.max(F.length(name)).alias(name) for name, kind in columns if kind == TEXT}
+        counted = typed.observe(written, F.count("*").alias("_rows"), *widths.values())
+        with self._replacing(self.location(table), table) as draft:
+            counted.write.parquet(draft.path)
+            found = written.get
+            if wide := [name for name in widths if (found[name] or 0) > TEXT_WIDTH]:
+                raise TextTooWide(f"{wide[0]} holds {found[wide[0]]} characters, of {TEXT_WIDTH}")
+        return found["_rows"]
 
     def clear(self, table: Table) -> None:
         """Leave a table empty."""
         nothing = empty_frame(self.spark, table.columns)
         nothing.write.insertInto(self.declare(table), overwrite=True)
 
-    def replace_screened(self, screened: ScreenedTable, rows: DataFrame) -> tuple[int, int]:
-        """Replace a table with the rows marked `accepted` and its quarantine with the others.
+    def replace_screened(
+        self, screened: ScreenedTable, rows: DataFrame, traced: Sequence[str] = ()
+    ) -> tuple[int, int]:
+        """Replace a table with the rows marked `accepted` and its quarantine with those marked not.
 
-        Returns the number of rows in each.
+        Returns the number of rows in each. The `traced` columns of the quarantine are kept for
+        every row, also an unmarked one, and can be read with `read_traces`.
         """
-        written = Observation()
+        written, is_rejected = Observation(), ~F.col("accepted")
         extras = (
-            F.when(~F.col("accepted"), F.col(name)).alias(name)
+            name if name in traced else F.when(is_rejected, F.col(name)).alias(name)
             for name in screened.quarantine_columns
             if name not in screened.columns
         )
         counted = rows.select(*screened.columns, *extras, "accepted").observe(
-            written, F.count("*").alias("rows"), F.count_if("accepted").alias("accepted")
+            written, F.count_if("accepted").alias("good"), F.count_if(is_rejected).alias("bad")
         )
-        writer = counted.write.partitionBy("accepted").option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.folder(screened.folder).path)
-        for table in (screened.accepted, screened.quarantine):
-            self.location(table).make_folder()
-            self.spark.catalog.refreshTable(self.declare(table))
-        counts = written.get
-        return counts["accepted"], counts["rows"] - counts["accepted"]
+        tables = screened.accepted, screened.quarantine
+        with self._replacing(self.folder(screened.folder), *tables) as draft:
+            counted.write.partitionBy("accepted").parquet(draft.path)
+        return written.get["good"], written.get["bad"]
+
+    def read_traces(self, screened: ScreenedTable, traced: Sequence[str]) -> DataFrame:
+        """The traced columns of all rows that were last screened."""
+        schema = self.read(screened.quarantine).select(*traced).schema
+        return self.spark.read.schema(schema).parquet(self.folder(screened.folder).path)
+
+    def publish_view(self, layer: str, name: str, rows: DataFrame) -> str:
+        """Store rows behind a view of the catalog, and return its name.
+
+        The view names a folder and no table, so no session holds on to a list of its former files.
+        """
+        folder, view = self.folder(f"{layer}/views/{name}"), f"{self.namespace(layer)}.{name}"
+        with self._replacing(folder) as draft:
+            rows.write.parquet(draft.path)
+        path = folder.path.replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+        return view
 
     def list_layers(self) -> DataFrame:
         """The layers that the catalog holds."""
@@ -205,6 +243,26 @@ class Warehouse:
             if not entry.isTemporary
         )
 
+    @contextmanager
+    def _replacing(self, folder: Location, *tables: Table) -> Iterator[Location]:
+        """A draft to write to. After the block, its files replace those of the folder."""
+        with draft_folder(self.folder("drafts")) as draft:
+            yield draft
+            BEFORE_REPLACING.get(lambda: None)()
+            if folder.names():
+                # An overwrite by partitions, of which there are none, leaves no file of its own.
+                nothing = empty_frame(self.spark, {"part": "int", "value": "int"})
+                writer = nothing.write.partitionBy("part").option(
+                    "partitionOverwriteMode", "static"
+                )
+                writer.mode("overwrite").parquet(folder.path)
+            folder.make_folder()
+            for name in draft.names():
+                (draft / name).move_to(folder / name)
+        for table in tables:
+            self.location(table).make_folder()
+            self.spark.catalog.refreshTable(self.declare(table))
+
     def _describe(self, layer: str, name: str) -> DataFrame:
         rows = self.spark.table(f"{self.namespace(layer)}.{name}")
         names, types = (F.lit(list(part)) for part in zip(*rows.dtypes, strict=True))
@@ -232,7 +290,3 @@ class Warehouse:
 def _column_definition(name: str, kind: str) -> str:
     # Rows that SQL users insert without a load time get the present one.
     return f"{name} {kind} DEFAULT localtimestamp()" if name == LOAD_STAMP else f"{name} {kind}"
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,12 +1,11 @@
 """Sales files loaded as they land, through bronze into silver."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.schemas import CLEAN, RAW, SALES
 from cupel.silver.tables import clean_sales
-from cupel.sources.feeds import REJECTED_LINES, number_lines, screen_lines, with_origin
+from cupel.sources.feeds import REJECTED_LINES, mark_lines, number_lines, split_reader, with_origin
 from cupel.sources.store import Batch, Store, StoredTable
 from cupel.streaming.runner import Landing, cached, start_stream
 
@@ -19,9 +18,10 @@ def stream_sales_files(store: Store, landing: Landing) -> StreamingQuery:
     """Append the good lines of each landing CSV file to bronze and silver; quarantine the rest."""
 
     def write(batch: Batch, text: DataFrame) -> None:
-        with cached(screen_lines(number_lines(text), SALES)) as lines:
-            batch.append(REJECTED_SALES, lines.where(F.isnotnull("reason")))
-            raw = batch.append(BRONZE_SALES, lines.where(F.isnull("reason")))
+        with cached(mark_lines(with_origin(text), SALES)) as lines:
+            batch.append(REJECTED_SALES, number_lines(lines.where("NOT accepted"), lines))
+            raw = batch.append(BRONZE_SALES, lines.where("accepted"))
         batch.append(SILVER_SALES, clean_sales(raw))
 
-    return start_stream(with_origin(landing.read_text(store.spark)), landing, store, write)
+    files = landing.read_text(split_reader(store.spark)).select("value", "_metadata")
+    return start_stream(files, landing, store, write)

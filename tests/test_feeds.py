@@ -6,9 +6,11 @@ from datetime import date, datetime
 import pytest
 
 from cupel.operators.skew import BROADCAST_ROWS
+from cupel.plans.bronze import load_feed
 from cupel.schemas import DEMOGRAPHICS, LOCATIONS, PRODUCTS, RAW
 from cupel.session import overridden
-from cupel.sources.feeds import parse_lines, read_lines, screen_lines
+from cupel.sources.feeds import follows_header, mark_lines, number_lines, parse_lines, read_lines
+from cupel.sources.warehouse import FEEDS
 from tests.support import bag, frame
 
 
@@ -61,7 +63,7 @@ def test_a_date_column_takes_no_time(spark):
 @pytest.mark.parametrize("first_line", ["CID,CNTRY", "\ufeffCID,CNTRY", "", "\ufeff", "1,DE"])
 def test_exactly_the_first_line_is_skipped_whatever_it_holds(spark, tmp_path, first_line):
     (tmp_path / "a.csv").write_bytes(f"{first_line}\r\n1,DE\r\n  \r\n\r\nCID,CNTRY".encode())
-    loaded = screen_lines(read_lines(spark, str(tmp_path)), LOCATIONS)
+    loaded = mark_lines(read_lines(spark, str(tmp_path)), LOCATIONS).where("accepted")
     expected = [(2, "1", "DE"), (5, "CID", "CNTRY")]
     assert bag(loaded.select("line_no", "cid", "cntry")) == bag(expected)
 
@@ -79,11 +81,35 @@ def test_lines_keep_their_numbers_across_splits_folders_and_compression(spark, t
     small_splits = {
         "spark.sql.files.maxPartitionBytes": "1000",
         "spark.sql.files.openCostInBytes": "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "1",
         BROADCAST_ROWS: limit,
     }
     with overridden(spark, small_splits):
         assert spark.read.text(str(tmp_path / "large.csv")).rdd.getNumPartitions() > 20
-        numbered = read_lines(spark, str(tmp_path)).collect()
+        lines = read_lines(spark, str(tmp_path))
+        numbered = number_lines(lines, lines.where(follows_header())).collect()
     assert len(numbered) == 5706
     assert all(line.line_no == int(line.line_text) for line in numbered)
+
+
+def test_a_load_reads_each_byte_once_and_quarantines_with_file_and_line(spark, warehouse, tmp_path):
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in statistics)
+
+    def line(number: int) -> str:
+        sound = f"{'k' * 50},DE" if number % 7 else ""
+        return sound if number % 9973 else f"bad {number}"
+
+    file = tmp_path / LOCATIONS / "large.csv"
+    file.parent.mkdir()
+    file.write_text("\n".join(map(line, range(1, 200_000))))
+    before = bytes_read()
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        load_feed(warehouse, str(tmp_path), LOCATIONS)
+    assert 1 <= (bytes_read() - before) / file.stat().st_size < 1.2
+    rejected = warehouse.read(FEEDS[LOCATIONS].quarantine)
+    assert rejected.select("split_start").distinct().count() > 5
+    assert bag(rejected.select("file_path", "line_no", "line_text")) == bag(
+        (f"file:{file}", number, line(number)) for number in range(9973, 200_000, 9973)
+    )

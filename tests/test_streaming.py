@@ -16,7 +16,7 @@ from cupel.schemas import CUSTOMERS, EXTRACTS, FEED_LINES, RAW, SALES, SALES_CHA
 from cupel.silver import jobs as silver
 from cupel.silver.tables import clean_sales
 from cupel.sources.extracts import read_extract
-from cupel.sources.feeds import read_lines, screen_lines
+from cupel.sources.feeds import mark_lines, read_lines
 from cupel.sources.store import Store
 from cupel.specs import load_specs
 from cupel.streaming import dedup, ingest, monitors
@@ -72,7 +72,7 @@ def test_every_line_of_every_file_is_loaded_or_rejected_once(spark, rough_run):
         write_feed_files(rough_run.folder, lines)
 
     store = rough_run.of_files(ingest.stream_sales_files, land)
-    lines = screen_lines(read_lines(spark, str(rough_run.folder)), SALES)
+    lines = mark_lines(read_lines(spark, str(rough_run.folder)), SALES).dropna(subset="accepted")
     raw = lines.where("reason IS NULL").select(*RAW[SALES])
     assert not raw.isEmpty()
     assert bag(store.read(ingest.BRONZE_SALES)) == bag(raw)

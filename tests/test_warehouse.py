@@ -3,8 +3,8 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import PySparkException
 
+from cupel.errors import TextTooWide
 from cupel.plans import jobs
 from cupel.schemas import CATEGORIES, CLEAN, LOAD_STAMP, LOCATIONS, RAW, frame_type
 from cupel.silver.tables import with_load_stamp
@@ -46,10 +46,21 @@ def test_a_refresh_fills_columns_by_name_and_replaces_all_rows(spark, warehouse)
     assert bag(warehouse.read(PLACES)) == bag([("3", "US")])
 
 
-def test_text_wider_than_declared_fails_even_after_a_refresh(spark, warehouse):
+@pytest.mark.parametrize("text", ["é" * 51, "padded".ljust(60)])
+def test_text_wider_than_declared_fails_and_leaves_the_table_alone(spark, warehouse, text):
     warehouse.replace(PLACES, places(spark, ("1", "é" * 50)))
-    with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
-        warehouse.replace(PLACES, places(spark, ("1", "é" * 51)))
+    with pytest.raises(TextTooWide, match="cntry"):
+        warehouse.replace(PLACES, places(spark, ("2", text)))
+    assert bag(warehouse.read(PLACES)) == bag([("1", "é" * 50)])
+    assert warehouse.folder("drafts").names() == []
+
+
+def test_another_session_sees_a_view_and_then_its_new_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "owner's data"), unique_prefix())
+    other = spark.newSession()
+    for rows in ([("1", "DE")], [], [("2", "US")]):
+        view = warehouse.publish_view("gold", "places", places(spark, *rows))
+        assert bag(other.sql(f"SELECT * FROM {view}")) == bag(rows)
 
 
 def test_rows_are_stamped_with_the_present_by_default(spark, warehouse):
