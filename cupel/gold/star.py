@@ -7,6 +7,7 @@ from cupel.conventions import UNKNOWN
 from cupel.functions.codes import trimmed_or
 from cupel.operators.joins import lookup
 from cupel.operators.ranking import first_per_group
+from cupel.operators.skew import KeySample
 from cupel.schemas import CLEAN, SALES, Columns
 from cupel.sources.warehouse import Table
 
@@ -81,10 +82,7 @@ def customer_dimension(
     Where ERP rows disagree, the earliest birthdate and the smallest known label win. They are
     reduced to one row per customer number first, so they never multiply a customer.
     """
-    people = demographics.groupBy(F.col("cid").alias("cst_key")).agg(
-        F.min("bdate").alias("birthdate"), F.min(_known(F.col("gen"), UNKNOWN)).alias("erp_gender")
-    )
-    erp = people.join(_places(locations), "cst_key", "full")
+    erp = erp_details(demographics, locations)
     unified = lookup(customers.dropna(subset="cst_id"), erp, ["cst_key"])
     return unified.select(
         F.col("cst_id").alias("customer_id"),
@@ -99,28 +97,39 @@ def customer_dimension(
     ).fillna(UNKNOWN, ["gender", "country"])
 
 
+def erp_details(demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The ERP's `birthdate`, `erp_gender` and `country` for each `cst_key`; null where unknown."""
+    people = demographics.groupBy(F.col("cid").alias("cst_key")).agg(
+        F.min("bdate").alias("birthdate"), F.min(_known(F.col("gen"), UNKNOWN)).alias("erp_gender")
+    )
+    return people.join(_places(locations), "cst_key", "full")
+
+
 def customer_countries(customers: DataFrame, locations: DataFrame) -> DataFrame:
     """Just `customer_id` and `country` of the customer dimension, which take less work."""
     located = lookup(customers.dropna(subset="cst_id"), _places(locations), ["cst_key"])
     return located.select(F.col("cst_id").alias("customer_id"), "country").fillna(UNKNOWN)
 
 
+def newest_versions(products: DataFrame, *preferred: Column) -> DataFrame:
+    """Of each product key, the version that started last, among those that are `preferred`."""
+    newest_first = ("prd_start_dt", "prd_id", "cat_id", "prd_nm", "prd_cost", "prd_line")
+    order = [*preferred, *map(F.desc, newest_first)]
+    return first_per_group(products.where(F.col("prd_key") != ""), ["prd_key"], order)
+
+
 def product_dimension(products: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per product key, from the version that started last, with its ERP category.
 
     End dates play no part: several versions of a product may be open at once.
     """
-    newest_first = ("prd_start_dt", "prd_id", "cat_id", "prd_nm", "prd_cost", "prd_line")
-    newest = first_per_group(
-        products.where(F.col("prd_key") != ""), ["prd_key"], list(map(F.desc, newest_first))
-    )
     descriptions = ("cat", "subcat", "maintenance")
     meanings = first_per_group(
         categories.select(F.col("id").alias("cat_id"), *descriptions),
         ["cat_id"],
         list(map(F.desc, descriptions)),
     )
-    return lookup(newest, meanings, ["cat_id"], sizes_from=products).select(
+    return lookup(newest_versions(products), meanings, ["cat_id"], sizes_from=products).select(
         F.col("prd_key").alias("product_key"),
         F.col("prd_id").alias("product_id"),
         F.col("prd_nm").alias("product_name"),
@@ -134,23 +143,43 @@ def product_dimension(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def with_surrogate_keys(members: DataFrame, assigned: DataFrame, highest: int) -> DataFrame:
+    """Give members the surrogate key that `assigned` pairs with their own, or one above `highest`.
+
+    Each task numbers its own rows, which needs no shuffle. The new numbers must only ever be read
+    from the stored result, so that a retried task cannot put facts and dimension at odds.
+    """
+    key, surrogate = assigned.columns
+    fresh = F.monotonically_increasing_id() + highest + 1
+    if not highest:
+        return members.withColumn(surrogate, fresh)
+    return members.join(assigned, key, "left").withColumn(surrogate, F.coalesce(surrogate, fresh))
+
+
 def order_lines(sales: DataFrame) -> DataFrame:
     """Clean order lines under the column names of the fact table."""
     return sales.withColumnsRenamed(dict(zip(CLEAN[SALES], ORDER_LINE, strict=True)))
 
 
 def with_dimensions(
-    lines: DataFrame, customers: DataFrame | None = None, products: DataFrame | None = None
+    lines: DataFrame,
+    customers: DataFrame | None = None,
+    products: DataFrame | None = None,
+    sample: KeySample | None = None,
+    by_surrogate: bool = False,
 ) -> DataFrame:
     """Add the columns of either dimension to order lines. No line is lost or multiplied."""
     joined = lines
-    for dimension, key in ((customers, "customer_id"), (products, "product_key")):
+    keys = ("customer_sk", "product_sk") if by_surrogate else ("customer_id", "product_key")
+    for dimension, key in zip((customers, products), keys, strict=True):
         if dimension is not None:
-            joined = lookup(joined, dimension, [key], sizes_from=lines)
+            joined = lookup(joined, dimension, [key], sizes_from=sample or lines)
     return joined.fillna(UNKNOWN, [name for name in _LABELS if name in joined.columns])
 
 
-def sales_facts(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def sales_facts(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, sample: KeySample | None = None
+) -> DataFrame:
     """Order lines with the surrogate keys of the stored dimensions.
 
     Country, category and product line come along, which spares most reports a join.
@@ -159,6 +188,7 @@ def sales_facts(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
         lines,
         customers.select("customer_id", "customer_sk", "country"),
         products.select("product_key", "product_sk", "category", "product_line"),
+        sample,
     ).select(*FACT_SALES.columns)
 
 

@@ -7,12 +7,13 @@ from threading import Barrier
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.errors import DataError
 from cupel.gold import star
 from cupel.plans import gold, jobs
-from cupel.plans.bronze import TooManyRejects, load_bronze, load_feed
+from cupel.plans.bronze import TooManyRejects, import_bronze, load_bronze, load_feed
 from cupel.plans.full_run import run_warehouse
 from cupel.plans.load_log import LoadLog
-from cupel.plans.runner import DataError, LoadFailed, Step, Written, run_layer
+from cupel.plans.runner import LoadFailed, Step, Written, run_layer
 from cupel.plans.silver import load_silver
 from cupel.quality.report import FINDINGS
 from cupel.schemas import CUSTOMERS, FEED_LINES, LOCATIONS, PRODUCTS, RAW, SALES
@@ -45,9 +46,11 @@ def statuses(log) -> list[str]:
 def test_a_full_run_can_be_repeated_and_accounts_for_every_line(
     spark, warehouse, feeds, odd, tmp_path
 ):
-    first = bag(run_warehouse(warehouse, feeds, LOAD_TIME))
-    report = run_warehouse(warehouse, feeds, LOAD_TIME)
+    first = bag(run_warehouse(warehouse, feeds, LOAD_TIME, gold=True))
+    facts = bag(warehouse.read(star.FACT_SALES))
+    report = run_warehouse(warehouse, feeds, LOAD_TIME, gold=True)
     assert bag(report) == first
+    assert facts and bag(warehouse.read(star.FACT_SALES)) == facts
 
     lines = [line for line in run_sql(odd, SPECS["screened_lines"]).to_pylist() if line["is_data"]]
     for row in report.dropDuplicates(["table_name"]).collect():
@@ -65,7 +68,7 @@ def test_a_full_run_can_be_repeated_and_accounts_for_every_line(
     assert bag(details) == bag(report.where("row_count > 0").select("check_no", "row_count"))
     layer_runs = LoadLog(warehouse).read().where("step = 0 AND status = 'loaded' AND seconds > 0")
     assert bag(layer_runs.select("layer", "run")) == bag(
-        (layer, run) for layer in ("bronze", "silver") for run in (1, 2)
+        (layer, run) for layer in ("bronze", "silver", "gold") for run in (1, 2)
     )
 
 
@@ -117,12 +120,13 @@ def test_rehearsals_return_the_log_of_a_lenient_and_a_strict_load(spark, odd):
     assert strict == ["failed", "loaded", "loaded", "failed", *["skipped"] * 3]
 
 
-def test_text_that_is_too_wide_fails_the_silver_load(spark, warehouse, odd):
+@pytest.mark.parametrize("filler", ["x", " "])
+def test_text_that_is_too_wide_fails_the_silver_load(spark, warehouse, odd, filler):
     raw = read_raw_tables(spark, odd)
-    raw[PRODUCTS] = raw[PRODUCTS].withColumn("prd_nm", F.rpad("prd_nm", 51, "x"))
+    raw[PRODUCTS] = raw[PRODUCTS].withColumn("prd_nm", F.rpad("prd_nm", 51, filler))
     log = load_silver(warehouse, LOAD_TIME, raw=raw, on_error="report")
     failures = log.dropna(subset="message").select("table_name", "error_class")
-    assert bag(failures) == bag([(PRODUCTS, "EXCEED_LIMIT_LENGTH")])
+    assert bag(failures) == bag([(PRODUCTS, "TextTooWide")])
 
 
 def test_resuming_redoes_only_unfinished_steps_and_then_starts_afresh(warehouse):
@@ -148,7 +152,7 @@ def test_resuming_redoes_only_unfinished_steps_and_then_starts_afresh(warehouse)
     assert written == [CUSTOMERS, SALES, SALES, SALES, CUSTOMERS, SALES]
 
 
-def test_steps_side_by_side_finish_what_they_started_and_keep_the_job_group(spark, warehouse):
+def test_steps_side_by_side_end_as_they_would_in_order_and_keep_the_job_group(spark, warehouse):
     both_started, groups = Barrier(2, timeout=60), []
 
     def write(fails: bool) -> Written:
@@ -164,10 +168,58 @@ def test_steps_side_by_side_finish_what_they_started_and_keep_the_job_group(spar
         log = run_layer(warehouse, steps, LOAD_TIME, "report", workers=2)
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert statuses(log) == ["failed", "failed", "loaded"]
+    assert statuses(log) == ["failed", "failed", "skipped"]
     assert groups == ["nightly", "nightly"]
 
 
+def test_a_load_side_by_side_spares_the_tables_after_a_missing_feed(
+    spark, warehouse, odd, tmp_path
+):
+    previous = read_raw_tables(spark, odd)
+    import_bronze(warehouse, previous)
+    source = write_feed_files(tmp_path, [(0, LOCATIONS, 1, 2, "1,DE")])
+    with pytest.raises(LoadFailed, match=CUSTOMERS):
+        run_warehouse(warehouse, source, LOAD_TIME, workers=6, gold=True)
+    log = LoadLog(warehouse).read().where("status != 'started'")
+    assert statuses(log) == ["failed", "failed", *["skipped"] * 5]
+    for name, table in BRONZE.items():
+        assert bag(warehouse.read(table)) == bag([] if name == CUSTOMERS else previous[name])
+    assert warehouse.folder("drafts").names() == []
+
+
+def test_a_dimension_refreshed_alone_keeps_its_keys_and_reuses_none(spark, warehouse, odd):
+    clean = clean_all(read_raw_tables(spark, odd))
+    customers = clean[CUSTOMERS]
+
+    def refresh(rows) -> dict:
+        gold.load_dim_customers(warehouse, {**clean, CUSTOMERS: rows})
+        return dict(
+            warehouse.read(star.DIM_CUSTOMERS).select("customer_id", "customer_sk").collect()
+        )
+
+    first = refresh(customers.where("cst_id > 10"))
+    leaving = max(first, key=first.get)
+    assert refresh(customers.where(f"cst_id > 10 AND cst_id != {leaving}")).items() < first.items()
+    last = refresh(customers.where(f"cst_id != {leaving}"))
+    assert first.pop(leaving) not in last.values()
+    assert first.items() < last.items() and len(set(last.values())) == len(last)
+
+
+def test_the_fact_load_reads_the_clean_lines_twice_at_most(spark, warehouse, odd, at_scale):
+    clean, reads = clean_all(read_raw_tables(spark, odd)), spark.sparkContext.accumulator(0)
+    lines = clean[SALES].count()
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    gold.load_gold(
+        warehouse, clean={**clean, SALES: clean[SALES].mapInArrow(count, clean[SALES].schema)}
+    )
+    assert reads.value == 2 * lines
+
+
 def test_facts_carry_the_keys_of_the_stored_dimensions_after_a_rerun(spark, warehouse, odd):
     clean = clean_all(read_raw_tables(spark, odd))
     for _ in range(2):
