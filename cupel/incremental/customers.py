@@ -23,7 +23,9 @@ _LINE = {
 }
 HELD_LINES = StoredTable("held_lines", _LINE, ("sls_cust_id",))
 RELEASED_LINES = StoredTable(
-    "released_lines", {**_LINE, "released_on": "date", "customer_number": "string"}
+    "released_lines",
+    {**_LINE, "released_on": "date", "customer_number": "string"},
+    ("sls_cust_id",),
 )
 
 
@@ -75,7 +77,10 @@ def hold_lines(store: Store, sales: DataFrame, customers: DataFrame) -> None:
 
 
 def release_lines(store: Store, changes: DataFrame) -> list[date]:
-    """Move the held lines of every delivered customer to the released ones."""
+    """Move the held lines of every delivered customer to the released ones.
+
+    A delivery out of order corrects the release of lines that a later one has released already.
+    """
 
     def merge(batch: Batch, pending: DataFrame) -> None:
         arrivals = first_per_group(pending, ["cst_id"], ["delivery_date", "change_id"]).select(
@@ -84,7 +89,11 @@ def release_lines(store: Store, changes: DataFrame) -> list[date]:
             F.col("cst_key").alias("customer_number"),
         )
         due = lookup(batch.read(HELD_LINES), arrivals, ["sls_cust_id"], "inner")
-        released = batch.append(RELEASED_LINES, due)
+        if deliveries.is_out_of_order(batch, pending):
+            gone = batch.read(RELEASED_LINES).select(*_LINE, F.col("released_on").alias("so_far"))
+            sooner = lookup(gone, arrivals, ["sls_cust_id"], "inner").where("released_on < so_far")
+            due = due.unionByName(sooner.drop("so_far"))
+        released = batch.upsert(RELEASED_LINES, due)
         batch.remove(HELD_LINES, released.select("sls_cust_id").distinct())
 
     return deliveries.apply_deliveries(store, changes, merge)

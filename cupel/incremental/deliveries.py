@@ -1,14 +1,16 @@
 """Applying each delivery exactly once. A delivery is all the changes with one `delivery_date`."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.bags import union_all
 from cupel.operators.joins import lookup
 from cupel.operators.ranking import first_per_group
 from cupel.schemas import EXTRACTS
+from cupel.session import map_concurrently
 from cupel.sources.store import Batch, State, Store, StoredTable
 
 # The batch in which a store gets its starting tables.
@@ -17,10 +19,17 @@ START_BATCH = 1
 
 def store_start(store: Store, tables: Mapping[StoredTable, DataFrame]) -> None:
     """Store the starting tables, unless an earlier run has done so."""
-    if store.state().number < START_BATCH:
-        with store.batch() as batch:
-            for table, rows in tables.items():
-                batch.replace(table, rows)
+    state = store.state()
+    if state.number >= START_BATCH:
+        if store.state(START_BATCH).folders.keys() != {table.name for table in tables}:
+            raise ValueError(f"The store at {state.root.path} was started by another kind of job")
+        return
+    with store.batch() as batch:
+
+        def write(table: StoredTable) -> None:
+            batch.replace_in_buckets(table, tables[table])
+
+        map_concurrently(store.spark, write, tables, len(tables))
 
 
 def undelivered(rows: DataFrame) -> DataFrame:
@@ -36,7 +45,18 @@ def applied_deliveries(state: State) -> list[date]:
 def apply_deliveries(
     store: Store, changes: DataFrame, merge: Callable[[Batch, DataFrame], None]
 ) -> list[date]:
-    """Hand the deliveries that the store lacks to `merge`, and return their dates.
+    """Hand the changes of the deliveries that the store lacks to `merge`; return their dates."""
+
+    def merge_days(batch: Batch, days: list[date]) -> None:
+        merge(batch, changes.where(F.col("delivery_date").isin(days)))
+
+    return apply_pending(store, [changes], merge_days)
+
+
+def apply_pending(
+    store: Store, feeds: Iterable[DataFrame], merge: Callable[[Batch, list[date]], None]
+) -> list[date]:
+    """Hand the dates of the feeds' deliveries that the store lacks to `merge`, and return them.
 
     They are recorded in the same batch as their effects, so a replay or restart changes nothing.
     """
@@ -44,11 +64,12 @@ def apply_deliveries(
     if state.number < START_BATCH:
         raise ValueError(f"The store at {state.root.path} has no starting tables")
     applied = applied_deliveries(state)
-    delivered = {day for (day,) in changes.select("delivery_date").distinct().collect()}
+    days = union_all(feed.select("delivery_date") for feed in feeds)
+    delivered = {day for (day,) in days.distinct().collect()}
     pending = sorted(delivered.difference(applied))
     if pending:
         with store.batch() as batch:
-            merge(batch, changes.where(F.col("delivery_date").isin(pending)))
+            merge(batch, pending)
             batch.progress["deliveries"] = [day.isoformat() for day in sorted(applied + pending)]
     return pending
 
@@ -71,10 +92,15 @@ def last_change(changes: DataFrame, key: str) -> DataFrame:
     return first_per_group(changes, [key], [F.desc("delivery_date"), F.desc("change_id")])
 
 
+def is_out_of_order(state: State, changes: DataFrame) -> bool:
+    """Whether any of the changes is older than a delivery that the state holds."""
+    applied = applied_deliveries(state)
+    return bool(applied) and not changes.where(F.col("delivery_date") < applied[-1]).isEmpty()
+
+
 def without_outdated(state: State, table: StoredTable, changes: DataFrame) -> DataFrame:
     """For a delivery out of order, drop the changes to keys that a later one has set already."""
-    applied = applied_deliveries(state)
-    if not applied or changes.where(F.col("delivery_date") < applied[-1]).isEmpty():
+    if not is_out_of_order(state, changes):
         return changes
     stored = state.read(table).dropna(subset="delivery_date")
     set_on = stored.groupBy(*table.keys).agg(F.max("delivery_date").alias("set_on"))

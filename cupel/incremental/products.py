@@ -13,7 +13,7 @@ from cupel.operators.joins import lookup
 from cupel.schemas import CLEAN, PRODUCT_CHANGES, PRODUCTS, RAW
 from cupel.silver.rules import product_rules
 from cupel.silver.tables import with_version_end
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, release
 from cupel.sources.store import Batch, Store, StoredTable
 
 RAW_HISTORY = StoredTable("raw_history", {**RAW[PRODUCTS], "delivery_date": "date"}, ("prd_id",))
@@ -21,33 +21,41 @@ CLEAN_HISTORY = StoredTable("clean_history", {**CLEAN[PRODUCTS], "raw_key": "str
 REJECTED_CHANGES = deliveries.quarantine_of(PRODUCT_CHANGES)
 
 
+def histories(raw: DataFrame) -> dict[StoredTable, DataFrame]:
+    """The raw product history that deliveries will be merged into, and its clean form."""
+    return {RAW_HISTORY: deliveries.undelivered(raw), CLEAN_HISTORY: _cleaned(raw)}
+
+
 def store_products(store: Store, raw: DataFrame) -> None:
-    """Store the raw product history that deliveries will be merged into, and its clean form."""
-    tables = {RAW_HISTORY: deliveries.undelivered(raw), CLEAN_HISTORY: _cleaned(raw)}
-    deliveries.store_start(store, tables)
+    """Start a store with both `histories`."""
+    deliveries.store_start(store, histories(raw))
 
 
 def merge_products(store: Store, changes: DataFrame) -> list[date]:
-    """Let each id's last change replace its raw rows, and clean again the keys that this touches.
-
-    A change touches its own key and, if it moves the id, the key that loses the row.
-    """
+    """Let each id's last change replace its raw rows."""
 
     def merge(batch: Batch, pending: DataFrame) -> None:
         keyed = deliveries.set_aside_keyless(batch, pending, "prd_id", REJECTED_CHANGES)
         current = deliveries.without_outdated(batch, RAW_HISTORY, keyed)
         winners = deliveries.last_change(current, "prd_id")
-        losers = lookup(batch.read(RAW_HISTORY), winners.select("prd_id"), ["prd_id"], "left_semi")
-        touched = materialize(winners.select("prd_key").union(losers.select("prd_key")).distinct())
-
-        batch.upsert(RAW_HISTORY, winners)
-        merged = batch.read(RAW_HISTORY)
-        versions = lookup(merged, touched, ["prd_key"], "left_semi", match_nulls=True)
-        batch.upsert(CLEAN_HISTORY, _cleaned(versions), removed=touched.toDF("raw_key"))
+        replace_versions(batch, winners, current.select("prd_id").distinct())
 
     return deliveries.apply_deliveries(store, changes, merge)
 
 
+def replace_versions(batch: Batch, versions: DataFrame, ids: DataFrame) -> None:
+    """Put raw versions in place of all with these ids, and clean again the keys that this touches.
+
+    Those are the keys of the new rows and the keys that lose a row.
+    """
+    losers = lookup(batch.read(RAW_HISTORY), ids, ["prd_id"], "left_semi")
+    touched = materialize(versions.select("prd_key").union(losers.select("prd_key")).distinct())
+    batch.upsert(RAW_HISTORY, versions, removed=ids)
+    merged = lookup(batch.read(RAW_HISTORY), touched, ["prd_key"], "left_semi", match_nulls=True)
+    batch.upsert(CLEAN_HISTORY, _cleaned(merged), removed=touched.toDF("raw_key"))
+    release(touched)
+
+
 def _cleaned(raw: DataFrame) -> DataFrame:
     columns = {**product_rules(), "prd_end_dt": F.col("version_end"), "raw_key": F.col("prd_key")}
     return with_version_end(raw).withColumns(columns)

@@ -32,11 +32,14 @@ MONTHLY_TOTALS = StoredTable(
 
 
 def store_sales(store: Store, sales: DataFrame, with_totals: bool = False) -> None:
-    """Store the clean order lines that deliveries will be merged into, and maybe their totals."""
-    tables = {STORED_SALES: deliveries.undelivered(sales)}
-    if with_totals:
-        tables[MONTHLY_TOTALS] = monthly_totals(sales)
-    deliveries.store_start(store, tables)
+    """Store the clean order lines that deliveries will be merged into, and maybe their totals.
+
+    If the store has lines already but no totals, these start from the lines as they are now.
+    """
+    deliveries.store_start(store, {STORED_SALES: deliveries.undelivered(sales)})
+    if with_totals and not store.state().has(MONTHLY_TOTALS):
+        with store.batch() as batch:
+            batch.replace_in_buckets(MONTHLY_TOTALS, monthly_totals(batch.read(STORED_SALES)))
 
 
 def merge_sales(store: Store, changes: DataFrame) -> list[date]:

@@ -79,12 +79,20 @@ PRODUCT_CHANGES = "crm_prd_delta"
 SALES_CHANGES = "crm_sales_delta"
 CHANGES_OF = {CUSTOMERS: CUSTOMER_CHANGES, PRODUCTS: PRODUCT_CHANGES, SALES: SALES_CHANGES}
 
+# What the CRM deleted, sent with the same deliveries. Usually one of the three keys is filled.
+DELETIONS = "crm_deletions"
+
+# Telephone orders, typed in by hand, which the full extract lacks.
+MANUAL_SALES = "crm_sales_manual"
+
 # An archive of delivered CSV files, one row per line.
 FEED_LINES = "feed_lines"
 
 EXTRACTS: dict[str, Columns] = {
     **RAW,
     **{changes: {**DELIVERY, **RAW[table]} for table, changes in CHANGES_OF.items()},
+    DELETIONS: {**DELIVERY, "cst_id": "bigint", "prd_id": "bigint", "sls_ord_num": TEXT},
+    MANUAL_SALES: RAW[SALES],
     FEED_LINES: {
         "line_id": "bigint",
         "feed": "string",

@@ -1,8 +1,10 @@
 """Typed but uncleaned extracts of the source systems, one Parquet table each."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.schemas import EXTRACTS, RAW, frame_schema
+from cupel.schemas import CHANGES_OF, DELETIONS, EXTRACTS, RAW, frame_schema
 
 
 def read_extract(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -13,3 +15,11 @@ def read_extract(spark: SparkSession, source: str, name: str) -> DataFrame:
 def read_raw_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The six raw tables by name, in load order."""
     return {name: read_extract(spark, source, name) for name in RAW}
+
+
+def read_deliveries(
+    spark: SparkSession, source: str, tables: Iterable[str] = tuple(CHANGES_OF)
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The delivered changes to each of the tables, and the deletions."""
+    changes = {table: read_extract(spark, source, CHANGES_OF[table]) for table in tables}
+    return changes, read_extract(spark, source, DELETIONS)

@@ -5,9 +5,14 @@ changes is written to a new folder, and a reader takes each key's rows from the
 has the key. One small file per batch lists the valid folders together with the job's progress.
 Until that file exists the batch is invisible, which makes restarts and replays safe. One job at a
 time may write to a store.
+
+A large table is kept in buckets by key, so neither reading it past its changes nor folding them in
+shuffles it. Only the rows of hot keys lie outside the buckets, spread over many files.
 """
 
+import math
 import uuid
+from bisect import bisect
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -17,17 +22,27 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.operators.bags import union_all
 from cupel.operators.joins import lookup
+from cupel.operators.skew import fits_broadcast, group_key, source_bytes, split_hot
 from cupel.schemas import Columns, frame_schema
+from cupel.sources.buckets import read_buckets, write_buckets
 from cupel.sources.files import Location
 from cupel.sources.literals import empty_frame
 from cupel.sources.scratch import scratch_folder
 
-# A keyed table is rewritten whole once it has more folders of changes than this.
-MAX_CHANGE_FOLDERS = 32
+# With more folders of changes than this, they are merged into one, or into the table itself if that
+# is less than so many times their size.
+MAX_CHANGE_FOLDERS, _WORTH_REWRITING = 32, 4
+
+# So many appended folders are merged into one, and so many of those again, and so on.
+APPENDS_PER_MERGE = 16
+
+_LEAST_BUCKET_BYTES = 1 << 20
 
 # The names of folders and log files start with their batch number, in this many digits.
 _DIGITS = 8
+_FOLDER_KINDS = ("bucketed", "rows", "changes")
 _CHANGE_MARKS = {"_change_no": "int", "_removed": "boolean"}
 
 
@@ -51,22 +66,11 @@ class State:
 
     def has(self, table: StoredTable) -> bool:
         """Whether the table has ever been written."""
-        return any(self._folders_of(table).values())
+        return any(self._folders_of(table)[kind] for kind in _FOLDER_KINDS)
 
     def read(self, table: StoredTable) -> DataFrame:
         """The table's rows; none if it has never been written."""
-        folders = self._folders_of(table)
-        rows = self._scan(folders["rows"], table.columns)
-        if not folders["changes"]:
-            return rows
-        changes = self._scan(folders["changes"], {**table.columns, **_CHANGE_MARKS})
-        newest = changes.groupBy(*table.keys).agg(F.max("_change_no").alias("_newest"))
-        untouched = lookup(rows, newest, table.keys, "left_anti", match_nulls=True)
-        current = changes.where(~F.col("_removed"))
-        if len(folders["changes"]) > 1:
-            current = lookup(current, newest, table.keys, "inner", match_nulls=True)
-            current = current.where(F.col("_change_no") == F.col("_newest"))
-        return untouched.unionByName(current.select(*table.columns))
+        return union_all(part for part in self._parts(table) if part is not None)
 
     def added_to_stored(self, table: StoredTable, amounts: DataFrame) -> DataFrame:
         """For a table of sums, the new rows of the keys to which `amounts` are to be added."""
@@ -75,8 +79,46 @@ class State:
         sums = (F.sum(name).alias(name) for name in table.columns if name not in table.keys)
         return stored.unionByName(amounts).groupBy(*table.keys).agg(*sums)
 
-    def _folders_of(self, table: StoredTable) -> dict[str, list[str]]:
-        return self.folders.setdefault(table.name, {"rows": [], "changes": []})
+    def _parts(self, table: StoredTable) -> tuple[DataFrame | None, DataFrame]:
+        """A table's valid rows: those in its buckets, if it has any, and all others."""
+        folders = self._folders_of(table)
+        bucketed = self._scan(folders["bucketed"], table.columns) if folders["bucketed"] else None
+        loose = self._scan(folders["rows"], table.columns)
+        if not folders["changes"]:
+            return bucketed, loose
+        newest, current = self._latest_changes(table)
+        changed = newest.select(group_key(table.keys).alias("_key"))
+        if bucketed is not None and fits_broadcast(changed):
+            is_changed = group_key(table.keys) == F.col("_key")
+            bucketed = bucketed.join(F.broadcast(changed), is_changed, "left_anti")
+        elif bucketed is not None:
+            (folder,), count = folders["bucketed"], folders["buckets"]
+            keyed = read_buckets(
+                self.root / folder, _with_key(table, bucketed).schema, "_key", count
+            )
+            bucketed = keyed.join(
+                changed.repartition(count, "_key"), "_key", "left_anti"
+            ).drop("_key")
+        others = current.where(~F.col("_removed")).select(*table.columns)
+        if folders["rows"]:
+            others = others.union(lookup(loose, newest, table.keys, "left_anti", match_nulls=True))
+        return bucketed, others
+
+    def _latest_changes(self, table: StoredTable) -> tuple[DataFrame, DataFrame]:
+        """Each changed key, and its rows or its removal from the newest folder that has it."""
+        folders = self._folders_of(table)["changes"]
+        changes = self._scan(folders, {**table.columns, **_CHANGE_MARKS})
+        newest = changes.groupBy(*table.keys).agg(F.max("_change_no").alias("_newest"))
+        if len(folders) == 1:
+            return newest, changes
+        compared = lookup(changes, newest, table.keys, "inner", match_nulls=True)
+        return newest, compared.where(F.col("_change_no") == F.col("_newest")).drop("_newest")
+
+    def _folders_of(self, table: StoredTable) -> dict[str, Any]:
+        folders = self.folders.setdefault(table.name, {})
+        for kind in _FOLDER_KINDS:
+            folders.setdefault(kind, [])
+        return folders
 
     def _scan(self, folders: list[str], columns: Columns) -> DataFrame:
         spark = self.root.spark
@@ -97,14 +139,24 @@ class Batch(State):
         """Add rows to a table without keys, and return them as stored."""
         if table.keys:
             raise ValueError(f"{table.name} has keys; use upsert")
-        folder = self._write(table, rows.select(*table.columns))
-        self._folders_of(table)["rows"].append(folder)
+        folders, folder = self._folders_of(table), self._write(table, rows.select(*table.columns))
+        folders["rows"].append(folder)
+        # The list works like a counter's digits, so its length and the rewrites grow as a
+        # logarithm.
+        folders["appends"] = carry = folders.get("appends", 0) + 1
+        while carry % APPENDS_PER_MERGE == 0:
+            alike = self._scan(folders["rows"][-APPENDS_PER_MERGE:], table.columns)
+            folders["rows"][-APPENDS_PER_MERGE:] = [self._write(table, alike)]
+            carry //= APPENDS_PER_MERGE
         return self._scan([folder], table.columns)
 
     def replace(self, table: StoredTable, rows: DataFrame) -> None:
-        """Replace all rows of a table."""
-        folder = self._write(table, rows.select(*table.columns))
-        self.folders[table.name] = {"rows": [folder], "changes": []}
+        """Replace all rows of a table, as they come."""
+        self.folders[table.name] = {"rows": [self._write(table, rows.select(*table.columns))]}
+
+    def replace_in_buckets(self, table: StoredTable, rows: DataFrame) -> None:
+        """Replace all rows of a keyed table that is to take changes, at the cost of one shuffle."""
+        self._fill_buckets(table, None, rows.select(*table.columns), _bucket_count(rows))
 
     def upsert(
         self, table: StoredTable, rows: DataFrame, removed: DataFrame | None = None
@@ -118,7 +170,7 @@ class Batch(State):
         folder = self._write(table, changes.withColumn("_change_no", F.lit(len(folders))))
         folders.append(folder)
         if len(folders) > MAX_CHANGE_FOLDERS:
-            self.compact(table)
+            self._merge_changes(table)
         written = self._scan([folder], {**table.columns, **_CHANGE_MARKS})
         return written.where(~F.col("_removed")).select(*table.columns)
 
@@ -128,13 +180,46 @@ class Batch(State):
 
     def compact(self, table: StoredTable) -> None:
         """Fold a table's changes into its rows, so that readers need no join."""
-        self.replace(table, self.read(table))
+        bucketed, others = self._parts(table)
+        count = self._folders_of(table).get("buckets", 0)
+        if _bucket_count(self._files(table, *_FOLDER_KINDS)) > 2 * count:
+            self.replace_in_buckets(table, others if bucketed is None else bucketed.union(others))
+        else:
+            self._fill_buckets(table, bucketed, others, count)
+
+    def _merge_changes(self, table: StoredTable) -> None:
+        settled, changes = self._files(table, "bucketed", "rows"), self._files(table, "changes")
+        if source_bytes(settled) < _WORTH_REWRITING * source_bytes(changes):
+            self.compact(table)
+        else:
+            merged = self._latest_changes(table)[1].withColumn("_change_no", F.lit(0))
+            self._folders_of(table)["changes"] = [self._write(table, merged)]
+
+    def _files(self, table: StoredTable, *kinds: str) -> DataFrame:
+        folders = self._folders_of(table)
+        return self._scan([folder for kind in kinds for folder in folders[kind]], table.columns)
+
+    def _fill_buckets(
+        self, table: StoredTable, bucketed: DataFrame | None, others: DataFrame, count: int
+    ) -> None:
+        """Write a table anew from rows that come bucket by bucket already, and others."""
+        ordinary, hot = split_hot(others, table.keys)
+        rows = _with_key(table, ordinary).repartition(count, "_key")
+        if bucketed is not None:
+            rows = rows.union(_with_key(table, bucketed))
+        folder = self._new_folder(table)
+        write_buckets(rows, self.root / folder, "_key", count)
+        loose = [] if hot is None else [self._write(table, hot)]
+        self.folders[table.name] = {"bucketed": [folder], "buckets": count, "rows": loose}
 
     def _write(self, table: StoredTable, rows: DataFrame) -> str:
-        folder = f"tables/{table.name}/{self.number:0{_DIGITS}}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder(table)
         rows.write.parquet((self.root / folder).path)
         return folder
 
+    def _new_folder(self, table: StoredTable) -> str:
+        return f"tables/{table.name}/{self.number:0{_DIGITS}}-{uuid.uuid4().hex[:8]}"
+
 
 class Store:
     """The tables that one incremental or streaming job keeps under `root`."""
@@ -157,7 +242,7 @@ class Store:
     def state(self, number: int | None = None) -> State:
         """The state after the given batch, counted from 1, or after the last. 0 is empty."""
         if number is None:
-            number = max((int(name[:_DIGITS]) for name in self._log.names()), default=0)
+            number = self._last_number()
         if number == 0:
             return State(self.root, 0, {}, {})
         return State(self.root, number, **self._log.read_json(_log_name(number)))
@@ -184,8 +269,9 @@ class Store:
         used = {
             folder
             for state in (current, *map(self.state, keep))
-            for kinds in state.folders.values()
-            for folder in kinds["rows"] + kinds["changes"]
+            for folders in state.folders.values()
+            for kind in _FOLDER_KINDS
+            for folder in folders.get(kind, [])
         }
         tables = self.root / "tables"
         settled = (
@@ -196,6 +282,26 @@ class Store:
         )
         return [(self.root / folder).path for folder in settled if folder not in used]
 
+    def _last_number(self) -> int:
+        """Batches are numbered without gaps, so a few probes find the last without listing all."""
+
+        def is_missing(number: int) -> bool:
+            return not (self._log / _log_name(number)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect(range(1, beyond), False, beyond // 2, key=is_missing)
+
+
+def _with_key(table: StoredTable, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_key", group_key(table.keys))
+
+
+def _bucket_count(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(2, min(partitions, math.ceil(source_bytes(rows) / _LEAST_BUCKET_BYTES)))
+
 
 def _log_name(number: int) -> str:
     return f"{number:0{_DIGITS}}.json"

@@ -10,10 +10,14 @@ from datetime import date, datetime
 from cupel.schemas import (
     CATEGORIES,
     CHANGES_OF,
+    CUSTOMER_CHANGES,
     CUSTOMERS,
+    DELETIONS,
     DEMOGRAPHICS,
     FEED_LINES,
     LOCATIONS,
+    MANUAL_SALES,
+    PRODUCT_CHANGES,
     PRODUCTS,
     RAW,
     SALES,
@@ -85,7 +89,7 @@ _BAD_FIELDS = [
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """All ten extracts."""
+    """All the extracts."""
     rng = random.Random(seed)
 
     def draw(table: str, count: int) -> list[tuple]:
@@ -98,6 +102,21 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         rows = [*draw(table, 25), *rng.sample(tables[table], 12), keyless]
         tables[changes] = [(n, rng.choice(DELIVERY_DATES), *row) for n, row in enumerate(rows)]
     tables[FEED_LINES] = [(n, *line) for n, line in enumerate(_feed_lines(tables, rng))]
+    tables[MANUAL_SALES] = draw(SALES, 200)
+
+    # A customer and a product come after their orders. N6 loses its versions in turn; N7 returns.
+    first, second, third = DELIVERY_DATES
+    tables[CUSTOMER_CHANGES].append((100, third, 25, "K3", "Late", "Comer", "S", None, None))
+    new = [(first, 50, "p1"), (first, 60, "N6"), (first, 61, "N6")]
+    new += [(first, 70, "N7"), (third, 70, "N7")]
+    tables[PRODUCT_CHANGES] += [
+        (100 + n, day, version, f"AA-BB-{key}", f"New {n}", n, "R", None, None)
+        for n, (day, version, key) in enumerate(new)
+    ]
+    keys = [[None] * len(_POOLS[table][0]) + _POOLS[table][0] for table in CHANGES_OF]
+    gone = [(rng.choice(DELIVERY_DATES), *map(rng.choice, keys)) for _ in range(40)]
+    gone += [(second, None, 61, "O1"), (third, None, 60, " O2"), (second, 1, 70, None)]
+    tables[DELETIONS] = [(n, *record) for n, record in enumerate(gone + gone[:3])]
     return tables
 
 

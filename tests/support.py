@@ -95,6 +95,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_parts(rows: DataFrame) -> list[str]:
+    """The plan below each of the topmost exchanges."""
+    waiting, parts = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            parts.append(node.toString())
+        else:
+            waiting += [node.children().apply(place) for place in range(node.children().size())]
+    return parts
+
+
 def _rounded(table: pa.Table) -> Counter:
     columns = (
         [float(f"{value:.12g}") if isinstance(value, float) else value for value in values]

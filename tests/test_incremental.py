@@ -14,7 +14,13 @@ from cupel.sources.extracts import read_extract, read_raw_tables
 from cupel.sources.store import Store
 from cupel.specs import load_specs
 from tests.odd_rows import DELIVERY_DATES
-from tests.support import assert_matches_sql, bag, stopping_before_commit
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    physical_plan,
+    shuffled_parts,
+    stopping_before_commit,
+)
 
 SPECS = load_specs()
 
@@ -58,7 +64,6 @@ MERGES = {
         customers.lines_with_status,
     ),
 }
-UPSERTS = [name for name in MERGES if name != "resolve_late_customers"]
 
 
 @pytest.mark.parametrize("name", MERGES)
@@ -76,7 +81,7 @@ def test_one_delivery_at_a_time_with_a_stop_and_a_replay(spark, odd, store, name
     assert_matches_sql(merge.result(store), odd, SPECS[name])
 
 
-@pytest.mark.parametrize("name", UPSERTS)
+@pytest.mark.parametrize("name", MERGES)
 def test_an_older_delivery_does_not_undo_a_newer_one(spark, odd, store, name):
     merge = MERGES[name]
     changes = read_extract(spark, odd, CHANGES_OF[merge.table])
@@ -98,3 +103,17 @@ def test_a_job_run_again_on_its_store_writes_nothing(spark, odd, tmp_path):
 def test_deliveries_need_a_starting_table(spark, odd, store):
     with pytest.raises(ValueError, match="no starting tables"):
         sales.merge_sales(store, read_extract(spark, odd, SALES_CHANGES))
+
+
+def test_totals_start_from_the_lines_that_a_store_has_already(spark, odd, tmp_path):
+    jobs.merge_sales_orders(spark, odd, str(tmp_path))
+    totals = jobs.refresh_monthly_totals(spark, odd, str(tmp_path))
+    assert_matches_sql(totals, odd, SPECS["refresh_monthly_totals"])
+    with pytest.raises(ValueError, match="another kind of job"):
+        jobs.merge_customers(spark, odd, str(tmp_path))
+
+
+def test_reading_merged_orders_does_not_shuffle_the_stored_ones(spark, odd, at_scale):
+    merged = jobs.merge_sales_orders(spark, odd)
+    assert "Bucketed: true" in physical_plan(merged)
+    assert not any("Bucketed: true" in part for part in shuffled_parts(merged))

@@ -68,3 +68,35 @@ def test_changes_are_folded_in_once_they_pile_up(spark, rows, tmp_path, monkeypa
 def test_a_keyed_table_refuses_appends(store, rows):
     with pytest.raises(ValueError, match="upsert"), store.batch() as batch:
         batch.append(KEYED, rows((1, 1)))
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_table(
+    spark, store, rows, at_scale, monkeypatch
+):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+    expected = dict(enumerate(range(20_000))) | {None: 0}
+    with store.batch() as batch:
+        batch.replace_in_buckets(KEYED, rows(*expected.items(), *[(-1, -1)] * 50))
+        start = batch.snapshot().folders[KEYED.name]
+        for number in range(1, 4):
+            batch.upsert(KEYED, rows((0, number), (None, number)), removed=rows((number, 0)))
+            expected |= {0: number, None: number}
+            del expected[number]
+    folders = store.state().folders[KEYED.name]
+    assert folders["bucketed"] == start["bucketed"] and len(folders["changes"]) == 1
+    assert bag(store.read(KEYED)) == bag([*expected.items(), *[(-1, -1)] * 50])
+
+    with store.batch() as batch:
+        batch.compact(KEYED)
+        batch.remove(KEYED, rows((None, 0), (-1, 0), (7, 0)))
+    assert bag(store.read(KEYED)) == bag(row for row in expected.items() if row[0] not in (None, 7))
+
+
+def test_the_list_of_appended_folders_stays_short(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 3)
+    for number in range(1, 12):
+        with store.batch() as batch:
+            assert bag(batch.append(PLAIN, rows((number, 0)))) == bag([(number, 0)])
+        assert store.state().number == number
+        assert len(store.state().folders[PLAIN.name]["rows"]) <= 4
+    assert bag(store.read(PLAIN)) == bag((number, 0) for number in range(1, 12))
