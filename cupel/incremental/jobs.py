@@ -6,12 +6,17 @@ with the same `root`, it applies only the deliveries that are new.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.incremental import customers, products, sales
+from cupel.conventions import AS_OF
+from cupel.incremental import customers, deletions, deliveries, products, sales
+from cupel.incremental.star import LiveStar
 from cupel.operators.bags import diff_bags
+from cupel.plans.full_run import load_extracts
+from cupel.plans.load_log import LoadLog
 from cupel.schemas import CUSTOMER_CHANGES, CUSTOMERS, PRODUCT_CHANGES, PRODUCTS, SALES_CHANGES
 from cupel.silver import jobs as silver
-from cupel.sources.extracts import read_extract
+from cupel.sources.extracts import read_deliveries, read_extract
 from cupel.sources.store import Store
+from cupel.sources.warehouse import Warehouse
 
 
 def merge_customers(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
@@ -55,6 +60,41 @@ def sales_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
     return diff_bags(old, sales.state_after(old, read_extract(spark, source, SALES_CHANGES)))
 
 
+def merge_deletions(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """What deliveries and deletions together did to each customer, product version and order."""
+    store = Store.at(spark, root)
+    start = deletions.starting_tables(
+        silver.silver_crm_cust_info(spark, source),
+        read_extract(spark, source, PRODUCTS),
+        silver.silver_crm_sales_details(spark, source),
+    )
+    deliveries.store_start(store, start)
+    deletions.merge_with_deletions(store, *read_deliveries(spark, source))
+    return deletions.key_changes(store)
+
+
+def merge_gold_dimensions(spark: SparkSession, source: str) -> DataFrame:
+    """Both dimensions after deliveries and deletions, with the keys that the old facts lead to."""
+    live = _live_star(Warehouse.scratch(spark), source)
+    live.apply(*read_deliveries(spark, source, [CUSTOMERS, PRODUCTS]))
+    return live.member_changes()
+
+
+def warehouse_incremental_run(
+    spark: SparkSession, source: str, root: str | None = None
+) -> DataFrame:
+    """The facts after all deliveries and deletions. `root` is a warehouse, loaded if it is new."""
+    live = _live_star(Warehouse.at(spark, root), source)
+    live.apply(*read_deliveries(spark, source))
+    return live.facts()
+
+
+def _live_star(warehouse: Warehouse, source: str) -> LiveStar:
+    if not LoadLog(warehouse).is_loaded("gold"):
+        load_extracts(warehouse, source, AS_OF)
+    return LiveStar(warehouse)
+
+
 def _merged_sales(spark: SparkSession, source: str, root: str | None, with_totals: bool) -> Store:
     store = Store.at(spark, root)
     sales.store_sales(store, silver.silver_crm_sales_details(spark, source), with_totals)
