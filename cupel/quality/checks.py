@@ -3,16 +3,15 @@
 Cleansing does not repair everything, so a correct load may well fail some of them.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
 from cupel.conventions import EARLIEST_BIRTHDATE, UNKNOWN
 from cupel.quality import finders
+from cupel.quality.finders import Finder
 from cupel.schemas import (
     CATEGORIES,
     CLEAN,
@@ -36,33 +35,36 @@ class Check:
     number: int
     name: str
     table: str
-    find: Callable[[DataFrame], DataFrame]
+    finder: Finder
     kind: str = VIOLATIONS
     has_verdict: bool = True
 
-    def details(self, rows: DataFrame) -> DataFrame:
-        """What the check finds in its table."""
-        return self.find(rows.select(*CLEAN[self.table]))
-
 
 def standard_checks(as_of: date, trailing: bool = False) -> dict[str, Check]:
     """The 17 checks by name. With `trailing`, the checks for spaces look at both ends of a text."""
 
     def key(number: int, name: str, table: str, column: str) -> Check:
-        return Check(number, name, table, partial(finders.key_violations, key=column))
+        return Check(number, name, table, finders.key_violations(column))
+
+    def rows(number: int, name: str, table: str, is_wrong: Column) -> Check:
+        return Check(number, name, table, Finder(CLEAN[table], is_wrong))
 
     def spaces(number: int, name: str, table: str, *columns: str) -> Check:
-        find = partial(finders.untrimmed, columns=columns, trailing=trailing)
-        return Check(number, name, table, find)
+        return rows(number, name, table, finders.is_untrimmed(columns, trailing))
+
+    def order(number: int, name: str, table: str, earlier: str, *later: str) -> Check:
+        return rows(number, name, table, finders.is_out_of_order(earlier, later))
 
     def codes(number: int, name: str, table: str, column: str, labels: Mapping[str, str]) -> Check:
-        find = partial(finders.code_values, column=column, allowed=[*labels.values(), UNKNOWN])
-        return Check(number, name, table, find, VALUES)
+        finder = finders.code_values(column, [*labels.values(), UNKNOWN])
+        return Check(number, name, table, finder, VALUES)
 
     def listing(number: int, name: str, table: str, column: str) -> Check:
-        find = partial(finders.open_values, column=column)
-        return Check(number, name, table, find, VALUES, has_verdict=False)
+        return Check(number, name, table, finders.open_values(column), VALUES, has_verdict=False)
 
+    is_bad_cost = finders.is_out_of_range("prd_cost", low=0, nulls=True)
+    is_implausible = finders.is_out_of_range("bdate", EARLIEST_BIRTHDATE, as_of)
+    birthdates = Finder(["bdate"], is_implausible, shown=["bdate", "row_count"])
     checks = [
         key(1, "customer_key", CUSTOMERS, "cst_id"),
         spaces(2, "firstname_spaces", CUSTOMERS, "cst_firstname"),
@@ -71,37 +73,15 @@ def standard_checks(as_of: date, trailing: bool = False) -> dict[str, Check]:
         codes(5, "marital_values", CUSTOMERS, "cst_marital_status", MARITAL_STATUSES),
         key(6, "product_key", PRODUCTS, "prd_id"),
         spaces(7, "product_name_spaces", PRODUCTS, "prd_nm"),
-        Check(8, "product_cost", PRODUCTS, _bad_costs),
+        Check(8, "product_cost", PRODUCTS, Finder(["prd_id", "prd_key", "prd_cost"], is_bad_cost)),
         codes(9, "product_line_values", PRODUCTS, "prd_line", PRODUCT_LINES),
-        Check(10, "product_date_order", PRODUCTS, _ends_before_start),
-        Check(11, "sales_date_order", SALES, _ordered_too_late),
-        Check(12, "sales_consistency", SALES, _wrong_measures),
-        Check(13, "birthdate_range", DEMOGRAPHICS, partial(_odd_birthdates, as_of=as_of)),
+        order(10, "product_date_order", PRODUCTS, "prd_start_dt", "prd_end_dt"),
+        order(11, "sales_date_order", SALES, "sls_order_dt", "sls_ship_dt", "sls_due_dt"),
+        Check(12, "sales_consistency", SALES, finders.inconsistent_measures(*SALES_MEASURES)),
+        Check(13, "birthdate_range", DEMOGRAPHICS, birthdates),
         codes(14, "erp_gender_values", DEMOGRAPHICS, "gen", ERP_GENDERS),
         listing(15, "country_values", LOCATIONS, "cntry"),
         spaces(16, "category_spaces", CATEGORIES, "cat", "subcat", "maintenance"),
         listing(17, "maintenance_values", CATEGORIES, "maintenance"),
     ]
     return {check.name: check for check in checks}
-
-
-def _bad_costs(products: DataFrame) -> DataFrame:
-    found = finders.out_of_range(products, "prd_cost", low=0, nulls=True)
-    return found.select("prd_id", "prd_key", "prd_cost")
-
-
-def _ends_before_start(products: DataFrame) -> DataFrame:
-    return finders.out_of_order(products, "prd_start_dt", ["prd_end_dt"])
-
-
-def _ordered_too_late(sales: DataFrame) -> DataFrame:
-    return finders.out_of_order(sales, "sls_order_dt", ["sls_ship_dt", "sls_due_dt"])
-
-
-def _wrong_measures(sales: DataFrame) -> DataFrame:
-    return finders.inconsistent_measures(sales, *SALES_MEASURES)
-
-
-def _odd_birthdates(demographics: DataFrame, as_of: date) -> DataFrame:
-    found = finders.out_of_range(demographics, "bdate", EARLIEST_BIRTHDATE, as_of)
-    return found.groupBy("bdate").agg(F.count("*").alias("row_count"))

@@ -1,27 +1,63 @@
 """Kinds of check that apply to any table. A comparison with a null reports nothing."""
 
 import operator
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import is_inconsistent
 from cupel.functions.text import has_leading_space, has_trailing_space, is_padded
 
 
-def key_violations(rows: DataFrame, key: str) -> DataFrame:
+@dataclass(frozen=True)
+class Finder:
+    """A check, stated so that several can share one pass over a table.
+
+    It looks at the `columns` of the rows `where` a condition holds. Without `shown`, each such row
+    is a finding. Otherwise equal ones are counted as `row_count`, and each group gives one finding
+    with the `shown` columns, if it is `notable`.
+    """
+
+    columns: Collection[str]
+    where: Column | bool = True
+    shown: Sequence[Column | str] | None = None
+    notable: Column | bool = True
+
+    def find(self, rows: DataFrame) -> DataFrame:
+        """The findings of this check alone."""
+        if self.shown is None:
+            return rows.where(F.lit(self.where)).select(*self.columns)
+        judged = _tally(rows, {0: self}).select(*self.shown, F.lit(self.notable).alias("_notable"))
+        return judged.where("_notable").drop("_notable")
+
+
+def find_all(rows: DataFrame, finders: Mapping[int, Finder]) -> DataFrame:
+    """The findings of numbered checks, each a `check_no` and a JSON `detail`, from one scan."""
+
+    def detail(number: int, finder: Finder) -> Column:
+        text = F.to_json(F.struct(*(finder.shown or finder.columns)), {"ignoreNullFields": "false"})
+        return F.when((F.col("check_no") == number) & finder.notable, text)
+
+    details = F.coalesce(*(detail(*each) for each in finders.items())).alias("detail")
+    copies = F.when(_lists_rows(finders), F.col("row_count")).otherwise(1).cast("int")
+    found = _tally(rows, finders).select("check_no", "row_count", details).dropna(subset="detail")
+    return found.select("check_no", F.explode(F.array_repeat("detail", copies)).alias("detail"))
+
+
+def key_violations(key: str) -> Finder:
     """Each `key_value` that is null or repeated, with its `row_count`."""
-    counts = rows.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
-    return counts.where(F.isnull("key_value") | (F.col("row_count") > 1))
+    is_violated = F.isnull(key) | (F.col("row_count") > 1)
+    return Finder([key], shown=[F.col(key).alias("key_value"), "row_count"], notable=is_violated)
 
 
-def untrimmed(rows: DataFrame, columns: Sequence[str], trailing: bool = False) -> DataFrame:
-    """The rows in which one of the columns starts with a space, or with `trailing` ends in one."""
+def is_untrimmed(columns: Sequence[str], trailing: bool = False) -> Column:
+    """Whether one of the columns starts with a space, or with `trailing` ends in one."""
     test = is_padded if trailing else has_leading_space
-    return rows.where(reduce(operator.or_, (test(F.col(name)) for name in columns)))
+    return reduce(operator.or_, (test(F.col(name)) for name in columns))
 
 
 def padded_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -39,13 +75,11 @@ def padded_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     )
 
 
-def out_of_range(
-    rows: DataFrame, column: str, low: Any = None, high: Any = None, nulls: bool = False
-) -> DataFrame:
-    """The rows whose value lies below `low` or above `high`, or with `nulls` is missing."""
+def is_out_of_range(column: str, low: Any = None, high: Any = None, nulls: bool = False) -> Column:
+    """Whether the value lies below `low` or above `high`, or with `nulls` is missing."""
     value = F.col(column)
     outside = (value < F.lit(low)) | (value > F.lit(high))
-    return rows.where(outside | value.isNull() if nulls else outside)
+    return outside | value.isNull() if nulls else outside
 
 
 def is_out_of_order(earlier: str, later: Sequence[str]) -> Column:
@@ -53,32 +87,49 @@ def is_out_of_order(earlier: str, later: Sequence[str]) -> Column:
     return F.col(earlier) > reduce(F.least, map(F.col, later))
 
 
-def out_of_order(rows: DataFrame, earlier: str, later: Sequence[str]) -> DataFrame:
-    """The rows in which the column `earlier` comes after any of the `later` ones."""
-    return rows.where(is_out_of_order(earlier, later))
-
-
-def inconsistent_measures(rows: DataFrame, amount: str, quantity: str, price: str) -> DataFrame:
+def inconsistent_measures(amount: str, quantity: str, price: str) -> Finder:
     """The different combinations that are missing a value, not positive, or do not multiply out."""
-    measures = [F.col(amount), F.col(quantity), F.col(price)]
-    return rows.where(is_inconsistent(*measures)).select(*measures).distinct()
+    measures = [amount, quantity, price]
+    return Finder(measures, is_inconsistent(*map(F.col, measures)), shown=measures)
 
 
-def code_values(rows: DataFrame, column: str, allowed: Collection[str]) -> DataFrame:
+def code_values(column: str, allowed: Collection[str]) -> Finder:
     """Each `code_value` of a column, with its `row_count` and whether it is `allowed`."""
-    counts = rows.groupBy(F.col(column).alias("code_value")).agg(F.count("*").alias("row_count"))
-    return counts.withColumn("allowed", F.col("code_value").isin(*allowed).eqNullSafe(True))
+    is_allowed = F.col(column).isin(*allowed).eqNullSafe(True).alias("allowed")
+    return Finder([column], shown=[F.col(column).alias("code_value"), "row_count", is_allowed])
 
 
-def open_values(rows: DataFrame, column: str) -> DataFrame:
+def open_values(column: str) -> Finder:
     """The values of a column, merging spellings that differ only in case or trailing spaces."""
-    spellings = rows.groupBy(column).count()
+    spellings = Window.partitionBy("check_no", F.upper(F.rtrim(column)))
+    shown = [
+        F.col(column).alias("shown_value"),
+        F.count(column).over(spellings).alias("spellings"),
+        F.sum("row_count").over(spellings).alias("row_count"),
+    ]
+    is_first = F.col(column).eqNullSafe(F.min(column).over(spellings))
+    return Finder([column], shown=shown, notable=is_first)
+
+
+def _tally(rows: DataFrame, finders: Mapping[int, Finder]) -> DataFrame:
+    """For each `check_no`, the `row_count` of each combination of its columns; others are null."""
+    concerned = F.array(*(F.when(F.lit(each.where), number) for number, each in finders.items()))
+    readers = {name: [n for n in finders if name in finders[n].columns] for name in rows.columns}
+    values = (
+        F.when(F.col("check_no").isin(numbers), F.col(name)).alias(name)
+        for name, numbers in readers.items()
+        if numbers
+    )
+    # Rows that will be listed one by one are counted per task, so no count outgrows a task.
+    task = F.when(_lists_rows(finders), F.col("_task")).alias("_task")
     return (
-        spellings.groupBy(F.upper(F.rtrim(column)).alias("folded"))
-        .agg(
-            F.min(column).alias("shown_value"),
-            F.count(column).alias("spellings"),
-            F.sum("count").alias("row_count"),
-        )
-        .drop("folded")
+        rows.select("*", F.explode(concerned).alias("check_no"))
+        .dropna(subset="check_no")
+        .withColumn("_task", F.spark_partition_id())
+        .groupBy("check_no", task, *values)
+        .agg(F.count("*").alias("row_count"))
     )
+
+
+def _lists_rows(finders: Mapping[int, Finder]) -> Column:
+    return F.col("check_no").isin([n for n, finder in finders.items() if finder.shown is None])

@@ -47,12 +47,14 @@ def dq_key_violations(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_firstname_spaces(spark: SparkSession, source: str, trailing: bool = False) -> DataFrame:
     """Raw customer records whose first name has stray spaces. Clean ones never have any."""
-    return finders.untrimmed(read_extract(spark, source, CUSTOMERS), ["cst_firstname"], trailing)
+    records = read_extract(spark, source, CUSTOMERS)
+    return records.where(finders.is_untrimmed(["cst_firstname"], trailing))
 
 
 def dq_lastname_spaces(spark: SparkSession, source: str, trailing: bool = False) -> DataFrame:
     """Raw customer records whose last name has stray spaces. Clean ones never have any."""
-    return finders.untrimmed(read_extract(spark, source, CUSTOMERS), ["cst_lastname"], trailing)
+    records = read_extract(spark, source, CUSTOMERS)
+    return records.where(finders.is_untrimmed(["cst_lastname"], trailing))
 
 
 def dq_product_name_spaces(spark: SparkSession, source: str, trailing: bool = False) -> DataFrame:
@@ -235,7 +237,7 @@ def _details(
     spark: SparkSession, source: str, name: str, as_of: date = AS_OF, trailing: bool = False
 ) -> DataFrame:
     check = standard_checks(as_of, trailing)[name]
-    return check.details(cleaners(as_of)[check.table](read_extract(spark, source, check.table)))
+    return check.finder.find(cleaners(as_of)[check.table](read_extract(spark, source, check.table)))
 
 
 def _stacked(label: str, **parts: DataFrame) -> DataFrame:

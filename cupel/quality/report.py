@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.bags import union_all
 from cupel.quality.checks import VIOLATIONS, Check, standard_checks
+from cupel.quality.finders import find_all
 from cupel.sources.literals import literal_frame
 from cupel.sources.warehouse import AUDIT, Table, Warehouse
 
@@ -30,8 +31,19 @@ REPORT = Table(
 
 
 def findings(checks: Collection[Check], clean: Mapping[str, DataFrame]) -> DataFrame:
-    """The detail rows of all checks in one table, each as JSON."""
-    return union_all(_findings_of(check, clean[check.table]) for check in checks)
+    """The detail rows of all checks in one table, each as JSON. Each clean table is read once."""
+    found = union_all(
+        find_all(rows, {check.number: check.finder for check in checks if check.table == table})
+        for table, rows in clean.items()
+        if any(check.table == table for check in checks)
+    )
+    number = F.col("check_no")
+    names = F.create_map(*(F.lit(part) for check in checks for part in (check.number, check.name)))
+    is_violation = number.isin([check.number for check in checks if check.kind == VIOLATIONS])
+    is_fault = is_violation | F.get_json_object("detail", "$.allowed").eqNullSafe("false")
+    return found.select(
+        number, names[number].alias("check_name"), is_fault.alias("is_fault"), "detail"
+    )
 
 
 def verdicts(checks: Collection[Check], found: DataFrame) -> DataFrame:
@@ -60,16 +72,3 @@ def store_report(
     warehouse.replace(FINDINGS, findings(checks, clean))
     warehouse.replace(REPORT, verdicts(checks, warehouse.read(FINDINGS)))
     return warehouse.read(REPORT)
-
-
-def _findings_of(check: Check, rows: DataFrame) -> DataFrame:
-    if check.kind == VIOLATIONS:
-        is_fault = F.lit(True)
-    else:
-        is_fault = ~F.col("allowed") if check.has_verdict else F.lit(False)
-    return check.details(rows).select(
-        F.lit(check.number).alias("check_no"),
-        F.lit(check.name).alias("check_name"),
-        is_fault.alias("is_fault"),
-        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("detail"),
-    )
