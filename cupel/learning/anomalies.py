@@ -9,7 +9,6 @@ from cupel.functions.text import list_true
 from cupel.operators.joins import lookup
 from cupel.operators.projection import with_columns_once
 from cupel.quality.gate import line_faults
-from cupel.schemas import CLEAN, SALES
 from cupel.sources.scratch import materialize
 
 # The usual spread of all groups counts as much as this many lines of a group's own.
@@ -53,7 +52,7 @@ def score_lines(sales: DataFrame, products: DataFrame, threshold: float = 5.0) -
     spread that it causes. A line with nothing to compare it with scores 0.
     """
     checked = with_columns_once(sales, {"faults": list_true(line_faults())})
-    lines = checked.where(F.col("faults") == "").select(*CLEAN[SALES])
+    lines = checked.where(F.col("faults") == "").select(*sales.columns)
     known = products.select(F.col("prd_key").alias(_PRODUCT)).distinct()
     moments = {key: lines.groupBy(key).agg(*map(_moments, SIGNALS[key])) for key in SIGNALS}
     # An unknown product gets no norm, so its lines drop out without a join of their own.

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import total
+from cupel.sources.scratch import materialize
 
-# The part of the past yearly growth that is expected to go on.
-_TREND_DAMPING = 0.6
+# The candidates for the part of the past yearly growth that is expected to go on. Of those that do
+# equally well, the first is taken.
+DAMPINGS = (0.5, 0.25, 0.75, 0.0, 1.0)
 # The weight of a year in a category's share, against that of the year after it.
 _YEAR_DISCOUNT = 0.5
 
@@ -20,22 +22,41 @@ def forecast_revenue(facts: DataFrame, first_year: int, year: int) -> DataFrame:
 
     `actual` and `year_before` are there to test it against, and to compare it with.
     """
+    months = materialize(_monthly_revenue(facts, first_year, year))
+    forecast = _forecast(backtest_damping(months, year - 1)).alias("forecast")
+    return _projected(months, year).select(
+        "category", "order_month", forecast, "actual", "year_before"
+    )
+
+
+def backtest_damping(months: DataFrame, year: int) -> float:
+    """The damping with which the years before `year` would have forecast it best."""
+    errors = (total(F.abs(_forecast(damping) - F.col("actual"))) for damping in DAMPINGS)
+    totals = _projected(months, year).agg(*errors).first()
+    return DAMPINGS[totals.index(min(totals))]
+
+
+def _forecast(damping: float) -> Column:
+    return F.greatest(F.col("steady") + damping * F.col("growth"), F.lit(0.0))
+
+
+def _projected(months: DataFrame, year: int) -> DataFrame:
+    """Each month of `year` as the years before suggest: if `steady`, and the trend's `growth`."""
     when = F.col("year")
 
     def revenue_in(which: int) -> Column:
         return total(F.when(when == which, F.col("revenue")))
 
-    months = _monthly_revenue(facts, first_year, year)
     parts = _with_season_and_level(months.withColumn("past", F.when(when < year, F.col("revenue"))))
-
     age = when - (year - 1)
-    trend = F.regr_intercept("joint_level", age) + _TREND_DAMPING * F.regr_slope("joint_level", age)
     weight = F.pow(_YEAR_DISCOUNT, -age)
     share = F.try_divide(F.sum(weight * F.col("level")), F.sum(weight * F.col("joint_level")))
-    forecast = F.coalesce(trend, F.avg("joint_level")) * share * F.max("season")
+    level = F.coalesce(F.regr_intercept("joint_level", age), F.avg("joint_level"))
+    slope = F.coalesce(F.regr_slope("joint_level", age), F.lit(0.0))
     order_month = F.make_date(F.lit(year), "month", F.lit(1)).alias("order_month")
     return parts.groupBy("category", order_month).agg(
-        F.greatest(forecast, F.lit(0.0)).alias("forecast"),
+        (level * share * F.max("season")).alias("steady"),
+        (slope * share * F.max("season")).alias("growth"),
         revenue_in(year).alias("actual"),
         revenue_in(year - 1).alias("year_before"),
     )

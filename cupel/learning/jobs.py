@@ -16,8 +16,9 @@ from cupel.learning.repurchase import repurchase_scores
 from cupel.learning.segments import learn_segments
 from cupel.operators.joins import lookup
 from cupel.reports.customers import rfm_measures
-from cupel.schemas import CHANGES_OF
+from cupel.schemas import CHANGES_OF, MANUAL_SALES
 from cupel.silver import jobs as silver
+from cupel.silver.tables import clean_sales
 from cupel.sources.extracts import read_extract, read_raw_tables
 
 # By default the end of the warehouse's period is held back to test the models on.
@@ -64,6 +65,18 @@ def learn_suspicious_sales(spark: SparkSession, source: str, threshold: float =
     return score_lines(sales, derived.product_versions(spark, source), threshold)
 
 
+def manual_order_slips(spark: SparkSession, source: str, threshold: float = 5.0) -> DataFrame:
+    """A score for each sound line typed in by hand, against all sales, to find typing slips."""
+    typed = clean_sales(read_extract(spark, source, MANUAL_SALES)).withColumn(
+        "by_hand", F.lit(True)
+    )
+    sales = silver.silver_crm_sales_details(spark, source).unionByName(
+        typed, allowMissingColumns=True
+    )
+    scored = score_lines(sales, derived.product_versions(spark, source), threshold)
+    return scored.where("by_hand").drop("by_hand")
+
+
 def learn_quality_rules(spark: SparkSession, source: str, min_support: float = 0.95) -> DataFrame:
     """Quality rules learned from the full extract, and how each later delivery fares on them."""
     deliveries = {table: read_extract(spark, source, name) for table, name in CHANGES_OF.items()}

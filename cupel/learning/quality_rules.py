@@ -4,18 +4,18 @@ A candidate is kept if nearly all of the extract obeys it; raw data is too dirty
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.conventions import AS_OF
 from cupel.functions.measures import total
 from cupel.learning.rule_candidates import Rule, suggest_rules
 from cupel.operators.bags import union_all
 from cupel.session import map_concurrently
 from cupel.sources.literals import literal_frame
 
-# A rule that applies to fewer rows of the extract may hold by chance.
-_MIN_EVIDENCE = 30
 # The share of violations that is expected even of a rule that the extract never breaks.
 _LEAST_VIOLATION_RATE = 0.001
 
@@ -26,49 +26,70 @@ def learn_and_test(
     extracts: Mapping[str, DataFrame],
     deliveries: Mapping[str, DataFrame],
     min_support: float = 0.95,
+    min_evidence: int = 30,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """One row per learned rule and delivery, or per rule alone where no delivery tests it.
 
-    `support` is the share of the extract that obeys the rule. The `verdict` is "broken" if a
-    delivery has clearly more violations than that share leads one to expect. That points at the
-    delivery, or at a rule that cannot last, such as an upper bound on dates.
+    `support` is the share that obeys the rule of the `evidence` rows of the extract to which it
+    applies. With fewer than `min_evidence` of those it may hold by chance, and its `verdict` is
+    "too_little_evidence". Otherwise that is "broken" if a delivery has clearly more violations than
+    the support leads one to expect, and else "holds" or "untested".
+
+    For rules across rows, `clashes` counts the delivered rows that are at odds with the extract,
+    such as by reusing one of its ids. These may be corrections, so they do not break the rule.
     """
 
     def tally(table: str) -> DataFrame:
         rows = extracts[table].withColumn("delivery_date", F.lit(None).cast("date"))
         if table in deliveries:
             rows = rows.unionByName(deliveries[table].select(*rows.columns))
-        return _tally(table, rows, suggest_rules(extracts[table], min_support))
+        return _tally(table, rows, suggest_rules(extracts[table], min_support, as_of))
 
     spark = next(iter(extracts.values())).sparkSession
     tallies = union_all(map_concurrently(spark, tally, extracts, len(extracts)))
 
     no_delivery, tested = F.isnull("delivery_date"), F.col("tested_rows")
-    support = F.when(no_delivery & (tested >= _MIN_EVIDENCE), 1 - F.col("violations") / tested)
-    outcome = F.when(~no_delivery, F.struct("delivery_date", tested, "violations"))
+    evidence = F.max(F.when(no_delivery, tested))
+    support = 1 - F.try_divide(F.max(F.when(no_delivery, F.col("violations"))), evidence)
+    outcome = F.when(~no_delivery, F.struct("delivery_date", tested, "violations", "clashes"))
     learned = (
         tallies.groupBy(*_RULE)
-        .agg(F.max(support).alias("support"), F.collect_list(outcome).alias("outcomes"))
+        .agg(
+            support.alias("support"),
+            evidence.alias("evidence"),
+            F.collect_list(outcome).alias("all"),
+        )
         .where(F.col("support") >= min_support)
-        .select(*_RULE, "support", F.inline_outer("outcomes"))
+        .select(*_RULE, "support", "evidence", F.inline_outer("all"))
     )
     # Twice the expected violations, and three standard deviations on top for small deliveries.
     expected = tested * F.greatest(1 - F.col("support"), F.lit(_LEAST_VIOLATION_RATE))
     is_broken = F.col("violations") > 2 * expected + 3 * F.sqrt(expected + 1)
-    verdict = F.when(no_delivery, "untested").when(is_broken, "broken").otherwise("holds")
+    verdict = (
+        F.when(F.col("evidence") < min_evidence, "too_little_evidence")
+        .when(no_delivery, "untested")
+        .when(is_broken, "broken")
+        .otherwise("holds")
+    )
     return learned.withColumn("verdict", verdict)
 
 
 def _tally(table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each rule's `tested_rows` and `violations` per delivery date, null for the extract."""
+    """Each rule's `tested_rows`, `violations` and `clashes` per delivery; null is the extract."""
+
+    def rows_where(condition: Column) -> Column:
+        return total(F.when(condition, F.col("rows")))
+
     groupings = dict.fromkeys(rule.group_by for rule in rules)
     counts = (
         union_all(_outcomes(rows, rules, key) for key in groupings)
-        .dropna(subset="obeys")
+        .where(F.isnotnull("obeys") | F.col("clashes"))
         .groupBy("rule_no", "delivery_date")
         .agg(
-            F.sum("rows").alias("tested_rows"),
-            total(F.when(~F.col("obeys"), F.col("rows"))).alias("violations"),
+            rows_where(F.isnotnull("obeys")).alias("tested_rows"),
+            rows_where(~F.col("obeys")).alias("violations"),
+            rows_where(F.col("clashes")).alias("clashes"),
         )
     )
     listed = [(n, table, rule.kind, rule.column_name, rule.text) for n, rule in enumerate(rules)]
@@ -78,15 +99,31 @@ def _tally(table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _outcomes(rows: DataFrame, rules: Sequence[Rule], key: str | None) -> DataFrame:
     """How many `rows` had each outcome, for all rules that group by `key`, in one pass."""
-    numbers = [number for number, rule in enumerate(rules) if rule.group_by == key]
-    names = [f"obeys_{number}" for number in numbers]
-    tests = [rules[number].test.alias(name) for number, name in zip(numbers, names, strict=True)]
+    chosen = {number: rule for number, rule in enumerate(rules) if rule.group_by == key}
+    # A key has one row for each delivery here, so its window is small.
+    same_key, is_extract = Window.partitionBy("key"), F.isnull("delivery_date")
+
+    def outcome(rule: Rule) -> Column:
+        clashes = F.lit(False)
+        if rule.clashes:
+            clashes = rule.clashes(
+                rule.summary, F.max(F.when(is_extract, rule.summary)).over(same_key)
+            )
+        return F.struct(rule.test.alias("obeys"), clashes.alias("clashes"))
+
+    pattern = F.array(*map(outcome, chosen.values())).alias("pattern")
     if key is None:
-        tested = rows.select("delivery_date", F.lit(1).alias("rows"), *tests)
+        tested = rows.select("delivery_date", F.lit(1).alias("rows"), pattern)
     else:
-        groups = rows.dropna(subset=key).groupBy("delivery_date", key)
-        tested = groups.agg(F.count("*").alias("rows"), *tests)
+        groups = rows.dropna(subset=key).withColumn("key", F.col(key)).groupBy(
+            "delivery_date", "key"
+        )
+        tested = groups.agg(F.count("*").alias("rows"), pattern)
     # Rows fall into few patterns of outcomes, so these are counted before they are taken apart.
-    patterns = tested.groupBy("delivery_date", *names).agg(F.sum("rows").alias("rows"))
-    by_rule = F.map_from_arrays(F.lit(numbers), F.array(*names))
-    return patterns.select("delivery_date", "rows", F.explode(by_rule).alias("rule_no", "obeys"))
+    patterns = tested.groupBy("delivery_date", "pattern").agg(F.sum("rows").alias("rows"))
+    by_rule = F.explode(F.map_from_arrays(F.lit(list(chosen)), "pattern")).alias(
+        "rule_no", "outcome"
+    )
+    return patterns.select(
+        "delivery_date", "rows", by_rule
+    ).select("*", "outcome.*").drop("outcome")

@@ -2,32 +2,42 @@
 
 Rules on single rows concern presence, ranges, value sets, formats and relations between columns.
 Rules across rows say that a column is unique or determines another. Only a few quantiles and the
-commonest values of each column are collected to suggest them.
+common values of each column are collected to suggest them.
+
+Rules are meant to last. So 64-bit columns, which hold ids, get no range, and a date is bounded from
+above only relative to the day of its delivery.
 """
 
+import operator
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.text import shape
-from cupel.operators.ranking import top_per_group
+from cupel.functions.dates import int_to_date
+from cupel.functions.text import normalized, shape
 
 # Values and formats rarer than this are taken for dirt, and so is this much at each end of a range.
 _DIRT_SHARE = 0.01
-_MAX_LISTED = 20
 _QUANTILE_ACCURACY = 1000
+_EPOCH = date(1970, 1, 1)
+
+# Only an extract's last rows show how far ahead a date such as a due date may lie. So up to this
+# many days ahead, even a rare date is not taken for dirt.
+_PLAUSIBLE_LEAD = 90
 
 
 @dataclass(frozen=True)
 class Rule:
     """A rule in words, with its test: true where obeyed, null where the rule does not apply.
 
-    With a `group_by`, the test is an aggregate over the rows that share a value of that column.
+    With a `group_by`, the test is an aggregate over the rows that share a value of that column. So
+    is `summary`, and `clashes` tells from that of a delivery and of the extract if they are at
+    odds.
     """
 
     kind: str
@@ -35,6 +45,8 @@ class Rule:
     text: str
     test: Column
     group_by: str | None = None
+    summary: Column | None = None
+    clashes: Callable[[Column, Column], Column] | None = None
 
 
 @dataclass(frozen=True)
@@ -42,32 +54,27 @@ class _Spread:
     """The quantiles of a number column, or of a date column counted in days."""
 
     name: str
+    value: Column = field(compare=False)
     is_date: bool
     low: int
     lower_quartile: int
     upper_quartile: int
     high: int
 
-    @property
-    def value(self) -> Column:
-        return _as_number(self.name, self.is_date)
-
-    def shown(self, bound: int) -> date | int:
-        return date(1970, 1, 1) + timedelta(days=bound) if self.is_date else bound
-
     def mostly_meets(self, low: int, high: int) -> bool:
         return self.lower_quartile <= high and low <= self.upper_quartile
 
 
-def suggest_rules(rows: DataFrame, min_support: float) -> list[Rule]:
-    """The candidate rules for one table."""
+def suggest_rules(rows: DataFrame, min_support: float, as_of: date) -> list[Rule]:
+    """The candidate rules for one table, which was extracted on `as_of`."""
     types = dict(rows.dtypes)
     texts = [name for name in types if types[name] == "string"]
-    spreads = _spreads(rows, [name for name in types if name not in texts])
+    measures = [name for name in types if types[name] not in ("string", "bigint")]
+    spreads = _spreads(rows, measures, as_of) if measures else []
     rules = [
         *(Rule("required", name, f"{name} is not null", F.isnotnull(name)) for name in types),
         *_list_rules(rows, texts, min_support),
-        *_range_rules(spreads),
+        *_range_rules(spreads, as_of),
         *_relation_rules(spreads),
     ]
     codes = {rule.column_name for rule in rules if rule.kind == "value_set"}
@@ -77,67 +84,87 @@ def suggest_rules(rows: DataFrame, min_support: float) -> list[Rule]:
     return rules
 
 
+def _code(text: Column) -> Column:
+    return F.nullif(normalized(text), F.lit(""))
+
+
 def _list_rules(rows: DataFrame, columns: list[str], min_support: float) -> Iterator[Rule]:
-    """For each text column a short list of values that covers it, or else one of formats."""
-    commonest = _commonest(rows, columns) if columns else {}
-    for name, lists in sorted(commonest.items()):
-        (filled,) = lists["all"].values()
+    """For each text column a list of codes that covers it, or else one of formats.
+
+    Codes are compared without outer spaces and in upper case, and a blank is no code.
+    """
+    common = _common_items(rows, columns) if columns else {}
+    for name in columns:
         for kind, subject, value in (
-            ("value_set", name, F.col(name)),
+            ("value_set", name, _code(F.col(name))),
             ("format", f"the shape of {name}", shape(F.col(name))),
         ):
-            usual = {item: n for item, n in lists[kind].items() if n > max(1, filled * _DIRT_SHARE)}
-            if sum(usual.values()) >= min_support * filled:
+            usual = common[name, kind]
+            if sum(usual.values()) >= min_support:
                 yield Rule(kind, name, f"{subject} is one of {sorted(usual)}", value.isin(*usual))
                 break
 
 
-def _commonest(rows: DataFrame, columns: list[str]) -> dict[str, dict[str, dict[str, int]]]:
-    """By column, the rows of its commonest values, of its commonest formats, and of all values."""
+def _common_items(rows: DataFrame, columns: list[str]) -> dict[tuple[str, str], dict[str, float]]:
+    """By column and kind, the share of every code and format that is too common to be dirt.
+
+    The shares of a list add up to 1 at most, which bounds its length.
+    """
     value = F.col("value")
-    views = F.map_from_arrays(
-        F.lit(["value_set", "format", "all"]), F.array(value, shape(value), F.lit(""))
-    )
+    views = F.map_from_arrays(F.lit(["value_set", "format"]), F.array(_code(value), shape(value)))
     counts = (
         rows.unpivot([], columns, "name", "value")
-        .dropna()
         .groupBy("name", "value")
         .count()
         .select("name", F.explode(views).alias("kind", "item"), "count")
-        # A value that occurs once is never listed, and most values of a key column do.
-        .where((F.col("kind") != "value_set") | (F.col("count") > 1))
+        .dropna()
         .groupBy("name", "kind", "item")
         .agg(F.sum("count").alias("rows"))
     )
-    top = top_per_group(counts, ["name", "kind"], [F.desc("rows"), "item"], _MAX_LISTED, "place")
-    commonest = defaultdict(lambda: defaultdict(dict))
-    for name, kind, item, count, _ in top.collect():
-        commonest[name][kind][item] = count
-    return commonest
-
-
-def _as_number(name: str, is_date: bool) -> Column:
-    return F.unix_date(F.col(name).cast("date")) if is_date else F.col(name)
-
-
-def _spreads(rows: DataFrame, columns: Sequence[str]) -> list[_Spread]:
-    if not columns:
-        return []
-    is_date = {name: kind in ("date", "timestamp_ntz") for name, kind in rows.dtypes}
-    shares = [_DIRT_SHARE, 0.25, 0.75, 1 - _DIRT_SHARE]
-    quantiles = (
-        F.percentile_approx(_as_number(name, is_date[name]), shares, _QUANTILE_ACCURACY).alias(name)
-        for name in columns
-    )
-    found = rows.agg(*quantiles).first()
-    return [_Spread(name, is_date[name], *found[name]) for name in columns if found[name]]
-
-
-def _range_rules(spreads: Sequence[_Spread]) -> Iterator[Rule]:
+    # There are two totals for each column.
+    totals = F.broadcast(counts.groupBy("name", "kind").agg(F.sum("rows").alias("filled")))
+    shares = counts.join(totals, ["name", "kind"]).withColumn("share", F.expr("rows / filled"))
+    common = defaultdict(dict)
+    for row in shares.where((F.col("rows") > 1) & (F.col("share") > _DIRT_SHARE)).collect():
+        common[row.name, row.kind][row.item] = row.share
+    return common
+
+
+def _spreads(rows: DataFrame, columns: Sequence[str], as_of: date) -> list[_Spread]:
+    """The spread of each column. Integers count as dates if most of them read as yyyyMMdd."""
+    shares, readings = [_DIRT_SHARE, 0.25, 0.75, 1 - _DIRT_SHARE], {}
+    for name, kind in rows.select(*columns).dtypes:
+        is_number = kind not in ("date", "timestamp_ntz")
+        day = F.unix_date(int_to_date(F.col(name)) if is_number else F.col(name).cast("date"))
+        readings[name] = (F.col(name) if is_number else day), day
+
+    def summary(number: Column, day: Column) -> Column:
+        both = (F.percentile_approx(each, shares, _QUANTILE_ACCURACY) for each in (number, day))
+        latest = F.max(F.when(day <= (as_of - _EPOCH).days + _PLAUSIBLE_LEAD, day))
+        return F.struct(2 * F.count(day) > F.count(number), F.array(*both), latest)
+
+    spreads, found = [], rows.agg(*(summary(*both) for both in readings.values())).first()
+    for name, (is_date, both, latest) in zip(columns, found, strict=True):
+        if both[is_date]:
+            *lower, high = both[is_date]
+            high = max(high, latest) if is_date and latest else high
+            spreads.append(_Spread(name, readings[name][is_date], is_date, *lower, high))
+    return spreads
+
+
+def _range_rules(spreads: Sequence[_Spread], as_of: date) -> Iterator[Rule]:
+    delivered = F.unix_date(F.coalesce("delivery_date", F.lit(as_of)))
     for spread in spreads:
-        name, value = spread.name, spread.value
-        yield Rule("range", name, f"{name} >= {spread.shown(spread.low)}", value >= spread.low)
-        yield Rule("range", name, f"{name} <= {spread.shown(spread.high)}", value <= spread.high)
+        name, value, low, high = spread.name, spread.value, spread.low, spread.high
+        if spread.is_date:
+            lead = max(0, high - (as_of - _EPOCH).days)
+            bounds = {
+                f">= {_EPOCH + timedelta(days=low)}": value >= low,
+                f"<= the delivery date + {lead} days": value <= delivered + lead,
+            }
+        else:
+            bounds = {f">= {low}": value >= low, f"<= {high}": value <= high}
+        yield from (Rule("range", name, f"{name} {text}", test) for text, test in bounds.items())
 
 
 def _relation_rules(spreads: Sequence[_Spread]) -> Iterator[Rule]:
@@ -155,9 +182,11 @@ def _relation_rules(spreads: Sequence[_Spread]) -> Iterator[Rule]:
 
 
 def _key_rules(key: str, others: Sequence[str]) -> Iterator[Rule]:
-    yield Rule("unique", key, f"{key} is unique", F.count("*") == 1, key)
+    rows = F.count("*")
+    yield Rule("unique", key, f"{key} is unique", rows == 1, key, rows, lambda _, known: known > 0)
     for other in others:
         # Hashes keep the aggregation on fixed-width values. Only repeated keys are evidence.
         value = F.when(F.isnotnull(other), F.xxhash64(other))
         agree = F.when(F.count(other) > 1, F.min(value) == F.max(value))
-        yield Rule("dependency", other, f"{key} determines {other}", agree, key)
+        text = f"{key} determines {other}"
+        yield Rule("dependency", other, text, agree, key, F.min(value), operator.ne)

@@ -40,6 +40,7 @@ def test_empty_tables_give_no_rows(spark, empty, job):
         (jobs.learn_sales_forecast, "forecast BETWEEN 0 AND 1e30"),
         (jobs.learn_product_line, f"confidence BETWEEN 0 AND 1 AND predicted_line IN {LINES}"),
         (jobs.learn_suspicious_sales, "score BETWEEN 0 AND 1e30"),
+        (jobs.manual_order_slips, "score BETWEEN 0 AND 1e30"),
         (jobs.learn_quality_rules, "support BETWEEN 0.95 AND 1"),
     ],
 )
@@ -229,3 +230,45 @@ def test_learned_rules_hold_for_a_sound_delivery_and_catch_a_changed_one(spark):
     learned = {row.rule for row in tested}
     assert "id is unique" in learned
     assert not learned & {"number is unique", "buyer determines number", "shipped <= ordered"}
+
+
+def test_long_lists_of_codes_and_rules_with_little_evidence_are_reported(spark):
+    codes = [f"C{n:02d}" for n in range(30)]
+    many = frame(spark, zip([*codes * 9, *(f" {code.lower()}" for code in codes)]), "code string")
+    few = frame(spark, zip("XXYY"), "code string")
+    learned = learn_and_test({"many": many, "few": few}, {}).where("kind = 'value_set'")
+    assert bag(learned.select("rule", "evidence", "verdict")) == bag(
+        [
+            (f"code is one of {codes}", 300, "untested"),
+            ("code is one of ['X', 'Y']", 4, "too_little_evidence"),
+        ]
+    )
+
+
+def test_rules_learned_from_the_sample_know_its_codes_and_outlast_growth(spark, sample):
+    tested = jobs.learn_quality_rules(spark, sample).collect()
+    coded = {row.column_name for row in tested if row.kind == "value_set"}
+    assert coded >= {"cst_gndr", "cst_marital_status", "gen", "prd_line", "maintenance"}
+    ranges = [row for row in tested if row.kind == "range"]
+    assert not [row for row in ranges if row.column_name.endswith("_id")]
+    assert {row.verdict for row in ranges if "delivery date" in row.rule} == {"holds", "untested"}
+    reused = run_sql(sample, "SELECT * FROM crm_prd_delta SEMI JOIN crm_prd_info USING (prd_id)")
+    assert sum(row.clashes for row in tested if row.rule == "prd_id is unique") == len(reused) > 0
+
+
+@pytest.mark.parametrize(
+    ("levels", "expected"), [([100, 200, 300, 400], 500), ([100, 200, 300, 300], 330)]
+)
+def test_the_trend_is_damped_as_would_have_been_best_last_year(spark, levels, expected):
+    lines = [("Gear", date(2020 + n // 12, n % 12 + 1, 5), levels[n // 12]) for n in range(48)]
+    facts = frame(spark, lines, "category string, order_date date, sales_amount int")
+    forecasts = [row.forecast for row in forecast_revenue(facts, 2020, 2024).collect()]
+    assert forecasts == pytest.approx([expected] * 12)
+
+
+def test_lines_typed_by_hand_are_flagged_far_more_often_than_others(spark, sample):
+    by_hand, others = (
+        job(spark, sample).agg(F.avg(F.col("suspicious").cast("int"))).first()[0]
+        for job in (jobs.manual_order_slips, jobs.learn_suspicious_sales)
+    )
+    assert 3 * others < by_hand < 0.2
