@@ -8,11 +8,11 @@ equal when at most k characters are deleted from each.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.bags import spread
-from cupel.operators.joins import lookup
+from cupel.operators.joins import lookup, salted_join
 from cupel.sources.scratch import materialize, materialize_counted
 
 # The most texts that may share a segment, and about the most ids that travel with one text.
@@ -111,13 +111,10 @@ def _shared_variants(entries: DataFrame, max_edits: int) -> DataFrame:
         variants = variants.withColumn("place", places)
         variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "place", 1))
     # Variants are many and few are shared, so only two numbers of each go through the shuffle.
-    holders = Window.partitionBy("signature")
-    shared = materialize(
-        variants.select(F.xxhash64("entry.block", "rest").alias("signature"), "tag")
-        .withColumn("is_shared", F.min("tag").over(holders) != F.max("tag").over(holders))
-        .where("is_shared")
-        .distinct()
-    )
+    signed = variants.select(F.xxhash64("entry.block", "rest").alias("signature"), "tag")
+    holders = signed.groupBy("signature").agg((F.min("tag") != F.max("tag")).alias("are_several"))
+    common = holders.where("are_several").select("signature")
+    shared = materialize(salted_join(signed, common, ["signature"], "left_semi").distinct())
     return shared.join(tagged, "tag").select("signature", "entry")
 
 
@@ -126,4 +123,5 @@ def _sharing_signature(left: DataFrame, right: DataFrame) -> DataFrame:
     x, y = (F.struct(F.length(f"{side}.text"), F.col(f"{side}.ids")[0]) for side in "xy")
     # Spark underestimates exploded tables, and the hint keeps it from broadcasting one.
     partners = right.toDF("signature", "y").hint("merge")
-    return left.toDF("signature", "x").join(partners, "signature").where(x < y).select("x", "y")
+    pairs = salted_join(left.toDF("signature", "x"), partners, ["signature"], "inner")
+    return pairs.where(x < y).select("x", "y")
