@@ -10,7 +10,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.errors import DataError
 from cupel.gold.star import DIM_CUSTOMERS
+from cupel.incremental.star import LiveStar
 from cupel.jobs import JOBS
 from cupel.plans.bronze import import_bronze, load_bronze
 from cupel.plans.full_run import run_warehouse
@@ -19,10 +21,10 @@ from cupel.plans.load_log import LoadLog
 from cupel.plans.runner import LoadFailed
 from cupel.plans.silver import load_silver
 from cupel.quality.report import store_report
-from cupel.reports.stored import publish_key_metrics, stored_reports
+from cupel.reports.stored import publish_reports, stored_reports
 from cupel.schemas import CUSTOMERS, PRODUCTS
 from cupel.session import build_session
-from cupel.sources.extracts import read_raw_tables
+from cupel.sources.extracts import read_deliveries, read_raw_tables
 from cupel.sources.store import Store
 from cupel.sources.warehouse import SILVER, Warehouse
 from cupel.streaming import dedup, ingest, monitors
@@ -38,6 +40,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "stream": {"choices": _STREAMS},
     "landing": {"help": "the folder in which files arrive"},
     "options": {"nargs": "*", "metavar": "OPTION=VALUE", "help": "further arguments of the job"},
+    "--gold": {"action": "store_true", "help": "go on to build the star model"},
+    "--publish": {"action": "store_true", "help": "then rewrite the silver and gold tables"},
     "--reset": {"action": "store_true", "help": "drop every table first"},
     "--allowance": {"type": float, "default": 1.0, "help": "the share of lines that may be bad"},
     "--loaded-at": {"type": datetime.fromisoformat, "help": "the load time (default: now)"},
@@ -73,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = args.command(args)
     except UsageError as error:
         parser.error(str(error))
-    except LoadFailed as error:
+    except (DataError, LoadFailed) as error:
         print(error, file=sys.stderr)
         return 1
     if result is not None and args.output:
@@ -98,13 +102,15 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     cleaning = ("--loaded-at", "--strict", "--keep", "--basis")
-    add("run", _run, "root", "source", "--allowance", *cleaning, "--workers")
+    add("run", _run, "root", "source", "--allowance", *cleaning, "--workers", "--gold")
     add("init", _init, "root", "--reset")
     add("bronze", _bronze, "root", "source", "--allowance", "--resume", "--workers")
     add("import", _import, "root", "extracts")
     add("silver", _silver, "root", *cleaning, "--resume", "--workers")
     add("check", _check, "root", "--as-of", "--trailing")
     add("gold", _gold, "root", "--resume")
+    add("deliver", _deliver, "root", "extracts", "--publish")
+    add("views", _views, "root", "--as-of", "--workers")
     add("report", _report, "root", "name", "--as-of")
     add("log", _log, "root")
     add("stream", _stream, "root", "stream", "landing", "--every")
@@ -155,10 +161,24 @@ def _gold(args: Namespace) -> DataFrame:
     """Refresh the star model and its view of key metrics."""
     warehouse = _warehouse(args)
     log = load_gold(warehouse, **_load_options(args))
-    publish_key_metrics(warehouse)
+    publish_reports(warehouse, date.today(), ["key_metrics"])
     return log.orderBy("attempt", "step")
 
 
+def _deliver(args: Namespace) -> None:
+    """Carry new deliveries and deletions into the star model, without a reload."""
+    live = LiveStar(_warehouse(args))
+    for day in live.apply(*read_deliveries(live.store.spark, args.extracts)):
+        print(f"Applied the delivery of {day}")
+    if args.publish:
+        live.publish()
+
+
+def _views(args: Namespace) -> None:
+    """Publish the business reports as views of the gold layer."""
+    print(*publish_reports(_warehouse(args), args.as_of, workers=args.workers), sep="\n")
+
+
 def _report(args: Namespace) -> DataFrame:
     """Run a business report on the star model."""
     return _choose(args.name, stored_reports(_warehouse(args), args.as_of))()

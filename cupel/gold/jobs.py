@@ -10,6 +10,7 @@ from cupel.plans.gold import load_dim_customers, load_dim_products, load_gold
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from cupel.silver import jobs as silver
 from cupel.sources.extracts import read_extract
+from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Warehouse
 
 
@@ -54,6 +55,12 @@ def sales_margin_as_of(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def sales_customer_as_of(spark: SparkSession, source: str) -> DataFrame:
+    """Every order line with the version of its customer that was valid on the order date."""
+    versions = materialize(history.customer_history(read_extract(spark, source, CUSTOMERS)))
+    return history.with_customer_versions(silver.silver_crm_sales_details(spark, source), versions)
+
+
 def _customer_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     return {
         CUSTOMERS: silver.silver_crm_cust_info(spark, source),

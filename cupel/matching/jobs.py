@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.gold import derived
 from cupel.matching.customers import identity_clusters, similar_customers
+from cupel.matching.golden import golden_records
 from cupel.schemas import CUSTOMERS
+from cupel.silver import jobs as silver
 from cupel.sources.extracts import read_extract
 
 
@@ -16,3 +18,12 @@ def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
 def similar_customer_pairs(spark: SparkSession, source: str, max_edits: int = 2) -> DataFrame:
     """People who are probably registered twice, despite typing slips in the name."""
     return similar_customers(derived.customers(spark, source), max_edits)
+
+
+def customer_golden_records(spark: SparkSession, source: str) -> DataFrame:
+    """One record for each identity cluster, with the best known value of each column."""
+    return golden_records(
+        read_extract(spark, source, CUSTOMERS),
+        silver.silver_erp_cust_az12(spark, source),
+        silver.silver_erp_loc_a101(spark, source),
+    )

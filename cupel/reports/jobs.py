@@ -6,17 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.conventions import AS_OF, PERIOD_END, PERIOD_START
 from cupel.gold import derived
-from cupel.reports import customers, products, sales, sketches
+from cupel.plans.full_run import load_extracts
+from cupel.reports import backlog, customers, products, sales, sketches, stored
 from cupel.schemas import SALES
 from cupel.sources.extracts import read_extract
 from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import Warehouse
 
+_REPORTS_AT_ONCE = 4
 
-def key_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """The headline figures per year and overall, published to SQL users as the view key_metrics."""
-    sales.key_metrics(derived.facts(spark, source)).createOrReplaceTempView("key_metrics")
-    return spark.table("key_metrics")
+
+def key_metrics(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """The headline figures per year and overall, published to SQL users as a catalog view."""
+    figures = sales.key_metrics(derived.facts(spark, source))
+    view = Warehouse.at(spark, root).publish_view("gold", "key_metrics", figures)
+    if root is None:
+        # Nobody can know the name of a scratch warehouse's layer.
+        spark.sql(f"CREATE OR REPLACE VIEW key_metrics AS SELECT * FROM {view}")
+    return spark.table(view)
+
+
+def publish_report_views(
+    spark: SparkSession, source: str, as_of: date = AS_OF, root: str | None = None
+) -> DataFrame:
+    """Load a warehouse and publish its reports as views: what another session finds in them."""
+    warehouse = Warehouse.at(spark, root)
+    load_extracts(warehouse, source, as_of)
+    views = stored.publish_reports(warehouse, as_of, workers=_REPORTS_AT_ONCE)
+    return stored.profile_views(spark.newSession(), views)
+
+
+def daily_order_backlog(
+    spark: SparkSession, source: str, first: date = PERIOD_START, last: date = PERIOD_END
+) -> DataFrame:
+    """By day and category, what was ordered but not yet shipped, and how much was overdue."""
+    return backlog.daily_backlog(derived.facts(spark, source, product=["category"]), first, last)
+
+
+def yearly_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Each year's change in revenue per category, by volume, mix, price and product range."""
+    facts, goods = derived.facts(spark, source), derived.products(spark, source)
+    return products.revenue_bridge(facts, goods, PERIOD_START.year, PERIOD_END.year)
 
 
 def sales_by_category_country_year(spark: SparkSession, source: str) -> DataFrame:

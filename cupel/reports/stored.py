@@ -1,22 +1,77 @@
 """The business reports on a warehouse's stored star model."""
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Iterable
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from cupel.conventions import PERIOD_START
+from cupel.gold.history import margins
 from cupel.gold.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, with_dimensions
-from cupel.reports import customers, products, sales
-from cupel.sources.warehouse import Warehouse
+from cupel.operators.bags import union_all
+from cupel.reports import backlog, customers, products, sales
+from cupel.schemas import PRODUCTS, SALES
+from cupel.session import map_concurrently
+from cupel.sources.warehouse import SILVER, Warehouse
 
+# The reports that are published unless others are asked for.
+STANDARD_VIEWS = (
+    "key_metrics",
+    "sales_by_category_country_year",
+    "monthly_sales_trend",
+    "yearly_product_performance",
+    "top_products_by_country",
+    "sales_by_demographics",
+    "sales_margin_as_of",
+    "shipping_performance",
+    "customer_report",
+    "customer_rfm_segments",
+    "customer_order_sequence",
+    "cohort_retention",
+    "rolling_active_customers",
+    "product_abc_classes",
+    "products_bought_together",
+)
 
-def publish_key_metrics(warehouse: Warehouse) -> str:
-    """Define the headline figures as a view of the gold layer, and return its name."""
-    name = f"{warehouse.namespace('gold')}.key_metrics"
-    query = sales.KEY_METRICS.format(facts=warehouse.declare(FACT_SALES))
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-    return name
+
+def publish_reports(
+    warehouse: Warehouse, as_of: date, names: Iterable[str] = STANDARD_VIEWS, workers: int = 1
+) -> list[str]:
+    """Compute reports from the stored warehouse, and return the gold views that now show them.
+
+    A view shows stored rows, so a query on it costs no pass over the facts. Publish after each
+    load.
+    """
+    reports = stored_reports(warehouse, as_of)
+
+    def publish(name: str) -> str:
+        return warehouse.publish_view("gold", name, reports[name]())
+
+    return map_concurrently(warehouse.spark, publish, names, workers)
+
+
+def profile_views(spark: SparkSession, views: Iterable[str]) -> DataFrame:
+    """What a session finds in each column of the views: its rows, nulls and numeric total."""
+
+    def profile(place: int, column: StructField) -> Column:
+        number = F.col(column.name) if isinstance(column.dataType, NumericType) else F.lit(None)
+        return F.struct(
+            F.lit(column.name).alias("column_name"),
+            F.lit(place).alias("ordinal"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column.name)).alias("null_count"),
+            F.sum(number.cast("double")).alias("total"),
+        )
+
+    def profile_view(view: str) -> DataFrame:
+        rows = spark.sql(f"SELECT * FROM {view}")
+        columns = F.array(*(profile(*each) for each in enumerate(rows.schema, start=1)))
+        name = F.lit(view.rpartition(".")[2]).alias("view_name")
+        return rows.agg(columns.alias("columns")).select(name, F.inline("columns"))
+
+    return union_all(map(profile_view, views))
 
 
 def stored_reports(warehouse: Warehouse, as_of: date) -> dict[str, Callable[[], DataFrame]]:
@@ -24,6 +79,7 @@ def stored_reports(warehouse: Warehouse, as_of: date) -> dict[str, Callable[[],
     facts, buyers, goods = map(warehouse.read, (FACT_SALES, DIM_CUSTOMERS, DIM_PRODUCTS))
     people = buyers.select(*customers.DEMOGRAPHIC_COLUMNS)
     subcategories = goods.select("product_key", "category_id")
+    yesterday = as_of - timedelta(days=1)
     return {
         "key_metrics": lambda: sales.key_metrics(facts),
         "sales_by_category_country_year": lambda: sales.sales_cube(facts),
@@ -44,5 +100,14 @@ def stored_reports(warehouse: Warehouse, as_of: date) -> dict[str, Callable[[],
         ),
         "cohort_retention": lambda: customers.cohort_retention(facts),
         "customer_order_sequence": lambda: customers.order_sequence(facts),
-        "rolling_active_customers": lambda: customers.rolling_active(facts, PERIOD_START, as_of),
+        "rolling_active_customers": lambda: customers.rolling_active(
+            facts, PERIOD_START, yesterday
+        ),
+        "sales_margin_as_of": lambda: margins(
+            *map(warehouse.read, (SILVER[SALES], SILVER[PRODUCTS]))
+        ),
+        "daily_order_backlog": lambda: backlog.daily_backlog(facts, PERIOD_START, yesterday),
+        "yearly_revenue_bridge": lambda: products.revenue_bridge(
+            facts, goods, PERIOD_START.year, yesterday.year
+        ),
     }

@@ -7,12 +7,12 @@ import pytest
 from cupel.cli import main
 from cupel.conventions import AS_OF
 from cupel.jobs import JOBS
-from cupel.plans.gold import load_gold
-from cupel.reports.stored import stored_reports
+from cupel.plans.full_run import load_extracts
+from cupel.reports.stored import STANDARD_VIEWS, stored_reports
 from cupel.schemas import FEED_LINES, SALES
-from cupel.silver.tables import clean_all
 from cupel.sources.extracts import read_raw_tables
 from cupel.sources.store import Store
+from cupel.sources.warehouse import Warehouse
 from cupel.specs import load_specs
 from cupel.streaming.ingest import SILVER_SALES
 from tests.odd_rows import odd_tables
@@ -74,13 +74,29 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_reports_on_the_stored_model_equal_those_on_the_extracts(spark, warehouse, odd):
-    load_gold(warehouse, clean=clean_all(read_raw_tables(spark, odd), AS_OF))
+    load_extracts(warehouse, odd, AS_OF)
     specs = load_specs()
     for name, report in stored_reports(warehouse, AS_OF).items():
-        rows = report()
-        if name == "rolling_active_customers":
-            rows = rows.where(rows.report_date < AS_OF)
-        if name in specs:
-            assert_matches_sql(rows, odd, specs[name])
-        else:
-            assert bag(rows) == bag(JOBS[name](spark, odd))
+        if name not in specs:
+            assert bag(report()) == bag(JOBS[name](spark, odd))
+        elif name not in STANDARD_VIEWS:
+            assert_matches_sql(report(), odd, specs[name])
+
+
+def test_published_views_show_their_reports_to_another_session(spark, warehouse, odd, monkeypatch):
+    monkeypatch.setattr(Warehouse, "at", lambda *_: warehouse)
+    profile = JOBS["publish_report_views"](spark, odd).collect()
+    specs, other, expected = load_specs(), spark.newSession(), {}
+    for name in STANDARD_VIEWS:
+        view = other.sql(f"SELECT * FROM {warehouse.prefix}gold.{name}")
+        assert_matches_sql(view, odd, specs[name])
+        for place, (column, values) in enumerate(view.toArrow().to_pydict().items(), start=1):
+            numbers = [value for value in values if type(value) in (int, float)]
+            total = pytest.approx(sum(numbers)) if numbers else None
+            expected[name, column] = (place, len(values), values.count(None), total)
+    assert {row[:2]: row[2:] for row in profile} == expected
+
+
+def test_key_metrics_are_a_view_for_every_session(spark, odd):
+    figures = bag(JOBS["key_metrics"](spark, odd))
+    assert bag(spark.newSession().sql("SELECT * FROM key_metrics")) == figures

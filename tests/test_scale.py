@@ -6,13 +6,28 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.conventions import AS_OF
+from cupel.gold import derived
 from cupel.jobs import JOBS
 from cupel.operators.bags import repeat_rows
+from cupel.operators.baskets import frequent_pairs
+from cupel.operators.components import connected_components
 from cupel.operators.joins import lookup
 from cupel.operators.ordered import RunningTotal, scan_groups
 from cupel.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS, fits_broadcast, hot_keys
+from cupel.quality.checks import standard_checks
+from cupel.quality.report import findings
+from cupel.reports.sales import key_metrics
 from cupel.session import overridden
-from cupel.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
+from cupel.silver.tables import clean_all
+from cupel.sources.extracts import read_raw_tables
+from cupel.sources.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    release,
+    scratch_folder,
+    self_cleaning,
+)
 from tests.support import bag, frame, physical_plan
 
 ROWS = 60_000
@@ -110,3 +125,42 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_folder(cluster)
+
+
+def test_a_tiny_file_of_many_keys_is_not_broadcast(spark, tmp_path):
+    path = str(tmp_path / "keys")
+    spark.range(0, 3_000_000, numPartitions=1).write.option(
+        "parquet.writer.version", "v2"
+    ).parquet(path)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 200_000
+    assert not fits_broadcast(spark.read.parquet(path))
+    assert hot_keys(spark.read.parquet(path).selectExpr("id % 2 AS key"), ["key"]).count() == 2
+
+
+def test_the_quality_report_scans_each_table_once(spark, sample):
+    clean = clean_all(read_raw_tables(spark, sample), AS_OF)
+    plan = physical_plan(findings(standard_checks(AS_OF).values(), clean))
+    assert plan.count("FileScan") == 6
+    assert plan.count("Exchange hashpartitioning(cst_id") == 1
+
+
+def test_key_metrics_scan_the_sales_once(spark, sample):
+    plan = physical_plan(key_metrics(derived.facts(spark, sample)))
+    assert plan.count("FileScan") == 1 and "Expand" not in plan
+
+
+def test_the_pairs_of_a_best_seller_are_spread_over_tasks(spark, skewed):
+    items = F.explode(F.array(F.lit(-1), "id")).alias("item")
+    pairs = frequent_pairs(spark.range(ROWS).select(F.col("id").alias("basket"), items), 1)
+    assert largest_task_share(pairs) < 0.1
+    assert "_salt" in physical_plan(pairs)
+
+
+def test_jobs_of_many_steps_leave_only_their_result_in_scratch_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cupel.sources.scratch._shared_root", lambda _: str(tmp_path))
+    roots = connected_components(spark.range(8).selectExpr("id", "id + 1 AS next"))
+    copied = self_cleaning(lambda rows: materialize(materialize(rows)))(roots)
+    assert len(list(tmp_path.iterdir())) == 2
+    assert bag(copied) == bag((node, 0) for node in range(1, 9))
+    release(copied, spark.read.parquet(*roots.inputFiles()))
+    assert len(list(tmp_path.iterdir())) == 1
