@@ -1,11 +1,15 @@
 """What the operators share about tables of documents, which have at least `doc_id` and `text`."""
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import ROW_BYTES
+from cupel.llm.batches import MEGABYTE, ROW_BYTES
+
+# The type of `row_key`.
+ROW_KEY = "struct<doc_id: bigint, version: bigint>"
 
 
 def whole_text() -> Column:
@@ -14,8 +18,9 @@ def whole_text() -> Column:
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Only `doc_id` and a non-null `text`, so that no other column can get in the way."""
-    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    """Only `doc_id` and a valid, non-null `text`, so that no other column can get in the way."""
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    return documents.select(F.col("doc_id").cast("long"), text)
 
 
 def text_bytes(texts: DataFrame) -> int:
@@ -23,7 +28,10 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
 
 
-ROW_KEY = "struct<doc_id: bigint, version: bigint>"
+def task_count(rows: DataFrame, size: int, most_bytes: int) -> int:
+    """The fewest tasks for `size` bytes that each get `most_bytes` or less and leave no core idle."""
+    cores, needed = rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / most_bytes)
+    return max(1, needed, min(cores * math.ceil(needed / cores), size // MEGABYTE))
 
 
 def row_key() -> Column:

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.batches import (
-    MEGABYTE,
     Batches,
     binary_array,
     resized,
@@ -26,10 +25,9 @@ from cupel.llm.batches import (
     spread_ranges,
     whole_groups,
 )
-from cupel.llm.documents import text_bytes, texts_of
-from cupel.llm.tokens import BATCH_BYTES, DocumentTokenizer, flat_ids, packed
+from cupel.llm.documents import task_count, text_bytes, texts_of
+from cupel.llm.tokens import BATCH_BYTES, TASK_BYTES, DocumentTokenizer, flat_ids, packed
 
-_POOLS_PER_TASK = 8
 _NEARLY_FULL = 0.98
 
 # A window under construction: its load, and the numbers of its items.
@@ -54,12 +52,11 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("A sequence needs room for at least one token")
     texts = texts_of(documents)
-    pools = math.ceil(text_bytes(texts) / pool_bytes) or 1
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    tasks = min(pools, max(cores, math.ceil(pools / _POOLS_PER_TASK)))
+    size = text_bytes(texts)
+    pools = math.ceil(size / pool_bytes) or 1
     return (
         texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), pools).cast("int"))
-        .repartitionById(tasks, "pool")
+        .repartitionById(min(pools, task_count(texts, size, TASK_BYTES)), "pool")
         .sortWithinPartitions("pool", "doc_id", "text")
         .mapInArrow(
             partial(_pack_pools, tokenizer=tokenizer, capacity=capacity),

@@ -22,7 +22,16 @@ from sentencepiece import SentencePieceProcessor
 
 from cupel.llm.batches import MEGABYTE, Batches, binary_array, flat_bytes, resized
 from cupel.llm.documents import texts_of
-from cupel.llm.tokens import BATCH_BYTES, PROBE, WordCache, enclosed, flat_ids, packed
+from cupel.llm.tokens import (
+    BATCH_BYTES,
+    PROBE,
+    WordCache,
+    enclosed,
+    flat_ids,
+    id_array,
+    packed,
+    strings,
+)
 
 # How a model writes a space.
 _SPACE = "▁"
@@ -58,12 +67,11 @@ class PieceModel:
                 surfaces.append(piece.encode())
                 ids[piece], scores[piece] = number, library.get_score(number)
         model = cls(ids, scores, byte_ids, surfaces, library.bos_id(), library.eos_id())
-        if (
-            len(byte_ids) != 256
-            or any(" " in piece.lstrip(" ") for piece in ids)
-            or PieceEncoder(model).encode_word(f" {PROBE}") != library.encode(PROBE)
-        ):
-            raise ValueError(f"{path} is not a BPE model with byte fallback that leaves text as it is")
+        is_alike = len(byte_ids) == 256 and (
+            PieceEncoder(model).encode_word(f" {PROBE}") == library.encode(PROBE)
+        )
+        if not is_alike:
+            raise ValueError(f"{path} is no BPE model with byte fallback that leaves text as it is")
         return model
 
 
@@ -79,7 +87,12 @@ class PieceEncoder:
         self.matcher.make_automaton()
         self.compatible = lru_cache(_CACHED_PAIRS)(self._compatible)
         self.shorter = lru_cache(len(model.ids))(self._shorter)
-        self.cache = WordCache(lambda words: list(map(self.encode_word, words)))
+        # No merge crosses two bytes that are neighbours in no piece and in no character.
+        self.may_join = np.zeros((256, 256), bool)
+        self.may_join[:, 0x80:0xC0] = True
+        for neighbours in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
+            self.may_join[neighbours] = True
+        self.cache = WordCache(self._word_starts, self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, between the begin and the end id."""
@@ -131,6 +144,12 @@ class PieceEncoder:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return parts
 
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(~self.may_join.ravel()[data[:-1] * np.uint16(256) + data[1:]]) + 1
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        return id_array(list(map(self.encode_word, strings(words))))
+
     def _compatible(self, left: str, right: str) -> bool:
         return self.merge(left + right) == ([left, right] if left else [right])
 

@@ -10,7 +10,6 @@ Every attempt of a task writes a file of its own, and Spark commits the index la
 lost executor is named in no index row, so it is never read.
 """
 
-import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -28,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cupel.llm.batches import MEGABYTE, Batches, binary_array, bounds_of, resized
-from cupel.llm.documents import text_bytes, texts_of
-from cupel.llm.tokens import BATCH_BYTES, ID, DocumentTokenizer, flat_ids
+from cupel.llm.batches import Batches, binary_array, bounds_of, resized
+from cupel.llm.documents import task_count, text_bytes, texts_of
+from cupel.llm.tokens import BATCH_BYTES, ID, TASK_BYTES, DocumentTokenizer, flat_ids
 from cupel.sources.files import Location
 from cupel.sources.scratch import materialize, release
 
@@ -54,7 +53,7 @@ class Layout:
 
     chunk_tokens: int = 1 << 18
     bit_planes: bool = False
-    file_text_bytes: int = 48 * MEGABYTE
+    file_text_bytes: int = TASK_BYTES
     level: int = 3
 
 
@@ -74,8 +73,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     (target / "planes").make_folder()
     texts = texts_of(documents)
-    size, cores = text_bytes(texts), spark.sparkContext.defaultParallelism
-    files = max(math.ceil(size / layout.file_text_bytes), min(cores, size // MEGABYTE), 1)
+    files = task_count(texts, text_bytes(texts), layout.file_text_bytes)
     write = partial(_write_file, tokenizer=tokenizer, folder=target.path, layout=layout)
     chunks = materialize(
         texts.repartitionByRange(files, "doc_id")

@@ -7,6 +7,7 @@ integers: compact to shuffle, and what a trainer maps into memory.
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -19,17 +20,22 @@ from cupel.llm.batches import MEGABYTE, binary_array, bounds_of, flat_bytes
 
 ID = np.dtype("<u4")
 
-# So much text is encoded at a time.
-BATCH_BYTES = 6 * MEGABYTE
+# From an array of texts to one of their ids.
+Encode = Callable[[pa.Array], pa.Array]
 
-_CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 512
+# So much text is encoded at a time, and by one task. The longer a task, the fewer words are new to it.
+BATCH_BYTES, TASK_BYTES = 6 * MEGABYTE, 160 * MEGABYTE
+
+_CACHED_WORDS = 1_000_000
+_WORDS_PER_CALL, _WORDS_PER_TEXT = 8192, 32
 
 # The bytes that can begin a white-space or control character in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-# Made up to tell whether a tokenizer does anything that reaches across a space.
-PROBE = "  It's one of the  2,048 Ｗide ﬁelds in New York,\n\tisn't it?   é 𝄞𝄞 世界 ok "
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+# Made up to tell whether a tokenizer does anything that reaches from one word into the next.
+PROBE = "  It's one of the  2,048 Ｗide ﬁelds, e.g.\nin New York,\n\tisn't it?   é 𝄞𝄞 世界 ok "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -44,6 +50,15 @@ def packed(ids: Sequence[int]) -> bytes:
     return np.array(ids, ID).tobytes()
 
 
+def id_array(sequences: list[list[int]]) -> pa.Array:
+    ids = np.fromiter(chain.from_iterable(sequences), ID)
+    return binary_array(ids, bounds_of(list(map(len, sequences))))
+
+
+def strings(values: pa.Array) -> list[str]:
+    return values.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+
+
 def flat_ids(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all sequences end to end, and the bounds between the sequences."""
     data, bounds = flat_bytes(sequences)
@@ -59,29 +74,38 @@ def enclosed(sequences: pa.Array, before: Sequence[int], after: Sequence[int]) -
 class WordCache:
     """Encodes texts word by word, remembering a bounded number of words.
 
-    A word runs from one lone space up to the next, so it takes in all other white space.
+    `find_cuts` gives the places in some bytes at which a new word begins, judging by the byte before
+    and at most two from there on. `encode_words` turns an array of words into one of their ids.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
-        self.encode_words = encode_words
+    def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], encode_words: Encode):
+        self.find_cuts, self.encode_words = find_cuts, encode_words
         self.words = self.ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
-        cuts = _word_cuts(data, bounds)
-        # The words that came first are the likeliest to be common.
-        known, known_ids = self.words[:_CACHED_WORDS], self.ids[:_CACHED_WORDS]
-        numbered = pa.concat_arrays([known, binary_array(data, cuts)]).dictionary_encode()
-        self.words = numbered.dictionary
-        firsts = range(len(known), len(self.words), _WORDS_PER_CALL)
-        fresh = (self._look_up(self.words[first : first + _WORDS_PER_CALL]) for first in firsts)
-        self.ids = pa.concat_arrays([known_ids, *fresh])
-        ids, word_bounds = flat_bytes(self.ids.take(numbered.indices[len(known) :]))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[self.find_cuts(data)] = True
+        # What follows the last byte of a text belongs to another.
+        is_cut[bounds[bounds > 0] - 1] = False
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(data, cuts).dictionary_encode()
+        ids, word_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return binary_array(ids, word_bounds[np.searchsorted(cuts, bounds)])
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        ids = self.encode_words([word.decode(errors="replace") for word in words.to_pylist()])
-        return binary_array(np.fromiter(chain(*ids), ID), bounds_of(list(map(len, ids))))
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # The words that came first are the likeliest to be common.
+        known, known_ids = self.words[:_CACHED_WORDS], self.ids[:_CACHED_WORDS]
+        met = pc.index_in(known, distinct)
+        places = np.full(len(distinct), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        fresh = distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(fresh))
+        parts = (fresh[at : at + _WORDS_PER_CALL] for at in range(0, len(fresh), _WORDS_PER_CALL))
+        self.words = pa.concat_arrays([known, fresh])
+        self.ids = pa.concat_arrays([known_ids, *map(self.encode_words, parts)])
+        return self.ids.take(places)
 
 
 @dataclass(frozen=True)
@@ -100,7 +124,7 @@ class DocumentTokenizer:
     def from_file(cls, path: str | Path, end_id: int, **options) -> "DocumentTokenizer":
         return cls(Path(path).read_text(encoding="utf-8"), end_id, **options)
 
-    def start(self) -> Callable[[pa.Array], pa.Array]:
+    def start(self) -> Encode:
         """A function from texts to their ids, to be used for all batches of a task."""
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -108,24 +132,47 @@ class DocumentTokenizer:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self.plain_specials
+        whole = partial(_encode_apart, tokenizer)
+        by_word = WordCache(_word_starts, partial(_encode_words, tokenizer)).encode
+        probe = pa.array([PROBE, *map(str, tokenizer.get_added_tokens_decoder().values())])
+        encode = by_word if by_word(probe) == whole(probe) else whole
+        return lambda texts: enclosed(encode(texts), [], [self.end_id])
 
-        def ids_of(texts: list[str]) -> list[list[int]]:
-            return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        def encode_whole(texts: pa.Array) -> pa.Array:
-            return pa.array([packed(*ids_of([text])) for text in texts.to_pylist()], pa.large_binary())
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Each space or line feed with no white space beside it, and each stop or comma after a letter."""
+    inner = data[1:-1]
+    gaps = np.flatnonzero(_is_gap(inner) & (data[:-2] > 32)) + 1
+    marks = np.flatnonzero((inner == ord(".")) | (inner == ord(","))) + 1
+    return np.append(gaps[~_MAY_BE_SPACE[data[gaps + 1]]], marks[_IS_LETTER[data[marks - 1]]])
 
-        by_word, probe = WordCache(ids_of).encode, pa.array([PROBE])
-        encode = by_word if by_word(probe) == encode_whole(probe) else encode_whole
-        return lambda texts: enclosed(encode(texts), [], [self.end_id])
+
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The library has a cost per text, so words that would be cut apart again go in together."""
+    data, bounds = flat_bytes(words)
+    first, second, last = data.take([bounds[:-1], bounds[:-1] + 1, bounds[1:] - 1], mode="clip")
+    joins = _is_gap(first) & ~_MAY_BE_SPACE[second] & (last > 32)
+    apart = _encode_apart(tokenizer, words.filter(~joins))
+    together = _encode_together(tokenizer, words.filter(joins))
+    places = np.where(joins, len(apart) + np.cumsum(joins), np.cumsum(~joins)) - 1
+    return pa.concat_arrays([apart, together]).take(places)
+
+
+def _encode_apart(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return id_array([tokenizer.encode(text, add_special_tokens=False).ids for text in strings(texts)])
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and the places of spaces that have no white space next to them."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((data[1:-1] == 32) & (data[:-2] > 32)) + 1
-    is_cut[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
-    # What follows the last byte of a text belongs to another.
-    is_cut[bounds[bounds > 0] - 1] = False
-    is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
+def _encode_together(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    data, bounds = flat_bytes(words)
+    texts = binary_array(data, np.append(bounds[:-1:_WORDS_PER_TEXT], len(data)))
+    encodings = [tokenizer.encode(text, add_special_tokens=False) for text in strings(texts)]
+    ids, text_bounds = flat_ids(id_array([each.ids for each in encodings]))
+    # The library says at which character of its text each token starts.
+    word_starts = bounds_of(pc.utf8_length(words.cast(pa.large_string())))
+    starts = np.array([start for each in encodings for start, _ in each.offsets], np.int64)
+    starts += np.repeat(word_starts[:-1:_WORDS_PER_TEXT], np.diff(text_bounds))
+    return binary_array(ids, np.searchsorted(starts, word_starts))

@@ -34,7 +34,7 @@ def fit_toxicity(
     Labels that are null, have no id or have no document are ignored. An id labelled both ways is
     toxic. Without examples of both classes, every text scores the smoothed share of toxic ones.
     """
-    texts = _readable(documents)
+    texts = texts_of(documents)
     chosen = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
         .where(F.col("toxic").isin(0, 1))
@@ -60,7 +60,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     telling word. Rows with null or repeated ids are scored like any other. Nothing is shuffled.
     """
     score = 1 / (1 + F.exp(-model.slope * _gap() - model.intercept))
-    return _log_likelihoods(_readable(documents), model.classes).select(
+    return _log_likelihoods(texts_of(documents), model.classes).select(
         "doc_id",
         score.alias("score"),
         (score >= threshold).cast("int").alias("predicted"),
@@ -69,10 +69,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     )
 
 
-def _readable(documents: DataFrame) -> DataFrame:
-    return texts_of(documents).withColumn("text", F.make_valid_utf8("text"))
-
-
 def _gap() -> Column:
     return F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
 

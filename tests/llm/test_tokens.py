@@ -3,6 +3,7 @@
 import json
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,10 +11,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cupel.llm import tokens
-from cupel.llm.tokens import DocumentTokenizer, WordCache, tokenizer_file
+from cupel.llm.tokens import DocumentTokenizer, WordCache, id_array, tokenizer_file
 from tests.llm.support import prose, unpacked
 
-FRAGMENTS = [*"aZ1.' \n\t\x1c\x85  ᠎ 　́Σ世", " ", " ", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1.,' \n\t\x1c\x85  ᠎ 　́Σ世", " ", " ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -44,7 +45,8 @@ def test_special_strings_can_be_kept_plain():
 
 def test_the_cache_stays_bounded_and_right(monkeypatch):
     monkeypatch.setattr(tokens, "_CACHED_WORDS", 20)
-    cache, rng = WordCache(lambda words: [list(word.encode()) for word in words]), random.Random(0)
+    rng = random.Random(0)
+    cache = WordCache(lambda data: np.flatnonzero(data == 32), lambda words: id_array(words.tolist()))
     for text in [prose(rng, 30) for _ in range(3)] * 2:
         assert unpacked(cache.encode(pa.array([text]))[0].as_py()) == list(text.encode())
         assert len(cache.words) <= 50
