@@ -20,12 +20,15 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 _BREAK_IN_ROLE = "<|break|>"
 
 
-def format_chats(turns: DataFrame, trained_role: str = "assistant", max_turns: int = 512) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `formatted`, `loss_spans`.
+def format_chats(
+    turns: DataFrame, trained_role: str = "assistant", max_turns: int = 512
+) -> DataFrame:
+    """Format the conversations in rows of `conv_id`, `turn`, `role` and `text`.
 
-    The spans, each a `start` from 0 and a `length` in code points, cover the texts of `trained_role`.
-    A conversation of more than `max_turns` rows goes on in further parts, numbered from 0, each well
-    formed by itself. So no task gathers more rows than that, however long a conversation is.
+    The result has `conv_id`, `part`, the `formatted` text and its `loss_spans`. The spans, each a
+    `start` from 0 and a `length` in code points, cover the texts of `trained_role`. A conversation
+    of more than `max_turns` rows goes on in further parts, numbered from 0, each well formed by
+    itself. So no task gathers more rows than that, however long a conversation is.
 
     Rows go by `turn`, a null first, and ties by role and text. A repeated row is a turn of its own.
     A null role or text is empty, and the rows without an id are one conversation. Other columns are
@@ -38,7 +41,9 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", max_turns: i
     )
     part = F.floor((F.col("place") - 1) / max_turns).alias("part")
     turn = F.struct("place", "role", _escaped(F.col("text")).alias("text"))
-    collected = numbered.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    collected = numbered.groupBy("conv_id", part).agg(
+        F.sort_array(F.collect_list(turn)).alias("turns")
+    )
     marked = collected.withColumn("marked", _with_markers(_messages(F.col("turns")), trained_role))
     written = F.transform("marked", lambda each: F.concat(each["lead"], each["text"], each["tail"]))
     return marked.select(
@@ -54,7 +59,9 @@ def read_turns(formatted: Column) -> Column:
 
     def turns_of(message: Column) -> Column:
         header = F.substring_index(message, "\n", 1)
-        role = F.replace(F.substr(header, F.lit(len(START) + 1)), F.lit(_BREAK_IN_ROLE), F.lit("\n"))
+        role = F.replace(
+            F.substr(header, F.lit(len(START) + 1)), F.lit(_BREAK_IN_ROLE), F.lit("\n")
+        )
         texts = F.split(F.substr(message, F.length(header) + 2), re.escape(SEPARATOR))
 
         def spoken_by(name: Column) -> Column:
@@ -70,7 +77,9 @@ def read_turns(formatted: Column) -> Column:
 def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The text under each span of the loss mask, as it was given."""
     return F.transform(
-        loss_spans, lambda span: _unescaped(F.substring(formatted, span["start"] + 1, span["length"]))
+        loss_spans, lambda span: _unescaped(
+            F.substring(formatted, span["start"] + 1, span["length"])
+        )
     )
 
 
@@ -90,9 +99,13 @@ def _messages(turns: Column) -> Column:
         longer = last.withField("texts", F.array_append(last["texts"], turn["text"]))
         fresh = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
         merged = F.array_append(F.slice(messages, 1, F.size(messages) - 1), longer)
-        return F.when(last["role"] == turn["role"], merged).otherwise(F.array_append(messages, fresh))
+        return F.when(last["role"] == turn["role"], merged).otherwise(
+            F.array_append(messages, fresh)
+        )
 
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+    return F.aggregate(
+        turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add
+    )
 
 
 def _with_markers(messages: Column, trained_role: str) -> Column:
@@ -117,7 +130,9 @@ def _with_markers(messages: Column, trained_role: str) -> Column:
 def _loss_spans(marked: Column) -> Column:
     def advance(state: Column, turn: Column) -> Column:
         start, length = state["written"] + F.length(turn["lead"]), F.length(turn["text"])
-        more = F.array_append(state["spans"], F.struct(start.alias("start"), length.alias("length")))
+        more = F.array_append(
+            state["spans"], F.struct(start.alias("start"), length.alias("length"))
+        )
         return F.struct(
             (start + length + F.length(turn["tail"])).alias("written"),
             F.when(turn["is_trained"], more).otherwise(state["spans"]).alias("spans"),

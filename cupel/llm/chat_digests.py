@@ -20,8 +20,9 @@ _COUNTS = ["n_turns", "loss_chars", "formatted_chars"]
 def digest_chats(chats: DataFrame) -> DataFrame:
     """Store the result of `format_chats`, and give a row for each conversation that it holds.
 
-    `turns_sha256` covers role, line feed, text and line feed of each of the `n_turns`. `loss_sha256`
-    covers the `loss_chars` under the mask. `formatted_chars` is the length of all parts.
+    `turns_sha256` covers role, line feed, text and line feed of each of the `n_turns`.
+    `loss_sha256` covers the `loss_chars` under the mask. `formatted_chars` is the length of all
+    parts.
     """
     stored, continued = materialize_counted(chats, F.col("part") > 0)
     if not continued:
@@ -42,7 +43,9 @@ def digest_chats(chats: DataFrame) -> DataFrame:
 def _read_back(chats: DataFrame) -> DataFrame:
     formatted = F.col("formatted")
     loss = F.array_join(read_loss_texts(formatted, F.col("loss_spans")), "")
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return chats.withColumns({"turns": read_turns(formatted), "loss": loss}).select(
         "conv_id",
         "part",
@@ -68,7 +71,9 @@ def _digest_whole(conversations: DataFrame) -> DataFrame:
 def _digest_parts(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-        counts, digests = dict.fromkeys(_COUNTS, 0), {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
+        counts, digests = dict.fromkeys(_COUNTS, 0), {
+            "turns": hashlib.sha256(), "loss": hashlib.sha256()
+        }
         for part in parts:
             for name in counts:
                 counts[name] += part[name]

@@ -29,13 +29,13 @@ def text_bytes(texts: DataFrame) -> int:
 
 
 def task_count(rows: DataFrame, size: int, most_bytes: int) -> int:
-    """The fewest tasks for `size` bytes that each get `most_bytes` or less and leave no core idle."""
+    """The fewest tasks for `size` bytes that get `most_bytes` at most and leave no core idle."""
     cores, needed = rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / most_bytes)
     return max(1, needed, min(cores * math.ceil(needed / cores), size // MEGABYTE))
 
 
 def row_key() -> Column:
-    """Tells rows apart even where their ids are null or repeated, unless the texts are equal too."""
+    """Tells rows apart even where ids are null or repeated, unless the texts are equal too."""
     version = F.xxhash64(whole_text())
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"))
 

@@ -30,7 +30,9 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Every document's group of near copies, by shingles of four words."""
-    return near_duplicate_groups(_table(spark, source, "documents"), shingle_words=4, similarity=0.8)
+    return near_duplicate_groups(
+        _table(spark, source, "documents"), shingle_words=4, similarity=0.8
+    )
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
@@ -46,7 +48,7 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
-    """For every 50th embedding, the five others with the highest inner product, in steps of 1/256."""
+    """For every 50th embedding, the five others with the highest inner product, once quantized."""
     vector = quantized(F.col("embedding"), 256).alias("vector")
     vectors = _table(spark, source, "embeddings").select("vec_id", vector)
     return top_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
@@ -81,7 +83,7 @@ def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = Non
 def stored_tokens(
     spark: SparkSession, source: str, target: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
-    """Write all documents as token files, to `target` or to scratch space: what they hold of each."""
+    """Write token files to `target`, or to scratch space: what they hold of every document."""
     vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizers)
     tokenizer = DocumentTokenizer.from_file(vocabulary, end_id=0)
     target = target or scratch_folder(spark).path

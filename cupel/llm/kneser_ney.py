@@ -87,11 +87,15 @@ def fit_class_models(examples: DataFrame, max_entries: int) -> ClassModels:
 
     The models hold the `max_entries` commonest telling pairs, words and stems, each.
     """
-    triples = examples.mapInArrow(_triples, "before long, previous long, word long, is_toxic boolean")
+    triples = examples.mapInArrow(
+        _triples, "before long, previous long, word long, is_toxic boolean"
+    )
     pairs = materialize(
         triples.distinct()
         .groupBy("previous", "word")
-        .agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("ordinary"))
+        .agg(
+            F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("ordinary")
+        )
     )
     contexts = [F.count_if(F.col(name) > 0).alias(name) for name in CLASSES]
     words = materialize(pairs.groupBy("word").agg(*contexts, F.count("*").alias("shared")))

@@ -1,10 +1,10 @@
 """Drops lines whose template recurs across documents, such as "Posted by <*> on <*> May".
 
-Lines are parsed the way logs are. With numbers masked, a line goes down a tree of fixed depth, first
-by its number of tokens and then by its leading tokens, to a leaf. There each token's *support* is the
-number of lines that have it in the same place. A line's best-supported tokens are its constant part,
-and the others are variable fields. Unlike clustering line by line, this does not depend on the order
-of the lines, so a leaf of any size can be counted in parallel.
+Lines are parsed the way logs are. With numbers masked, a line goes down a tree of fixed depth,
+first by its number of tokens and then by its leading tokens, to a leaf. There each token's
+*support* is the number of lines that have it in the same place. A line's best-supported tokens are
+its constant part, and the others are variable fields. Unlike clustering line by line, this does not
+depend on the order of the lines, so a leaf of any size can be counted in parallel.
 """
 
 from collections.abc import Iterator, Mapping
@@ -55,8 +55,8 @@ def drop_recurring_lines(
     with many copies is not lost altogether.
 
     It also sets `n_lines` and `dropped_lines`, each a `line_no` from 1 and its `template`. Other
-    columns pass through, and any with these names are replaced. A null text becomes empty, and blank
-    lines stay. Ids may be null or repeated; rows equal in id and text count as one document.
+    columns pass through, and any with these names are replaced. A null text becomes empty, and
+    blank lines stay. Ids may be null or repeated; rows equal in id and text count as one document.
     """
     found = recurring_lines(documents, tree)
     if keep_first:
@@ -92,7 +92,7 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
 
 
 def _routed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that is not blank, masked and singly spaced, with its `leaf`: a hash of its path."""
+    """Each line with a word, masked and singly spaced, and its `leaf`: a hash of its path."""
     spaced = F.trim(F.regexp_replace(whole_text(), r"[\t\x0B\f\r]", " "))
     masked = F.regexp_replace(F.regexp_replace(spaced, "  +", " "), "[0-9]+", FIELD)
     keyed = documents.select(row_key().alias("doc"), masked.alias("text"))

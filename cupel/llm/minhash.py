@@ -57,11 +57,12 @@ def overlaps(these: pa.ListArray, those: pa.ListArray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CirculantMinHash:
-    """Signatures of `bands` times `rows` coordinates, from just two permutations of `universe` slots.
+    """Signatures of `bands` times `rows` coordinates, from two permutations of `universe` slots.
 
     The first permutation scatters a set over the slots. Coordinate k is the least value that the
-    second permutation, shifted circularly by k, gives to any of them. Two sets of Jaccard similarity
-    j share no band with probability (1 - j^rows)^bands: 1 in 20 million at 0.8, by default.
+    second permutation, shifted circularly by k, gives to any of them. Two sets of Jaccard
+    similarity j share no band with probability (1 - j^rows)^bands: 1 in 20 million at 0.8, by
+    default.
     """
 
     bands: int = 32
@@ -85,7 +86,7 @@ class CirculantMinHash:
 
     @cached_property
     def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first permutation, and a view with each slot's value under every shift of the second."""
+        """The first permutation, and each slot's value under every shift of the second."""
         random = np.random.default_rng(self.seed)
         first, second = (random.permutation(self.universe).astype(np.uint32) for _ in range(2))
         length = self.bands * self.rows

@@ -93,7 +93,9 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     )
 
 
-def _link_originals(originals: DataFrame, texts: DataFrame, width: int, least: Fraction) -> DataFrame:
+def _link_originals(
+    originals: DataFrame, texts: DataFrame, width: int, least: Fraction
+) -> DataFrame:
     """Each linked `node` with its `root`."""
     members = originals.select("node", F.explode("buckets").alias("bucket"))
     pivots = (

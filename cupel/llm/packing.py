@@ -1,8 +1,8 @@
 """Packs tokenized documents into training sequences, by Karmarkar-Karp multiway differencing.
 
-A document is cut only if it is longer than a sequence: it then fills whole sequences, and its rest is
-packed like a short document. Documents are dealt by a hash into pools of a few megabytes, and each
-pool is packed on its own. Only the text is shuffled, once, before it is tokenized.
+A document is cut only if it is longer than a sequence: it then fills whole sequences, and its rest
+is packed like a short document. Documents are dealt by a hash into pools of a few megabytes, and
+each pool is packed on its own. Only the text is shuffled, once, before it is tokenized.
 """
 
 import heapq
@@ -43,8 +43,8 @@ def pack_documents(
     """The pieces of all documents, each placed in a sequence of at most `capacity` tokens.
 
     A piece has its `doc_id`, its `start` and `length` among the `doc_tokens` of that document, its
-    `ids`, its `sequence_id` and its `offset` there. Sequence ids are unique but not consecutive. The
-    result does not depend on how the input is partitioned.
+    `ids`, its `sequence_id` and its `offset` there. Sequence ids are unique but not consecutive.
+    The result does not depend on how the input is partitioned.
 
     A null or empty text has only the end id. Each row is a document of its own, so ids may be null
     or repeated. Other columns are ignored.
@@ -67,7 +67,7 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
-    """Each `sequence_id` with its `n_tokens` and `ids`, padded unless that number is a power of two."""
+    """Each `sequence_id` with its `n_tokens` and `ids`, padded except at a power of two."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), ordered.alias("parts")

@@ -69,7 +69,8 @@ class QualityRules:
 def clean_lines(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents with their failing lines removed from `text`, and with a verdict each.
 
-    It sets these columns, all measured on the text as it came, with words parted by ASCII white space:
+    It sets these columns, all measured on the text as it came, with words parted by ASCII white
+    space:
 
     - `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an earlier
       one) and `n_repeat_words` (words in any run of five that occurs twice);

@@ -1,8 +1,8 @@
 """Removes every passage of some length that occurs twice anywhere in a corpus, exactly.
 
-The corpus's suffix array is built in buckets, and only where a repeat is possible. Texts are cut into
-`segments`, such that equal windows fall under one key. A segment whose key occurs once is settled
-without its bytes being shuffled. The others are sorted bucket by bucket, see `suffix_sort`.
+The corpus's suffix array is built in buckets, and only where a repeat is possible. Texts are cut
+into `segments`, such that equal windows fall under one key. A segment whose key occurs once is
+settled without its bytes being shuffled. The others are sorted bucket by bucket, see `suffix_sort`.
 
 Equal segments in a batch travel as one. A bucket that is crowded all the same is cut into narrower
 segments with longer keys, until each is small or is a single window that folds into one row.
@@ -38,8 +38,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, max_bucket: int =
     and `kept_bytes`. In `text`, a character goes if its first byte does, so the text stays valid.
     Other columns pass through, and any with these names are replaced.
 
-    A null text becomes empty. Ids play no part, so they may be null or repeated; a repeated row is a
-    copy like any other.
+    A null text becomes empty. Ids play no part, so they may be null or repeated; a repeated row is
+    a copy like any other.
     """
     if min_bytes < 1 or max_bucket < 4:
         raise ValueError("A repeat needs at least one byte, and a bucket room for four segments")
@@ -68,7 +68,9 @@ def _repeated_spans(texts: DataFrame, width: int, max_bucket: int) -> DataFrame:
         sortable.append(candidates.where(~is_crowded))
         if not crowded:
             break
-        levels.append(materialize(_narrow(candidates.where(is_crowded), width, windows, max_bucket)))
+        levels.append(
+            materialize(_narrow(candidates.where(is_crowded), width, windows, max_bucket))
+        )
         candidates = _in_company(levels[-1])
 
     found = (
@@ -111,7 +113,9 @@ def _narrow(crowded: DataFrame, width: int, windows: int, max_bucket: int) -> Da
     return (
         crowded.repartition("key", salt)
         .sortWithinPartitions("key")
-        .mapInArrow(partial(_cut_finer, width=width, windows=windows), f"{_SEGMENT}, content binary")
+        .mapInArrow(
+            partial(_cut_finer, width=width, windows=windows), f"{_SEGMENT}, content binary"
+        )
     )
 
 
@@ -139,7 +143,9 @@ def _outside(data: Column, spans: Column) -> Column:
     def gaps(cuts: Column) -> Column:
         starts = F.array_prepend(cuts["stop"], F.lit(0).cast("long"))
         stops = F.array_append(cuts["start"], F.length(data).cast("long"))
-        return F.zip_with(starts, stops, lambda start, stop: _bytes(data, start, stop).cast("string"))
+        return F.zip_with(
+            starts, stops, lambda start, stop: _bytes(data, start, stop).cast("string")
+        )
 
     return F.array_join(let(spans, gaps), "")
 
@@ -178,11 +184,13 @@ def _sort_buckets(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(resized(batches, "content", MEGABYTE), "key"):
         segments, shifts = _shipped(batch)
         _, buckets = np.unique(batch["key"], return_inverse=True)
-        yield pa.record_batch(_in_texts(segments.shared_parts(buckets, width), batch["doc"], shifts))
+        yield pa.record_batch(
+            _in_texts(segments.shared_parts(buckets, width), batch["doc"], shifts)
+        )
 
 
 def _shipped(batch: pa.RecordBatch) -> tuple[Segments, np.ndarray]:
-    """A segment for each row, and what turns places among their bytes into places in their texts."""
+    """A segment for each row, and what turns places in the batch into places in the texts."""
     data, bounds = flat_bytes(batch["content"])
     shifts = batch["start"].to_numpy() - bounds[:-1]
     cores = batch["core"].to_numpy() - shifts
@@ -195,7 +203,9 @@ def _in_texts(segments: Segments, docs: pa.Array, shifts: np.ndarray) -> dict:
     return {"doc": docs.take(rows), "start": starts, "stop": stops}
 
 
-def _keyed(segments: Segments, keys: np.ndarray, docs: pa.Array, shifts: np.ndarray) -> pa.RecordBatch:
+def _keyed(
+    segments: Segments, keys: np.ndarray, docs: pa.Array, shifts: np.ndarray
+) -> pa.RecordBatch:
     """Rows of segments. Equal ones are marked as `repeated`, and only one of them keeps its key."""
     repeated, spare = segments.copies(keys)
     return pa.record_batch(

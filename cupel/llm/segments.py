@@ -47,7 +47,7 @@ class Segments:
         return Segments(self.data, *(column[chosen] for column in columns))
 
     def narrowed(self, width: int, windows: int) -> "Segments":
-        """Parts of at most `windows` windows, whose cores are the `width - windows + 1` bytes in all.
+        """Parts of at most `windows` windows, each with a core of `width - windows + 1` bytes.
 
         The cuts are counted from the core, so equal windows again get equal cores.
         """
@@ -57,7 +57,9 @@ class Segments:
         parts = self.only(parents)
         cores = parts.cores - steps * windows
         starts = np.maximum(parts.starts, cores - windows + 1)
-        return Segments(self.data, parts.rows, starts, cores, np.minimum(parts.stops, cores + width))
+        return Segments(
+            self.data, parts.rows, starts, cores, np.minimum(parts.stops, cores + width)
+        )
 
     def keys(self, core_size: int) -> np.ndarray:
         raw, digest = self.data.tobytes(), xxhash.xxh3_64_intdigest
@@ -65,7 +67,9 @@ class Segments:
         return np.array(hashes, np.uint64).view(np.int64)
 
     def contents(self) -> list[bytes]:
-        raw, edges = self.data.tobytes(), zip(self.starts.tolist(), self.stops.tolist(), strict=True)
+        raw, edges = self.data.tobytes(), zip(
+            self.starts.tolist(), self.stops.tolist(), strict=True
+        )
         return [raw[start:stop] for start, stop in edges]
 
     def copies(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -134,7 +134,7 @@ class PieceEncoder:
         return pieces[1:]
 
     def merge(self, text: str) -> list[str]:
-        """Merge characters by the definition: the best-scored pair first, and of those the leftmost."""
+        """Merge characters by the definition: always the leftmost of the best-scored pairs."""
         scores, parts = self.model.scores, list(text)
         while len(parts) > 1:
             ranks = [scores.get(left + right, -np.inf) for left, right in pairwise(parts)]
@@ -175,7 +175,9 @@ class PieceDecoder:
         text_bounds = surface_bounds[bounds]
         first_shown = np.searchsorted(surface_bounds, text_bounds[:-1], "right") - 1
         texts = []
-        for raw, first in zip(binary_array(data, text_bounds).to_pylist(), first_shown, strict=True):
+        for raw, first in zip(
+            binary_array(data, text_bounds).to_pylist(), first_shown, strict=True
+        ):
             is_padded = raw.startswith(b" ") and self.is_piece[ids[first]]
             texts.append(_as_text(raw[1:] if is_padded else raw))
         return pa.array(texts, pa.string())
@@ -203,8 +205,8 @@ def encode_pieces(documents: DataFrame, model: PieceModel, decoded: bool = False
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Each row's `doc_id` and `ids` with the `text` that they stand for.
 
-    Null ids give the empty text, and a byte that belongs to no character gives U+FFFD. An id outside
-    the vocabulary is an error.
+    Null ids give the empty text, and a byte that belongs to no character gives U+FFFD. An id
+    outside the vocabulary is an error.
     """
     ids = F.coalesce("ids", F.lit(packed([]))).alias("ids")
     return encoded.select(F.col("doc_id").cast("long"), ids).mapInArrow(

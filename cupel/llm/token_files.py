@@ -3,8 +3,8 @@
     <folder>/planes/*.bin   chunk after chunk; a chunk is one zstandard frame for each of its planes
     <folder>/index/         a Parquet row for each chunk
 
-A chunk is a fixed number of 32-bit ids, fewer at the end of a file. Plane p has byte p, or bit p, of
-each of them, least significant first. The high planes are almost constant and shrink to nothing.
+A chunk is a fixed number of 32-bit ids, fewer at the end of a file. Plane p has byte p, or bit p,
+of each of them, least significant first. The high planes are almost constant and shrink to nothing.
 
 Every attempt of a task writes a file of its own, and Spark commits the index last. A file left by a
 lost executor is named in no index row, so it is never read.
@@ -60,12 +60,13 @@ class Layout:
 def write_token_files(
     documents: DataFrame, tokenizer: DocumentTokenizer, folder: str, layout: Layout = Layout()
 ) -> None:
-    """Write the ids of all documents, in ascending `doc_id` order, to a folder that has no index yet.
+    """Write the ids of all documents, by ascending `doc_id`, to a folder that has no index yet.
 
     Executors must reach the folder through Arrow: a shared mount, HDFS, S3, GCS or Azure.
 
-    A null or empty text has only the end id. Each row is a document of its own; null ids come first,
-    and rows that share an id go by their text. No rows give an empty index. Other columns are ignored.
+    A null or empty text has only the end id. Each row is a document of its own; null ids come
+    first, and rows that share an id go by their text. No rows give an empty index. Other columns
+    are ignored.
     """
     spark = documents.sparkSession
     target = Location(spark, folder).absolute()
@@ -90,7 +91,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's `doc_id`, `start` in the whole sequence of ids, `n_tokens` and `ids`."""
+    """Each stored document's `doc_id`, `start` among all ids, `n_tokens` and `ids`."""
     index, path = _open_index(spark, folder)
     number = F.substring_index("file", "-", 1).cast("int")
     files = (index.agg(F.max(number)).first()[0] or 0) + 1
@@ -98,13 +99,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         index.repartitionById(files, number)
         .sortWithinPartitions("start")
         .mapInArrow(
-            partial(_read_documents, folder=path), "doc_id long, start long, n_tokens long, ids binary"
+            partial(
+                _read_documents, folder=path
+            ), "doc_id long, start long, n_tokens long, ids binary"
         )
     )
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The stored ids from `start` to before `stop`, as a `start` and `ids` for each chunk touched."""
+    """The stored ids from `start` to before `stop`, as a `start` and `ids` per chunk."""
     index, path = _open_index(spark, folder)
 
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -174,7 +177,9 @@ def _cut_chunks(
     for batch in resized(batches, "text", BATCH_BYTES):
         ids, bounds = flat_ids(encode(batch["text"]))
         filled, pending = len(pending), np.concatenate([pending, ids])
-        for doc_id, count in zip(batch["doc_id"].to_pylist(), np.diff(bounds).tolist(), strict=True):
+        for doc_id, count in zip(
+            batch["doc_id"].to_pylist(), np.diff(bounds).tolist(), strict=True
+        ):
             filled += count
             while filled > size:
                 yield pending[:size], doc_ids, doc_tokens

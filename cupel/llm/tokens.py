@@ -23,7 +23,8 @@ ID = np.dtype("<u4")
 # From an array of texts to one of their ids.
 Encode = Callable[[pa.Array], pa.Array]
 
-# So much text is encoded at a time, and by one task. The longer a task, the fewer words are new to it.
+# So much text is encoded at a time, and by one task. The longer a task, the fewer words are new to
+# it.
 BATCH_BYTES, TASK_BYTES = 6 * MEGABYTE, 160 * MEGABYTE
 
 _CACHED_WORDS = 1_000_000
@@ -74,8 +75,9 @@ def enclosed(sequences: pa.Array, before: Sequence[int], after: Sequence[int]) -
 class WordCache:
     """Encodes texts word by word, remembering a bounded number of words.
 
-    `find_cuts` gives the places in some bytes at which a new word begins, judging by the byte before
-    and at most two from there on. `encode_words` turns an array of words into one of their ids.
+    `find_cuts` gives the places in some bytes at which a new word begins, judging by the byte
+    before and at most two from there on. `encode_words` turns an array of words into one of their
+    ids.
     """
 
     def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], encode_words: Encode):
@@ -140,7 +142,7 @@ class DocumentTokenizer:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Each space or line feed with no white space beside it, and each stop or comma after a letter."""
+    """Each space or line feed that stands alone, and each stop or comma after a letter."""
     inner = data[1:-1]
     gaps = np.flatnonzero(_is_gap(inner) & (data[:-2] > 32)) + 1
     marks = np.flatnonzero((inner == ord(".")) | (inner == ord(","))) + 1
@@ -163,7 +165,9 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
 
 
 def _encode_apart(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    return id_array([tokenizer.encode(text, add_special_tokens=False).ids for text in strings(texts)])
+    return id_array(
+        [tokenizer.encode(text, add_special_tokens=False).ids for text in strings(texts)]
+    )
 
 
 def _encode_together(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:

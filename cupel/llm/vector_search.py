@@ -34,10 +34,11 @@ def quantized(embedding: Column, scale: int) -> Column:
 def top_matches(
     vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = 16_384, block_rows: int = 8192
 ) -> DataFrame:
-    """The k vectors with the highest inner product for each query: `query_id`, `rank`, `vec_id`, `score`.
+    """Each query's k highest inner products, as `query_id`, `rank`, `vec_id` and `score`.
 
     Both tables have a `vec_id` and a `vector` of integers; other columns are ignored. A query never
-    matches its own id, ties go to the smaller id, and with fewer than k candidates all are returned.
+    matches its own id, ties go to the smaller id, and with fewer than k candidates all are
+    returned.
 
     A row takes no part if its id, its vector or a component is null, or if the vector is so long
     that its scores could pass 64 bits. Rows that share an id count once, with the greatest vector.
@@ -115,7 +116,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
 
 
 def _exact_matrix(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows: of floats if no sum of products is rounded, else of Python's integers."""
+    """The vectors as rows: of floats if no sum of products is rounded, else of exact integers."""
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), max(1, lengths.max())), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()

@@ -16,7 +16,10 @@ def batches_of(values: list, kind: pa.DataType, size: int) -> list[pa.RecordBatc
 @settings(deadline=None)
 @given(st.lists(st.text(max_size=90)), st.integers(1, 5), st.integers(1, 500))
 def test_resized_batches_keep_all_rows_and_end_once_full(texts, rows, size):
-    found = [each["value"].to_pylist() for each in resized(batches_of(texts, pa.string(), rows), "value", size)]
+    found = [
+        each["value"].to_pylist()
+        for each in resized(batches_of(texts, pa.string(), rows), "value", size)
+    ]
     assert sum(found, []) == texts
     assert all(batch and sum(len(text.encode()) for text in batch[:-1]) < size for batch in found)
 
@@ -25,7 +28,10 @@ def test_resized_batches_keep_all_rows_and_end_once_full(texts, rows, size):
 @given(st.lists(st.integers(0, 8)).map(sorted), st.integers(1, 5))
 def test_no_group_is_split(keys, rows):
     keys = [None if key % 3 == 1 else key for key in keys]
-    found = [each["value"].to_pylist() for each in whole_groups(batches_of(keys, pa.int64(), rows), "value")]
+    found = [
+        each["value"].to_pylist()
+        for each in whole_groups(batches_of(keys, pa.int64(), rows), "value")
+    ]
     assert sum(found, []) == keys and all(found)
     assert all(sum(key in batch for batch in found) == 1 for key in set(keys) - {None})
 

@@ -17,10 +17,18 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark):
     clean = {n: prose(rng, 20_000 if n == 0 else 150) for n in (None, *range(10))}
     footer, passage = "Printed on day {} of the fair.", prose(rng, 51)
     texts = clean | {n: f"{clean[n]}\n{footer.format(n)}" for n in range(1, 6)}
-    texts |= {6: f"{clean[6]}\nHome | News | Help", 7: f"{clean[7]}({passage})", 8: f"{clean[8]}[{passage}]"}
+    texts |= {
+        6: f"{clean[6]}\nHome | News | Help",
+        7: f"{clean[7]}({passage})",
+        8: f"{clean[8]}[{passage}]",
+    }
     texts |= {20: f"{clean[9]} Again.", 21: "spam " * 50}
     rows = [*texts.items(), (9, clean[9]), *enumerate(ODD_TEXTS, 100)]
-    extras = {"n_chars": F.length("text").cast("long"), "kept": F.lit("a"), "spans": F.lit(None).cast("string")}
+    extras = {
+        "n_chars": F.length("text").cast("long"),
+        "kept": F.lit("a"),
+        "spans": F.lit(None).cast("string"),
+    }
     docs = documents(spark, rows).withColumns(extras)
 
     counts = []

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from cupel.llm.jobs import line_dedup
 from cupel.llm.line_templates import TemplateTree, drop_recurring_lines
-from tests.llm.support import ODD_TEXTS, assert_matches_statement, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_matches_statement,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import bag
 
 
@@ -16,14 +22,20 @@ from tests.support import bag
 def test_variable_fields_are_generalised(spark, keep_first):
     rng = random.Random(0)
     bodies = [f"{prose(rng, 9)}\n\nPosted by {prose(rng, 5)}" for _ in range(8)]
-    texts = [f"Posted  by {prose(rng, 1)} on May {n}th, 20{n}\r\n{body}" for n, body in enumerate(bodies)]
-    found = sorted(drop_recurring_lines(documents(spark, enumerate(texts)), keep_first=keep_first).collect())
+    texts = [
+        f"Posted  by {prose(rng, 1)} on May {n}th, 20{n}\r\n{body}" for n, body in enumerate(bodies)
+    ]
+    found = sorted(
+        drop_recurring_lines(documents(spark, enumerate(texts)), keep_first=keep_first).collect()
+    )
     assert [row.text for row in found] == [texts[0] if keep_first else bodies[0], *bodies[1:]]
     assert list(map(tuple, found[-1].dropped_lines)) == [(1, "Posted by <*> on May <*>th, <*>")]
 
 
 def test_a_template_must_recur_in_enough_different_documents(spark):
-    rows = [(n, "in five\nin four\nin four") for n in (None, 1, 2, 3)] * 2 + [(3, "in five"), (4, None)]
+    rows = [(n, "in five\nin four\nin four") for n in (None, 1, 2, 3)] * 2 + [
+        (3, "in five"), (4, None)
+    ]
     docs = with_clashing_columns(documents(spark, rows), "key", "found", "line", "n_lines")
     found = drop_recurring_lines(docs)
     expected = [(n, "in four\nin four") for n in (None, 1, 2, 3)] * 2 + [(3, ""), (4, "")]
@@ -36,7 +48,9 @@ def test_large_and_hot_leaves_give_the_same_result(spark, either_scale, tmp_path
     rng = random.Random(1)
 
     def line() -> str:
-        return " ".join(rng.choices(["a", "b", "c7", "d\t", "é"], [8, 3, 2, 1, 1], k=rng.randint(0, 8)))
+        return " ".join(
+            rng.choices(["a", "b", "c7", "d\t", "é"], [8, 3, 2, 1, 1], k=rng.randint(0, 8))
+        )
 
     texts = ["\n".join(line() for _ in range(8)) for _ in range(80)]
     docs = documents(spark, enumerate([*texts, *ODD_TEXTS, "a a\n" * 5000 + prose(rng, 50_000)]))

@@ -72,7 +72,9 @@ def test_the_threshold_is_exact_and_whole_texts_count(spark):
 def test_a_crowded_bucket_takes_about_one_comparison_for_each_member(spark, monkeypatch):
     rng, compared = random.Random(1), []
     base, passage = prose(rng, 100), prose(rng, 60)
-    texts = [f"{base} {n}" for n in range(300)] + [f"{passage} {prose(rng, 20)}" for _ in range(300)]
+    texts = [f"{base} {n}" for n in range(300)] + [
+        f"{passage} {prose(rng, 20)}" for _ in range(300)
+    ]
 
     def counting(compare, rows, *rest):
         compared.append(rows.count())
@@ -86,9 +88,13 @@ def test_a_crowded_bucket_takes_about_one_comparison_for_each_member(spark, monk
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(None, "a b"), (None, "a b"), (5, "a b"), (5, "a b"), (5, "c d"), (7, "C  D"), (8, None)]
+    rows = [
+        (None, "a b"), (None, "a b"), (5, "a b"), (5, "a b"), (5, "c d"), (7, "C  D"), (8, None)
+    ]
     docs = with_clashing_columns(documents(spark, rows), "kept_id", "place")
-    expected = [(None, 1, None, True)] * 2 + [(5, 1, 5, True)] * 3 + [(7, 1, 5, False), (8, 0, 8, True)]
+    expected = [(None, 1, None, True)] * 2 + [(5, 1, 5, True)] * 3 + [
+        (7, 1, 5, False), (8, 0, 8, True)
+    ]
     assert bag(near_duplicate_groups(docs)) == bag(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from cupel.llm.jobs import packed_pieces
 from cupel.llm.packing import fit_windows, largest_differencing, pack_documents, padded_sequences
 from cupel.llm.tokens import DocumentTokenizer, packed, tokenizer_file
-from tests.llm.support import ODD_TEXTS, documents, library_ids, prose, unpacked, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    library_ids,
+    prose,
+    unpacked,
+    with_clashing_columns,
+)
 from tests.support import bag
 
 VOCABULARY = "word_bpe_49k.json"
@@ -57,12 +64,18 @@ def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark):
     lengths = sequence_lengths(found, 64)
     assert bag((p.doc_id, p.start, p.length, p.ids, p.doc_tokens) for p in found) == bag(
         (doc_id, start, len(ids[start : start + 64]), packed(ids[start : start + 64]), len(ids))
-        for (doc_id, _), ids in zip(rows, library_ids(VOCABULARY, [t for _, t in rows], 2), strict=True)
+        for (doc_id, _), ids in zip(
+            rows, library_ids(VOCABULARY, [t for _, t in rows], 2), strict=True
+        )
         for start in range(0, len(ids), 64)
     )
-    assert bag(pack_documents(docs.repartition(3), tokenizer(), 64, pool_bytes=20_000)) == bag(found)
+    assert bag(
+        pack_documents(docs.repartition(3), tokenizer(), 64, pool_bytes=20_000)
+    ) == bag(found)
 
-    sequences = {row.sequence_id: unpacked(row.ids) for row in padded_sequences(pieces, 99, 64).collect()}
+    sequences = {
+        row.sequence_id: unpacked(row.ids) for row in padded_sequences(pieces, 99, 64).collect()
+    }
     assert all(sequences[p.sequence_id][p.offset :][: p.length] == unpacked(p.ids) for p in found)
     for number, length in lengths.items():
         assert sequences[number][length:] == [99] * (0 if length.bit_count() == 1 else 64 - length)
@@ -78,9 +91,13 @@ def test_no_documents(spark):
 
 
 def test_on_sample_data_with_little_padding(spark, sample):
-    texts = dict(spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(
+        spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect()
+    )
     ids = dict(zip(texts, library_ids(VOCABULARY, texts.values(), 2), strict=True))
     pieces = packed_pieces(spark, sample).collect()
-    assert all(p.ids_crc32 == zlib.crc32(packed(ids[p.doc_id][p.start :][: p.length])) for p in pieces)
+    assert all(
+        p.ids_crc32 == zlib.crc32(packed(ids[p.doc_id][p.start :][: p.length])) for p in pieces
+    )
     lengths = sequence_lengths(pieces, 4096)
     assert sum(lengths.values()) == sum(map(len, ids.values())) > 0.985 * 4096 * len(lengths)

@@ -16,7 +16,9 @@ def measures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     times = Counter(windows)
-    repeated = len({n + step for n, each in enumerate(windows) if times[each] > 1 for step in range(5)})
+    repeated = len(
+        {n + step for n, each in enumerate(windows) if times[each] > 1 for step in range(5)}
+    )
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -26,7 +28,9 @@ def test_measures_of_odd_repetitive_and_long_texts(spark):
     rng = random.Random(0)
     long = prose(rng, 100_000)
     texts = ["".join(rng.choices(["a ", "b# ", "\n", "a\t"], k=size)) for size in range(60)]
-    texts += [*ODD_TEXTS, f"{long}\n{long[:300]}", "a a a a a", "a a a a a a", "ab c d e f a bc d e f"]
+    texts += [
+        *ODD_TEXTS, f"{long}\n{long[:300]}", "a a a a a", "a a a a a a", "ab c d e f a bc d e f"
+    ]
     rows = [*enumerate(texts), (None, "x"), (5, texts[5])]
     docs = with_clashing_columns(documents(spark, rows), "kept", "report", "words")
     found = clean_lines(docs).select("doc_id", *MEASURES, "report")
@@ -57,7 +61,9 @@ def test_each_failing_line_is_removed_with_its_fault(spark):
 def test_a_document_may_lose_half_its_text_but_no_more(spark):
     sound = prose(random.Random(0), 12)
     rows = [(extra, f"{sound}\n{'x' * (len(sound) + 1 + extra)}") for extra in (0, 1)]
-    assert bag(clean_lines(documents(spark, rows)).select("doc_id", "kept")) == bag([(0, True), (1, False)])
+    assert bag(clean_lines(documents(spark, rows)).select("doc_id", "kept")) == bag(
+        [(0, True), (1, False)]
+    )
 
 
 def test_no_documents(spark):

@@ -38,7 +38,9 @@ def expected_rows(rows: list[tuple], width: int) -> list[tuple]:
         firsts = accumulate((len(char.encode()) for char in raw.decode()), initial=0)
         text = "".join(char for char, first in zip(raw.decode(), firsts) if not marked[first])
         spans = tuple(match.span() for match in re.finditer(b"\1+", marked))
-        expected.append((doc_id, text, len(raw), spans, bytes(compress(raw, (not m for m in marked)))))
+        expected.append(
+            (doc_id, text, len(raw), spans, bytes(compress(raw, (not m for m in marked))))
+        )
     return expected
 
 
@@ -53,12 +55,16 @@ def every_suffix(raw: bytes) -> Suffixes:
 
 
 @settings(deadline=None)
-@given(st.text("ab\0", min_size=2, max_size=60).map(str.encode), st.sampled_from([BASES, (1, *BASES)]))
+@given(
+    st.text("ab\0", min_size=2, max_size=60).map(str.encode), st.sampled_from([BASES, (1, *BASES)])
+)
 def test_suffixes_are_sorted_even_if_the_first_hash_collides(raw, bases):
     order, common = sort_suffixes(every_suffix(raw), np.zeros(len(raw)), bases)
     suffixes = [raw[start:] for start in order]
     assert suffixes == sorted(raw[start:] for start in range(len(raw)))
-    assert common.tolist() == [-1, *(len(os.path.commonprefix(pair)) for pair in pairwise(suffixes))]
+    assert common.tolist() == [
+        -1, *(len(os.path.commonprefix(pair)) for pair in pairwise(suffixes))
+    ]
 
 
 def test_a_collision_never_passes_as_a_match():
@@ -67,7 +73,9 @@ def test_a_collision_never_passes_as_a_match():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("ab", max_size=70).map(str.encode), min_size=1), st.integers(1, 14), st.data())
+@given(
+    st.lists(st.text("ab", max_size=70).map(str.encode), min_size=1), st.integers(1, 14), st.data()
+)
 def test_sorted_segments_cover_exactly_the_repeated_windows(texts, width, choose):
     data = np.frombuffer(b"".join(texts), np.uint8)
     segments = Segments.cut(data, bounds_of(list(map(len, texts))), width)
@@ -76,7 +84,9 @@ def test_sorted_segments_cover_exactly_the_repeated_windows(texts, width, choose
         segments = segments.narrowed(width, windows)
         keys = segments.keys(width - windows + 1)
     order = np.argsort(keys)
-    shared = segments.only(order).shared_parts(np.unique(keys[order], return_inverse=True)[1], width)
+    shared = segments.only(order).shared_parts(
+        np.unique(keys[order], return_inverse=True)[1], width
+    )
     marked = bytearray(len(data))
     for start, stop in zip(shared.starts, shared.stops, strict=True):
         marked[start:stop] = b"\1" * (stop - start)
@@ -89,10 +99,14 @@ def test_removal_equals_a_count_of_every_window(spark, at_scale, width, max_buck
     passage, long = prose(rng, 30), prose(rng, 12_000)
     texts = [f"{prose(rng, 3)}{passage[rng.randrange(90) :]}{prose(rng, 3)}" for _ in range(60)]
     texts += ["".join(rng.choices("éè", k=60)) for _ in range(20)]
-    texts += [long + long[500:560], *[prose(rng, 20)] * 30, "q" * width, "r" * (width + 1), *ODD_TEXTS]
+    texts += [
+        long + long[500:560], *[prose(rng, 20)] * 30, "q" * width, "r" * (width + 1), *ODD_TEXTS
+    ]
     twice = (1, prose(rng, 9))
     rows = [*enumerate(texts), (None, passage), (None, prose(rng, 9)), twice, twice]
-    docs = with_clashing_columns(documents(spark, rows), "key", "found", "doc", "spans").repartition(9)
+    docs = with_clashing_columns(
+        documents(spark, rows), "key", "found", "doc", "spans"
+    ).repartition(9)
     result = remove_repeats(docs, width, max_bucket)
     assert bag(found_rows(result)) == bag(expected_rows(rows, width))
     assert result.columns == [*docs.columns, "n_bytes", "kept_bytes"]
@@ -100,7 +114,9 @@ def test_removal_equals_a_count_of_every_window(spark, at_scale, width, max_buck
 
 @pytest.mark.parametrize("rows", [[], [(1, "abcd"), (2, "efgh"), (3, "cdef")]])
 def test_nothing_matches_in_an_empty_table_or_across_two_texts(spark, rows):
-    assert bag(found_rows(remove_repeats(documents(spark, rows).coalesce(1), 4))) == bag(expected_rows(rows, 4))
+    assert bag(found_rows(remove_repeats(documents(spark, rows).coalesce(1), 4))) == bag(
+        expected_rows(rows, 4)
+    )
 
 
 def test_on_sample_data(spark, sample):

@@ -26,7 +26,9 @@ FRAGMENTS = [*"aeinrst .-=\n\r\t▁é世𝄞", "  ", " " * 7, "the", "ing", "tio
 
 @pytest.fixture(scope="module")
 def library():
-    return SentencePieceProcessor(str(tokenizer_file("piece_bpe_32k.model")), add_bos=True, add_eos=True)
+    return SentencePieceProcessor(
+        str(tokenizer_file("piece_bpe_32k.model")), add_bos=True, add_eos=True
+    )
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +47,9 @@ def decoder(model):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1))
+@given(
+    st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1)
+)
 def test_any_text_gets_the_ids_of_the_library(library, encoder, texts):
     assert list(map(unpacked, encoder.encode(pa.array(texts)).to_pylist())) == library.encode(texts)
 
@@ -74,13 +78,22 @@ def test_odd_rows_and_long_texts_go_there_and_back(spark, library, model):
 
 def test_no_documents_and_null_ids(spark, model):
     assert encode_pieces(documents(spark, []), model, decoded=True).isEmpty()
-    assert decode_pieces(spark.sql("SELECT 1 AS doc_id, binary(NULL) AS ids"), model).first().text == ""
+    assert decode_pieces(
+        spark.sql("SELECT 1 AS doc_id, binary(NULL) AS ids"), model
+    ).first().text == ""
 
 
 def test_on_sample_data(spark, sample, library):
     rows = spark.read.parquet(f"{sample}/documents.parquet").collect()
     encoded = [(row.doc_id, library.encode(row.text)) for row in rows]
     assert bag(piece_round_trip(spark, sample)) == bag(
-        (n, len(ids), *(hashlib.sha256(raw).hexdigest() for raw in (packed(ids), library.decode(ids).encode())))
+        (
+            n,
+            len(ids),
+            *(
+                hashlib.sha256(raw).hexdigest()
+                for raw in (packed(ids), library.decode(ids).encode())
+            ),
+        )
         for n, ids in encoded
     )

@@ -39,7 +39,9 @@ def test_a_plane_holds_one_byte_or_one_bit_of_every_id():
     assert to_planes(ids, False) == [b"\1\0\3", b"\2\0\0", b"\3\0\0", b"\4\x80\0"]
     bits = to_planes(ids, True)
     assert (len(bits), bits[0], bits[31]) == (32, bytes([0b1010_0000]), bytes([0b0100_0000]))
-    assert from_planes(bits, 3).tolist() == from_planes(to_planes(ids, False), 3).tolist() == ids.tolist()
+    assert from_planes(bits, 3).tolist() == from_planes(
+        to_planes(ids, False), 3
+    ).tolist() == ids.tolist()
 
 
 @pytest.mark.parametrize("layout", [Layout(), Layout(101, bit_planes=True, file_text_bytes=20_000)])
@@ -56,7 +58,9 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, layout):
     assert bag(read_token_files(spark, folder)) == bag(expected)
     chunks = sorted(read_token_range(spark, folder, 150, 777).collect())
     assert chunks[0].start == 150
-    assert b"".join(ids for _, ids in chunks) == b"".join(row[3] for row in expected)[4 * 150 : 4 * 777]
+    assert b"".join(ids for _, ids in chunks) == b"".join(
+        row[3] for row in expected
+    )[4 * 150 : 4 * 777]
 
 
 def test_no_documents_and_no_second_write(spark, tmp_path):
@@ -67,7 +71,9 @@ def test_no_documents_and_no_second_write(spark, tmp_path):
 
 
 def test_on_sample_data_compactly_and_with_damage_noticed(spark, sample, tmp_path):
-    rows = sorted(spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect())
+    rows = sorted(
+        spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect()
+    )
     expected = [(*place, zlib.crc32(ids)) for *place, ids in in_order(rows)]
     assert bag(stored_tokens(spark, sample, str(tmp_path))) == bag(expected)
     files = list(tmp_path.glob("planes/*.bin"))

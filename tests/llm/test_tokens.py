@@ -24,7 +24,9 @@ def encoders(request):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
+@given(
+    st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1)
+)
 def test_any_text_gets_the_ids_of_the_library(encoders, texts):
     encode, library = encoders
     expected = [[*library.encode(text, add_special_tokens=False).ids, 7] for text in texts]
@@ -46,7 +48,9 @@ def test_special_strings_can_be_kept_plain():
 def test_the_cache_stays_bounded_and_right(monkeypatch):
     monkeypatch.setattr(tokens, "_CACHED_WORDS", 20)
     rng = random.Random(0)
-    cache = WordCache(lambda data: np.flatnonzero(data == 32), lambda words: id_array(words.tolist()))
+    cache = WordCache(
+        lambda data: np.flatnonzero(data == 32), lambda words: id_array(words.tolist())
+    )
     for text in [prose(rng, 30) for _ in range(3)] * 2:
         assert unpacked(cache.encode(pa.array([text]))[0].as_py()) == list(text.encode())
         assert len(cache.words) <= 50

@@ -69,11 +69,15 @@ def test_odd_rows_get_a_low_score_each(spark, model):
     assert all(0 <= row.score < 0.3 and row.predicted == 0 for row in scored)
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([(0, 0), (1, 0)], 1 / 4), ([(0, 1)], 2 / 3)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 1 / 2), ([(0, 0), (1, 0)], 1 / 4), ([(0, 1)], 2 / 3)]
+)
 def test_without_both_classes_every_text_scores_the_share(spark, labels, score):
     docs = documents(spark, enumerate(["blorp", "a b", None]))
     model = fit_toxicity(docs, frame(spark, labels, LABELS))
-    assert [row.score for row in score_toxicity(docs, model).collect()] == pytest.approx([score] * 3)
+    assert [
+        row.score for row in score_toxicity(docs, model).collect()
+    ] == pytest.approx([score] * 3)
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
@@ -88,5 +92,7 @@ def test_held_out_labels_change_no_score(spark, sample, tmp_path):
     labels, scores = spark.read.parquet(f"{sample}/labels.parquet"), toxicity_scores(spark, sample)
     spark.read.parquet(f"{sample}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(F.col("held_out"), 1 - F.col("toxic")).otherwise(F.col("toxic")).alias("toxic")
-    labels.join(scores, "doc_id").select("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels.join(scores, "doc_id").select("doc_id", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     assert bag(toxicity_scores(spark, str(tmp_path))) == bag(scores)

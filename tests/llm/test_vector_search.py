@@ -27,11 +27,16 @@ def every_pair(vectors: dict, queries: dict, k: int) -> list[tuple]:
 @pytest.mark.parametrize(("shard_rows", "block_rows"), [(1000, 1000), (70, 9), (3, 50)])
 def test_matches_equal_those_of_every_pair(spark, shard_rows, block_rows):
     rng = random.Random(shard_rows)
-    vectors = {n: [rng.randint(-3, 3) for _ in range(rng.choice([0, 2, *[4] * 9]))] for n in range(-50, 400)}
+    vectors = {
+        n: [rng.randint(-3, 3) for _ in range(rng.choice([0, 2, *[4] * 9]))]
+        for n in range(-50, 400)
+    }
     vectors |= dict.fromkeys(range(400, 700), [3, 3, -3, 1])
     table = with_clashing_columns(spark.createDataFrame(vectors.items(), VECTORS), "score", "shard")
     found = top_matches(table, table.where("vec_id % 20 = 0"), 5, shard_rows, block_rows)
-    assert bag(found) == bag(every_pair(vectors, {n: vectors[n] for n in vectors if n % 20 == 0}, 5))
+    assert bag(found) == bag(
+        every_pair(vectors, {n: vectors[n] for n in vectors if n % 20 == 0}, 5)
+    )
 
 
 def test_odd_rows_and_scores_beyond_the_precision_of_floats(spark):
@@ -59,7 +64,9 @@ def test_boxes_and_a_known_floor_spare_most_scores():
     root, queries = build_tree(np.arange(len(points)), points), points[:1]
 
     def scored(floor: float) -> int:
-        return search_tree(root, np.array([-1]), queries, Leaders(np.array([floor]), np.array([0]), 5))
+        return search_tree(
+            root, np.array([-1]), queries, Leaders(np.array([floor]), np.array([0]), 5)
+        )
 
     assert 0 < scored(-np.inf) < len(points) / 20
     assert scored(4e6) == 0
