@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, the documents that the stage before it kept, and the source folder. All
-but the last return documents with the columns that they came with. Odd rows fare as each operator
-says; a document whose text is null, blank or used up by a stage goes no further.
+Each stage takes the session, the documents that the stage before it kept, and the source folder.
+All but the last return documents with the columns that they came with. Odd rows fare as each
+operator says; a document whose text is null, blank or used up by a stage goes no further.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `<sf_dir>/documents.parquet` through all stages, storing each one's result as Parquet."""
+    """Take `<sf_dir>/documents.parquet` through all stages, storing each result as Parquet."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         result = materialize(stage(spark, docs, sf_dir))
@@ -80,4 +80,6 @@ def _rewritten(docs: DataFrame, rewrite) -> DataFrame:
     # Behind a generator the new text is computed once, for the filter and the result alike.
     rewritten = rewrite(docs.toDF(*names)).withColumn("text", F.explode(F.array("text")))
     kept = rewritten.where(F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*names).toDF(*docs.columns)
+    return kept.withColumn(
+        "n_chars", F.length("text").cast("long")
+    ).select(*names).toDF(*docs.columns)
