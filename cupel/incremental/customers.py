@@ -83,7 +83,8 @@ def release_lines(store: Store, changes: DataFrame) -> list[date]:
     """
 
     def merge(batch: Batch, pending: DataFrame) -> None:
-        arrivals = first_per_group(pending, ["cst_id"], ["delivery_date", "change_id"]).select(
+        keyed = deliveries.set_aside_keyless(batch, pending, "cst_id", REJECTED_CHANGES)
+        arrivals = first_per_group(keyed, ["cst_id"], ["delivery_date", "change_id"]).select(
             F.col("cst_id").alias("sls_cust_id"),
             F.col("delivery_date").alias("released_on"),
             F.col("cst_key").alias("customer_number"),

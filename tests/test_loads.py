@@ -180,7 +180,7 @@ def test_a_load_side_by_side_spares_the_tables_after_a_missing_feed(
     source = write_feed_files(tmp_path, [(0, LOCATIONS, 1, 2, "1,DE")])
     with pytest.raises(LoadFailed, match=CUSTOMERS):
         run_warehouse(warehouse, source, LOAD_TIME, workers=6, gold=True)
-    log = LoadLog(warehouse).read().where("status != 'started'")
+    log = LoadLog(warehouse).read().where("run = 2 AND status != 'started'")
     assert statuses(log) == ["failed", "failed", *["skipped"] * 5]
     for name, table in BRONZE.items():
         assert bag(warehouse.read(table)) == bag([] if name == CUSTOMERS else previous[name])
