@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -54,8 +55,8 @@ def unpacked(ids: bytes) -> list[int]:
 
 def assert_matches_statement(result: DataFrame, source: str, name: str) -> None:
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet'")
+        for table in Path(source).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         expected = pa.table(connection.sql(load_specs()[name]))
     assert result.columns == expected.column_names
     assert bag(result) == bag(row.values() for row in expected.to_pylist())
