@@ -66,7 +66,8 @@ def near_duplicate_groups(
         .groupBy("digest")
         .agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
     )
-    roots = _link_originals(originals, texts, shingle_words, least)
+    given = _links_by_id(sketches.where(is_linkable), originals)
+    roots = _link_originals(originals, given, texts, shingle_words, least)
     components = originals.join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("root")
     )
@@ -93,10 +94,18 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     )
 
 
+def _links_by_id(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """A link from each id that has several different sets to the original of each."""
+    sets = sketches.select("doc_id", "digest")
+    mark = F.xxhash64("digest")
+    varied = sets.groupBy("doc_id").agg((F.min(mark) < F.max(mark)).alias("varies")).where("varies")
+    return sets.join(varied, "doc_id").distinct().join(originals, "digest").select("doc_id", "node")
+
+
 def _link_originals(
-    originals: DataFrame, texts: DataFrame, width: int, least: Fraction
+    originals: DataFrame, given: DataFrame, texts: DataFrame, width: int, least: Fraction
 ) -> DataFrame:
-    """Each linked `node` with its `root`."""
+    """Each `node` that found or `given` links tie to a smaller one, with its `root`."""
     members = originals.select("node", F.explode("buckets").alias("bucket"))
     pivots = (
         members.groupBy("bucket")
@@ -111,7 +120,8 @@ def _link_originals(
             partial(_full_sets, width=width), "node long, shingles array<long>"
         )
     )
-    roots = connected_components(_confirmed(followers.select("node", "pivot"), sets, least))
+    found = _confirmed(followers.select("node", "pivot"), sets, least)
+    roots = connected_components(found.union(given))
 
     unsettled, count = materialize_counted(_in_mixed_buckets(followers, roots))
     if not count:

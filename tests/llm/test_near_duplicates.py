@@ -101,6 +101,12 @@ def test_null_and_repeated_ids(spark):
     assert bag(kept.select("doc_id")) == bag([(None,), (None,), (5,), (8,)])
 
 
+def test_an_id_with_two_texts_ties_the_groups_of_both(spark):
+    rows = [(1, "a b"), (2, "c d"), (5, "a b"), (5, "c d")]
+    found = near_duplicate_groups(documents(spark, rows))
+    assert bag(found) == bag((doc_id, 1, 1, doc_id == 1) for doc_id, _ in rows)
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
