@@ -14,6 +14,7 @@ from cupel.operators.skew import (
     group_key,
     hot_key_rows,
     hot_keys,
+    sized_for_broadcast,
     source_bytes,
 )
 
@@ -49,7 +50,8 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join")
-    if fits_broadcast(dimension):
+    dimension, fits = sized_for_broadcast(dimension)
+    if fits:
         return _join(facts, F.broadcast(dimension), keys, how, match_nulls, condition)
     dimension = _narrowed(dimension, facts.select(*keys).distinct(), match_nulls)
     options = {"match_nulls": match_nulls, "condition": condition, "sizes_from": sizes_from}

@@ -1,5 +1,6 @@
 """Size checks that decide when to broadcast a table and which keys to split over tasks."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 # prove nothing, since they can hold any number of rows.
 _MOST_BYTES_PER_ROW = 64
 
+_SHUFFLING_STEP = re.compile(r"\b(Aggregate|Deduplicate|Join|Window) ")
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is split over several tasks."""
@@ -41,11 +44,16 @@ def source_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table has few enough rows, by their count, to be broadcast."""
-    spark = rows.sparkSession
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    limit = _setting(spark, BROADCAST_ROWS)
-    return source_bytes(rows) <= limit * _MOST_BYTES_PER_ROW and rows.count() <= limit
+    return _is_worth_counting(rows) and rows.count() <= _setting(rows.sparkSession, BROADCAST_ROWS)
+
+
+def sized_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """A table and whether it `fits_broadcast`. One that takes a shuffle is built once only."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if _is_worth_counting(rows) and _SHUFFLING_STEP.search(plan.toString()):
+        stored, count = materialize_counted(rows)
+        return stored, count <= _setting(rows.sparkSession, BROADCAST_ROWS)
+    return rows, fits_broadcast(rows)
 
 
 def broadcast_if_short(summary: DataFrame) -> DataFrame | None:
@@ -113,5 +121,12 @@ def split_hot(
     )
 
 
+def _is_worth_counting(rows: DataFrame) -> bool:
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return source_bytes(rows) <= _setting(spark, BROADCAST_ROWS) * _MOST_BYTES_PER_ROW
+
+
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))

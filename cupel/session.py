@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -51,6 +52,9 @@ def map_concurrently(spark: SparkSession, action: Callable, items: Iterable, wor
     if workers == 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor(workers) as pool:
-        # Each call needs its own copy of the caller's job group and other local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each call needs its own copy of the caller's context, job group and local properties.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

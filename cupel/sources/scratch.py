@@ -19,7 +19,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folder that `materialize` made for each of its tables. `release` removes no other.
 _FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
-_MADE_IN_JOB: ContextVar[list[DataFrame]] = ContextVar("made_in_job")
+_MADE_IN_SCOPE: ContextVar[list[DataFrame]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession) -> Location:
@@ -52,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet((folder / "rows").path)
     stored = spark.read.schema(rows.schema).parquet((folder / "rows").path)
     _FOLDERS[stored] = folder
-    _MADE_IN_JOB.get([]).append(stored)
+    _MADE_IN_SCOPE.get([]).append(stored)
     return stored
 
 
@@ -71,21 +71,28 @@ def release(*tables: DataFrame) -> None:
             _remove(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """List the tables that are materialized within the block, and release them at its end."""
+    made: list[DataFrame] = []
+    outer = _MADE_IN_SCOPE.set(made)
+    try:
+        yield made
+    finally:
+        _MADE_IN_SCOPE.reset(outer)
+        release(*made)
+
+
 def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job of many steps store its result and free all else that it stored or shuffled."""
 
     @functools.wraps(job)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        made: list[DataFrame] = []
-        with overridden(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
-            outer = _MADE_IN_JOB.set(made)
-            try:
-                result = job(rows, *arguments, **options)
-            finally:
-                _MADE_IN_JOB.reset(outer)
-            stored = materialize(result)
-        release(*made)
-        return stored
+        with overridden(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}), scratch_scope() as made:
+            result = materialize(job(rows, *arguments, **options))
+            made.pop()
+        _MADE_IN_SCOPE.get([]).append(result)
+        return result
 
     return run
 

@@ -29,7 +29,7 @@ from cupel.schemas import Columns, frame_schema
 from cupel.sources.buckets import read_buckets, write_buckets
 from cupel.sources.files import Location
 from cupel.sources.literals import empty_frame
-from cupel.sources.scratch import scratch_folder
+from cupel.sources.scratch import scratch_folder, scratch_scope
 
 # With more folders of changes than this, they are merged into one, or into the table itself if that
 # is less than so many times their size.
@@ -253,10 +253,14 @@ class Store:
 
     @contextmanager
     def batch(self) -> Iterator[Batch]:
-        """Make all writes of the `with` block visible together, or after an error none."""
+        """Make all writes of the `with` block visible together, or after an error none.
+
+        Scratch tables made within the block go at its end, so a long stream piles up none.
+        """
         last = self.state()
         batch = Batch(self.root, last.number + 1, last.progress, last.folders)
-        yield batch
+        with scratch_scope():
+            yield batch
         entry = {"progress": batch.progress, "folders": batch.folders}
         self._log.add_json(_log_name(batch.number), entry)
 
