@@ -71,9 +71,8 @@ def _digest_whole(conversations: DataFrame) -> DataFrame:
 def _digest_parts(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-        counts, digests = dict.fromkeys(_COUNTS, 0), {
-            "turns": hashlib.sha256(), "loss": hashlib.sha256()
-        }
+        counts = dict.fromkeys(_COUNTS, 0)
+        digests = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
         for part in parts:
             for name in counts:
                 counts[name] += part[name]

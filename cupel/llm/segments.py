@@ -67,9 +67,8 @@ class Segments:
         return np.array(hashes, np.uint64).view(np.int64)
 
     def contents(self) -> list[bytes]:
-        raw, edges = self.data.tobytes(), zip(
-            self.starts.tolist(), self.stops.tolist(), strict=True
-        )
+        raw = self.data.tobytes()
+        edges = zip(self.starts.tolist(), self.stops.tolist(), strict=True)
         return [raw[start:stop] for start, stop in edges]
 
     def copies(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

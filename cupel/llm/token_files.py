@@ -99,9 +99,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         index.repartitionById(files, number)
         .sortWithinPartitions("start")
         .mapInArrow(
-            partial(
-                _read_documents, folder=path
-            ), "doc_id long, start long, n_tokens long, ids binary"
+            partial(_read_documents, folder=path),
+            "doc_id long, start long, n_tokens long, ids binary",
         )
     )
 
