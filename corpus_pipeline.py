@@ -80,6 +80,5 @@ def _rewritten(docs: DataFrame, rewrite) -> DataFrame:
     # Behind a generator the new text is computed once, for the filter and the result alike.
     rewritten = rewrite(docs.toDF(*names)).withColumn("text", F.explode(F.array("text")))
     kept = rewritten.where(F.col("text").rlike(r"\S"))
-    return kept.withColumn(
-        "n_chars", F.length("text").cast("long")
-    ).select(*names).toDF(*docs.columns)
+    measured = kept.withColumn("n_chars", F.length("text").cast("long"))
+    return measured.select(*names).toDF(*docs.columns)
