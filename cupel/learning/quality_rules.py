@@ -121,9 +121,6 @@ def _outcomes(rows: DataFrame, rules: Sequence[Rule], key: str | None) -> DataFr
         tested = groups.agg(F.count("*").alias("rows"), pattern)
     # Rows fall into few patterns of outcomes, so these are counted before they are taken apart.
     patterns = tested.groupBy("delivery_date", "pattern").agg(F.sum("rows").alias("rows"))
-    by_rule = F.explode(F.map_from_arrays(F.lit(list(chosen)), "pattern")).alias(
-        "rule_no", "outcome"
-    )
-    return patterns.select(
-        "delivery_date", "rows", by_rule
-    ).select("*", "outcome.*").drop("outcome")
+    by_rule = F.map_from_arrays(F.lit(list(chosen)), "pattern")
+    apart = patterns.select("*", F.explode(by_rule).alias("rule_no", "outcome"))
+    return apart.select("delivery_date", "rows", "rule_no", "outcome.*")

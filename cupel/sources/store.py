@@ -93,12 +93,10 @@ class State:
             bucketed = bucketed.join(F.broadcast(changed), is_changed, "left_anti")
         elif bucketed is not None:
             (folder,), count = folders["bucketed"], folders["buckets"]
-            keyed = read_buckets(
-                self.root / folder, _with_key(table, bucketed).schema, "_key", count
-            )
-            bucketed = keyed.join(
-                changed.repartition(count, "_key"), "_key", "left_anti"
-            ).drop("_key")
+            schema = _with_key(table, bucketed).schema
+            keyed = read_buckets(self.root / folder, schema, "_key", count)
+            aligned = changed.repartition(count, "_key")
+            bucketed = keyed.join(aligned, "_key", "left_anti").drop("_key")
         others = current.where(~F.col("_removed")).select(*table.columns)
         if folders["rows"]:
             others = others.union(lookup(loose, newest, table.keys, "left_anti", match_nulls=True))
@@ -141,8 +139,7 @@ class Batch(State):
             raise ValueError(f"{table.name} has keys; use upsert")
         folders, folder = self._folders_of(table), self._write(table, rows.select(*table.columns))
         folders["rows"].append(folder)
-        # The list works like a counter's digits, so its length and the rewrites grow as a
-        # logarithm.
+        # Like a counter's digits, the list and the rewrites of a row grow only as a logarithm.
         folders["appends"] = carry = folders.get("appends", 0) + 1
         while carry % APPENDS_PER_MERGE == 0:
             alike = self._scan(folders["rows"][-APPENDS_PER_MERGE:], table.columns)
