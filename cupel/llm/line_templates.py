@@ -79,32 +79,40 @@ def drop_recurring_lines(
 def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The lines of recurring templates: `doc`, `line_no`, `template`, `n_documents`, `is_first`."""
     supported = _with_support(_routed_lines(documents, tree), tree)
-    parsed = materialize(supported.select("doc", "line_no", _template(tree).alias("template")))
+    parsed = supported.select("doc", "line_no", _template(tree).alias("template"))
+    parsed = materialize(parsed.withColumn("digest", _digest("template")))
     recurring = (
-        parsed.select("template", "doc")
+        parsed.select("digest", "doc")
         .distinct()
-        .groupBy("template")
+        .groupBy("digest")
         .agg(F.count("*").alias("n_documents"), F.min("doc").alias("first"))
         .where(F.col("n_documents") >= tree.min_documents)
     )
-    found = salted_join(parsed, recurring, ["template"], "inner")
-    return found.withColumn("is_first", F.col("doc") == F.col("first")).drop("first")
+    found = salted_join(parsed, recurring, ["digest"], "inner")
+    return found.withColumn("is_first", F.col("doc") == F.col("first")).drop("digest", "first")
+
+
+def _digest(text: str) -> Column:
+    """A key of fixed size for a text of any length."""
+    return F.unhex(F.sha2(text, 256))
 
 
 def _routed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line with a word, masked and singly spaced, and its `leaf`: a hash of its path."""
-    spaced = F.trim(F.regexp_replace(whole_text(), r"[\t\x0B\f\r]", " "))
-    masked = F.regexp_replace(F.regexp_replace(spaced, "  +", " "), "[0-9]+", FIELD)
-    keyed = documents.select(row_key().alias("doc"), masked.alias("text"))
-    lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
-    line = F.trim("raw")
+    numbered = F.posexplode(F.split(whole_text(), "\n")).alias("place", "raw")
+    raw, line = F.col("raw"), F.col("line")
+    masked = F.regexp_replace(F.regexp_replace(raw, r"\s+", " "), "[0-9]+", FIELD)
+    # Most lines have nothing to replace, which is much cheaper to find out than to try.
+    is_plain = ~(raw.contains("  ") | raw.rlike(r"[\t-\r0-9]"))
     tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
-    return lines.where(line != "").select(
-        "doc",
-        (F.col("place") + 1).alias("line_no"),
-        F.xxhash64(tokens, F.substring_index(line, " ", tree.leading_tokens)).alias("leaf"),
-        line.alias("line"),
-        tokens.alias("n_tokens"),
+    leading = F.substring_index(line, " ", tree.leading_tokens)
+    return (
+        documents.select(row_key().alias("doc"), "text")
+        .select("doc", numbered)
+        .where(raw.rlike(r"\S"))
+        .withColumn("line", F.trim(F.when(is_plain, raw).otherwise(masked)))
+        .select("doc", (F.col("place") + 1).alias("line_no"), line, tokens.alias("n_tokens"))
+        .withColumn("leaf", F.xxhash64("n_tokens", leading))
     )
 
 
@@ -152,18 +160,19 @@ def _count_in_task(batches: Batches, tree: TemplateTree) -> Iterator[pa.RecordBa
 def _count_across_tasks(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     variants = materialize(lines.groupBy("leaf", "line").agg(F.count("*").alias("copies")))
     slot = ["leaf", "place", "token"]
-    tokens = variants.withColumn("variant", F.unhex(F.md5("line"))).select(
-        "variant", "leaf", "copies", F.posexplode(F.split("line", " ")).alias("place", "token")
+    tokens = variants.withColumn("digest", _digest("line")).select(
+        "digest", "leaf", "copies", F.posexplode(F.split("line", " ")).alias("place", "token")
     )
+    tokens = tokens.withColumn("token", F.xxhash64("token"))
     supports = tokens.groupBy(*slot).agg(F.sum("copies").alias("support"))
-    ordered = F.sort_array(F.collect_list(F.struct("place", "token", "support")))
     supported = (
         salted_join(tokens, supports, slot, "inner")
-        .groupBy("variant")
-        .agg(F.array_join(ordered["token"], " ").alias("line"), ordered["support"].alias("support"))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "support")))["support"].alias("support"))
         .where(_weakest_constant(tree) >= tree.min_documents)
     )
-    return salted_join(lines, supported.drop("variant"), ["line"], "inner")
+    keyed = lines.withColumn("digest", _digest("line"))
+    return salted_join(keyed, supported, ["digest"], "inner").drop("digest")
 
 
 def _weakest_constant(tree: TemplateTree) -> Column:
