@@ -2,7 +2,8 @@
 
 A document is cut only if it is longer than a sequence: it then fills whole sequences, and its rest
 is packed like a short document. Documents are dealt by a hash into pools of a few megabytes, and
-each pool is packed on its own. Only the text is shuffled, once, before it is tokenized.
+each pool is packed on its own. Only the text is shuffled, once, before it is tokenized. A pool
+that repeated rows have swollen is packed in parts, so a task's memory is bounded all the same.
 """
 
 import heapq
@@ -10,23 +11,18 @@ import math
 from bisect import insort
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import (
-    Batches,
-    binary_array,
-    resized,
-    run_bounds,
-    spread_ranges,
-    whole_groups,
-)
+from cupel.llm.batches import Batches, binary_array, resized, run_bounds, spread_ranges
 from cupel.llm.documents import task_count, text_bytes, texts_of
-from cupel.llm.tokens import BATCH_BYTES, TASK_BYTES, DocumentTokenizer, flat_ids, packed
+from cupel.llm.tokens import BATCH_BYTES, ID, TASK_BYTES, DocumentTokenizer, flat_ids, packed
+from cupel.operators.ordered import RunningTotal, scan_all
+from cupel.operators.skew import split_hot
 
 _NEARLY_FULL = 0.98
 
@@ -55,11 +51,12 @@ def pack_documents(
     size = text_bytes(texts)
     pools = math.ceil(size / pool_bytes) or 1
     return (
-        texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), pools).cast("int"))
+        _with_lots(texts)
+        .select("doc_id", "text", F.pmod("lot", pools).cast("int").alias("pool"))
         .repartitionById(min(pools, task_count(texts, size, TASK_BYTES)), "pool")
         .sortWithinPartitions("pool", "doc_id", "text")
         .mapInArrow(
-            partial(_pack_pools, tokenizer=tokenizer, capacity=capacity),
+            partial(_pack_pools, tokenizer=tokenizer, capacity=capacity, pool_bytes=pool_bytes),
             "doc_id long, start long, length long, ids binary, doc_tokens long, "
             "sequence_id long, offset long",
         )
@@ -120,20 +117,37 @@ def largest_differencing(sizes: Mapping[int, int], count: int) -> list[Bin]:
     return uneven[0][2] if uneven else []
 
 
+def _with_lots(texts: DataFrame) -> DataFrame:
+    """Add the `lot` that picks a row's pool: a hash, or a serial number where an id is hot."""
+    ordinary, hot = split_hot(texts.withColumn("lot", F.xxhash64("doc_id", "text")), ["doc_id"])
+    if hot is None:
+        return ordinary
+    numbered = scan_all(hot, ["lot"], {"serial": RunningTotal(F.lit(1))})
+    return ordinary.union(numbered.select("doc_id", "text", "serial"))
+
+
 def _pack_pools(
-    batches: Batches, tokenizer: DocumentTokenizer, capacity: int
+    batches: Batches, tokenizer: DocumentTokenizer, capacity: int, pool_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     encode = tokenizer.start()
     encoded = (
         batch.drop_columns("text").append_column("ids", encode(batch["text"]))
         for batch in resized(batches, "text", BATCH_BYTES)
     )
-    for batch in whole_groups(encoded, "pool"):
-        for start, stop in pairwise(run_bounds(batch["pool"].to_numpy())):
-            yield _pack_pool(batch[start:stop], capacity)
+    runs = (
+        batch[start:stop]
+        for batch in encoded
+        for start, stop in pairwise(run_bounds(batch["pool"].to_numpy()))
+    )
+    for pool, rows in groupby(runs, lambda run: run["pool"][0].as_py()):
+        first_sequence = pool << 32
+        for part in resized(rows, "ids", ID.itemsize * pool_bytes):
+            pieces = _pack_pool(part, capacity, first_sequence)
+            first_sequence = int(pieces["sequence_id"].to_numpy().max()) + 1
+            yield pieces
 
 
-def _pack_pool(pool: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
+def _pack_pool(pool: pa.RecordBatch, capacity: int, first_sequence: int) -> pa.RecordBatch:
     ids, bounds = flat_ids(pool["ids"])
     totals = np.diff(bounds)
     rows, numbers = spread_ranges(np.zeros_like(totals), -(-totals // capacity))
@@ -144,7 +158,7 @@ def _pack_pool(pool: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
     windows = [pieces for _, pieces in fit_windows(rests, capacity)]
     windows += list(np.flatnonzero(lengths == capacity)[:, None])
     sequences, offsets = np.empty_like(lengths), np.empty_like(lengths)
-    for number, pieces in enumerate(windows, pool["pool"][0].as_py() << 32):
+    for number, pieces in enumerate(windows, first_sequence):
         sequences[pieces] = number
         offsets[pieces] = np.cumsum(lengths[pieces]) - lengths[pieces]
     return pa.record_batch(

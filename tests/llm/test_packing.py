@@ -2,11 +2,13 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cupel.llm import packing
 from cupel.llm.jobs import packed_pieces
 from cupel.llm.packing import fit_windows, largest_differencing, pack_documents, padded_sequences
 from cupel.llm.tokens import DocumentTokenizer, packed, tokenizer_file
@@ -62,16 +64,14 @@ def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark):
     pieces = pack_documents(docs, tokenizer(), 64, pool_bytes=20_000)
     found = pieces.collect()
     lengths = sequence_lengths(found, 64)
+    encoded = library_ids(VOCABULARY, [text for _, text in rows], 2)
     assert bag((p.doc_id, p.start, p.length, p.ids, p.doc_tokens) for p in found) == bag(
         (doc_id, start, len(ids[start : start + 64]), packed(ids[start : start + 64]), len(ids))
-        for (doc_id, _), ids in zip(
-            rows, library_ids(VOCABULARY, [t for _, t in rows], 2), strict=True
-        )
+        for (doc_id, _), ids in zip(rows, encoded, strict=True)
         for start in range(0, len(ids), 64)
     )
-    assert bag(
-        pack_documents(docs.repartition(3), tokenizer(), 64, pool_bytes=20_000)
-    ) == bag(found)
+    repartitioned = pack_documents(docs.repartition(3), tokenizer(), 64, pool_bytes=20_000)
+    assert bag(repartitioned) == bag(found)
 
     sequences = {
         row.sequence_id: unpacked(row.ids) for row in padded_sequences(pieces, 99, 64).collect()
@@ -81,6 +81,24 @@ def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark):
         assert sequences[number][length:] == [99] * (0 if length.bit_count() == 1 else 64 - length)
 
 
+def test_a_much_repeated_row_is_dealt_over_all_pools(spark, at_scale):
+    rows = [(None, "a b c")] * 300 + [(7, "a b c")] * 300 + [(n, "a b c") for n in range(10, 20)]
+    docs = documents(spark, rows)
+    pieces = pack_documents(docs, tokenizer(), 64, pool_bytes=5000).collect()
+    assert bag((p.doc_id, p.length) for p in pieces) == bag((n, 4) for n, _ in rows)
+    sequence_lengths(pieces, 64)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 100
+    assert bag(pack_documents(docs.repartition(3), tokenizer(), 64, pool_bytes=5000)) == bag(pieces)
+
+
+def test_a_swollen_pool_is_packed_in_bounded_parts():
+    batch = pa.record_batch({"doc_id": [1] * 500, "text": ["a b c"] * 500, "pool": [3] * 500})
+    parts = list(packing._pack_pools([batch] * 4, tokenizer(), 64, pool_bytes=2000))
+    assert max(map(len, parts)) <= 100
+    pieces = list(pa.Table.from_batches(parts).to_pandas().itertuples())
+    assert sum(sequence_lengths(pieces, 64).values()) == 4 * 2000
+
+
 def test_a_sequence_is_not_padded_at_a_power_of_two(spark):
     pieces = pack_documents(documents(spark, [(1, "a b c")]), tokenizer())
     assert len(unpacked(padded_sequences(pieces, 99).first().ids)) == 4
