@@ -23,29 +23,36 @@ import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cupel.llm.batches import Batches, binary_array, bounds_of, resized
 from cupel.llm.documents import task_count, text_bytes, texts_of
 from cupel.llm.tokens import BATCH_BYTES, ID, TASK_BYTES, DocumentTokenizer, flat_ids
+from cupel.operators.ordered import RunningTotal, scan_all
 from cupel.sources.files import Location
-from cupel.sources.scratch import materialize, release
+from cupel.sources.scratch import materialize, scratch_scope
 
-# `start` is the number of ids before the chunk. The lists have the documents that end in it.
-INDEX = pa.schema(
+# Rows that share an id are ordered by so many characters, and beyond them by a hash. Whole texts
+# would make the bounds between files as large as the texts.
+_ORDERING_CHARS = 32
+
+# The lists have the documents that end in the chunk.
+_CHUNK = pa.schema(
     {
         "file": pa.string(),
         "offset": pa.int64(),
         "plane_sizes": pa.list_(pa.int64()),
-        "start": pa.int64(),
         "n_tokens": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
         "doc_tokens": pa.list_(pa.int64()),
     }
 )
 
+# `start` is the number of ids before the chunk.
+INDEX = _CHUNK.append(pa.field("start", pa.int64()))
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -65,8 +72,8 @@ def write_token_files(
     Executors must reach the folder through Arrow: a shared mount, HDFS, S3, GCS or Azure.
 
     A null or empty text has only the end id. Each row is a document of its own; null ids come
-    first, and rows that share an id go by their text. No rows give an empty index. Other columns
-    are ignored.
+    first, and rows that share an id go by the opening of their text, then by its hash. No rows
+    give an empty index. Other columns are ignored.
     """
     spark = documents.sparkSession
     target = Location(spark, folder).absolute()
@@ -76,18 +83,11 @@ def write_token_files(
     texts = texts_of(documents)
     files = task_count(texts, text_bytes(texts), layout.file_text_bytes)
     write = partial(_write_file, tokenizer=tokenizer, folder=target.path, layout=layout)
-    chunks = materialize(
-        texts.repartitionByRange(files, "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(write, from_arrow_schema(INDEX))
-    )
-    # This has a row for each task that wrote, so it fits one window and a broadcast.
-    before = F.sum("total").over(Window.orderBy("file")) - F.col("total")
-    totals = chunks.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    placed = chunks.join(F.broadcast(totals.select("file", before.alias("before"))), "file")
-    index = placed.withColumn("start", F.col("start") + F.col("before")).drop("before")
-    index.write.parquet((target / "index").path)
-    release(chunks)
+    with scratch_scope():
+        chunks = materialize(_in_order(texts, files).mapInArrow(write, from_arrow_schema(_CHUNK)))
+        placed = scan_all(chunks, ["file", "offset"], {"stop": RunningTotal(F.col("n_tokens"))})
+        index = placed.withColumn("start", F.col("stop") - F.col("n_tokens")).drop("stop")
+        index.write.parquet((target / "index").path)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +135,17 @@ def from_planes(planes: list[bytes], count: int) -> np.ndarray:
     return np.stack(list(rows), axis=1).view(ID).ravel()
 
 
+def _in_order(texts: DataFrame, files: int) -> DataFrame:
+    """The rows sorted across `files` partitions. By their origin, even equal rows are cut up."""
+    ties = {"opening": F.left("text", F.lit(_ORDERING_CHARS)), "version": F.xxhash64("text")}
+    return (
+        texts.withColumns({**ties, "origin": F.spark_partition_id()})
+        .repartitionByRange(files, "doc_id", *ties, "origin")
+        .sortWithinPartitions("doc_id", *ties)
+        .select("doc_id", "text")
+    )
+
+
 def _open_index(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     target = Location(spark, folder).absolute()
     return spark.read.schema(from_arrow_schema(INDEX)).parquet((target / "index").path), target.path
@@ -157,14 +168,12 @@ def _write_file(
     name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin"
     file_system, path = _resolve(folder, name)
     compressor = zstandard.ZstdCompressor(level=layout.level, write_checksum=True)
-    start = 0
     with file_system.open_output_stream(path) as file:
         for ids, doc_ids, doc_tokens in chain([first], chunks):
             frames = [compressor.compress(plane) for plane in to_planes(ids, layout.bit_planes)]
-            entry = name, file.tell(), list(map(len, frames)), start, len(ids), doc_ids, doc_tokens
+            entry = name, file.tell(), list(map(len, frames)), len(ids), doc_ids, doc_tokens
             file.write(b"".join(frames))
-            start += len(ids)
-            yield pa.record_batch([[value] for value in entry], schema=INDEX)
+            yield pa.record_batch([[value] for value in entry], schema=_CHUNK)
 
 
 def _cut_chunks(

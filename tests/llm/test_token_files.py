@@ -39,9 +39,8 @@ def test_a_plane_holds_one_byte_or_one_bit_of_every_id():
     assert to_planes(ids, False) == [b"\1\0\3", b"\2\0\0", b"\3\0\0", b"\4\x80\0"]
     bits = to_planes(ids, True)
     assert (len(bits), bits[0], bits[31]) == (32, bytes([0b1010_0000]), bytes([0b0100_0000]))
-    assert from_planes(bits, 3).tolist() == from_planes(
-        to_planes(ids, False), 3
-    ).tolist() == ids.tolist()
+    assert from_planes(bits, 3).tolist() == ids.tolist()
+    assert from_planes(to_planes(ids, False), 3).tolist() == ids.tolist()
 
 
 @pytest.mark.parametrize("layout", [Layout(), Layout(101, bit_planes=True, file_text_bytes=20_000)])
@@ -58,9 +57,19 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, layout):
     assert bag(read_token_files(spark, folder)) == bag(expected)
     chunks = sorted(read_token_range(spark, folder, 150, 777).collect())
     assert chunks[0].start == 150
-    assert b"".join(ids for _, ids in chunks) == b"".join(
-        row[3] for row in expected
-    )[4 * 150 : 4 * 777]
+    all_ids = b"".join(row[3] for row in expected)
+    assert b"".join(ids for _, ids in chunks) == all_ids[4 * 150 : 4 * 777]
+
+
+def test_the_rows_of_one_id_are_spread_over_files(spark, tmp_path):
+    rng = random.Random(1)
+    rows = [(None, text) for text in sorted(prose(rng, 20) for _ in range(400))]
+    rows += [(7, prose(rng, 20))] * 400
+    docs, layout = documents(spark, rows).repartition(16), Layout(file_text_bytes=30_000)
+    write_token_files(docs, tokenizer(), str(tmp_path), layout)
+    assert bag(read_token_files(spark, str(tmp_path))) == bag(in_order(rows))
+    chunks = spark.read.parquet(str(tmp_path / "index")).collect()
+    assert max(len(chunk.doc_ids) for chunk in chunks) < 200
 
 
 def test_no_documents_and_no_second_write(spark, tmp_path):
