@@ -20,9 +20,12 @@ from cupel.sources.scratch import scratch_folder
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's toxicity, learned without the labels of the quarter that is `held_out`."""
+    """Every document's toxicity, learned without the labels of the quarter that is `held_out`.
+
+    A row without an id is scored, and is not held out.
+    """
     documents = _table(spark, source, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = fit_toxicity(documents, _table(spark, source, "labels").where(~held_out))
     scores = score_toxicity(documents, model, threshold=0.3)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

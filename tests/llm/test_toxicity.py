@@ -75,12 +75,18 @@ def test_odd_rows_get_a_low_score_each(spark, model):
 def test_without_both_classes_every_text_scores_the_share(spark, labels, score):
     docs = documents(spark, enumerate(["blorp", "a b", None]))
     model = fit_toxicity(docs, frame(spark, labels, LABELS))
-    assert [
-        row.score for row in score_toxicity(docs, model).collect()
-    ] == pytest.approx([score] * 3)
+    scores = [row.score for row in score_toxicity(docs, model).collect()]
+    assert scores == pytest.approx([score] * 3)
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_a_row_without_an_id_is_not_held_out(spark, tmp_path):
+    documents(spark, [(None, "a b")]).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [(None, 1)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    scored = toxicity_scores(spark, str(tmp_path)).select("doc_id", "held_out", "score")
+    assert bag(scored) == bag([(None, False, 0.5)])
+
+
 def test_held_out_documents_are_classified_well(spark, sample):
     larger = str(Path(sample).with_name("sf0.1"))
     labels = spark.read.parquet(f"{larger}/labels.parquet")
