@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -13,6 +14,18 @@ MEGABYTE = 1 << 20
 # What a row is taken to weigh besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
 
+TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_transfers(spark: SparkSession) -> None:
+    """Have the session send Python 2 MB at a time from now on, unless it names a size of its own.
+
+    A batch in transit is held several times outside the heap, which at Spark's default size costs
+    an executor hundreds of megabytes. Spark reads the setting only when a result is computed.
+    """
+    if spark.conf.get(TRANSFER_BYTES, None) is None:
+        spark.conf.set(TRANSFER_BYTES, 2 * MEGABYTE)
+
 
 def resized(batches: Batches, column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end as soon as `column` fills `size` bytes. None is empty."""

@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import Batches, binary_array, resized, run_bounds, spread_ranges
+from cupel.llm.batches import (
+    Batches,
+    binary_array,
+    resized,
+    run_bounds,
+    spread_ranges,
+    use_small_transfers,
+)
 from cupel.llm.documents import task_count, text_bytes, texts_of
 from cupel.llm.tokens import BATCH_BYTES, ID, TASK_BYTES, DocumentTokenizer, flat_ids, packed
 from cupel.operators.ordered import RunningTotal, scan_all
@@ -47,6 +54,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence needs room for at least one token")
+    use_small_transfers(documents.sparkSession)
     texts = texts_of(documents)
     size = text_bytes(texts)
     pools = math.ceil(size / pool_bytes) or 1

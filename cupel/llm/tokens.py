@@ -85,6 +85,8 @@ class WordCache:
         self.words = self.ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        # Arrow's allocator would keep what earlier batches freed, several times the memory in use.
+        pa.default_memory_pool().release_unused()
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[self.find_cuts(data)] = True

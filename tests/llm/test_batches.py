@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cupel.llm.batches import flat_bytes, resized, whole_groups
+from cupel.llm.batches import TRANSFER_BYTES, flat_bytes, resized, use_small_transfers, whole_groups
 from cupel.llm.words import Words
 
 
@@ -45,3 +45,11 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert np.diff(found.bounds).tolist() == [len(text.split()) for text in texts]
     hashes = found.hashes().tolist()
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
+def test_transfers_are_made_small_unless_the_session_names_a_size(spark):
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(TRANSFER_BYTES, "32m")
+    for session in (plain, tuned):
+        use_small_transfers(session)
+    assert (plain.conf.get(TRANSFER_BYTES), tuned.conf.get(TRANSFER_BYTES)) == ("2097152", "32m")
