@@ -5,6 +5,7 @@ integers: compact to shuffle, and what a trainer maps into memory.
 """
 
 import os
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Split
+from tokenizers.pre_tokenizers import Sequence as Steps
 
 from cupel.llm.batches import MEGABYTE, binary_array, bounds_of, flat_bytes
 
@@ -35,6 +39,9 @@ _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
+# The cased letters of Latin-1, which every composed Unicode form leaves as they are.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+
 # Made up to tell whether a tokenizer does anything that reaches from one word into the next.
 PROBE = "  It's one of the  2,048 Ｗide ﬁelds, e.g.\nin New York,\n\tisn't it?   é 𝄞𝄞 世界 ok "
 
@@ -81,12 +88,12 @@ class WordCache:
     """
 
     def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], encode_words: Encode):
+        # In a reused worker, Arrow's allocator still holds what earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
         self.find_cuts, self.encode_words = find_cuts, encode_words
         self.words = self.ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        # Arrow's allocator would keep what earlier batches freed, several times the memory in use.
-        pa.default_memory_pool().release_unused()
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[self.find_cuts(data)] = True
@@ -137,7 +144,7 @@ class DocumentTokenizer:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self.plain_specials
         whole = partial(_encode_apart, tokenizer)
-        by_word = WordCache(_word_starts, partial(_encode_words, tokenizer)).encode
+        by_word = WordCache(_word_starts, _word_encoder(tokenizer)).encode
         probe = pa.array([PROBE, *map(str, tokenizer.get_added_tokens_decoder().values())])
         encode = by_word if by_word(probe) == whole(probe) else whole
         return lambda texts: enclosed(encode(texts), [], [self.end_id])
@@ -155,15 +162,60 @@ def _is_gap(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | (data == ord("\n"))
 
 
+def _word_encoder(tokenizer: Tokenizer) -> Encode:
+    """Most words are a space and plain letters, for which a cheaper tokenizer can stand in."""
+    general, stand_in = partial(_encode_words, tokenizer), _for_plain_words(tokenizer)
+    if stand_in is None:
+        return general
+
+    def encode(words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), f"^ {_PLAIN_LETTER}+$")
+        return _either(words, np.asarray(is_plain), partial(_encode_together, stand_in), general)
+
+    return encode
+
+
+def _for_plain_words(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The model without its Unicode rules and patterns, if it then sees plain words unchanged."""
+    added = map(str, tokenizer.get_added_tokens_decoder().values())
+    if any(re.fullmatch(f" ?{_PLAIN_LETTER}*", each) for each in added):
+        return None
+    letters = "".join(re.findall(_PLAIN_LETTER, bytes(range(256)).decode("latin-1")))
+    probe = f" {letters} {letters[::-1]}"
+    for normalizer, splitter in (
+        (None, Split(" ", "merged_with_next")),
+        (Lowercase(), CharDelimiterSplit(" ")),
+    ):
+        bare = Tokenizer(tokenizer.model)
+        bare.normalizer = normalizer
+        bare.pre_tokenizer = Steps([splitter, ByteLevel(add_prefix_space=False, use_regex=False)])
+        if _model_input(bare, probe) == _model_input(tokenizer, probe):
+            return bare
+    return None
+
+
+def _model_input(tokenizer: Tokenizer, text: str) -> list[str]:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is None:
+        return [text]
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _either(words: pa.Array, chosen: np.ndarray, encode: Encode, otherwise: Encode) -> pa.Array:
+    """The ids of words in their order, with one encoder for the chosen and one for the others."""
+    others = otherwise(words.filter(~chosen))
+    places = np.where(chosen, len(others) + np.cumsum(chosen), np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([others, encode(words.filter(chosen))]).take(places)
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """The library has a cost per text, so words that would be cut apart again go in together."""
     data, bounds = flat_bytes(words)
     first, second, last = data.take([bounds[:-1], bounds[:-1] + 1, bounds[1:] - 1], mode="clip")
     joins = _is_gap(first) & ~_MAY_BE_SPACE[second] & (last > 32)
-    apart = _encode_apart(tokenizer, words.filter(~joins))
-    together = _encode_together(tokenizer, words.filter(joins))
-    places = np.where(joins, len(apart) + np.cumsum(joins), np.cumsum(~joins)) - 1
-    return pa.concat_arrays([apart, together]).take(places)
+    together, apart = partial(_encode_together, tokenizer), partial(_encode_apart, tokenizer)
+    return _either(words, joins, together, apart)
 
 
 def _encode_apart(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from cupel.llm.tokens import DocumentTokenizer, WordCache, id_array, tokenizer_f
 from tests.llm.support import prose, unpacked
 
 FRAGMENTS = [*"aZ1.,' \n\t\x1c\x85  ᠎ 　́Σ世", " ", " ", "'s", "<|endoftext|>"]
+FRAGMENTS += [*"Éßàíÿ×", " the", " Über"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -40,6 +42,21 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
     assert unpacked(found) == [*Tokenizer.from_str(definition).encode("one two").ids, 0]
 
 
+def test_every_pair_of_plain_letters_gets_the_same_ids_from_the_stand_in(encoders):
+    _, library = encoders
+    letters = re.findall(tokens._PLAIN_LETTER, bytes(range(256)).decode("latin-1"))
+    text = "".join(f" {first}{second}" for first in letters for second in ["", *letters])
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert tokens._for_plain_words(library).encode(text).ids == expected
+
+
+def test_an_added_token_is_found_inside_a_plain_word():
+    library = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    library.add_tokens(["blorp"])
+    (found,) = DocumentTokenizer(library.to_str(), 0).start()(pa.array(["a unblorped"])).to_pylist()
+    assert unpacked(found) == [*library.encode("a unblorped").ids, 0]
+
+
 def test_special_strings_can_be_kept_plain():
     plain = DocumentTokenizer.from_file(tokenizer_file("byte_bpe_50k.json"), 0, plain_specials=True)
     assert 50256 not in unpacked(plain.start()(pa.array(["a <|endoftext|>"]))[0].as_py())
