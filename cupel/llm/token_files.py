@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cupel.llm.batches import Batches, binary_array, bounds_of, resized
+from cupel.llm.batches import Batches, binary_array, bounds_of, resized, use_small_transfers
 from cupel.llm.documents import task_count, text_bytes, texts_of
 from cupel.llm.tokens import BATCH_BYTES, ID, TASK_BYTES, DocumentTokenizer, flat_ids
 from cupel.operators.ordered import RunningTotal, scan_all
@@ -80,6 +80,7 @@ def write_token_files(
     if (target / "index").exists():
         raise FileExistsError(f"{folder} already holds token files")
     (target / "planes").make_folder()
+    use_small_transfers(spark)
     texts = texts_of(documents)
     files = task_count(texts, text_bytes(texts), layout.file_text_bytes)
     write = partial(_write_file, tokenizer=tokenizer, folder=target.path, layout=layout)
