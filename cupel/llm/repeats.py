@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import MEGABYTE, Batches, flat_bytes, resized, whole_groups
+from cupel.llm.batches import (
+    MEGABYTE,
+    Batches,
+    flat_bytes,
+    resized,
+    use_small_transfers,
+    whole_groups,
+)
 from cupel.llm.documents import ROW_KEY, let, row_key, whole_text, with_findings
 from cupel.llm.segments import Segments, core_bytes
 from cupel.operators.joins import salted_join
@@ -43,6 +50,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, max_bucket: int =
     """
     if min_bytes < 1 or max_bucket < 4:
         raise ValueError("A repeat needs at least one byte, and a bucket room for four segments")
+    use_small_transfers(documents.sparkSession)
     raw = whole_text().cast("binary")
     texts = documents.select(row_key().alias("doc"), raw.alias("content"))
 
