@@ -25,6 +25,9 @@ from cupel.sources.scratch import materialize, materialize_counted, self_cleanin
 
 FIELD = "<*>"
 
+# In telling which leaves are hot, a line counts as one row for every so many bytes begun.
+_BYTES_PER_ROW = 256
+
 _SUPPORTED = f"doc {ROW_KEY}, line_no int, leaf long, line string, support array<long>"
 
 
@@ -121,7 +124,7 @@ def _with_support(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A leaf is counted in one task's memory if it fits, and else token by token across the cluster.
     """
-    ordinary, hot = split_hot(lines, ["leaf"])
+    ordinary, hot = _split_by_weight(lines)
     fits = F.col("leaf_lines") * F.col("n_tokens") <= tree.max_leaf_tokens
     counted, crowded = materialize_counted(
         ordinary.withColumn("leaf_lines", F.count("*").over(Window.partitionBy("leaf")))
@@ -139,6 +142,13 @@ def _with_support(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return counted.where(F.isnotnull("support")).unionByName(_count_across_tasks(large, tree))
 
 
+def _split_by_weight(lines: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The lines of ordinary leaves, and those of leaves with too much text for one task."""
+    rows = F.ceil(F.octet_length("line") / _BYTES_PER_ROW).cast("int")
+    weighted = lines.select(F.explode(F.array_repeat("leaf", rows)).alias("leaf"))
+    return split_hot(lines, ["leaf"], sizes_from=weighted)
+
+
 def _count_in_task(batches: Batches, tree: TemplateTree) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(resized(batches, "line", MEGABYTE), "small_leaf"):
         data, bounds = flat_bytes(batch["line"])

@@ -6,8 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.llm import line_templates as module
 from cupel.llm.jobs import line_dedup
 from cupel.llm.line_templates import TemplateTree, drop_recurring_lines
+from cupel.operators.skew import HOT_KEY_ROWS
+from cupel.session import overridden
 from tests.llm.support import (
     ODD_TEXTS,
     assert_matches_statement,
@@ -60,6 +63,22 @@ def test_large_and_hot_leaves_give_the_same_result(spark, either_scale, tmp_path
     assert_matches_statement(found, str(tmp_path), "line_dedup")
 
 
+def test_a_leaf_of_few_but_long_lines_is_hot(spark, monkeypatch):
+    long, split, hot_lines = prose(random.Random(2), 1000), module.split_hot, []
+
+    def recording(*arguments, **options):
+        ordinary, hot = split(*arguments, **options)
+        hot_lines.extend([] if hot is None else hot.select("line_no").collect())
+        return ordinary, hot
+
+    monkeypatch.setattr(module, "split_hot", recording)
+    docs = documents(spark, enumerate([f"a short footer\n{long}"] * 8))
+    with overridden(spark, {HOT_KEY_ROWS: "50"}):
+        found = drop_recurring_lines(docs)
+    assert bag(hot_lines) == bag([(2,)] * 8)
+    assert bag(found.select("text")) == bag([("",)] * 8)
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
 
