@@ -32,6 +32,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return _setting(spark, HOT_KEY_ROWS)
 
 
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of the rows that a sample needs to show every hot key."""
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The stored size of all that a DataFrame reads. Unknown sources count as huge.
 
@@ -76,7 +81,7 @@ class KeySample:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "KeySample":
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
+        fraction = sample_fraction(rows.sparkSession)
         return cls(rows.select(*keys).sample(fraction=fraction, seed=0), fraction)
 
     def stored(self) -> "KeySample":
@@ -105,11 +110,12 @@ def hot_keys(rows: DataFrame | KeySample, keys: Sequence[str]) -> DataFrame | No
 
 
 def split_hot(
-    rows: DataFrame, keys: Sequence[str], sizes_from: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], sizes_from: DataFrame | KeySample | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys if there are any.
 
-    `sizes_from` is a table with the same spread of keys that is cheaper to sample than `rows`.
+    `sizes_from` is a table with the same spread of keys that is cheaper to sample than `rows`, or a
+    sample of the caller's own.
     """
     hot = hot_keys(rows if sizes_from is None else sizes_from, keys)
     if hot is None:
