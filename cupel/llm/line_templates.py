@@ -20,7 +20,7 @@ from cupel.llm.batches import MEGABYTE, Batches, flat_bytes, resized, spread_ran
 from cupel.llm.documents import ROW_KEY, let, row_key, whole_text, with_findings
 from cupel.llm.words import Words, fold
 from cupel.operators.joins import salted_join
-from cupel.operators.skew import split_hot
+from cupel.operators.skew import KeySample, sample_fraction, split_hot
 from cupel.sources.scratch import materialize, materialize_counted, self_cleaning
 
 FIELD = "<*>"
@@ -81,7 +81,7 @@ def drop_recurring_lines(
 @self_cleaning
 def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The lines of recurring templates: `doc`, `line_no`, `template`, `n_documents`, `is_first`."""
-    supported = _with_support(_routed_lines(documents, tree), tree)
+    supported = _with_support(_numbered_lines(documents), tree)
     parsed = supported.select("doc", "line_no", _template(tree).alias("template"))
     parsed = materialize(parsed.withColumn("digest", _digest("template")))
     recurring = (
@@ -100,9 +100,17 @@ def _digest(text: str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _routed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line with a word, masked and singly spaced, and its `leaf`: a hash of its path."""
+def _numbered_lines(documents: DataFrame) -> DataFrame:
     numbered = F.posexplode(F.split(whole_text(), "\n")).alias("place", "raw")
+    return (
+        documents.select(row_key().alias("doc"), "text")
+        .select("doc", numbered)
+        .select("doc", (F.col("place") + 1).alias("line_no"), "raw")
+    )
+
+
+def _routed(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line with a word, masked and singly spaced, and its `leaf`: a hash of its path."""
     raw, line = F.col("raw"), F.col("line")
     masked = F.regexp_replace(F.regexp_replace(raw, r"\s+", " "), "[0-9]+", FIELD)
     # Most lines have nothing to replace, which is much cheaper to find out than to try.
@@ -110,21 +118,29 @@ def _routed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
     leading = F.substring_index(line, " ", tree.leading_tokens)
     return (
-        documents.select(row_key().alias("doc"), "text")
-        .select("doc", numbered)
-        .where(raw.rlike(r"\S"))
+        lines.where(raw.rlike(r"\S"))
         .withColumn("line", F.trim(F.when(is_plain, raw).otherwise(masked)))
-        .select("doc", (F.col("place") + 1).alias("line_no"), line, tokens.alias("n_tokens"))
+        .withColumn("n_tokens", tokens)
         .withColumn("leaf", F.xxhash64("n_tokens", leading))
+        .drop("raw")
     )
 
 
+def _leaf_sample(lines: DataFrame, tree: TemplateTree) -> KeySample:
+    """The leaves of lines drawn in proportion to their length. Only those lines are parsed."""
+    fraction = sample_fraction(lines.sparkSession)
+    expected = fraction * F.ceil(F.octet_length("raw") / _BYTES_PER_ROW)
+    drawn = lines.withColumn("draws", F.floor(expected + F.rand(0)).cast("int")).where("draws > 0")
+    leaves = F.explode(F.array_repeat("leaf", F.col("draws"))).alias("leaf")
+    return KeySample(_routed(drawn, tree).select(leaves), fraction)
+
+
 def _with_support(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Add the `support` of each token, leaving out lines with too little of it to recur.
 
     A leaf is counted in one task's memory if it fits, and else token by token across the cluster.
     """
-    ordinary, hot = _split_by_weight(lines)
+    ordinary, hot = split_hot(_routed(lines, tree), ["leaf"], _leaf_sample(lines, tree))
     fits = F.col("leaf_lines") * F.col("n_tokens") <= tree.max_leaf_tokens
     counted, crowded = materialize_counted(
         ordinary.withColumn("leaf_lines", F.count("*").over(Window.partitionBy("leaf")))
@@ -142,13 +158,6 @@ def _with_support(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return counted.where(F.isnotnull("support")).unionByName(_count_across_tasks(large, tree))
 
 
-def _split_by_weight(lines: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The lines of ordinary leaves, and those of leaves with too much text for one task."""
-    rows = F.ceil(F.octet_length("line") / _BYTES_PER_ROW).cast("int")
-    weighted = lines.select(F.explode(F.array_repeat("leaf", rows)).alias("leaf"))
-    return split_hot(lines, ["leaf"], sizes_from=weighted)
-
-
 def _count_in_task(batches: Batches, tree: TemplateTree) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(resized(batches, "line", MEGABYTE), "small_leaf"):
         data, bounds = flat_bytes(batch["line"])
