@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import MEGABYTE, Batches, bounds_of, resized
+from cupel.llm.batches import MEGABYTE, Batches, bounds_of, resized, use_small_transfers
 from cupel.llm.documents import texts_of, unused_name, whole_text
 from cupel.llm.minhash import CirculantMinHash, overlaps, shingle_sets
 from cupel.operators.components import connected_components
@@ -52,6 +52,7 @@ def near_duplicate_groups(
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("The similarity must be above 0 and at most 1, and a shingle needs a word")
+    use_small_transfers(documents.sparkSession)
     least = Fraction(similarity).limit_denominator(10_000)
     texts = texts_of(documents)
     sketches = materialize(

@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cupel.llm.batches import MEGABYTE, Batches, binary_array, flat_bytes, resized
+from cupel.llm.batches import (
+    MEGABYTE,
+    Batches,
+    binary_array,
+    flat_bytes,
+    resized,
+    use_small_transfers,
+)
 from cupel.llm.documents import texts_of
 from cupel.llm.tokens import (
     BATCH_BYTES,
@@ -198,6 +205,7 @@ def encode_pieces(documents: DataFrame, model: PieceModel, decoded: bool = False
         )
         return _with_text(encoded, model) if decoded else encoded
 
+    use_small_transfers(documents.sparkSession)
     schema = "doc_id long, ids binary" + (", text string" if decoded else "")
     return texts_of(documents).mapInArrow(encode, schema)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import MEGABYTE, Batches, resized
+from cupel.llm.batches import MEGABYTE, Batches, resized, use_small_transfers
 from cupel.llm.documents import texts_of
 from cupel.llm.kneser_ney import ClassModels, fit_class_models
 from cupel.sources.scratch import materialize, release
@@ -34,6 +34,7 @@ def fit_toxicity(
     Labels that are null, have no id or have no document are ignored. An id labelled both ways is
     toxic. Without examples of both classes, every text scores the smoothed share of toxic ones.
     """
+    use_small_transfers(documents.sparkSession)
     texts = texts_of(documents)
     chosen = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
@@ -59,6 +60,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     Only the text counts, all of it. A null text is empty, and scores like a text without any
     telling word. Rows with null or repeated ids are scored like any other. Nothing is shuffled.
     """
+    use_small_transfers(documents.sparkSession)
     score = 1 / (1 + F.exp(-model.slope * _gap() - model.intercept))
     return _log_likelihoods(texts_of(documents), model.classes).select(
         "doc_id",
