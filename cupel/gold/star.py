@@ -168,11 +168,10 @@ def with_dimensions(
     lines: DataFrame,
     customers: DataFrame | None = None,
     products: DataFrame | None = None,
-    by_surrogate: bool = False,
 ) -> DataFrame:
     """Add the columns of either dimension to order lines. No line is lost or multiplied."""
     joined = lines
-    keys = ("customer_sk", "product_sk") if by_surrogate else ("customer_id", "product_key")
+    keys = ("customer_id", "product_key")
     for dimension, key in zip((customers, products), keys, strict=True):
         if dimension is not None:
             joined = lookup(joined, dimension, [key], sizes_from=lines)

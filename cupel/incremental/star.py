@@ -2,8 +2,11 @@
 
 The clean tables, both dimensions and the facts share one store and change in one batch, so no stop
 can leave one layer ahead of another. A member whose source rows are all deleted is `retired`: it
-keeps its surrogate key and its last values until it returns. The facts store only surrogate keys,
-so a customer who moves, however many lines they have, costs one row.
+keeps its surrogate key and its last values until it returns.
+
+A fact keeps the labels that it was written with. A member whose labels have ever changed is marked
+`relabelled`, and overrides them on reading. So a customer who moves, however many lines they have,
+costs one row, and reading the facts takes no join with a whole dimension.
 """
 
 from collections.abc import Mapping
@@ -13,6 +16,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.conventions import UNKNOWN
 from cupel.errors import VerificationFailed
 from cupel.functions.measures import total
 from cupel.gold import star
@@ -35,29 +39,50 @@ from cupel.sources.warehouse import BRONZE, SILVER, Table, Warehouse
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension of the gold layer, with its own key and its surrogate key."""
+    """A dimension of the gold layer, with its two keys and the `labels` that facts repeat."""
 
     name: str
     table: Table
     key: str
     surrogate: str
+    labels: tuple[str, ...]
 
     @property
     def stored(self) -> StoredTable:
-        return StoredTable(
-            self.table.name, {**self.table.columns, "retired": "boolean"}, (self.key,)
-        )
+        marks = {"retired": "boolean", "relabelled": "boolean"}
+        return StoredTable(self.table.name, {**self.table.columns, **marks}, (self.key,))
 
     def assigned_keys(self, state: State) -> DataFrame:
         return state.read(self.stored).select(self.key, self.surrogate)
 
-
-BUYERS = Dimension("customer", star.DIM_CUSTOMERS, "customer_id", "customer_sk")
-GOODS = Dimension("product", star.DIM_PRODUCTS, "product_key", "product_sk")
+    def links(self, state: State) -> DataFrame:
+        """Each member's own key, with the columns that its facts take over."""
+        return state.read(self.stored).select(self.key, self.surrogate, *self.labels)
+
+    def marked(self, members: DataFrame, stored: DataFrame) -> DataFrame:
+        """Add `relabelled` to members that are new or about to replace their `stored` rows."""
+        labels = F.struct(*self.labels)
+        before = stored.select(self.key, labels.alias("had"), "relabelled")
+        relabelled = F.isnotnull("had") & (F.col("relabelled") | (F.col("had") != labels))
+        compared = members.join(before, self.key, "left")
+        return compared.withColumn("relabelled", relabelled).drop("had")
+
+    def with_current_labels(self, facts: DataFrame, state: State) -> DataFrame:
+        """Stored facts with this dimension's labels as they are in `state`."""
+        # A member that was stored without the mark may have facts without labels.
+        changed = state.read(self.stored).where(~F.col("relabelled").eqNullSafe(False))
+        current = changed.select(self.surrogate, F.struct(*self.labels).alias("now"))
+        joined = lookup(facts, materialize(current), [self.surrogate])
+        labels = {name: F.coalesce(f"now.{name}", name, F.lit(UNKNOWN)) for name in self.labels}
+        return joined.withColumns(labels).drop("now")
+
+
+BUYERS = Dimension("customer", star.DIM_CUSTOMERS, "customer_id", "customer_sk", ("country",))
+GOODS = Dimension(
+    "product", star.DIM_PRODUCTS, "product_key", "product_sk", ("category", "product_line")
+)
 FACTS = StoredTable(
-    star.FACT_SALES.name,
-    {**star.ORDER_LINE, "customer_sk": "bigint", "product_sk": "bigint", "delivery_date": "date"},
-    ("order_number",),
+    star.FACT_SALES.name, {**star.FACT_SALES.columns, "delivery_date": "date"}, ("order_number",)
 )
 
 
@@ -84,10 +109,10 @@ class LiveStar:
     def facts(self) -> DataFrame:
         """The fact table, with the labels that its keys lead to now and each line's delivery."""
         state = self.store.state()
-        buyers = state.read(BUYERS.stored).select("customer_sk", "country")
-        goods = state.read(GOODS.stored).select("product_sk", "category", "product_line")
-        labelled = star.with_dimensions(state.read(FACTS), buyers, goods, by_surrogate=True)
-        return labelled.select(*star.FACT_SALES.columns, "delivery_date")
+        facts = state.read(FACTS)
+        for dimension in (BUYERS, GOODS):
+            facts = dimension.with_current_labels(facts, state)
+        return facts
 
     def member_changes(self) -> DataFrame:
         """Each member of both dimensions against the start: keys, `outcome` and `fact_lines`."""
@@ -112,8 +137,9 @@ class LiveStar:
             *map(read, (SILVER[CUSTOMERS], BRONZE[PRODUCTS], SILVER[SALES]))
         )
         tables[FACTS] = deliveries.undelivered(read(star.FACT_SALES))
+        unmarked = dict.fromkeys(("retired", "relabelled"), F.lit(False))
         for dimension in (BUYERS, GOODS):
-            tables[dimension.stored] = read(dimension.table).withColumn("retired", F.lit(False))
+            tables[dimension.stored] = read(dimension.table).withColumns(unmarked)
         deliveries.store_start(self.store, tables)
 
     def _update_gold(self, batch: Batch, before: State, timelines: Mapping[str, Timeline]) -> None:
@@ -122,12 +148,14 @@ class LiveStar:
                 members = self._touched_customers(before, timelines[CUSTOMERS])
             else:
                 members = self._touched_products(before, timelines[PRODUCTS])
-            assigned = dimension.assigned_keys(before)
+            assigned = before.read(dimension.stored)
             stored = assigned.agg(F.max(dimension.surrogate)).first()[0] or 0
             highest = max(stored, highest_key(self.warehouse, dimension.table))
             members = materialize(members)
             needed = lookup(assigned, members.select(dimension.key), [dimension.key], "left_semi")
-            batch.upsert(dimension.stored, star.with_surrogate_keys(members, needed, highest))
+            keys = needed.select(dimension.key, dimension.surrogate)
+            marked = dimension.marked(members, needed)
+            batch.upsert(dimension.stored, star.with_surrogate_keys(marked, keys, highest))
 
         map_concurrently(self.store.spark, update, (BUYERS, GOODS), 2)
         if SALES in timelines:
@@ -202,10 +230,12 @@ def _update_facts(batch: Batch, timeline: Timeline) -> None:
         retried.where(F.struct(*surrogates) != F.col("had")).select(*order).distinct()
     )
 
-    relinked = lookup(staying, late, order, "left_semi", match_nulls=True).drop(*surrogates)
+    relinked = lookup(staying, late, order, "left_semi", match_nulls=True)
+    relinked = relinked.select(*star.ORDER_LINE, "delivery_date")
     delivered = star.order_lines(clean_sales(timeline.delivered().where(F.isnull("until"))))
     lines = materialize(relinked.union(delivered.select(*relinked.columns)))
-    batch.upsert(FACTS, star.with_dimensions(lines, buyers, goods), removed=touched)
+    linked = star.with_dimensions(lines, BUYERS.links(batch), GOODS.links(batch))
+    batch.upsert(FACTS, linked, removed=touched)
 
 
 def _verify(state: State) -> None:

@@ -6,10 +6,14 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from cupel.incremental.jobs import warehouse_incremental_run
 from cupel.operators.block_joins import joined_by_block
+from cupel.operators.skew import BROADCAST_ROWS
 from cupel.reports.customers import order_sequence
+from cupel.schemas import CUSTOMER_CHANGES, CUSTOMERS, LOCATIONS, SALES
+from cupel.session import overridden
 from cupel.sources.warehouse import Table
-from tests.support import bag, frame, physical_plan, shuffled_parts
+from tests.support import bag, frame, physical_plan, shuffled_parts, write_extracts
 
 
 def codecs(rows: DataFrame) -> set[str]:
@@ -48,3 +52,20 @@ def test_facts_meet_long_dimensions_without_being_shuffled(spark, at_scale, monk
         assert bag(joined.select(*facts.columns, "name", "kind")) == bag(
             (*line, names.get(line[0]), kinds.get(line[1])) for line in lines
         )
+
+
+def test_facts_follow_a_customer_who_moves_without_being_shuffled(spark, tmp_path):
+    # The customers and their orders are made up for the test.
+    people = range(1000)
+    tables = {
+        CUSTOMERS: [(person, "home", *[None] * 5) for person in people],
+        LOCATIONS: [("home", "FRANCE"), ("away", "SPAIN")],
+        SALES: [(f"order {person}", None, person, *[None] * 6) for person in people],
+        CUSTOMER_CHANGES: [(1, date(2025, 1, 8), 7, "away", *[None] * 5)],
+    }
+    with overridden(spark, {BROADCAST_ROWS: "500", "spark.sql.autoBroadcastJoinThreshold": "1"}):
+        facts = warehouse_incremental_run(spark, write_extracts(tmp_path, tables))
+        assert not any("sales_amount" in part for part in shuffled_parts(facts))
+    assert bag(facts.select("customer_id", "country")) == bag(
+        (person, "SPAIN" if person == 7 else "FRANCE") for person in people
+    )
