@@ -10,6 +10,7 @@ from cupel.functions.measures import total
 from cupel.operators.bags import union_all
 from cupel.operators.distinct import distinct_per_key
 from cupel.operators.joins import lookup, without_partner
+from cupel.operators.tasks import in_small_tasks
 from cupel.schemas import CATEGORIES, CLEAN, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from cupel.sources.literals import calendar
 
@@ -38,7 +39,7 @@ def orphan_keys(clean: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(link).alias("link_name"), F.col("key_value").cast("string"), "row_count"
         )
 
-    return union_all(map(orphans, LINKS))
+    return in_small_tasks(union_all(map(orphans, LINKS)))
 
 
 def version_overlaps(products: DataFrame, as_of: date) -> DataFrame:

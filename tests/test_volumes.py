@@ -1,16 +1,20 @@
 """How much the large jobs write, shuffle and hand to one task."""
 
+import uuid
+from collections.abc import Callable
 from datetime import date
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from cupel.incremental.jobs import warehouse_incremental_run
 from cupel.operators.block_joins import joined_by_block
 from cupel.operators.skew import BROADCAST_ROWS
+from cupel.quality.integrity import orphan_keys
 from cupel.reports.customers import order_sequence
-from cupel.schemas import CUSTOMER_CHANGES, CUSTOMERS, LOCATIONS, SALES
+from cupel.schemas import CLEAN, CUSTOMER_CHANGES, CUSTOMERS, LOCATIONS, SALES
 from cupel.session import overridden
 from cupel.sources.warehouse import Table
 from tests.support import bag, frame, physical_plan, shuffled_parts, write_extracts
@@ -21,6 +25,32 @@ def codecs(rows: DataFrame) -> set[str]:
     return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
 
 
+@pytest.fixture
+def task_growth(spark, monkeypatch) -> Callable:
+    """How many times the tasks of a job's widest stage grow when each table grows fourfold."""
+    monkeypatch.setattr("cupel.operators.tasks.TASK_BYTES", 4096)
+    context = spark.sparkContext
+
+    def most_tasks(job: Callable, count: int) -> int:
+        numbers, group = spark.range(count, numPartitions=2), uuid.uuid4().hex
+        tables = {
+            table: numbers.selectExpr(*(f"md5(string(id)) AS {name}" for name in columns))
+            for table, columns in CLEAN.items()
+        }
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            job(tables).toArrow()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = (tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds)
+        return max(stage.numCompletedTasks for stage in stages if stage)
+
+    return lambda job, count: most_tasks(job, 4 * count) / most_tasks(job, count)
+
+
 def test_tables_and_views_are_stored_compactly(spark, warehouse):
     table = Table("gold", "numbers", {"id": "bigint"})
     warehouse.replace(table, spark.range(100))
@@ -69,3 +99,9 @@ def test_facts_follow_a_customer_who_moves_without_being_shuffled(spark, tmp_pat
     assert bag(facts.select("customer_id", "country")) == bag(
         (person, "SPAIN" if person == 7 else "FRANCE") for person in people
     )
+
+
+def test_more_keys_are_linked_by_more_tasks(spark, task_growth):
+    settings = spark.conf.getAll
+    assert task_growth(orphan_keys, 500) > 3
+    assert spark.conf.getAll == settings
