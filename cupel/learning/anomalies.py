@@ -58,15 +58,18 @@ def score_lines(sales: DataFrame, products: DataFrame, threshold: float = 5.0) -
     # An unknown product gets no norm, so its lines drop out without a join of their own.
     moments[_PRODUCT] = moments[_PRODUCT].join(known, _PRODUCT)
 
-    compared, distances = lines, []
-    for key, signals in SIGNALS.items():
-        norms = materialize(moments[key])
+    # Norms are wider than the line itself, so only the worst distance goes on to the next join.
+    # Customers come first, as they are the first to outgrow a broadcast.
+    compared, so_far = lines, []
+    for key in (_CUSTOMER, _PRODUCT):
+        norms, signals = materialize(moments[key]), SIGNALS[key]
         usual_variances = norms.agg(*map(_usual_variance, signals)).first()
-        compared = lookup(compared, norms, [key], "inner", sizes_from=sales)
-        distances += map(_distance, signals, usual_variances)
+        worst = F.greatest(*so_far, *map(_distance, signals, usual_variances))
+        joined = lookup(compared, norms, [key], "inner", sizes_from=sales)
+        compared, so_far = joined.select(*lines.columns, worst.alias("worst")), ["worst"]
 
     score = F.coalesce("worst.distance", F.lit(0.0))
-    return compared.withColumn("worst", F.greatest(*distances)).select(
+    return compared.select(
         *lines.columns,
         score.alias("score"),
         F.when(score > 0, F.col("worst.signal")).alias("signal"),

@@ -1,5 +1,6 @@
 """How much the large jobs write, shuffle and hand to one task."""
 
+import re
 import uuid
 from collections.abc import Callable
 from datetime import date
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cupel.incremental.jobs import warehouse_incremental_run
+from cupel.learning.anomalies import score_lines
 from cupel.operators.block_joins import joined_by_block
 from cupel.operators.skew import BROADCAST_ROWS
 from cupel.quality.integrity import orphan_keys
@@ -105,3 +107,14 @@ def test_more_keys_are_linked_by_more_tasks(spark, task_growth):
     settings = spark.conf.getAll
     assert task_growth(orphan_keys, 500) > 3
     assert spark.conf.getAll == settings
+
+
+def test_lines_are_shuffled_without_their_norms(spark, at_scale):
+    days = [date(2024, 1, 1)] * 3
+    lines = [(f"order {n}", f"bike {n % 4}", n % 5, *days, n, 1, n) for n in range(1, 17)]
+    products = frame(spark, [(f"bike {n}",) for n in range(4)], "prd_key string")
+    scored = score_lines(frame(spark, lines, CLEAN[SALES]), products)
+    projections = (part.splitlines()[1] for part in shuffled_parts(scored))
+    (shuffled,) = (columns for columns in projections if "sls_ord_num" in columns)
+    assert not re.search(r"_for_\w+#\d+[,\]]", shuffled)
+    assert bag(scored.select(*CLEAN[SALES])) == bag(lines)
