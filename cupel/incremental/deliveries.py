@@ -17,8 +17,13 @@ from cupel.sources.store import Batch, State, Store, StoredTable
 START_BATCH = 1
 
 
-def store_start(store: Store, tables: Mapping[StoredTable, DataFrame]) -> None:
-    """Store the starting tables, unless an earlier run has done so."""
+def store_start(
+    store: Store, tables: Mapping[StoredTable, DataFrame], in_buckets: bool = True
+) -> None:
+    """Store the starting tables, unless an earlier run has done so.
+
+    Unless they are to lie `in_buckets`, they are written as they come, without a shuffle.
+    """
     state = store.state()
     if state.number >= START_BATCH:
         if store.state(START_BATCH).folders.keys() != {table.name for table in tables}:
@@ -27,7 +32,8 @@ def store_start(store: Store, tables: Mapping[StoredTable, DataFrame]) -> None:
     with store.batch() as batch:
 
         def write(table: StoredTable) -> None:
-            batch.replace_in_buckets(table, tables[table])
+            replace = batch.replace_in_buckets if in_buckets else batch.replace
+            replace(table, tables[table])
 
         map_concurrently(store.spark, write, tables, len(tables))
 

@@ -24,7 +24,7 @@ from cupel.incremental import deletions, deliveries, products
 from cupel.incremental.customers import STORED_CUSTOMERS
 from cupel.incremental.sales import STORED_SALES
 from cupel.incremental.timeline import Timeline
-from cupel.operators.joins import lookup, without_partner
+from cupel.operators.joins import lookup, sift, without_partner
 from cupel.operators.ranking import first_per_group
 from cupel.plans.gold import highest_key
 from cupel.plans.load_log import LoadLog
@@ -140,7 +140,7 @@ class LiveStar:
         unmarked = dict.fromkeys(("retired", "relabelled"), F.lit(False))
         for dimension in (BUYERS, GOODS):
             tables[dimension.stored] = read(dimension.table).withColumns(unmarked)
-        deliveries.store_start(self.store, tables)
+        deliveries.store_start(self.store, tables, in_buckets=False)
 
     def _update_gold(self, batch: Batch, before: State, timelines: Mapping[str, Timeline]) -> None:
         def update(dimension: Dimension) -> None:
@@ -194,6 +194,9 @@ class LiveStar:
         start, record = self.store.state(deliveries.START_BATCH), F.struct(*values)
         before = start.read(dimension.stored).select(key, surrogate, record)
         lines = start.read(FACTS).groupBy(surrogate).agg(F.count("*").alias("fact_lines"))
+        members = self.store.read(dimension.stored)
+        # The counts find their member through its keys alone, so whole members are shuffled once.
+        counts = members.select(key, surrogate).join(lines, surrogate).drop(surrogate)
         outcome = (
             F.when(F.col("retired"), "retired")
             .when(F.isnull("sk_before"), "inserted")
@@ -201,9 +204,8 @@ class LiveStar:
             .otherwise("unchanged")
         )
         return (
-            self.store.read(dimension.stored)
-            .join(before.toDF(key, "sk_before", "before"), key, "left")
-            .join(lines, surrogate, "left")
+            members.join(before.toDF(key, "sk_before", "before"), key, "left")
+            .join(counts, key, "left")
             .select(
                 F.lit(dimension.name).alias("dimension"),
                 key,
@@ -221,7 +223,7 @@ def _update_facts(batch: Batch, timeline: Timeline) -> None:
     buyers, goods = BUYERS.assigned_keys(batch), GOODS.assigned_keys(batch)
     surrogates, order = [BUYERS.surrogate, GOODS.surrogate], FACTS.keys
     touched = timeline.touched().select(timeline.key).toDF(*order)
-    staying = lookup(batch.read(FACTS), touched, order, "left_anti")
+    staying = sift(batch.read(FACTS), touched, order, "left_anti")
 
     unlinked = staying.where(F.isnull(BUYERS.surrogate) | F.isnull(GOODS.surrogate))
     unlinked = unlinked.select(*order, BUYERS.key, GOODS.key, F.struct(*surrogates).alias("had"))
@@ -230,7 +232,7 @@ def _update_facts(batch: Batch, timeline: Timeline) -> None:
         retried.where(F.struct(*surrogates) != F.col("had")).select(*order).distinct()
     )
 
-    relinked = lookup(staying, late, order, "left_semi", match_nulls=True)
+    relinked = sift(staying, late, order, "left_semi", match_nulls=True)
     relinked = relinked.select(*star.ORDER_LINE, "delivery_date")
     delivered = star.order_lines(clean_sales(timeline.delivered().where(F.isnull("until"))))
     lines = materialize(relinked.union(delivered.select(*relinked.columns)))

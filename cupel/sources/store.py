@@ -7,7 +7,8 @@ Until that file exists the batch is invisible, which makes restarts and replays
 time may write to a store.
 
 A large table is kept in buckets by key, so neither reading it past its changes nor folding them in
-shuffles it. Only the rows of hot keys lie outside the buckets, spread over many files.
+shuffles it. Only the rows of hot keys lie outside the buckets, spread over many files. A table may
+also be kept as it came, which spares the first shuffle; its readers `sift` out the changed keys.
 """
 
 import math
@@ -22,8 +23,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.conventions import COMPRESSION
 from cupel.operators.bags import union_all
-from cupel.operators.joins import lookup
+from cupel.operators.joins import lookup, sift
 from cupel.operators.skew import fits_broadcast, group_key, source_bytes, split_hot
 from cupel.schemas import Columns, frame_schema
 from cupel.sources.buckets import read_buckets, write_buckets
@@ -99,7 +101,7 @@ class State:
             bucketed = keyed.join(aligned, "_key", "left_anti").drop("_key")
         others = current.where(~F.col("_removed")).select(*table.columns)
         if folders["rows"]:
-            others = others.union(lookup(loose, newest, table.keys, "left_anti", match_nulls=True))
+            others = others.union(sift(loose, newest, table.keys, "left_anti", match_nulls=True))
         return bucketed, others
 
     def _latest_changes(self, table: StoredTable) -> tuple[DataFrame, DataFrame]:
@@ -211,7 +213,7 @@ class Batch(State):
 
     def _write(self, table: StoredTable, rows: DataFrame) -> str:
         folder = self._new_folder(table)
-        rows.write.parquet((self.root / folder).path)
+        rows.write.parquet((self.root / folder).path, compression=COMPRESSION)
         return folder
 
     def _new_folder(self, table: StoredTable) -> str:

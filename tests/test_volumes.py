@@ -10,14 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from cupel.conventions import AS_OF
 from cupel.incremental.jobs import warehouse_incremental_run
+from cupel.incremental.star import FACTS, LiveStar
 from cupel.learning.anomalies import score_lines
 from cupel.operators.block_joins import joined_by_block
+from cupel.operators.joins import sift
 from cupel.operators.skew import BROADCAST_ROWS
+from cupel.plans.full_run import load_extracts
 from cupel.quality.integrity import orphan_keys
 from cupel.reports.customers import order_sequence
 from cupel.schemas import CLEAN, CUSTOMER_CHANGES, CUSTOMERS, LOCATIONS, SALES
 from cupel.session import overridden
+from cupel.sources.extracts import read_deliveries
 from cupel.sources.warehouse import Table
 from tests.support import bag, frame, physical_plan, shuffled_parts, write_extracts
 
@@ -118,3 +123,24 @@ def test_lines_are_shuffled_without_their_norms(spark, at_scale):
     (shuffled,) = (columns for columns in projections if "sls_ord_num" in columns)
     assert not re.search(r"_for_\w+#\d+[,\]]", shuffled)
     assert bag(scored.select(*CLEAN[SALES])) == bag(lines)
+
+
+def test_the_live_star_takes_over_the_order_lines_as_they_lie(spark, warehouse, tmp_path):
+    source = write_extracts(tmp_path, {SALES: [(f"order {n}", *[None] * 8) for n in range(9)]})
+    load_extracts(warehouse, source, AS_OF)
+    live = LiveStar(warehouse)
+    live.apply(*read_deliveries(spark, source))
+    state = live.store.state()
+    assert not any(state.folders[name].get("bucketed") for name in (SALES, FACTS.name))
+    assert state.read(FACTS).count() == 9 and codecs(state.read(FACTS)) == {"ZSTD"}
+
+
+@pytest.mark.parametrize(("words", "match_nulls"), [(1, False), (1024, False), (1024, True)])
+def test_sifting_is_exact_however_full_its_filter(spark, at_scale, monkeypatch, words, match_nulls):
+    monkeypatch.setattr("cupel.operators.joins._FILTER_WORDS", words)
+    rows = [(key,) for key in (*range(500), *[0, 1, None] * 20)]
+    keys = [(key,) for key in (*range(0, 600, 5), None)]
+    facts, listed = frame(spark, rows, "key int"), frame(spark, keys, "key int")
+    matched = bag(row for row in rows if row in keys and (match_nulls or row != (None,)))
+    for how, expected in (("left_semi", matched), ("left_anti", bag(rows) - matched)):
+        assert bag(sift(facts, listed, ["key"], how, match_nulls=match_nulls)) == expected
