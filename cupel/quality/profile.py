@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cupel.functions.measures import total
 from cupel.functions.text import is_padded, shape
 from cupel.operators.bags import union_all
+from cupel.operators.tasks import in_small_tasks
 from cupel.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from cupel.sources.literals import literal_frame
 
@@ -30,12 +31,13 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     for table, rows in tables.items():
         for name, kind in rows.dtypes:
             by_type[kind][table].append(name)
-    return union_all(_profile(tables, columns, kind) for kind, columns in by_type.items())
+    profiles = (_profile(tables, columns, kind) for kind, columns in by_type.items())
+    return in_small_tasks(union_all(profiles))
 
 
 def key_formats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per text key and shape, like AA-999, the rows and values that have it and an example."""
-    return (
+    return in_small_tasks(
         value_counts(tables, TEXT_KEYS)
         .groupBy(*_COLUMN, shape(F.col("value")).alias("shape"))
         .agg(

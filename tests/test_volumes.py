@@ -19,6 +19,7 @@ from cupel.operators.joins import sift
 from cupel.operators.skew import BROADCAST_ROWS
 from cupel.plans.full_run import load_extracts
 from cupel.quality.integrity import orphan_keys
+from cupel.quality.profile import column_profile, key_formats
 from cupel.reports.customers import order_sequence
 from cupel.schemas import CLEAN, CUSTOMER_CHANGES, CUSTOMERS, LOCATIONS, SALES
 from cupel.session import overridden
@@ -144,3 +145,8 @@ def test_sifting_is_exact_however_full_its_filter(spark, at_scale, monkeypatch,
     matched = bag(row for row in rows if row in keys and (match_nulls or row != (None,)))
     for how, expected in (("left_semi", matched), ("left_anti", bag(rows) - matched)):
         assert bag(sift(facts, listed, ["key"], how, match_nulls=match_nulls)) == expected
+
+
+@pytest.mark.parametrize("profile", [key_formats, column_profile])
+def test_more_values_are_profiled_by_more_tasks(task_growth, profile):
+    assert task_growth(profile, 3000) > 3
