@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import hot_key_rows
+from cupel.operators.tasks import in_small_tasks
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -48,4 +49,4 @@ def diff_bags(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     before, after = F.col("old_copies"), F.col("new_copies")
     change = F.when(before == 0, "added").when(after == 0, "removed").otherwise("recounted")
-    return counts.where(before != after).withColumn("change_type", change)
+    return in_small_tasks(counts.where(before != after).withColumn("change_type", change))

@@ -14,6 +14,7 @@ from cupel.conventions import AS_OF
 from cupel.incremental.jobs import warehouse_incremental_run
 from cupel.incremental.star import FACTS, LiveStar
 from cupel.learning.anomalies import score_lines
+from cupel.operators.bags import diff_bags
 from cupel.operators.block_joins import joined_by_block
 from cupel.operators.joins import sift
 from cupel.operators.skew import BROADCAST_ROWS
@@ -150,3 +151,10 @@ def test_sifting_is_exact_however_full_its_filter(spark, at_scale, monkeypatch,
 @pytest.mark.parametrize("profile", [key_formats, column_profile])
 def test_more_values_are_profiled_by_more_tasks(task_growth, profile):
     assert task_growth(profile, 3000) > 3
+
+
+def test_larger_states_are_compared_by_more_tasks(task_growth):
+    def changes(tables) -> DataFrame:
+        return diff_bags(tables[SALES], tables[SALES].where("sls_ord_num > '1'"))
+
+    assert task_growth(changes, 2500) > 3
