@@ -11,6 +11,7 @@ from cupel.operators.joins import lookup
 from cupel.operators.ranking import first_per_group
 from cupel.schemas import EXTRACTS
 from cupel.session import map_concurrently
+from cupel.sources.files import Location
 from cupel.sources.store import Batch, State, Store, StoredTable
 
 # The batch in which a store gets its starting tables.
@@ -18,11 +19,15 @@ START_BATCH = 1
 
 
 def store_start(
-    store: Store, tables: Mapping[StoredTable, DataFrame], in_buckets: bool = True
+    store: Store,
+    tables: Mapping[StoredTable, DataFrame],
+    in_buckets: bool = True,
+    stored_at: Mapping[StoredTable, Location] | None = None,
 ) -> None:
     """Store the starting tables, unless an earlier run has done so.
 
-    Unless they are to lie `in_buckets`, they are written as they come, without a shuffle.
+    Unless they are to lie `in_buckets`, they are written as they come, without a shuffle. A table
+    whose rows are `stored_at` a folder that never changes is not written again.
     """
     state = store.state()
     if state.number >= START_BATCH:
@@ -32,8 +37,11 @@ def store_start(
     with store.batch() as batch:
 
         def write(table: StoredTable) -> None:
-            replace = batch.replace_in_buckets if in_buckets else batch.replace
-            replace(table, tables[table])
+            if stored_at and table in stored_at:
+                batch.adopt(table, stored_at[table])
+            else:
+                replace = batch.replace_in_buckets if in_buckets else batch.replace
+                replace(table, tables[table])
 
         map_concurrently(store.spark, write, tables, len(tables))
 

@@ -75,7 +75,7 @@ def merge_deletions(spark: SparkSession, source: str, root: str | None = None) -
 
 def merge_gold_dimensions(spark: SparkSession, source: str) -> DataFrame:
     """Both dimensions after deliveries and deletions, with the keys that the old facts lead to."""
-    live = _live_star(Warehouse.scratch(spark), source)
+    live = _live_star(Warehouse.scratch(spark), source, in_place=True)
     live.apply(*read_deliveries(spark, source, [CUSTOMERS, PRODUCTS]))
     return live.member_changes()
 
@@ -84,15 +84,15 @@ def warehouse_incremental_run(
     spark: SparkSession, source: str, root: str | None = None
 ) -> DataFrame:
     """The facts after all deliveries and deletions. `root` is a warehouse, loaded if it is new."""
-    live = _live_star(Warehouse.at(spark, root), source)
+    live = _live_star(Warehouse.at(spark, root), source, in_place=not root)
     live.apply(*read_deliveries(spark, source))
     return live.facts()
 
 
-def _live_star(warehouse: Warehouse, source: str) -> LiveStar:
+def _live_star(warehouse: Warehouse, source: str, in_place: bool) -> LiveStar:
     if not LoadLog(warehouse).is_loaded("gold"):
         load_extracts(warehouse, source, AS_OF)
-    return LiveStar(warehouse)
+    return LiveStar(warehouse, in_place)
 
 
 def _merged_sales(spark: SparkSession, source: str, root: str | None, with_totals: bool) -> Store:

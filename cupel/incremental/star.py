@@ -52,13 +52,21 @@ class Dimension:
         marks = {"retired": "boolean", "relabelled": "boolean"}
         return StoredTable(self.table.name, {**self.table.columns, **marks}, (self.key,))
 
-    def assigned_keys(self, state: State) -> DataFrame:
-        return state.read(self.stored).select(self.key, self.surrogate)
+    def assigned_keys(self, members: State | DataFrame) -> DataFrame:
+        """Both keys of each member, from a state or from members that are read already."""
+        rows = members.read(self.stored) if isinstance(members, State) else members
+        return rows.select(self.key, self.surrogate)
 
     def links(self, state: State) -> DataFrame:
         """Each member's own key, with the columns that its facts take over."""
         return state.read(self.stored).select(self.key, self.surrogate, *self.labels)
 
+    def usage(self, facts: DataFrame) -> DataFrame:
+        """The `fact_lines` and `revenue` of each pair of keys in the facts, null ones included."""
+        return facts.groupBy(self.key, self.surrogate).agg(
+            F.count("*").alias("fact_lines"), total("sales_amount").alias("revenue")
+        )
+
     def marked(self, members: DataFrame, stored: DataFrame) -> DataFrame:
         """Add `relabelled` to members that are new or about to replace their `stored` rows."""
         labels = F.struct(*self.labels)
@@ -85,15 +93,27 @@ FACTS = StoredTable(
     star.FACT_SALES.name, {**star.FACT_SALES.columns, "delivery_date": "date"}, ("order_number",)
 )
 
+# The stored tables that start as a table of the warehouse with a null `delivery_date`.
+_ORIGINS = {
+    STORED_CUSTOMERS: SILVER[CUSTOMERS],
+    STORED_SALES: SILVER[SALES],
+    FACTS: star.FACT_SALES,
+}
+
 
 class LiveStar:
-    """The store that follows a warehouse's latest gold load. The next load starts a new one."""
+    """The store that follows a warehouse's latest gold load. The next load starts a new one.
 
-    def __init__(self, warehouse: Warehouse):
+    The store starts from copies, since a reload or `publish` replaces the warehouse's files. Where
+    neither will happen, as in a job's own warehouse, it can read the largest tables `in_place`.
+    """
+
+    def __init__(self, warehouse: Warehouse, in_place: bool = False):
         log = LoadLog(warehouse)
         if not log.is_loaded("gold"):
             raise ValueError(f"The gold layer at {warehouse.root.path} is not loaded")
         self.warehouse = warehouse
+        self.in_place = in_place
         self.store = Store(warehouse.spark, warehouse.folder(f"live/{log.last_run('gold')}").path)
 
     def apply(self, changes: Mapping[str, DataFrame], deleted: DataFrame) -> list[date]:
@@ -124,6 +144,8 @@ class LiveStar:
 
     def publish(self, loaded_at: datetime | None = None) -> None:
         """Write the present state to the catalog's silver and gold tables, which rewrites them."""
+        if self.in_place:
+            raise ValueError("Publishing would replace the files that the store reads in place")
         state, stamp = self.store.state(), loaded_at or datetime.now()
         for name, table in deletions.CLEANED.items():
             self.warehouse.replace(SILVER[name], with_load_stamp(state.read(table), stamp))
@@ -140,10 +162,12 @@ class LiveStar:
         unmarked = dict.fromkeys(("retired", "relabelled"), F.lit(False))
         for dimension in (BUYERS, GOODS):
             tables[dimension.stored] = read(dimension.table).withColumns(unmarked)
-        deliveries.store_start(self.store, tables, in_buckets=False)
+        origins = _ORIGINS if self.in_place else {}
+        folders = {table: self.warehouse.location(origin) for table, origin in origins.items()}
+        deliveries.store_start(self.store, tables, in_buckets=False, stored_at=folders)
 
     def _update_gold(self, batch: Batch, before: State, timelines: Mapping[str, Timeline]) -> None:
-        def update(dimension: Dimension) -> None:
+        def update(dimension: Dimension) -> DataFrame:
             if dimension is BUYERS:
                 members = self._touched_customers(before, timelines[CUSTOMERS])
             else:
@@ -156,11 +180,12 @@ class LiveStar:
             keys = needed.select(dimension.key, dimension.surrogate)
             marked = dimension.marked(members, needed)
             batch.upsert(dimension.stored, star.with_surrogate_keys(marked, keys, highest))
+            return dimension.links(batch)
 
-        map_concurrently(self.store.spark, update, (BUYERS, GOODS), 2)
+        buyers, goods = map_concurrently(self.store.spark, update, (BUYERS, GOODS), 2)
         if SALES in timelines:
-            _update_facts(batch, timelines[SALES])
-        _verify(batch)
+            _update_facts(batch, timelines[SALES], buyers, goods)
+        _verify(batch, buyers, goods)
 
     def _touched_customers(self, before: State, timeline: Timeline) -> DataFrame:
         """The members concerned, each made from the record that lasted longest."""
@@ -218,39 +243,40 @@ class LiveStar:
         )
 
 
-def _update_facts(batch: Batch, timeline: Timeline) -> None:
+def _update_facts(batch: Batch, timeline: Timeline, buyers: DataFrame, goods: DataFrame) -> None:
     """Replace the delivered and deleted orders, and those with a line whose member came late."""
-    buyers, goods = BUYERS.assigned_keys(batch), GOODS.assigned_keys(batch)
     surrogates, order = [BUYERS.surrogate, GOODS.surrogate], FACTS.keys
     touched = timeline.touched().select(timeline.key).toDF(*order)
-    staying = sift(batch.read(FACTS), touched, order, "left_anti")
+    facts = batch.read(FACTS)
 
-    unlinked = staying.where(F.isnull(BUYERS.surrogate) | F.isnull(GOODS.surrogate))
+    unlinked = facts.where(F.isnull(BUYERS.surrogate) | F.isnull(GOODS.surrogate))
     unlinked = unlinked.select(*order, BUYERS.key, GOODS.key, F.struct(*surrogates).alias("had"))
-    retried = star.with_dimensions(materialize(unlinked), buyers, goods)
+    retried = star.with_dimensions(
+        materialize(unlinked), BUYERS.assigned_keys(buyers), GOODS.assigned_keys(goods)
+    )
     late = materialize(
         retried.where(F.struct(*surrogates) != F.col("had")).select(*order).distinct()
     )
+    staying = sift(late, touched, order, "left_anti")
 
-    relinked = sift(staying, late, order, "left_semi", match_nulls=True)
+    relinked = sift(facts, staying, order, "left_semi", match_nulls=True)
     relinked = relinked.select(*star.ORDER_LINE, "delivery_date")
     delivered = star.order_lines(clean_sales(timeline.delivered().where(F.isnull("until"))))
     lines = materialize(relinked.union(delivered.select(*relinked.columns)))
-    linked = star.with_dimensions(lines, BUYERS.links(batch), GOODS.links(batch))
+    linked = star.with_dimensions(lines, buyers, goods)
     batch.upsert(FACTS, linked, removed=touched)
 
 
-def _verify(state: State) -> None:
-    facts = state.read(FACTS)
-    expected, found = (
-        tuple(lines.agg(F.count("*"), total("sales_amount")).first())
-        for lines in (star.order_lines(state.read(STORED_SALES)), facts)
-    )
+def _verify(state: State, buyers: DataFrame, goods: DataFrame) -> None:
+    facts, lines = state.read(FACTS), star.order_lines(state.read(STORED_SALES))
+    by_buyer, by_good = BUYERS.usage(facts), materialize(GOODS.usage(facts))
+    expected = tuple(lines.agg(F.count("*"), total("sales_amount")).first())
+    found = tuple(by_good.agg(total("fact_lines"), total("revenue")).first())
     if found != expected:
         raise VerificationFailed(
             f"Lines and revenue are {found}, but {expected} in the clean layer"
         )
-    for dimension in (BUYERS, GOODS):
-        used = facts.select(dimension.key, dimension.surrogate).dropna(subset=dimension.surrogate)
-        if astray := without_partner(used.distinct(), dimension.assigned_keys(state)).first():
+    for dimension, usage, members in ((BUYERS, by_buyer, buyers), (GOODS, by_good, goods)):
+        used = usage.select(dimension.key, dimension.surrogate).dropna(subset=dimension.surrogate)
+        if astray := without_partner(used, dimension.assigned_keys(members)).first():
             raise VerificationFailed(f"Facts lead to the wrong {dimension.name}: {astray}")

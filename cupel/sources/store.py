@@ -12,6 +12,7 @@ also be kept as it came, which spares the first shuffle; its readers `sift` out
 """
 
 import math
+import posixpath
 import uuid
 from bisect import bisect
 from collections.abc import Iterable, Iterator
@@ -153,6 +154,15 @@ class Batch(State):
         """Replace all rows of a table, as they come."""
         self.folders[table.name] = {"rows": [self._write(table, rows.select(*table.columns))]}
 
+    def adopt(self, table: StoredTable, folder: Location) -> None:
+        """Take a Parquet folder on the store's file system as a table's rows, without a copy.
+
+        Columns that it lacks are null. Its files must stay as they are while the store is in use;
+        the store neither changes them nor lists them as unused.
+        """
+        path = posixpath.relpath(folder.absolute().path, self.root.absolute().path)
+        self.folders[table.name] = {"rows": [path]}
+
     def replace_in_buckets(self, table: StoredTable, rows: DataFrame) -> None:
         """Replace all rows of a keyed table that is to take changes, at the cost of one shuffle."""
         self._fill_buckets(table, None, rows.select(*table.columns), _bucket_count(rows))

@@ -11,14 +11,15 @@ from cupel.conventions import AS_OF
 from cupel.errors import VerificationFailed
 from cupel.gold.star import FACT_SALES
 from cupel.incremental import deletions, jobs
-from cupel.incremental.star import BUYERS, FACTS, GOODS, LiveStar
+from cupel.incremental.deliveries import undelivered
+from cupel.incremental.star import BUYERS, FACTS, GOODS, LiveStar, _verify
 from cupel.plans.full_run import load_extracts
 from cupel.schemas import CHANGES_OF, CUSTOMERS, DELETIONS, PRODUCTS, RAW, SALES
 from cupel.sources.extracts import read_deliveries
 from cupel.sources.warehouse import SILVER
 from cupel.specs import load_specs
 from tests.odd_rows import DELIVERY_DATES, odd_tables
-from tests.support import bag, run_sql, stopping_before_commit, write_extracts
+from tests.support import bag, frame, run_sql, stopping_before_commit, write_extracts
 
 SPECS = load_specs()
 
@@ -174,6 +175,30 @@ def test_empty_tables_and_facts_that_do_not_tally(spark, empty, odd, warehouse):
     assert live.store.state().progress == {}
 
 
+def test_a_store_in_place_starts_with_the_same_odd_rows(spark, odd, empty, warehouse):
+    load_extracts(warehouse, odd, AS_OF)
+    live = LiveStar(warehouse, in_place=True)
+    live.apply(*read_deliveries(spark, empty))
+    origins = {deletions.KEYED[name]: SILVER[name] for name in (CUSTOMERS, SALES)}
+    for table, origin in {**origins, FACTS: FACT_SALES}.items():
+        stored, rows = live.store.read(table), undelivered(warehouse.read(origin))
+        assert bag(stored) == bag(rows.select(*table.columns))
+        assert set(stored.inputFiles()) == set(rows.inputFiles())
+    assert live.store.unused_folders() == []
+    with pytest.raises(ValueError, match="in place"):
+        live.publish()
+
+
+@pytest.mark.parametrize("dimension", [BUYERS, GOODS], ids=["customer", "product"])
+def test_a_fact_that_leads_to_no_member_is_noticed(spark, store, dimension):
+    fact = [7 if name == dimension.surrogate else None for name in FACTS.columns]
+    sales = deletions.KEYED[SALES]
+    with pytest.raises(VerificationFailed, match=f"wrong {dimension.name}"), store.batch() as batch:
+        batch.replace(FACTS, frame(spark, [fact] * 2, FACTS.columns))
+        batch.replace(sales, frame(spark, [[None] * len(sales.columns)] * 2, sales.columns))
+        _verify(batch, BUYERS.links(batch), GOODS.links(batch))
+
+
 def test_a_delivery_that_comes_too_late_is_refused(spark, odd, store):
     with store.batch() as batch:
         batch.progress["deliveries"] = [DELIVERY_DATES[1].isoformat()]

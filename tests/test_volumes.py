@@ -1,5 +1,6 @@
 """How much the large jobs write, shuffle and hand to one task."""
 
+import json
 import re
 import uuid
 from collections.abc import Callable
@@ -22,7 +23,16 @@ from cupel.plans.full_run import load_extracts
 from cupel.quality.integrity import orphan_keys
 from cupel.quality.profile import column_profile, key_formats
 from cupel.reports.customers import order_sequence
-from cupel.schemas import CLEAN, CUSTOMER_CHANGES, CUSTOMERS, LOCATIONS, SALES
+from cupel.schemas import (
+    CLEAN,
+    CUSTOMER_CHANGES,
+    CUSTOMERS,
+    DELETIONS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    SALES_CHANGES,
+)
 from cupel.session import overridden
 from cupel.sources.extracts import read_deliveries
 from cupel.sources.warehouse import Table
@@ -60,6 +70,54 @@ def task_growth(spark, monkeypatch) -> Callable:
     return lambda job, count: most_tasks(job, 4 * count) / most_tasks(job, count)
 
 
+@pytest.fixture
+def task_metrics(spark, tmp_path_factory) -> Callable:
+    """The metrics of each task that a job runs, from an event log of its own."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def logged(job: Callable) -> list[dict]:
+        folder, conf = tmp_path_factory.mktemp("events"), context.getConf()
+        conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            job()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "job").read_text().splitlines())
+        return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+    return logged
+
+
+@pytest.fixture
+def passes_over_lines(spark, task_metrics, tmp_path) -> Callable:
+    """The rows that a job reads for each order line, where all other tables are tiny."""
+    # The customers and their orders are made up for the test.
+    count, day = 5000, date(2025, 1, 8)
+    tables = {
+        CUSTOMERS: [(1, "home", *[None] * 5)],
+        PRODUCTS: [(1, "BI-RB-bike", *[None] * 5)],
+        SALES: [(f"order {n}", "bike", 1, *[None] * 6) for n in range(count)],
+        CUSTOMER_CHANGES: [(1, day, 1, "away", *[None] * 5)],
+        SALES_CHANGES: [(1, day, "order 1", "bike", 1, *[None] * 6)],
+        DELETIONS: [(1, day, None, None, "order 2")],
+    }
+    source = write_extracts(tmp_path, tables)
+
+    def passes(job: Callable) -> int:
+        tasks = task_metrics(lambda: job(spark, source).toArrow())
+        return round(sum(task["Input Metrics"]["Records Read"] for task in tasks) / count)
+
+    return passes
+
+
 def test_tables_and_views_are_stored_compactly(spark, warehouse):
     table = Table("gold", "numbers", {"id": "bigint"})
     warehouse.replace(table, spark.range(100))
@@ -110,6 +168,11 @@ def test_facts_follow_a_customer_who_moves_without_being_shuffled(spark, tmp_pat
     )
 
 
+def test_an_incremental_run_neither_copies_nor_recounts_its_lines(passes_over_lines):
+    # Five to load, one for deletions, two for late links, three to verify and one for the result.
+    assert passes_over_lines(warehouse_incremental_run) <= 12
+
+
 def test_more_keys_are_linked_by_more_tasks(spark, task_growth):
     settings = spark.conf.getAll
     assert task_growth(orphan_keys, 500) > 3
