@@ -52,6 +52,12 @@ class Dimension:
         marks = {"retired": "boolean", "relabelled": "boolean"}
         return StoredTable(self.table.name, {**self.table.columns, **marks}, (self.key,))
 
+    @property
+    def starting_usage(self) -> StoredTable:
+        """The line counts of the starting facts, kept by a batch that verifies those facts."""
+        keys = {name: self.table.columns[name] for name in (self.key, self.surrogate)}
+        return StoredTable(f"{self.table.name}_usage", {**keys, "fact_lines": "bigint"})
+
     def assigned_keys(self, members: State | DataFrame) -> DataFrame:
         """Both keys of each member, from a state or from members that are read already."""
         rows = members.read(self.stored) if isinstance(members, State) else members
@@ -177,6 +183,9 @@ class LiveStar:
             highest = max(stored, highest_key(self.warehouse, dimension.table))
             members = materialize(members)
             needed = lookup(assigned, members.select(dimension.key), [dimension.key], "left_semi")
+            needed = materialize(
+                needed.select(dimension.key, dimension.surrogate, *dimension.labels, "relabelled")
+            )
             keys = needed.select(dimension.key, dimension.surrogate)
             marked = dimension.marked(members, needed)
             batch.upsert(dimension.stored, star.with_surrogate_keys(marked, keys, highest))
@@ -185,7 +194,8 @@ class LiveStar:
         buyers, goods = map_concurrently(self.store.spark, update, (BUYERS, GOODS), 2)
         if SALES in timelines:
             _update_facts(batch, timelines[SALES], buyers, goods)
-        _verify(batch, buyers, goods)
+        start = self.store.state(deliveries.START_BATCH)
+        _verify(batch, buyers, goods, keep_usage=batch.is_unchanged(FACTS, start))
 
     def _touched_customers(self, before: State, timeline: Timeline) -> DataFrame:
         """The members concerned, each made from the record that lasted longest."""
@@ -218,10 +228,14 @@ class LiveStar:
         values = [name for name in dimension.table.columns if name not in (key, surrogate)]
         start, record = self.store.state(deliveries.START_BATCH), F.struct(*values)
         before = start.read(dimension.stored).select(key, surrogate, record)
-        lines = start.read(FACTS).groupBy(surrogate).agg(F.count("*").alias("fact_lines"))
         members = self.store.read(dimension.stored)
-        # The counts find their member through its keys alone, so whole members are shuffled once.
-        counts = members.select(key, surrogate).join(lines, surrogate).drop(surrogate)
+        if self.store.state().has(dimension.starting_usage):
+            # These pairs of keys are verified, so either key leads to the same member.
+            counts = self.store.read(dimension.starting_usage).dropna(subset=surrogate)
+        else:
+            # Counts find their member through its keys alone, so whole members are shuffled once.
+            lines = start.read(FACTS).groupBy(surrogate).agg(F.count("*").alias("fact_lines"))
+            counts = members.select(key, surrogate).join(lines, surrogate)
         outcome = (
             F.when(F.col("retired"), "retired")
             .when(F.isnull("sk_before"), "inserted")
@@ -230,7 +244,7 @@ class LiveStar:
         )
         return (
             members.join(before.toDF(key, "sk_before", "before"), key, "left")
-            .join(counts, key, "left")
+            .join(counts.drop(surrogate), key, "left")
             .select(
                 F.lit(dimension.name).alias("dimension"),
                 key,
@@ -267,8 +281,9 @@ def _update_facts(batch: Batch, timeline: Timeline, buyers: DataFrame, goods: Da
     batch.upsert(FACTS, linked, removed=touched)
 
 
-def _verify(state: State, buyers: DataFrame, goods: DataFrame) -> None:
-    facts, lines = state.read(FACTS), star.order_lines(state.read(STORED_SALES))
+def _verify(batch: Batch, buyers: DataFrame, goods: DataFrame, keep_usage: bool = False) -> None:
+    """Check the totals and links of all facts, and on request store the counts that this takes."""
+    facts, lines = batch.read(FACTS), star.order_lines(batch.read(STORED_SALES))
     by_buyer, by_good = BUYERS.usage(facts), materialize(GOODS.usage(facts))
     expected = tuple(lines.agg(F.count("*"), total("sales_amount")).first())
     found = tuple(by_good.agg(total("fact_lines"), total("revenue")).first())
@@ -277,6 +292,9 @@ def _verify(state: State, buyers: DataFrame, goods: DataFrame) -> None:
             f"Lines and revenue are {found}, but {expected} in the clean layer"
         )
     for dimension, usage, members in ((BUYERS, by_buyer, buyers), (GOODS, by_good, goods)):
+        if keep_usage:
+            batch.replace(dimension.starting_usage, usage)
+            usage = batch.read(dimension.starting_usage)
         used = usage.select(dimension.key, dimension.surrogate).dropna(subset=dimension.surrogate)
         if astray := without_partner(used, dimension.assigned_keys(members)).first():
             raise VerificationFailed(f"Facts lead to the wrong {dimension.name}: {astray}")

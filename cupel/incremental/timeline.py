@@ -17,6 +17,7 @@ class Timeline:
 
     def __init__(self, changes: DataFrame, deletions: DataFrame, key: str):
         self.changes, self.key = changes, key
+        self._last: DataFrame | None = None
         both = changes.select(key, "delivery_date", F.lit(False).alias("deletes")).union(
             deletions.select(key, "delivery_date", F.lit(True))
         )
@@ -41,8 +42,11 @@ class Timeline:
         return lookup(self.changes, spared, [self.key, "delivery_date"], "inner")
 
     def last_of_each_delivery(self) -> DataFrame:
-        """`delivered`, for tables in which a key's last change is its only row."""
-        return first_per_group(self.delivered(), [self.key, "delivery_date"], [F.desc("change_id")])
+        """`delivered`, for tables in which a key's last change is its only row. Computed once."""
+        if self._last is None:
+            keys, order = [self.key, "delivery_date"], [F.desc("change_id")]
+            self._last = materialize(first_per_group(self.delivered(), keys, order))
+        return self._last
 
     def deletions(self, stored: DataFrame) -> DataFrame:
         """Each deletion's `key_value` and `delivery_date`, and whether it `removed_rows`."""

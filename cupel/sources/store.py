@@ -71,6 +71,11 @@ class State:
         """Whether the table has ever been written."""
         return any(self._folders_of(table)[kind] for kind in _FOLDER_KINDS)
 
+    def is_unchanged(self, table: StoredTable, since: "State") -> bool:
+        """Whether nothing has been written to the table `since` an earlier state."""
+        now, then = self._folders_of(table), since._folders_of(table)
+        return all(now[kind] == then[kind] for kind in _FOLDER_KINDS)
+
     def read(self, table: StoredTable) -> DataFrame:
         """The table's rows; none if it has never been written."""
         return union_all(part for part in self._parts(table) if part is not None)

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cupel.conventions import AS_OF
-from cupel.incremental.jobs import warehouse_incremental_run
+from cupel.incremental.jobs import merge_gold_dimensions, warehouse_incremental_run
 from cupel.incremental.star import FACTS, LiveStar
+from cupel.incremental.timeline import Timeline
 from cupel.learning.anomalies import score_lines
 from cupel.operators.bags import diff_bags
 from cupel.operators.block_joins import joined_by_block
@@ -173,6 +174,21 @@ def test_an_incremental_run_neither_copies_nor_recounts_its_lines(passes_over_li
     assert passes_over_lines(warehouse_incremental_run) <= 12
 
 
+def test_members_get_their_line_counts_from_the_verification(passes_over_lines):
+    # Five to load and three to verify.
+    assert passes_over_lines(merge_gold_dimensions) <= 8
+
+
+def test_the_last_changes_of_a_timeline_are_ranked_once(spark):
+    day = date(2025, 1, 8)
+    rows = [(1, day, 7), (2, day, 7), (2, day, 7), (3, day, None), (4, day, 8)]
+    changes = frame(spark, rows, "change_id int, delivery_date date, id int")
+    timeline = Timeline(changes, frame(spark, [(day, 8)], "delivery_date date, id int"), "id")
+    first, second = timeline.last_of_each_delivery(), timeline.last_of_each_delivery()
+    assert "Window" not in physical_plan(second) and first.inputFiles() == second.inputFiles()
+    assert bag(second) == bag([(2, day, 7, None)])
+
+
 def test_more_keys_are_linked_by_more_tasks(spark, task_growth):
     settings = spark.conf.getAll
     assert task_growth(orphan_keys, 500) > 3
