Keep the tasks of sales_quality_gate small as the lines grow

Symptom: The gate spilled to disk on large inputs while counting the copies of each line.
Fix: The number of tasks now follows the input, and each writes the published table and the quarantine side by side without a sort. Copies are still merged before the shuffle, so a much repeated line does not pile up in one task.
Effect: at 1 GB of input CPU 858 -> 745 s, shuffle 2.68 -> 2.70 GB, spill 2.04 -> 0.00 GB, read 2.11 -> 2.14 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 896 -> 176 MB; at 6 GB of input CPU 3662 -> 3296 s, shuffle 16.57 -> 17.10 GB, spill 11.01 -> 0.00 GB, read 13.53 -> 13.87 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1225 -> 503 MB; with hot keys, at 1 GB of input CPU 784 -> 689 s, shuffle 2.63 -> 2.65 GB, spill 2.02 -> 0.00 GB, read 2.05 -> 2.11 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 896 -> 176 MB.

@@ -1,6 +1,7 @@
 """Tasks that keep their size as the input grows."""
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
@@ -13,13 +14,19 @@ TASK_BYTES, _MOST_TASKS = 8 << 20, 10_000
 
 
 def in_small_tasks(summary: DataFrame) -> DataFrame:
-    """Compute and store a short result that takes grouping by nearly unique values.
+    """Compute and store a short result that takes grouping by nearly unique values."""
+    with small_tasks_for(summary):
+        return materialize(summary)
+
+
+def small_tasks_for(grouped: DataFrame) -> AbstractContextManager[None]:
+    """A `with` block in which to write the result of a grouping by nearly unique values.
 
     Spark sizes tasks by compressed bytes, and such values take dozens of times as much room in a
     hash table or a sort. Here a larger input gets more tasks instead of larger ones, both in its
-    scans and after its shuffles. The session's own settings return once the result is stored.
+    scans and after its shuffles. The session's own settings return when the block ends.
     """
-    spark, size = summary.sparkSession, source_bytes(summary)
+    spark, size = grouped.sparkSession, source_bytes(grouped)
     share = max(TASK_BYTES, size // _MOST_TASKS)
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / share))
     settings = {
@@ -28,5 +35,4 @@ def in_small_tasks(summary: DataFrame) -> DataFrame:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES // 2),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(TASK_BYTES // 8),
     }
-    with overridden(spark, settings):
-        return materialize(summary)
+    return overridden(spark, settings)

@@ -8,8 +8,10 @@ from cupel.functions.text import list_true
 from cupel.operators.bags import count_copies
 from cupel.operators.joins import flag_unknown
 from cupel.operators.ranking import top_per_group
+from cupel.operators.tasks import small_tasks_for
 from cupel.quality.finders import is_out_of_order
 from cupel.schemas import CLEAN, SALES, SALES_MEASURES
+from cupel.session import overridden
 from cupel.silver.rules import Rules
 from cupel.sources.scratch import materialize
 from cupel.sources.warehouse import ScreenedTable, Warehouse
@@ -21,6 +23,9 @@ PUBLISHED_SALES = ScreenedTable(
     "gold", "published_sales", _COUNTED_LINE, {**_COUNTED_LINE, "reasons": "string"}
 )
 
+# A task writes both tables side by side. Spark sorts its rows once so many files are open.
+_WITHOUT_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def line_faults() -> Rules:
     """The faults that a clean order line shows by itself."""
@@ -55,7 +60,8 @@ def publish_sales(
     """
     judged = count_copies(with_reasons(sales.select(*CLEAN[SALES]), customers, products))
     is_accepted = F.col("reasons") == ""
-    warehouse.replace_screened(PUBLISHED_SALES, judged.withColumn("accepted", is_accepted))
+    with small_tasks_for(judged), overridden(warehouse.spark, _WITHOUT_SORT):
+        warehouse.replace_screened(PUBLISHED_SALES, judged.withColumn("accepted", is_accepted))
     published = warehouse.read(PUBLISHED_SALES.accepted).withColumn("reasons", F.lit(""))
     stored = published.unionByName(warehouse.read(PUBLISHED_SALES.quarantine))
     return stored.withColumn("accepted", is_accepted)

@@ -22,6 +22,7 @@ from cupel.operators.joins import sift
 from cupel.operators.skew import BROADCAST_ROWS
 from cupel.plans.full_run import load_extracts
 from cupel.quality.integrity import orphan_keys
+from cupel.quality.jobs import sales_quality_gate
 from cupel.quality.profile import column_profile, key_formats
 from cupel.reports.customers import order_sequence
 from cupel.schemas import (
@@ -232,6 +233,20 @@ def test_more_values_are_profiled_by_more_tasks(task_growth, profile):
     assert task_growth(profile, 3000) > 3
 
 
+def test_the_gate_counts_more_lines_in_more_tasks(spark, task_metrics, tmp_path, monkeypatch):
+    monkeypatch.setattr("cupel.operators.tasks.TASK_BYTES", 4096)
+
+    def most_lines_in_a_task(count: int) -> int:
+        # The orders are made up for the test. Each line comes twice, and one is all nulls.
+        lines = [(f"order {n}", *[None] * 8) for n in range(count)] + [(None,) * 9]
+        source, gated = write_extracts(tmp_path, {SALES: lines * 2}), []
+        tasks = task_metrics(lambda: gated.extend(sales_quality_gate(spark, source).collect()))
+        assert bag(gated) == bag((*line, 2, "incomplete,measures", False) for line in lines)
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+    assert most_lines_in_a_task(20_000) < 1.5 * most_lines_in_a_task(5000)
+
+
 def test_larger_states_are_compared_by_more_tasks(task_growth):
     def changes(tables) -> DataFrame:
         return diff_bags(tables[SALES], tables[SALES].where("sls_ord_num > '1'"))
